@@ -11,7 +11,7 @@ import typing
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from driftscope.plans import alerts, corpus, detectors, drift, impact, messages, storage, streams, topics, windows
 from driftscope.reporting import logger
@@ -26,7 +26,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logger.setLevel(logging.INFO)
@@ -34,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     inputs = {name: table_path(arguments["data"], name) for name in SCHEMAS if arguments["data"]}
     inputs |= {name: arguments[name] for name in SCHEMAS if arguments[name]}
     job = JOBS[arguments["job"]]
-    result = job(build_session(arguments["master"]), inputs, **_values(job, arguments))
+    result = job(spark or build_session(arguments["master"]), inputs, **_values(job, arguments))
     if arguments["save"]:
         result.write.parquet(arguments["save"])
     else:

@@ -42,7 +42,7 @@ def standardize_vectors(spark: SparkSession, inputs: Inputs) -> DataFrame:
     scaler = impact.first_window_scaler(windows)
     if scaler is None:
         return spark.createDataFrame([], "article_id long, scaled array<double>")
-    return scaler.transform(windows.docs).select("article_id", "scaled")
+    return scaler.transform(windows.docs).selectExpr("article_id", "embedding AS scaled")
 
 
 def cluster_labels(spark: SparkSession, inputs: Inputs, *, clusters: int = CLUSTERS, seed: int = SEED) -> DataFrame:

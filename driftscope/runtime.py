@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -18,6 +19,9 @@ from pyspark.sql import types as T
 
 BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_TASK = 250_000
+HOT_KEY_ROWS = 1_000_000
+
+_SETTINGS_LOCK = threading.RLock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,14 +66,15 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings that have no per-query option, and put them back afterwards."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)
 
 
 @dataclass(frozen=True)
@@ -90,8 +95,11 @@ class Stored:
         return replace(self, frame=frame, n_rows=self.n_rows * growth, n_bytes=self.n_bytes * growth)
 
     def attach(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join this table to ``rows``, by broadcast if its measured size allows and by shuffle otherwise."""
-        return rows.join(F.broadcast(self.frame) if self.is_small else self.frame, list(keys), how)
+        """Join this table to ``rows``, by broadcast if its measured size allows and by shuffle otherwise.
+
+        The choice is not left to Spark, whose estimates ignore the length of texts and arrays.
+        """
+        return rows.join(self.frame.hint("broadcast" if self.is_small else "merge"), list(keys), how)
 
     def attach_skewed(self, rows: DataFrame, keys: Sequence[str], matches: Column) -> DataFrame:
         """Inner join for keys that may be hot; ``matches`` tells how many of ``rows`` carry a row's key.
@@ -100,11 +108,11 @@ class Stored:
         """
         if self.is_small:
             return self.attach(rows, keys)
-        table = self.frame.withColumn("salts", F.greatest(F.ceil(matches / ROWS_PER_TASK), F.lit(1)))
+        table = self.frame.withColumn("salts", F.greatest(F.ceil(matches / HOT_KEY_ROWS), F.lit(1)))
         hot = store(table.where("salts > 1").select(*keys, "salts").distinct())
         salted = hot.attach(rows, keys, "left").withColumn("salt", F.expr("spark_partition_id() % nvl(salts, 1)"))
         copies = table.withColumn("salt", F.expr("explode(sequence(0, salts - 1))"))
-        return salted.drop("salts").join(copies.drop("salts"), [*keys, "salt"]).drop("salt")
+        return salted.drop("salts").join(copies.drop("salts").hint("merge"), [*keys, "salt"]).drop("salt")
 
 
 def store(frame: DataFrame, **figures: Column) -> Stored:
