@@ -14,6 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from driftscope.plans import alerts, corpus, detectors, drift, impact, messages, storage, streams, topics, windows
+from driftscope.plans.common import WIDTH_SETTING
 from driftscope.reporting import logger
 from driftscope.session import build_session
 from driftscope.sources.tables import SCHEMAS, table_path
@@ -34,7 +35,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     inputs = {name: table_path(arguments["data"], name) for name in SCHEMAS if arguments["data"]}
     inputs |= {name: arguments[name] for name in SCHEMAS if arguments[name]}
     job = JOBS[arguments["job"]]
-    result = job(spark or build_session(arguments["master"]), inputs, **_values(job, arguments))
+    spark = spark or build_session(arguments["master"])
+    if arguments["vector_width"]:
+        spark.conf.set(WIDTH_SETTING, arguments["vector_width"])
+    result = job(spark, inputs, **_values(job, arguments))
     if arguments["save"]:
         result.write.parquet(arguments["save"])
     else:
@@ -49,9 +53,10 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _add_flags(command, job)
         tables = command.add_argument_group("input tables")
-        tables.add_argument("--data", metavar="FOLDER", help="folder with <table>.parquet for the tables not named below")
+        tables.add_argument("--data", metavar="FOLDER", help="holds <table>.parquet for tables not named below")
         for table in SCHEMAS:
             tables.add_argument(_flag(table), metavar="PATH")
+        tables.add_argument("--vector-width", type=int, metavar="N", help="numbers in a usable vector; default: 64")
         run = command.add_argument_group("run")
         run.add_argument("--master", help="Spark master, unless spark-submit sets it")
         run.add_argument("--save", metavar="PATH", help="write the result as a new Parquet table instead of showing it")
@@ -65,12 +70,10 @@ def _flag(name: str) -> str:
 
 def _options(target: Callable[..., Any]) -> dict[str, tuple[Any, Any]]:
     """The type, without None, and the default of each optional parameter of a job or a dataclass."""
-    hints = typing.get_type_hints(target)
-    return {
-        name: (typing.get_args(hints[name])[0] if isinstance(hints[name], types.UnionType) else hints[name], option.default)
-        for name, option in inspect.signature(target).parameters.items()
-        if option.default is not option.empty
-    }
+    hints = typing.get_type_hints(target).items()
+    kinds = {name: typing.get_args(hint)[0] if isinstance(hint, types.UnionType) else hint for name, hint in hints}
+    parameters = inspect.signature(target).parameters.items()
+    return {name: (kinds[name], option.default) for name, option in parameters if option.default is not option.empty}
 
 
 def _add_flags(command: argparse.ArgumentParser, target: Callable[..., Any]) -> None:

@@ -14,5 +14,5 @@ def tokens(text: Column | str) -> Column:
 def words_and_phrases(words: Column) -> Column:
     """The words, followed by every two neighbours joined with a space."""
     n_phrases = F.greatest(F.size(words) - 1, F.lit(0))
-    phrases = F.zip_with(F.slice(words, 1, n_phrases), F.slice(words, 2, n_phrases), lambda a, b: F.concat_ws(" ", a, b))
-    return F.concat(words, phrases)
+    firsts, seconds = F.slice(words, 1, n_phrases), F.slice(words, 2, n_phrases)
+    return F.concat(words, F.zip_with(firsts, seconds, lambda first, second: F.concat_ws(" ", first, second)))

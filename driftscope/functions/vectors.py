@@ -1,13 +1,9 @@
 """Expressions on arrays of numbers."""
 
-import json
-import math
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from driftscope.functions.numbers import INFINITY, denoised, uniform
+from driftscope.functions.numbers import INFINITY, denoised
 
 WIDTH = 64
 
@@ -22,11 +18,6 @@ def is_complete(vector: Column, width: int = WIDTH) -> Column:
     return (F.size(vector) == width) & (F.array_max(vector) < INFINITY) & ~has_minus_infinity
 
 
-def constant_vector(values: Sequence[float]) -> Column:
-    """A literal vector. As JSON it reaches the JVM in one call instead of one per number."""
-    return F.from_json(F.lit(json.dumps([float(value) for value in values])), "array<double>")
-
-
 def total(vector: Column) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda so_far, value: so_far + value)
 
@@ -55,13 +46,3 @@ def cosine_distance(a: Column, b: Column) -> Column:
     """1 minus the cosine of the angle between two vectors; null if either is all zeros."""
     distance = 1 - F.try_divide(dot(a, b), F.sqrt(dot(a, a)) * F.sqrt(dot(b, b)))
     return F.when(distance > 2, 2.0).otherwise(denoised(distance))
-
-
-def with_noise(vector: Column, deviation: float, draw: Column) -> Column:
-    """The vector plus Gaussian noise (Box-Muller) that depends only on ``draw`` and the dimension."""
-
-    def noisy(value: Column, dimension: Column) -> Column:
-        radius = F.sqrt(-2 * F.log(uniform(draw, dimension)))
-        return value + deviation * radius * F.cos(math.tau * uniform(dimension, draw))
-
-    return F.transform(vector, noisy)

@@ -4,7 +4,6 @@ import numpy as np
 
 # Row count, mean vector and scatter matrix about that mean.
 Moments = tuple[int, np.ndarray, np.ndarray]
-MOMENTS_SCHEMA = "mass long, mean array<double>, scatter array<array<double>>"
 
 # An axis with at most this share of the first axis's variance is numerical noise.
 NEGLIGIBLE_VARIANCE = 1e-12

@@ -1,8 +1,10 @@
-"""Seeded randomness that separate tasks can reproduce: Fourier features and permutations."""
+"""Random Fourier features (Rahimi and Recht, 2007)."""
 
 import numpy as np
 
 _ROWS_PER_STEP = 512
+# Larger values would overflow single precision, and are out of any kernel's reach either way.
+_LARGEST_VALUE = 1e20
 
 
 class FourierFeatures:
@@ -19,6 +21,7 @@ class FourierFeatures:
         """For each row of ``selections``, the sum of the features of the vectors that it marks."""
         if self._frequencies is None:
             self._frequencies = self._draw(vectors.shape[1])
+        vectors = vectors.clip(-_LARGEST_VALUE, _LARGEST_VALUE)
         sums = np.zeros((len(selections), 2, self.count))
         for start in range(0, len(vectors), _ROWS_PER_STEP):
             step = slice(start, start + _ROWS_PER_STEP)
@@ -32,23 +35,3 @@ class FourierFeatures:
         bases, _ = np.linalg.qr(random.normal(size=(-(-self.count // width), width, width)))
         lengths = np.sqrt(random.chisquare(width, self.count) * 2 / self.bandwidth)
         return (np.hstack(bases)[:, : self.count] * lengths).astype(np.float32)
-
-
-def permuted(positions: np.ndarray, size: int, seed: list[int]) -> np.ndarray:
-    """Where a seeded permutation of ``range(size)`` sends some positions, without building all of it.
-
-    A Feistel network permutes the next power of four, and is applied again to results that fall outside the
-    range (Black and Rogaway, 2002).
-    """
-    half = np.uint64(max(((size - 1).bit_length() + 1) // 2, 1))
-    keys = np.random.default_rng(seed).integers(2**63, size=6, dtype=np.uint64)
-    result, pending = positions.astype(np.uint64), np.arange(len(positions))
-    while len(pending):
-        left, right = np.divmod(result[pending], np.uint64(1) << half)
-        for key in keys:
-            mixed = (right + key) * np.uint64(0x9E3779B97F4A7C15)
-            mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
-            left, right = right, left ^ (mixed >> (np.uint64(64) - half))
-        result[pending] = (left << half) | right
-        pending = pending[result[pending] >= size]
-    return result

@@ -2,20 +2,22 @@
 
 import numpy as np
 
-# Problems up to this many cells are solved exactly; the exact method's work is cubic.
+from driftscope.kernels.draws import scrambled
+
+# Problems up to this many cells are solved exactly, to within this share of the largest cost.
 EXACT_CELLS = 300 * 300
 EXACT_GAP = 1e-9
 # Blur of the entropic stages, relative to the largest cost, and the misplaced mass at which a stage ends.
 BLURS = (0.02, 0.005)
 MISPLACED_MASS = 0.02
-MAX_STEPS = 1000
 
 
-def squared_distances(a: np.ndarray, b: np.ndarray, precision: type | None = None) -> np.ndarray:
-    """From each row of ``a`` to each row of ``b``; by default in single precision where no exact solution is sought."""
-    precision = precision or (np.float64 if len(a) * len(b) <= EXACT_CELLS else np.float32)
+def squared_distances(a: np.ndarray, b: np.ndarray, precise: bool = False) -> np.ndarray:
+    """From each row of ``a`` to each row of ``b``. Large problems get single precision unless ``precise``."""
     origin = a[0].astype(np.float64)
-    a, b = (a - origin).astype(precision, copy=False), (b - origin).astype(precision, copy=False)
+    a, b = a - origin, b - origin
+    if not precise and len(a) * len(b) > EXACT_CELLS and 1e-12 < max(abs(a).max(), abs(b).max()) < 1e12:
+        a, b = a.astype(np.float32), b.astype(np.float32)
     distances = a @ (-2 * b.T)
     distances += (a * a).sum(axis=1, keepdims=True)
     distances += (b * b).sum(axis=1)
@@ -27,82 +29,117 @@ def relative_cost(distances: np.ndarray) -> float:
     largest = distances.max()
     if largest <= 0:
         return 0.0
-    solve = _exact_cost if distances.size <= EXACT_CELLS else _entropic_cost
-    return min(max(float(solve(distances / largest)), 0.0), 1.0)
+    cost = distances / largest
+    return float(np.clip(_exact_cost(cost) if cost.size <= EXACT_CELLS else _entropic_prices(cost)[0], 0, 1))
 
 
-def _exact_cost(cost: np.ndarray) -> float:
-    """Mehrotra's (1992) interior-point method. The duality gap at which it stops bounds its error."""
-    cost = cost if cost.shape[0] >= cost.shape[1] else cost.T.copy()
-    n, m = cost.shape
-    plan = np.full((n, m), 1 / cost.size)
-    slack = cost - cost.min(axis=1, keepdims=True) + 0.05
+def nested_costs(
+    distances: np.ndarray, ids_a: np.ndarray | None, ids_b: np.ndarray | None
+) -> tuple[float, float | None, float | None]:
+    """A block's least cost, its fall from the block's quarters, and the fall from sixteenths to a quarter.
 
-    def newton_step(goal: np.ndarray) -> tuple[np.ndarray, np.ndarray, float, float]:
-        row_gap, column_gap = 1 / n - goal.sum(axis=1), 1 / m - goal.sum(axis=0)
-        column_move = np.linalg.solve(system, column_gap - (row_gap / row_weight) @ weight)
-        d_slack = ((weight @ column_move - row_gap) / row_weight)[:, None] - column_move
-        d_plan = goal - plan - weight * d_slack
-        return d_plan, d_slack, _safe_length(plan, d_plan), _safe_length(slack, d_slack)
+    Parts are drawn by article id, so an article on both sides stays with itself. A side without ids stays whole.
+    """
 
-    for _ in range(MAX_STEPS):
-        gap = np.vdot(plan, slack)
-        if gap < EXACT_GAP:
-            return np.vdot(plan, cost)
-        weight = plan / slack
-        row_weight = weight.sum(axis=1)
-        root = weight / np.sqrt(row_weight)[:, None]
-        system = np.diag(weight.sum(axis=0) * (1 + 1e-13)) - root.T @ root
-        d_plan, d_slack, primal, dual = newton_step(np.zeros_like(plan))
-        target = (np.vdot(plan + primal * d_plan, slack + dual * d_slack) / gap) ** 3 * gap / cost.size
-        d_plan, d_slack, primal, dual = newton_step((target - d_plan * d_slack) / slack)
-        plan += primal * d_plan
-        slack += dual * d_slack
-    raise ArithmeticError(f"the transport problem of {n} by {m} points did not converge")
+    def part_of(ids: np.ndarray | None, parts: int, number: int) -> np.ndarray | slice:
+        return slice(None) if ids is None else scrambled(ids) % 16 * parts // 16 == number
 
+    largest = float(distances.max())
+    blocks = [distances[part_of(ids_a, parts, i)][:, part_of(ids_b, parts, i)] for parts in (4, 16) for i in range(4)]
+    if largest <= 0 or not all(0 < block.size < distances.size for block in blocks):
+        return relative_cost(distances) * largest, None, None
+    whole, *costs = (_entropic_prices(block / largest)[0] * largest for block in (distances, *blocks))
+    quarters, sixteenths = costs[:4], costs[4:]
+    return whole, np.mean(quarters) - whole, np.mean(sixteenths) - quarters[0]
 
-def _safe_length(values: np.ndarray, change: np.ndarray) -> float:
-    """The longest step, up to 1, that keeps all values clearly positive."""
-    return 1 / max(1.0, -(change / values).min() / 0.99)
 
+def _entropic_prices(cost: np.ndarray, blurs: tuple[float, ...] = BLURS) -> tuple[float, np.ndarray]:
+    """A close lower bound on the least cost, and each cell's excess over the prices that prove the bound.
 
-def _entropic_cost(cost: np.ndarray) -> float:
-    """Over-relaxed Sinkhorn scaling (Thibault et al., 2021), whose prices give a close lower bound."""
+    The prices come from over-relaxed Sinkhorn scaling (Thibault et al., 2021).
+    """
     n, m = cost.shape
-    prices = np.zeros(m, cost.dtype)
-    kernel = np.empty_like(cost)
-
-    def tighten() -> float:
-        """Leave the reduced costs in ``kernel``, with a zero in every line, and return the dual bound."""
-        np.subtract(cost, prices, out=kernel)
-        row_prices = kernel.min(axis=1, keepdims=True)
-        np.subtract(kernel, row_prices, out=kernel)
-        rise = kernel.min(axis=0)
-        np.subtract(kernel, rise, out=kernel)
-        np.add(prices, rise, out=prices)
-        return row_prices.mean() + prices.mean()
-
-    for blur in BLURS:
-        tighten()
-        kernel *= -1 / blur
-        np.exp(np.maximum(kernel, -50, out=kernel), out=kernel)
+    excess, kernel = cost.copy(), np.empty_like(cost)
+    bound = _take_out_prices(excess, np.zeros(m, cost.dtype))
+    for blur in blurs:
+        np.exp(np.maximum(np.multiply(excess, -1 / blur, out=kernel), -50, out=kernel), out=kernel)
         rows, columns = 1 / kernel.sum(axis=1), np.ones(m, cost.dtype)
-        for _ in range(MAX_STEPS):
+        for _ in range(1000):
             filled = columns * (rows @ kernel) * (m / n)
             if np.abs(filled - 1).mean() < MISPLACED_MASS:
                 break
             columns /= _overshoot(filled)
             rows /= _overshoot(rows * (kernel @ columns))
-        prices += blur * np.log(columns)
-    return tighten()
+        bound += _take_out_prices(excess, blur * np.log(columns))
+    return bound, excess
 
 
 def _overshoot(correction: np.ndarray) -> np.ndarray:
     """Exaggerate a scaling step, within the range in which it still improves the objective."""
-    return correction * np.clip(correction, 0.5, 2) ** 0.6
+    return correction * np.minimum(np.maximum(correction, 0.5), 2) ** 0.6
+
+
+def _take_out_prices(excess: np.ndarray, column_prices: np.ndarray) -> float:
+    """Subtract the prices, then all that each line can spare. Every plan's cost falls by the amount returned."""
+    excess -= column_prices
+    excess -= (row_prices := excess.min(axis=1, keepdims=True))
+    excess -= (rise := excess.min(axis=0))
+    return float(row_prices.mean() + (column_prices + rise).mean())
+
+
+def _exact_cost(cost: np.ndarray) -> float:
+    """Solve on the promising cells only, and admit more until the resulting prices hold for all cells."""
+    bound, excess = _entropic_prices(cost if cost.shape[0] >= cost.shape[1] else cost.T, BLURS[:1])
+    n, m = excess.shape
+    # A band along the diagonal ensures that the admitted cells can carry all the mass.
+    band = np.abs(np.arange(n)[:, None] * m - np.arange(m) * n) <= 2 * n
+    for margin in (0.06, 0.15, np.inf):
+        surplus, prices = _interior_point(excess, *np.nonzero(band | (excess < margin)))
+        proven = _take_out_prices(excess.copy(), prices)
+        if surplus - proven < 20 * EXACT_GAP:
+            return bound + proven
+    raise ArithmeticError(f"the transport problem of {n} by {m} points did not converge")
+
+
+def _interior_point(cost: np.ndarray, i: np.ndarray, j: np.ndarray) -> tuple[float, np.ndarray]:
+    """The least cost over the cells (i, j) and its column prices, by Mehrotra's (1992) method; infinite on failure."""
+    n, m = cost.shape
+    slack, prices, root = cost[i, j] + 0.01, np.zeros(m), np.zeros((n, m))
+    plan = 1 / slack / (1 / slack).sum()
+
+    def newton_step(goal: np.ndarray) -> tuple[np.ndarray, ...]:
+        row_gap, column_gap = 1 / n - np.bincount(i, goal), 1 / m - np.bincount(j, goal)
+        d_prices = np.linalg.solve(system, column_gap - np.bincount(j, weight * (row_gap / row_weight)[i]))
+        d_slack = ((np.bincount(i, weight * d_prices[j]) - row_gap) / row_weight)[i] - d_prices[j]
+        d_plan = goal - plan - weight * d_slack
+        primal, dual = _step_length(d_plan / plan), _step_length(d_slack / slack)
+        return primal * d_plan, dual * d_slack, dual * d_prices
+
+    for _ in range(200):
+        gap = plan @ slack
+        misplaced = np.abs(np.bincount(i, plan) - 1 / n).sum() + np.abs(np.bincount(j, plan) - 1 / m).sum()
+        if gap < EXACT_GAP and misplaced < 10 * EXACT_GAP:
+            return plan @ cost[i, j] + misplaced, prices
+        weight = plan / slack
+        row_weight = np.bincount(i, weight)
+        root[i, j] = weight / np.sqrt(row_weight)[i]
+        system = np.diag(np.bincount(j, weight) * (1 + 1e-13)) - root.T @ root
+        d_plan, d_slack, _ = newton_step(np.zeros_like(plan))
+        target = min((plan + d_plan) @ (slack + d_slack) / gap, 0.9) ** 2 * gap / len(plan)
+        d_plan, d_slack, d_prices = newton_step((target - d_plan * d_slack) / slack)
+        plan, slack, prices = plan + d_plan, slack + d_slack, prices + d_prices
+    return np.inf, np.zeros(m)
+
+
+def _step_length(relative_change: np.ndarray) -> float:
+    """A step that keeps all values positive. The sooner one would reach zero, the more room it is left."""
+    room = 1 / max(-relative_change.min(), 1)
+    return room * (0.7 + 0.29 * room)
 
 
-def quantile_cost(a: np.ndarray, ends_a: np.ndarray, b: np.ndarray, ends_b: np.ndarray, low: float, high: float) -> float:
+def quantile_cost(
+    a: np.ndarray, ends_a: np.ndarray, b: np.ndarray, ends_b: np.ndarray, low: float, high: float
+) -> float:
     """The cost of matching two sorted runs of numbers in order, between the quantiles ``low`` and ``high``.
 
     ``ends_a`` and ``ends_b`` give the quantile at which each value's share of the mass ends.

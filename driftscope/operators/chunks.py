@@ -7,6 +7,7 @@ the summaries merged in a tree (:func:`summarize`, :func:`merge_parts`).
 
 from __future__ import annotations
 
+import io
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import batched, groupby
@@ -26,6 +27,8 @@ from driftscope.runtime import task_count
 CHUNK_ROWS = 4096
 MERGE_FAN_IN = 512
 ARTICLE_FIELDS = ("article_id", "embedding")
+# The type of a matrix that only tasks read. As bytes it is copied in one piece instead of number by number.
+MATRIX = "binary"
 _ROWS_PER_OUTPUT_BATCH = 128
 
 
@@ -36,7 +39,9 @@ def chunk_of(size: Column, chunk_rows: int) -> Column:
 
 def by_chunk(rows: DataFrame, keys: Sequence[str], n_rows: int) -> GroupedData:
     """Group about ``n_rows`` rows by keys that bound each group's size, in enough tasks for heavy work."""
-    return rows.repartition(task_count(rows.sparkSession, n_rows), *keys).groupBy(*keys)
+    # Spark would shuffle a second time if it partitioned by the keys themselves and one of them were a constant.
+    placed = rows.withColumn("place", F.xxhash64(*keys))
+    return placed.repartition(task_count(rows.sparkSession, n_rows), "place").groupBy("place", *keys)
 
 
 def in_id_order(fields: Sequence[str] = ARTICLE_FIELDS, only: Column | None = None) -> Column:
@@ -49,8 +54,9 @@ def pack(
     rows: DataFrame, keys: Sequence[str], chunk: Column, n_rows: int, fields: Sequence[str] = ARTICLE_FIELDS
 ) -> DataFrame:
     """One row per group and ``chunk``, in which each of ``fields`` is an array; ``embedding`` becomes a matrix."""
-    chunks = by_chunk(rows.withColumn("chunk", chunk), [*keys, "chunk"], n_rows).agg(in_id_order(fields).alias("packed"))
-    return chunks.select(*keys, "chunk", *(F.col("packed")[name].alias(name) for name in fields))
+    chunks = by_chunk(rows.withColumn("chunk", chunk), [*keys, "chunk"], n_rows)
+    packed = chunks.agg(in_id_order(fields).alias("packed"))
+    return packed.select(*keys, "chunk", *(f"packed.{name}" for name in fields))
 
 
 def unpack(chunks: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
@@ -78,17 +84,22 @@ def map_rows(
     return frame.select(*dict.fromkeys([*keep, *args])).mapInArrow(apply, schema)
 
 
-def map_vectors(frame: DataFrame, function: Callable[[np.ndarray], tuple], returns: str, keep: Sequence[str]) -> DataFrame:
-    """Call ``function`` on each batch of ``embedding`` values as a matrix; it returns one array per new column."""
+def map_columns(
+    frame: DataFrame, function: Callable[..., tuple], args: Sequence[str], returns: str, keep: Sequence[str]
+) -> DataFrame:
+    """Like :func:`map_rows` for rows that are single articles: ``function`` maps a batch of them at a time.
+
+    It takes and returns one array per column, in which a column of vectors is a matrix.
+    """
     schema = result_schema(frame, keep, returns)
     arrow_schema = to_arrow_schema(schema)
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            results = map(to_arrow, function(to_matrix(batch["embedding"])))
+            results = map(to_arrow, function(*(_to_numpy(batch[name]) for name in args)))
             yield pa.RecordBatch.from_arrays([*(batch[name] for name in keep), *results], schema=arrow_schema)
 
-    return frame.select(*dict.fromkeys([*keep, "embedding"])).mapInArrow(apply, schema)
+    return frame.select(*dict.fromkeys([*keep, *args])).mapInArrow(apply, schema)
 
 
 def summarize(
@@ -169,12 +180,19 @@ def _result_batch(kept: list[pa.Array], results: Sequence[tuple], schema: pa.Sch
 
 
 def _column(values: Sequence[Any], kind: pa.DataType) -> pa.Array:
+    if pa.types.is_binary(kind):
+        return pa.array([_to_bytes(matrix) for matrix in values], kind)
     if not pa.types.is_list(kind):
         return pa.array(values, kind)
     offsets = np.cumsum([0, *map(len, values)], dtype=np.int32)
     return pa.ListArray.from_arrays(offsets, pa.concat_arrays([to_arrow(v).cast(kind.value_type) for v in values]))
 
 
+def _to_bytes(matrix: np.ndarray) -> bytes:
+    np.save(buffer := io.BytesIO(), matrix, allow_pickle=False)
+    return buffer.getvalue()
+
+
 def to_arrow(values: np.ndarray) -> pa.Array:
     """A vector as an array of numbers, or a matrix as an array of its rows."""
     if values.ndim == 1:
@@ -188,6 +206,12 @@ def to_matrix(vectors: pa.ListArray) -> np.ndarray:
 
 
 def _from_arrow(cell: pa.Scalar) -> Any:
+    if pa.types.is_binary(cell.type):
+        return np.load(io.BytesIO(cell.as_py()))
     if not isinstance(cell, pa.ListScalar):
         return cell.as_py()
-    return to_matrix(cell.values) if pa.types.is_list(cell.values.type) else cell.values.to_numpy(zero_copy_only=False)
+    return _to_numpy(cell.values)
+
+
+def _to_numpy(values: pa.Array) -> np.ndarray:
+    return to_matrix(values) if pa.types.is_list(values.type) else values.to_numpy(zero_copy_only=False)

@@ -1,97 +1,75 @@
 """Models that are fitted on early windows and then frozen: scaling, logistic regression and nearest centroids."""
 
-from __future__ import annotations
-
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftscope import runtime
-from driftscope.functions.vectors import constant_vector
 from driftscope.kernels.kmeans import nearest
+from driftscope.kernels.linear import Classifier, Scaler
 from driftscope.operators.centroids import dimension_sums, mean_vectors
-from driftscope.operators.chunks import map_vectors, to_matrix
-from driftscope.runtime import ROWS_PER_TASK, Stored, store
+from driftscope.operators.chunks import map_columns, to_matrix
+from driftscope.runtime import Stored, task_count
 
+_EXAMPLES_PER_TASK = 25_000
 _DISTANCES_PER_STEP = 2**22
+_NEAREST_SCHEMA = "distance double, prediction string"
+
+
+def fit_scaler(rows: DataFrame) -> Scaler:
+    """Measure at least one row with an ``embedding`` that counts ``weight`` times."""
+    vector, weight = array_to_vector(F.col("embedding")), F.col("weight").cast("double")
+    summary = Summarizer.metrics("mean", "variance", "min", "max").summary(vector, weight)
+    stats, mass, squares = rows.agg(summary, F.sum(weight), F.sum(weight * weight)).first()
+    means, variances, lowest, highest = (statistic.toArray() for statistic in stats)
+    # The summary's variance is the unbiased one for weighted samples.
+    deviations = np.sqrt(variances * (1 - squares / mass**2))
+    return Scaler(np.where(lowest == highest, lowest, means), np.where(lowest == highest, 1.0, deviations))
+
+
+def standardized(rows: DataFrame, scaler: Scaler) -> DataFrame:
+    """The rows with their ``embedding`` scaled."""
+    kept = rows.drop("embedding").columns
+    return map_columns(rows, lambda vectors: (scaler.scale(vectors),), ["embedding"], "embedding array<double>", kept)
+
 
+def fit_classifier(examples: DataFrame, c: float, family: str = "binomial") -> Classifier | None:
+    """Minimize ``c`` times the summed log loss plus half the squared weights; None with fewer than two classes.
 
-@dataclass(frozen=True)
-class Scaler:
-    """Each dimension's mean and population standard deviation, which is taken as 1 where it is constant."""
-
-    means: np.ndarray
-    deviations: np.ndarray
-
-    @classmethod
-    def fit(cls, rows: DataFrame) -> Scaler:
-        """Measure at least one row with an ``embedding`` that counts ``weight`` times."""
-        weight = F.col("weight").cast("double")
-        summary = Summarizer.metrics("mean", "variance", "min", "max").summary(array_to_vector(F.col("embedding")), weight)
-        stats, mass, squares = rows.agg(summary, F.sum(weight), F.sum(weight * weight)).first()
-        # The summary's variance is the unbiased one for weighted samples.
-        deviations = np.sqrt(stats.variance.toArray() * (1 - squares / mass**2))
-        lowest, constant = stats.min.toArray(), stats.min.toArray() == stats.max.toArray()
-        return cls(np.where(constant, lowest, stats.mean.toArray()), np.where(constant, 1.0, deviations))
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Standardize the ``embedding`` column."""
-        centred = F.zip_with("embedding", constant_vector(self.means), lambda value, mean: value - mean)
-        scaled = F.zip_with(centred, constant_vector(self.deviations), lambda value, deviation: value / deviation)
-        return rows.withColumn("embedding", scaled)
-
-    def scale(self, vectors: np.ndarray) -> np.ndarray:
-        return (vectors - self.means) / self.deviations
-
-
-@dataclass(frozen=True)
-class Classifier:
-    """Logistic regression on standardized embeddings, with one row of ``coefficients`` per class."""
-
-    scaler: Scaler
-    coefficients: np.ndarray
-    intercepts: np.ndarray
-
-    @classmethod
-    def fit(cls, examples: DataFrame, c: float, family: str = "binomial") -> Classifier | None:
-        """Minimize ``c`` times the log loss plus half the squared weights; None with fewer than two classes.
-
-        ``examples`` hold an ``embedding``, a ``label`` from 0 and a ``weight``, and are read several times.
-        """
-        n_rows, mass, varied = examples.selectExpr("count(*)", "sum(weight)", "min(label) < max(label)").first()
-        if not varied:
-            return None
-        examples = examples.repartition(math.ceil(n_rows / (ROWS_PER_TASK / 10)))
-        scaler = Scaler.fit(examples)
-        regression = LogisticRegression(
-            family=family, weightCol="weight", regParam=1 / (c * mass), standardization=False, maxIter=1000, tol=1e-9
-        )
-        model = regression.fit(scaler.transform(examples).withColumn("features", array_to_vector(F.col("embedding"))))
-        coefficients, intercepts = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
-        if family == "binomial":
-            coefficients, intercepts = np.insert(coefficients, 0, 0, axis=0), np.insert(intercepts, 0, 0)
-        return cls(scaler, coefficients, intercepts)
-
-    def probabilities(self, vectors: np.ndarray) -> np.ndarray:
-        logits = self.scaler.scale(vectors) @ self.coefficients.T + self.intercepts
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Replace ``embedding`` by each class's ``probability`` and the likeliest class as ``prediction``."""
-
-        def classify(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            probabilities = self.probabilities(vectors)
-            return probabilities, probabilities.argmax(axis=1)
-
-        return map_vectors(rows, classify, "probability array<double>, prediction int", rows.drop("embedding").columns)
+    ``examples`` hold an ``embedding``, a ``label`` from 0 and a ``weight``, and are read several times.
+    """
+    n_rows, mass, varied = examples.selectExpr("count(*)", "sum(weight)", "min(label) < max(label)").first()
+    if not varied:
+        return None
+    scaler = fit_scaler(examples)
+    # Every step of the optimizer is a job over all partitions, so there should be no more than are worth it.
+    tasks = min(math.ceil(n_rows / _EXAMPLES_PER_TASK), task_count(examples.sparkSession, n_rows))
+    scaled = standardized(examples.repartition(tasks), scaler)
+    regression = LogisticRegression(
+        family=family, weightCol="weight", regParam=1 / (c * mass), standardization=False, maxIter=1000, tol=1e-7
+    )
+    model = regression.fit(scaled.withColumn("features", array_to_vector(F.col("embedding"))))
+    coefficients, intercepts = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
+    if family == "binomial":
+        coefficients, intercepts = np.insert(coefficients, 0, 0, axis=0), np.insert(intercepts, 0, 0)
+    return Classifier(scaler, coefficients, intercepts)
+
+
+def classified(rows: DataFrame, classifier: Classifier) -> DataFrame:
+    """Replace ``embedding`` by each class's ``probability`` and the likeliest class as ``prediction``."""
+
+    def classify(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        probabilities = classifier.probabilities(vectors)
+        return probabilities, probabilities.argmax(axis=1)
+
+    kept = rows.drop("embedding").columns
+    return map_columns(rows, classify, ["embedding"], "probability array<double>, prediction int", kept)
 
 
 def class_centroids(rows: DataFrame, label: str) -> DataFrame:
@@ -106,20 +84,21 @@ def with_nearest_centroid(rows: DataFrame, centroids: Stored, label: str, scaler
     """
     n_pages = math.ceil(centroids.n_bytes / runtime.BROADCAST_BYTES)
     kept = rows.drop("embedding").columns
-    rows = rows.withColumn("best", F.lit(None).cast("struct<distance: double, prediction: string>"))
+    rows = rows.withColumn("best", F.lit(None).cast(f"struct<{_NEAREST_SCHEMA}>"))
     for number in range(n_pages):
         page = centroids.frame.where(F.pmod(F.xxhash64(label), F.lit(n_pages)) == number).toArrow().sort_by(label)
         if page.num_rows:
-            closest = _closest_on_page(rows, page[label].to_numpy(), to_matrix(page["centroid"].combine_chunks()), scaler)
+            names, centres = page[label].to_numpy(), to_matrix(page["centroid"].combine_chunks())
+            closest = _closest_on_page(rows.sparkSession, names, centres, scaler)
             carried = [*kept, "embedding"] if number < n_pages - 1 else kept
-            compared = map_vectors(rows, closest, "distance double, prediction string", [*carried, "best"])
+            compared = map_columns(rows, closest, ["embedding"], _NEAREST_SCHEMA, keep=[*carried, "best"])
             rows = compared.select(*carried, F.least("best", F.struct("distance", "prediction")).alias("best"))
     return rows.where("best IS NOT NULL").select(*kept, "best.*")
 
 
-def _closest_on_page(rows: DataFrame, names: np.ndarray, centres: np.ndarray, scaler: Scaler) -> Callable[[np.ndarray], tuple]:
+def _closest_on_page(spark: SparkSession, names: np.ndarray, centres: np.ndarray, scaler: Scaler) -> Callable:
     first_of_equals = np.sort(np.unique(centres, axis=0, return_index=True)[1])
-    page = rows.sparkSession.sparkContext.broadcast((names[first_of_equals], scaler.scale(centres[first_of_equals])))
+    page = spark.sparkContext.broadcast((names[first_of_equals], scaler.scale(centres[first_of_equals])))
 
     def closest(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         (names, centres), scaled = page.value, scaler.scale(vectors)

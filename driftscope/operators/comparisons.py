@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftscope.operators.chunks import by_chunk, in_id_order
-from driftscope.operators.windows import Windows, store_catalog, window_end
-from driftscope.runtime import Stored, store
+from driftscope.operators.windows import Windows, store_catalog
+from driftscope.runtime import Stored, materialize, store
 
 SIDE_SIZE = "if(side = 'a', n_a, n_b)"
 LARGER_SIDE = "greatest(n_a, n_b)"
+PAIR_COLUMNS = ("pair", "window_start", "window_end", "next_window_start", "n_a", "n_b")
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,10 @@ class Sizes:
     most: int
     total: int
 
+    def capped(self, side: int, n_comparisons: int) -> Sizes:
+        """The bounds once no side has more than ``side`` rows."""
+        return Sizes(min(self.least, side), min(self.most, side), min(self.total, 2 * side * n_comparisons))
+
 
 @dataclass(frozen=True)
 class Comparisons:
@@ -65,15 +70,14 @@ class Comparisons:
             return small(self)
         fits = F.expr(LARGER_SIDE) <= limit
         results = large(self.where(~fits))
-        return results.unionByName(small(self.where(fits))) if self.sizes.least <= limit else results
+        if self.sizes.least > limit:
+            return results
+        return results.unionByName(small(replace(self.where(fits), sizes=self.sizes.capped(limit, self.index.n_rows))))
 
     def whole(self) -> DataFrame:
-        """One row per comparison with matrices ``a`` and ``b`` and their ids. The caller must bound the sizes."""
-        sides = by_chunk(self.rows, self.sized_keys, self.sizes.total).agg(
-            *(in_id_order(only=F.col("side") == side).alias(side) for side in "ab")
-        )
-        ids = ["a.article_id AS ids_a", "b.article_id AS ids_b"]
-        return sides.selectExpr(*self.sized_keys, *ids, "a.embedding AS a", "b.embedding AS b")
+        """One row per comparison, with its sides as matrices ``a`` and ``b``. The caller must bound their sizes."""
+        sides = (in_id_order(only=F.col("side") == side)["embedding"].alias(side) for side in "ab")
+        return by_chunk(self.rows, self.sized_keys, self.sizes.total).agg(*sides)
 
     def count_by(self, column: str) -> DataFrame:
         """The side sizes of each comparison's part with one value of ``column``."""
@@ -102,9 +106,8 @@ def consecutive(windows: Windows, by: Sequence[str] = ()) -> Comparisons:
     if by:
         sizes = windows.members.dropna(subset=by).groupBy(*by, "window_start").agg(F.count("*").alias("n_docs"))
         catalog = store_catalog(sizes, windows.rule, by)
-    pairs = catalog.frame.where("next_window_start IS NOT NULL").selectExpr(
-        *by, "window_id AS pair", "window_start", "window_end", "next_window_start", "n_docs AS n_a", "next_n_docs AS n_b"
-    )
+    renamed = catalog.frame.withColumnsRenamed({"window_id": "pair", "n_docs": "n_a", "next_n_docs": "n_b"})
+    pairs = renamed.where("next_window_start IS NOT NULL").select(*by, *PAIR_COLUMNS)
     sizes = Sizes(catalog.figures["smallest_pair"], catalog.figures["largest"], 2 * catalog.figures["n_members"])
     return _of_windows(windows, catalog.view(pairs), sizes, by)
 
@@ -112,7 +115,7 @@ def consecutive(windows: Windows, by: Sequence[str] = ()) -> Comparisons:
 def overlaps(windows: Windows) -> DataFrame:
     """The index of :func:`consecutive`, with ``n_shared``: the earlier window's members that the later has too."""
     index = consecutive(windows).index
-    earlier = index.attach_skewed(windows.place(windows.docs), ["window_start"], F.col("n_a"))
+    earlier = index.attach_skewed(windows.placed, ["window_start"], F.col("n_a"))
     return earlier.groupBy(*index.frame.columns).agg(F.expr("count_if(published_at >= next_window_start) AS n_shared"))
 
 
@@ -135,11 +138,20 @@ def chosen_pairs(windows: Windows, pairs: DataFrame) -> Comparisons:
     index, sizes = store_index(
         pairs,
         start=F.nvl(F.min(F.unix_micros("window_start")), F.lit(0)),
-        end=F.nvl(F.max(F.unix_micros(window_end("next_window_start", windows.rule))), F.lit(0)),
+        end=F.nvl(F.max(F.unix_micros(windows.rule.end_of("next_window_start"))), F.lit(0)),
     )
     start, end = (F.timestamp_micros(F.lit(index.figures[bound])) for bound in ("start", "end"))
     period = windows.docs.where((F.col("published_at") >= start) & (F.col("published_at") < end))
-    return _of_windows(replace(windows, docs=period), index, sizes)
+    return _of_windows(windows.with_docs(period), index, sizes)
+
+
+def stored_pairs(members: DataFrame) -> Comparisons:
+    """Pair p compares windows p and p + 1 of rows that already carry their ``window_id`` and bounds."""
+    windows = materialize(members.groupBy("window_id", "window_start", "window_end").count())
+    earlier = windows.selectExpr("window_id AS pair", "window_start", "window_end", "count AS n_a")
+    later = windows.selectExpr("window_id - 1 AS pair", "window_start AS next_window_start", "count AS n_b")
+    index, sizes = store_index(earlier.join(later, "pair").select(*PAIR_COLUMNS))
+    return Comparisons(("pair",), index, onto_sides(members, index), sizes)
 
 
 def store_index(index: DataFrame, **figures: Column) -> tuple[Stored, Sizes]:
@@ -164,4 +176,4 @@ def side_by_side(per_side: DataFrame, keys: Sequence[str], *columns: str) -> Dat
 
 
 def _of_windows(windows: Windows, pairs: Stored, sizes: Sizes, by: Sequence[str] = ()) -> Comparisons:
-    return Comparisons((*by, "pair"), pairs, onto_sides(windows.place(windows.docs), pairs, by), sizes)
+    return Comparisons((*by, "pair"), pairs, onto_sides(windows.placed, pairs, by), sizes)

@@ -19,7 +19,9 @@ def clean(articles: DataFrame) -> DataFrame:
 def profile(articles: DataFrame) -> DataFrame:
     """One row: how many articles there are, how many :func:`clean` keeps, and the time range of those."""
     times = with_time(articles).select(F.when(_is_kept(), F.col("published_at")).alias("time"))
-    return times.selectExpr("count(*) AS n_rows", "count(time) AS n_kept", "min(time) AS first_time", "max(time) AS last_time")
+    return times.selectExpr(
+        "count(*) AS n_rows", "count(time) AS n_kept", "min(time) AS first_time", "max(time) AS last_time"
+    )
 
 
 def time_slice(articles: DataFrame, start: str, end: str) -> DataFrame:

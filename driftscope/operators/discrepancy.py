@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from driftscope.functions.numbers import denoised
 from driftscope.functions.vectors import squared_distance
-from driftscope.kernels.features import FourierFeatures, permuted
+from driftscope.kernels.draws import resplit_sides
+from driftscope.kernels.features import FourierFeatures
 from driftscope.kernels.transport import squared_distances
-from driftscope.operators.chunks import CHUNK_ROWS, chunk_of, map_rows, merge_parts, pack, summarize
+from driftscope.operators.chunks import CHUNK_ROWS, MATRIX, chunk_of, map_rows, merge_parts, pack, summarize
 from driftscope.operators.comparisons import SIDE_SIZE, Comparisons, onto_sides, side_by_side
 from driftscope.operators.sampling import SEED
 from driftscope.operators.windows import Windows
@@ -25,9 +26,9 @@ FREQUENCIES = 2048
 RESPLITS = 100
 SIGNIFICANCE = 0.05
 
-_ROWS_PER_STEP = 256
+_ROWS_PER_STEP = 128
 _BANDWIDTH_CHUNK_ROWS = 2048
-_FEATURE_CHUNK_ROWS = 32_768
+_FEATURE_CHUNK_ROWS = 16_384
 
 
 def discrepancies(windows: Windows, pairs: Comparisons, bandwidth: float = BANDWIDTH, seed: int = SEED) -> DataFrame:
@@ -37,7 +38,7 @@ def discrepancies(windows: Windows, pairs: Comparisons, bandwidth: float = BANDW
     def feature_sum(vectors: np.ndarray) -> tuple[np.ndarray]:
         return (features.sums(vectors, np.ones((1, len(vectors))))[0],)
 
-    sums = summarize(windows.place(windows.docs), ["window_start"], feature_sum, _add, "total array<double>")
+    sums = summarize(windows.placed, ["window_start"], feature_sum, _add, "total array<double>")
     means = onto_sides(sums, pairs.index).withColumn("mean", F.expr(f"transform(total, x -> x / {SIDE_SIZE})"))
     mmd = denoised(squared_distance(F.col("mean_a"), F.col("mean_b")))
     return side_by_side(means, pairs.sized_keys, "mean").select(*pairs.sized_keys, mmd.alias("mmd"))
@@ -64,7 +65,7 @@ def median_bandwidth(vectors: DataFrame, n_rows: int) -> float:
     """
 
     def distance_quantiles(chunk: np.ndarray) -> tuple[np.ndarray]:
-        distances = np.sort(squared_distances(chunk, chunk, np.float64)[np.tri(len(chunk), k=-1, dtype=bool)])
+        distances = np.sort(squared_distances(chunk, chunk, precise=True)[np.tri(len(chunk), k=-1, dtype=bool)])
         if not len(distances):
             return (distances,)
         distances[distances < 1e-12 * distances[-1]] = 0
@@ -83,16 +84,17 @@ def permutation_test(
     keys, returns = pairs.sized_keys, "mmd double, p_value double"
     features = FourierFeatures(bandwidth, FREQUENCIES, seed)
 
+    def splits(first: int, count: int, pair: int, n_a: int, n_b: int) -> np.ndarray:
+        """Which of some places in the pool are on side a: as observed, and then in every resplit."""
+        observed = first + np.arange(count) < n_a
+        return np.vstack([observed, resplit_sides(first, count, n_a, n_b, resplits, [seed, pair])])
+
     def test_exactly(a: np.ndarray, b: np.ndarray, pair: int, n_a: int, n_b: int) -> tuple[float, float]:
-        observed = np.arange(n_a + n_b) < n_a
-        shuffled = np.random.default_rng([seed, pair]).permuted(np.tile(observed, (resplits, 1)), axis=1)
-        return _verdict(*_kernel_sums(np.vstack([a, b]), np.vstack([observed, shuffled]), bandwidth), n_a, n_b)
+        return _verdict(*_kernel_sums(np.vstack([a, b]), splits(0, n_a + n_b, pair, n_a, n_b), bandwidth), n_a, n_b)
 
-    def feature_sums(vectors: np.ndarray, first: int, pair: int, n_a: int, n_b: int) -> tuple[np.ndarray]:
-        """A chunk's features summed over side a as observed, over side a of every resplit, and over both sides."""
-        positions = np.arange(first, first + len(vectors))
-        shuffled = [permuted(positions, n_a + n_b, [seed, pair, number]) < n_a for number in range(resplits)]
-        return (features.sums(vectors, np.vstack([positions < n_a, *shuffled, positions >= 0])),)
+    def feature_sums(vectors: np.ndarray, first: int, *sized_pair: int) -> tuple[np.ndarray]:
+        everything = np.ones(len(vectors), bool)
+        return (features.sums(vectors, np.vstack([splits(first, len(vectors), *sized_pair), everything])),)
 
     def test_features(sums: np.ndarray, n_a: int, n_b: int) -> tuple[float, float]:
         a, b = sums[:-1], sums[-1] - sums[:-1]
@@ -102,18 +104,17 @@ def permutation_test(
         return map_rows(part.whole(), test_exactly, ["a", "b", *keys], returns, keep=keys)
 
     def large(part: Comparisons) -> DataFrame:
-        chunks = pack(part.rows, [*keys, "side"], chunk_of(F.expr(SIDE_SIZE), _FEATURE_CHUNK_ROWS), part.sizes.total)
-        sizes = part.rows.groupBy(*keys, "side", chunk_of(F.expr(SIDE_SIZE), _FEATURE_CHUNK_ROWS).alias("chunk")).count()
+        chunk = chunk_of(F.expr(SIDE_SIZE), _FEATURE_CHUNK_ROWS)
+        chunks = pack(part.rows, [*keys, "side"], chunk, part.sizes.total)
+        sizes = part.rows.groupBy(*keys, "side", chunk.alias("chunk")).count()
         first = F.sum("count").over(Window.partitionBy(*keys).orderBy("side", "chunk")) - F.col("count")
         placed = store(sizes.withColumn("first", first)).attach(chunks, [*keys, "side", "chunk"])
-        parts = map_rows(placed, feature_sums, ["embedding", "first", *keys], "sums array<array<double>>", [*keys, "chunk"])
+        parts = map_rows(placed, feature_sums, ["embedding", "first", *keys], f"sums {MATRIX}", [*keys, "chunk"])
         sums = merge_parts(parts, keys, _add, most_parts=2 + 2 * part.sizes.most // _FEATURE_CHUNK_ROWS)
         return map_rows(sums, test_features, ["sums", "n_a", "n_b"], returns, keep=keys)
 
-    tested = pairs.by_size(exact_rows, small, large)
-    return tested.select(
-        *keys, F.lit(bandwidth).alias("bandwidth"), "mmd", "p_value", (F.col("p_value") < SIGNIFICANCE).alias("is_drift")
-    )
+    tested = pairs.by_size(exact_rows, small, large).withColumn("is_drift", F.col("p_value") < SIGNIFICANCE)
+    return tested.select(*keys, F.lit(bandwidth).alias("bandwidth"), "mmd", "p_value", "is_drift")
 
 
 def _add(left: tuple[np.ndarray], right: tuple[np.ndarray]) -> tuple[np.ndarray]:
@@ -122,15 +123,22 @@ def _add(left: tuple[np.ndarray], right: tuple[np.ndarray]) -> tuple[np.ndarray]
 
 def _kernel_sums(pool: np.ndarray, on_a: np.ndarray, bandwidth: float) -> tuple[np.ndarray, ...]:
     """For each split of the pool, the kernel summed within side a, within side b and between them."""
-    to_a, to_all = np.empty(on_a.T.shape), np.empty((len(pool), 1))
+    points, marked = (pool - pool[0].astype(np.float64)) / np.sqrt(bandwidth), on_a.T.astype(np.float64)
+    norms, ones = (points * points).sum(axis=1, keepdims=True), np.ones((len(pool), 1))
+    # The product of these two is minus the squared distance over the bandwidth.
+    left, right = np.hstack([2 * points, -norms, -ones]), np.hstack([points, ones, norms])
+    to_a, to_all = np.empty_like(marked), np.empty_like(ones)
     for start in range(0, len(pool), _ROWS_PER_STEP):
         step = slice(start, start + _ROWS_PER_STEP)
-        kernel = np.exp(squared_distances(pool[step], pool, np.float64) / -bandwidth)
-        to_a[step], to_all[step] = kernel @ on_a.T, kernel.sum(axis=1, keepdims=True)
+        kernel = left[step] @ right.T
+        np.exp(kernel, out=kernel)
+        to_a[step], to_all[step] = kernel @ marked, kernel.sum(axis=1, keepdims=True)
     return to_a.sum(axis=0, where=on_a.T), (to_all - to_a).sum(axis=0, where=~on_a.T), to_a.sum(axis=0, where=~on_a.T)
 
 
-def _verdict(within_a: np.ndarray, within_b: np.ndarray, between: np.ndarray, n_a: int, n_b: int) -> tuple[float, float]:
+def _verdict(
+    within_a: np.ndarray, within_b: np.ndarray, between: np.ndarray, n_a: int, n_b: int
+) -> tuple[float, float]:
     """The statistic of the first split, and the share of the others that reach it, ties included."""
     n_a, n_b = float(n_a), float(n_b)
     statistics = (within_a / n_a - 1) / (n_a - 1) + (within_b / n_b - 1) / (n_b - 1) - 2 * between / (n_a * n_b)

@@ -19,14 +19,19 @@ HISTOGRAM_SCHEMA = "low double, width double, counts_a array<long>, counts_b arr
 
 def histograms(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count each side's ``value`` in equal bins over the joint range; ``keys`` include both side sizes."""
-    ranges = store(values.groupBy(*keys).agg(F.min("value").alias("low"), F.max("value").alias("high")))
-    ranged = ranges.attach_skewed(values, keys, F.expr("n_a + n_b")).withColumn("width", F.expr(f"(high - low) / {BINS}"))
-    binned = ranged.withColumn("bin", F.expr(f"int(least(floor(try_divide(value - low, width)), {BINS - 1}))"))
+    ranges = values.groupBy(*keys).agg(
+        F.expr("min(value) AS low"), F.expr(f"(max(value) - min(value)) / {BINS} AS width")
+    )
+    ranged = store(ranges).attach_skewed(values, keys, F.expr("n_a + n_b"))
+    binned = ranged.withColumn("bin", F.expr(f"int(least((value - low) / if(width > 0, width, 1), {BINS - 1}))"))
     filled = binned.groupBy(*keys, "low", "width", "side", "bin").count()
-    by_bin = "map_from_entries(collect_list(struct(bin, count)) FILTER (WHERE side = '{0}')) AS {0}"
-    dense = f"transform(sequence(0, {BINS - 1}), bin -> nvl(try_element_at({{0}}, bin), 0)) AS counts_{{0}}"
-    sides = filled.groupBy(*keys, "low", "width").agg(*(F.expr(by_bin.format(side)) for side in "ab"))
-    return sides.selectExpr(*keys, "low", "width", *map(dense.format, "ab"))
+
+    def all_counts(side: str) -> Column:
+        by_bin = F.expr(f"map_from_entries(collect_list(struct(bin, count)) FILTER (WHERE side = '{side}'))")
+        every_bin = F.sequence(F.lit(0), F.lit(BINS - 1))
+        return F.transform(every_bin, lambda number: F.nvl(F.try_element_at(by_bin, number), F.lit(0)))
+
+    return filled.groupBy(*keys, "low", "width").agg(*(all_counts(side).alias(f"counts_{side}") for side in "ab"))
 
 
 def histogram_of(a: np.ndarray, b: np.ndarray) -> tuple[float, float, np.ndarray, np.ndarray]:

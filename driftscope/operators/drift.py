@@ -19,12 +19,12 @@ from driftscope.functions.numbers import denoised
 from driftscope.functions.times import utc_date
 from driftscope.kernels.axes import project_sides
 from driftscope.kernels.transport import relative_cost, relative_line_cost, squared_distances
-from driftscope.operators.chunks import CHUNK_ROWS, map_rows
+from driftscope.operators.chunks import map_rows, unpack
 from driftscope.operators.comparisons import Comparisons
 from driftscope.operators.divergence import HISTOGRAM_SCHEMA, histogram_of, histograms, kl_divergence
 from driftscope.operators.projection import first_coordinates, fit_axes
-from driftscope.operators.transport import block_transport, line_transport
-from driftscope.runtime import materialize
+from driftscope.operators.transport import BLOCK_ROWS, block_chunks, block_transport, line_transport
+from driftscope.runtime import cached, materialize
 
 MEASURES = ("wasserstein", "kl_divergence", "wkcs")
 
@@ -33,15 +33,15 @@ MEASURES = ("wasserstein", "kl_divergence", "wkcs")
 class Scoring:
     """How comparisons are scored.
 
-    ``shared_axes`` fits one set of axes to both sides instead of one to each. ``block_rows`` is the most vectors
-    per side that one transport problem holds; memory grows with its square.
+    ``shared_axes`` fits one set of axes to both sides instead of one to each. Sides of up to twice
+    ``block_rows`` are solved whole and larger ones in blocks of that size; a task's memory grows with its square.
     """
 
     axes: int = 50
     transport_weight: float = 0.6
     divergence_weight: float = 0.4
     shared_axes: bool = False
-    block_rows: int = CHUNK_ROWS
+    block_rows: int = BLOCK_ROWS
 
     def __post_init__(self) -> None:
         if self.axes < 1 or self.block_rows < 128:
@@ -54,13 +54,13 @@ FIRST_AXIS = Scoring(axes=1)
 def score(comparisons: Comparisons, scoring: Scoring = Scoring()) -> DataFrame:
     """The index of the comparisons, with ``wasserstein``, ``kl_divergence`` and ``wkcs`` over all their vectors.
 
-    Comparisons whose counted sides fit in one block need a single shuffle. The others are spread over many tasks.
+    Comparisons whose counted sides are small need a single shuffle. The others are spread over many tasks.
     """
-    small, large = partial(_score_in_one_block, scoring=scoring), partial(_score_spread, scoring=scoring)
-    return comparisons.describe(comparisons.by_size(scoring.block_rows, small, large))
+    small, large = partial(_score_whole, scoring=scoring), partial(_score_spread, scoring=scoring)
+    return comparisons.describe(comparisons.by_size(2 * scoring.block_rows, small, large))
 
 
-def first_axis_histograms(comparisons: Comparisons, block_rows: int = CHUNK_ROWS) -> DataFrame:
+def first_axis_histograms(comparisons: Comparisons, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The histograms behind ``kl_divergence``, without the work of transport."""
     keys = comparisons.sized_keys
 
@@ -68,13 +68,13 @@ def first_axis_histograms(comparisons: Comparisons, block_rows: int = CHUNK_ROWS
         return histogram_of(*(side[:, 0] for side in project_sides(a, b, 1)))
 
     return comparisons.by_size(
-        block_rows,
+        2 * block_rows,
         small=lambda part: map_rows(part.whole(), count, ["a", "b"], HISTOGRAM_SCHEMA, keep=keys),
         large=lambda part: histograms(materialize(first_coordinates(part, fit_axes(part, 1))), keys),
     )
 
 
-def _score_in_one_block(comparisons: Comparisons, scoring: Scoring) -> DataFrame:
+def _score_whole(comparisons: Comparisons, scoring: Scoring) -> DataFrame:
     axes, shared = scoring.axes, scoring.shared_axes
 
     def measure(a: np.ndarray, b: np.ndarray) -> tuple:
@@ -90,12 +90,13 @@ def _score_in_one_block(comparisons: Comparisons, scoring: Scoring) -> DataFrame
 def _score_spread(comparisons: Comparisons, scoring: Scoring) -> DataFrame:
     keys = comparisons.sized_keys
     fitted = fit_axes(comparisons, scoring.axes, scoring.shared_axes)
-    values = materialize(first_coordinates(comparisons, fitted))
     if scoring.axes == 1:
-        costs = line_transport(values, keys)
-    else:
-        costs = block_transport(comparisons, fitted, scoring.block_rows)
-    return _compose(costs.join(histograms(values, keys), keys), comparisons.keys, scoring)
+        values = materialize(first_coordinates(comparisons, fitted))
+        return _compose(line_transport(values, keys).join(histograms(values, keys), keys), comparisons.keys, scoring)
+    with cached(block_chunks(comparisons, fitted, scoring.block_rows)) as chunks:
+        costs = block_transport(chunks, comparisons, scoring.block_rows)
+        counted = histograms(unpack(chunks, [*keys, "side"], ["value"]), keys)
+        return materialize(_compose(costs.join(counted, keys), comparisons.keys, scoring))
 
 
 def _compose(measured: DataFrame, keys: Sequence[str], scoring: Scoring) -> DataFrame:
@@ -112,4 +113,5 @@ def rounded(scores: DataFrame) -> DataFrame:
 
 def dated(scores: DataFrame) -> DataFrame:
     """Scores that name their two windows by UTC start date alone."""
-    return scores.drop("window_end").withColumns({name: utc_date(name) for name in ("window_start", "next_window_start")})
+    dates = {name: utc_date(name) for name in ("window_start", "next_window_start")}
+    return scores.drop("window_end").withColumns(dates)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from driftscope.functions.numbers import is_finite
 from driftscope.functions.text import tokens
-from driftscope.functions.vectors import WIDTH, dot, is_complete
-from driftscope.operators.chunks import result_schema, to_arrow, to_matrix
+from driftscope.functions.vectors import WIDTH, is_complete
+from driftscope.operators.chunks import map_columns, result_schema, to_arrow, to_matrix
 from driftscope.runtime import store
 
 NEUTRAL_POLARITY = 0.05
-_TOKENS_PER_STEP = 16_384
+_TOKENS_PER_STEP = 1024
+
+# Turns the summed weights of a batch of texts into one value for each.
+Finish = Callable[[np.ndarray], np.ndarray]
 
 
 class WordTable:
@@ -32,15 +35,16 @@ class WordTable:
             lookup = words["token"].combine_chunks(), to_matrix(words["weights"].combine_chunks())
             self._shared = weights.sparkSession.sparkContext.broadcast(lookup)
 
-    def sum_over(self, docs: DataFrame) -> DataFrame:
-        """Replace the ``tokens`` of each article by ``n_known``, how many are in the table, and their ``total``.
+    def sum_over(self, docs: DataFrame, finish: Finish, returns: str) -> DataFrame:
+        """Replace each article's ``tokens`` by ``n_known``, how many are in the table, and their finished sum.
 
         A table that is small enough is broadcast, and nothing is shuffled. A larger one is joined.
         """
-        return self._sum_by_join(docs) if self._shared is None else self._sum_in_place(docs)
+        return (self._sum_by_join if self._shared is None else self._sum_in_place)(docs, finish, returns)
 
-    def _sum_in_place(self, docs: DataFrame) -> DataFrame:
-        shared, width = self._shared, self.width
+    def _sum_in_place(self, docs: DataFrame, finish: Finish, returns: str) -> DataFrame:
+        shared, width, kept = self._shared, self.width, docs.drop("tokens").columns
+        schema = result_schema(docs, kept, f"n_known long, {returns}")
 
         def add_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             vocabulary, weights = shared.value
@@ -53,13 +57,12 @@ class WordTable:
                     step = slice(start, start + _TOKENS_PER_STEP)
                     texts, first_words = np.unique(owners[step], return_index=True)
                     totals[texts] += np.add.reduceat(weights[words[step]], first_words)
-                n_known = pa.array(np.bincount(owners, minlength=batch.num_rows))
-                yield batch.drop_columns("tokens").append_column("n_known", n_known).append_column("total", to_arrow(totals))
+                results = np.bincount(owners, minlength=batch.num_rows), finish(totals)
+                yield pa.record_batch([*batch.select(kept).columns, *map(to_arrow, results)], schema.names)
 
-        kept = docs.drop("tokens").columns
-        return docs.mapInArrow(add_sums, result_schema(docs, kept, "n_known long, total array<double>"))
+        return docs.mapInArrow(add_sums, schema)
 
-    def _sum_by_join(self, docs: DataFrame) -> DataFrame:
+    def _sum_by_join(self, docs: DataFrame, finish: Finish, returns: str) -> DataFrame:
         uses = docs.select("article_id", F.explode("tokens").alias("token"))
         used = store(self.table.frame.join(uses.groupBy("token").count(), "token"))
         numbers = used.attach_skewed(uses, ["token"], F.col("count")).select("article_id", F.posexplode("weights"))
@@ -67,8 +70,11 @@ class WordTable:
         totals = sums.groupBy("article_id").agg(
             F.max("n_known").alias("n_known"), F.expr("sort_array(collect_list(struct(pos, total))).total AS total")
         )
-        defaults = {"n_known": F.expr("nvl(n_known, 0)"), "total": F.expr(f"nvl(total, array_repeat(0D, {self.width}))")}
-        return docs.drop("tokens").join(totals, "article_id", "left").withColumns(defaults)
+        kept = docs.drop("tokens")
+        joined = kept.join(totals, "article_id", "left").selectExpr(
+            *kept.columns, "nvl(n_known, 0) AS n_known", f"nvl(total, array_repeat(0D, {self.width})) AS total"
+        )
+        return map_columns(joined, lambda total: (finish(total),), ["total"], returns, keep=[*kept.columns, "n_known"])
 
 
 class WordEncoder:
@@ -79,17 +85,21 @@ class WordEncoder:
 
     def __call__(self, docs: DataFrame) -> DataFrame:
         """Replace the ``text`` of each article by ``n_known`` and ``embedding``."""
-        sums = self.words.sum_over(docs.withColumn("tokens", tokens("text")).drop("text"))
-        length = F.sqrt(dot(F.col("total"), F.col("total")))
-        lengths = F.array_repeat(length, self.words.width)
-        unit = F.zip_with("total", lengths, lambda x, norm: F.when(norm > 0, x / norm).otherwise(0).cast("float"))
-        return sums.withColumn("embedding", unit).drop("total")
+        tokenized = docs.withColumn("tokens", tokens("text")).drop("text")
+        return self.words.sum_over(tokenized, unit_rows, "embedding array<float>")
+
+
+def unit_rows(vectors: np.ndarray) -> np.ndarray:
+    """Each row scaled to length 1, unless it is all zeros, in single precision."""
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return (vectors / np.where(lengths > 0, lengths, 1)).astype(np.float32)
 
 
 def label_sentiment(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Add ``sentiment``, 1 or 0, from the mean polarity of an article's lexicon words. Neutral articles are dropped."""
+    """Add ``sentiment``, 1 or 0, from the mean polarity of an article's lexicon words. Neutral ones are dropped."""
     senses = lexicon.where(is_finite(F.col("polarity"))).groupBy(F.col("word").alias("token"))
     words = WordTable(senses.agg(F.array(F.avg("polarity")).alias("weights")), width=1)
-    sums = words.sum_over(docs.where("text IS NOT NULL").withColumn("tokens", tokens("text")))
-    polarity = F.bround(F.try_divide(F.col("total")[0], F.col("n_known")), 9)
-    return sums.where(F.abs(polarity) > NEUTRAL_POLARITY).select(*docs.columns, (polarity > 0).cast("long").alias("sentiment"))
+    tokenized = docs.where("text IS NOT NULL").withColumn("tokens", tokens("text"))
+    polarity = F.bround(F.try_divide("total", "n_known"), 9)
+    opinions = words.sum_over(tokenized, np.ravel, "total double").where(F.abs(polarity) > NEUTRAL_POLARITY)
+    return opinions.select(*docs.columns, (polarity > 0).cast("long").alias("sentiment"))

@@ -55,7 +55,9 @@ def detector_flags(scores: DataFrame) -> DataFrame:
     return live.decide(live.prepare(flagged)).selectExpr(*FEED_PAIR, "adaptive", "alert AS live", "fixed", "mmd")
 
 
-def rate_detectors(flags: DataFrame, keys: Sequence[str], detectors: Sequence[str], n_known: int | None = None) -> DataFrame:
+def rate_detectors(
+    flags: DataFrame, keys: Sequence[str], detectors: Sequence[str], n_known: int | None = None
+) -> DataFrame:
     """One row per series and detector, from one row per pair with ``known`` and a flag for each detector.
 
     A known pair that was never scored either has a row with null flags or is counted in ``n_known``. Series with

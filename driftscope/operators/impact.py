@@ -4,17 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftscope.functions.numbers import pearson
 from driftscope.functions.times import utc_date
-from driftscope.operators.chunks import ARTICLE_FIELDS, map_vectors
-from driftscope.operators.classifiers import Classifier, Scaler, class_centroids, with_nearest_centroid
-from driftscope.operators.clustering import Groups, KMeans
+from driftscope.kernels.linear import Scaler
+from driftscope.operators.chunks import ARTICLE_FIELDS, map_columns
+from driftscope.operators.classifiers import (
+    class_centroids,
+    classified,
+    fit_classifier,
+    fit_scaler,
+    with_nearest_centroid,
+)
+from driftscope.operators.clustering import Groups, KMeans, cluster
+from driftscope.operators.reports import metric_correlations
 from driftscope.operators.windows import Windows
 from driftscope.runtime import materialize, store
 
@@ -41,38 +47,39 @@ class Study:
 def first_window_clusters(windows: Windows, kmeans: KMeans) -> DataFrame:
     """The members of window 1 with a ``cluster_id`` and their ``sq_dist`` to its mean."""
     size = max(windows.first_size, 1)
-    return kmeans.cluster(Groups(windows.first_members, ["window_id"], ARTICLE_FIELDS, F.lit(size), size, size))
+    return cluster(Groups(windows.first_members, ["window_id"], ARTICLE_FIELDS, F.lit(size), size, size), kmeans)
 
 
 def first_window_scaler(windows: Windows) -> Scaler | None:
-    return Scaler.fit(windows.first_members.withColumn("weight", F.lit(1))) if windows.first_size else None
+    return fit_scaler(windows.first_members.withColumn("weight", F.lit(1))) if windows.first_size else None
 
 
 def accuracy_by_window(examples: DataFrame, training_windows: int, c: float) -> Study:
     """Train on the weighted examples of the first windows, and measure ``accuracy`` wherever there are enough."""
     in_training = f"window_id <= {training_windows}"
-    classifier = Classifier.fit(examples.where(in_training), c)
+    classifier = fit_classifier(examples.where(in_training), c)
     if classifier is None:
         return Study(examples.sparkSession.createDataFrame([], ACCURACY_SCHEMA))
-    counts = classifier.predict(examples).groupBy("window_id", utc_date("window_start").alias("window_start"))
+    counts = classified(examples, classifier).groupBy("window_id", utc_date("window_start").alias("window_start"))
     tallied = store(
         counts.agg(F.sum("weight").alias("n_samples"), F.expr("sum(if(prediction = label, weight, 0)) AS n_right")),
         size=F.expr(f"sum(if({in_training}, n_samples, 0))"),
         right=F.expr(f"sum(if({in_training}, n_right, 0))"),
     )
-    rated = tallied.frame.where(F.col("n_samples") >= MIN_EXAMPLES).withColumn("accuracy", F.expr("n_right / n_samples"))
-    return Study(rated.drop("n_right"), tallied.figures["size"], tallied.figures["right"] / tallied.figures["size"])
+    rated = tallied.frame.withColumn("accuracy", F.expr("n_right / n_samples")).drop("n_right")
+    size, right = tallied.figures["size"], tallied.figures["right"]
+    return Study(rated.where(F.col("n_samples") >= MIN_EXAMPLES), size, right / size)
 
 
 def confidence_by_window(windows: Windows, clusters: DataFrame) -> Study:
     """Learn the clusters of window 1, and measure how surely and how closely they still fit each window."""
     examples = clusters.selectExpr("embedding", "cluster_id AS label", "1 AS weight")
-    classifier = Classifier.fit(examples, c=1.0, family="multinomial")
+    classifier = fit_classifier(examples, c=1.0, family="multinomial")
     if classifier is None:
         return Study(clusters.sparkSession.createDataFrame([], CONFIDENCE_SCHEMA))
     centres = np.zeros_like(classifier.coefficients)
-    for cluster in class_centroids(examples, "label").collect():
-        centres[cluster.label] = cluster.centroid
+    for label, centroid in class_centroids(examples, "label").collect():
+        centres[label] = centroid
 
     def measure(vectors: np.ndarray) -> tuple[np.ndarray, ...]:
         chances = classifier.probabilities(vectors)
@@ -80,10 +87,12 @@ def confidence_by_window(windows: Windows, clusters: DataFrame) -> Study:
         offsets = (vectors - centres[chances.argmax(axis=1)]) / classifier.scaler.deviations
         return chances.max(axis=1), entropy, np.linalg.norm(offsets, axis=1)
 
-    measured = map_vectors(windows.docs, measure, ", ".join(f"{name} double" for name in CONFIDENCE_MEASURES), ["published_at"])
+    returns = ", ".join(f"{name} double" for name in CONFIDENCE_MEASURES)
+    measured = map_columns(windows.docs, measure, ["embedding"], returns, keep=["published_at"])
     by_window = windows.assign(measured).groupBy("window_id", utc_date("window_start").alias("window_start"), "n_docs")
     means = materialize(by_window.agg(*(F.bround(F.avg(name), 4).alias(name) for name in CONFIDENCE_MEASURES)))
-    return Study(means, *classifier.predict(examples).selectExpr("count(*)", "avg(int(prediction = label))").first())
+    size, accuracy = classified(examples, classifier).selectExpr("count(*)", "avg(int(prediction = label))").first()
+    return Study(means, size, accuracy)
 
 
 def centroid_fit_by_window(windows: Windows, label: str) -> DataFrame:
@@ -110,17 +119,10 @@ def drift_correlations(scores: DataFrame, measures: Mapping[str, DataFrame]) ->
     Pair p meets window p for ``accuracy`` and window p + 1 otherwise. Drift is ``confirmed`` to predict decay if
     it goes clearly against accuracy, or clearly with ``acc_drop``.
     """
-
-    def as_rows(metric: str) -> DataFrame:
+    met = scores.select("pair", "wkcs")
+    for metric, by_window in measures.items():
         pair = F.col("window_id") - (0 if metric == "accuracy" else 1)
-        return measures[metric].select(F.lit(metric).alias("metric"), pair.alias("pair"), F.col(metric).alias("value"))
-
-    def rating(metric: str):
-        value = F.when(F.col("metric") == metric, F.col("value"))
-        correlation = pearson(value, F.col("wkcs"))
-        return F.struct(F.lit(metric).alias("metric"), F.count(value).alias("n_pairs"), correlation.alias("correlation"))
-
-    met = reduce(DataFrame.union, map(as_rows, measures)).join(scores.select("pair", "wkcs"), "pair")
-    rated = met.agg(F.array(*map(rating, measures)).alias("ratings")).select(F.inline("ratings"))
+        met = met.join(by_window.select(pair.alias("pair"), metric), "pair", "left")
+    rated = metric_correlations(met, list(measures), keys=())
     verdict = "CASE metric WHEN 'accuracy' THEN correlation < -0.2 WHEN 'acc_drop' THEN correlation > 0.3 END"
     return rated.withColumn("confirmed", F.expr(verdict))

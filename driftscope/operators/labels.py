@@ -14,7 +14,8 @@ _MATCH = ["window_id", "digest"]
 
 def class_balance(labels: DataFrame) -> DataFrame:
     """The rows of each ``sentiment`` and their share of all rows."""
-    counts = store(labels.groupBy("sentiment").agg(F.count("*").alias("n_rows")), total=F.nvl(F.sum("n_rows"), F.lit(1)))
+    by_class = labels.groupBy("sentiment").agg(F.count("*").alias("n_rows"))
+    counts = store(by_class, total=F.expr("nvl(sum(n_rows), 1)"))
     return counts.frame.withColumn("share", F.col("n_rows") / counts.figures["total"])
 
 
@@ -22,11 +23,12 @@ def matched_labels(windows: Windows, articles: DataFrame, labels: DataFrame) ->
     """One row per window and label in it whose text a member has, with the id of the earliest such member."""
     placed = _placed_labels(windows, labels)
     winners = store(_earliest_per_text(windows, articles).join(placed.groupBy(*_MATCH).count(), _MATCH))
-    return winners.attach_skewed(placed, _MATCH, F.col("count")).select("window_id", "article_id", "label_time", "sentiment")
+    matched = winners.attach_skewed(placed, _MATCH, F.col("count"))
+    return matched.select("window_id", "article_id", "label_time", "sentiment")
 
 
 def weighted_examples(windows: Windows, articles: DataFrame, labels: DataFrame) -> DataFrame:
-    """:func:`matched_labels` for training: equal examples are one row with a ``label``, ``weight`` and ``embedding``."""
+    """:func:`matched_labels` for training: equal examples are one ``label`` and ``embedding`` with a ``weight``."""
     repeats = _placed_labels(windows, labels).groupBy(*_MATCH, "window_start", "sentiment").count()
     examples = repeats.join(_earliest_per_text(windows, articles), _MATCH)
     embedded = examples.join(windows.docs.select("article_id", "embedding"), "article_id")
@@ -39,7 +41,8 @@ def _digest() -> Column:
 
 def _placed_labels(windows: Windows, labels: DataFrame) -> DataFrame:
     usable = labels.where("text IS NOT NULL AND published_at IS NOT NULL AND sentiment IN (0, 1)")
-    return windows.assign(usable.select(_digest(), F.col("published_at").alias("label_time"), "sentiment"), "label_time")
+    digested = usable.select(_digest(), F.col("published_at").alias("label_time"), "sentiment")
+    return windows.assign(digested, "label_time")
 
 
 def _earliest_per_text(windows: Windows, articles: DataFrame) -> DataFrame:

@@ -24,22 +24,24 @@ def encode(articles: DataFrame, time_units: Mapping[str, str]) -> DataFrame:
     A message has room for the first 500 characters of its text. Its key is its date, except on the live topic.
     """
     fitted = articles.select("article_id", "published_at", F.substring("text", 1, MESSAGE_CHARACTERS).alias("text"))
-    numbered = with_position(fitted, [], ["published_at", "article_id"], "msg_id").withColumn("day", day_text("published_at"))
+    numbered = with_position(fitted, [], ["published_at", "article_id"], "msg_id")
+    day = day_text("published_at")
 
     def message(topic: str) -> Column:
         timestamp = floor_div(F.unix_micros("published_at"), MICROS_PER_UNIT[time_units[topic]])
         return F.struct(
             F.lit(topic).alias("topic"),
-            F.when(F.lit(topic != LIVE_TOPIC), F.col("day")).cast("binary").alias("msg_key"),
-            encode_payload(F.col("msg_id"), F.col("text"), F.col("day"), timestamp).alias("msg_value"),
+            F.when(F.lit(topic != LIVE_TOPIC), day).cast("binary").alias("msg_key"),
+            encode_payload(F.col("msg_id"), F.col("text"), day, timestamp).alias("msg_value"),
         )
 
-    return numbered.select("msg_id", "day", F.inline(F.array(*map(message, time_units))))
+    return numbered.select("msg_id", day.alias("day"), F.inline(F.array(*map(message, time_units))))
 
 
 def decode(records: DataFrame) -> DataFrame:
     """One row per record, with ``msg_id``, ``text``, ``msg_date`` and ``event_time`` where its value has them."""
-    parsed = records.withColumn("parsed", parse_payload(F.col("msg_value")))
+    # Behind a generator the value is parsed once. Otherwise every later filter on a field would parse it again.
+    parsed = records.withColumn("parsed", F.explode(F.array(parse_payload(F.col("msg_value")))))
     fields = payload_columns(F.col("parsed"), F.col("topic"))
     return parsed.select(*RECORD_ID, "broker_time", *(column.alias(name) for name, column in fields.items()))
 

@@ -13,6 +13,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from driftscope.operators.chunks import result_schema, to_arrow
+from driftscope.operators.encoding import unit_rows
 
 # Turns texts into a matrix with one row for each.
 Encode = Callable[[Sequence[str]], np.ndarray]
@@ -89,7 +90,6 @@ class OnnxEncoder:
             sums = np.concatenate([token_sums(run) for run in batched(pieces, self.pieces_per_run)])
             totals = np.zeros((len(texts), sums.shape[1]))
             np.add.at(totals, list(owners), sums)
-            lengths = np.linalg.norm(totals, axis=1, keepdims=True)
-            return np.divide(totals, lengths, out=totals, where=lengths > 0)
+            return unit_rows(totals)
 
         return encode

@@ -1,19 +1,21 @@
 """Principal axes of windows and comparisons, and the coordinates of vectors on them."""
 
 from collections.abc import Sequence
+from typing import Any
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftscope.functions.vectors import dot
-from driftscope.kernels.axes import MOMENTS_SCHEMA, comparison_axes, merge_moments, moments_of, principal_axes
-from driftscope.operators.chunks import CHUNK_ROWS, chunk_of, map_rows, pack, summarize, unpack
+from driftscope.kernels.axes import comparison_axes, merge_moments, moments_of, principal_axes
+from driftscope.operators.chunks import CHUNK_ROWS, MATRIX, chunk_of, map_columns, map_rows, pack, summarize, unpack
 from driftscope.operators.comparisons import SIDE_SIZE, Comparisons, side_by_side
 from driftscope.operators.windows import Windows
 from driftscope.runtime import ROWS_PER_TASK, Stored, store
 
 MOMENTS = ("mass", "mean", "scatter")
+BOTH_MOMENTS = [f"{name}_{side}" for side in "ab" for name in MOMENTS]
+MOMENTS_SCHEMA = f"mass long, mean array<double>, scatter {MATRIX}"
 MOST_SCATTERED_GROUPS = 1024
 
 
@@ -40,39 +42,50 @@ def window_axes(windows: Windows, axes: int) -> DataFrame:
 
 
 def fit_axes(comparisons: Comparisons, axes: int, shared: bool = False) -> Stored:
-    """The matrix of ``axes`` for each comparison and side."""
+    """The matrix of ``axes`` for each comparison and side, and its ``first_axis``."""
     keys = comparisons.sized_keys
+
+    def fit(*moments_of_both: Any) -> tuple[np.ndarray, ...]:
+        axes_a, axes_b = comparison_axes(moments_of_both[:3], moments_of_both[3:], axes, shared)
+        return axes_a, axes_a[0], axes_b, axes_b[0]
+
     moments = group_moments(comparisons.rows, [*keys, "side"], F.expr(SIDE_SIZE), 2 * comparisons.index.n_rows)
     fitted = map_rows(
         side_by_side(moments, keys, *MOMENTS),
-        lambda *both: comparison_axes(both[:3], both[3:], axes, shared),
-        [f"{name}_{side}" for side in "ab" for name in MOMENTS],
-        "a array<array<double>>, b array<array<double>>",
+        fit,
+        BOTH_MOMENTS,
+        f"a {MATRIX}, first_a array<double>, b {MATRIX}, first_b array<double>",
         keep=keys,
     )
-    return store(fitted.selectExpr(*keys, "stack(2, 'a', a, 'b', b) AS (side, axes)"))
+    return store(fitted.selectExpr(*keys, "stack(2, 'a', a, first_a, 'b', b, first_b) AS (side, axes, first_axis)"))
 
 
 def first_coordinates(comparisons: Comparisons, fitted: Stored) -> DataFrame:
-    """Every row's ``value`` on the first axis of its side. The vectors are not centred."""
+    """Every row's ``value`` on the first axis of its side, computed where the row is read."""
     keys = [*comparisons.sized_keys, "side"]
-    first_axes = fitted.view(fitted.frame.select(*keys, F.col("axes")[0].alias("axis")))
-    rows = first_axes.attach_skewed(comparisons.rows, keys, F.expr(SIDE_SIZE))
-    return rows.select(*keys, "article_id", dot(F.col("embedding"), F.col("axis")).alias("value"))
 
+    def project(vectors: np.ndarray, axes: np.ndarray) -> tuple[np.ndarray]:
+        return ((vectors * axes).sum(axis=1),)
+
+    rows = fitted.attach_skewed(comparisons.rows, keys, F.expr(SIDE_SIZE))
+    return map_columns(rows, project, ["embedding", "first_axis"], "value double", keep=[*keys, "article_id"])
 
-def projected_chunks(comparisons: Comparisons, fitted: Stored, chunk: Column) -> DataFrame:
-    """One row per comparison, side and ``chunk``, with its articles' ids and their ``coords`` on all axes."""
+
+def projected_chunks(comparisons: Comparisons, fitted: Stored, chunk: Column, kind: str = MATRIX) -> DataFrame:
+    """One row per comparison, side and ``chunk``: its articles' ids, their ``coords``, and the first as ``value``."""
     keys = [*comparisons.sized_keys, "side"]
-    chunks = fitted.attach_skewed(pack(comparisons.rows, keys, chunk, comparisons.sizes.total), keys, F.expr(SIDE_SIZE))
 
-    def project(vectors: np.ndarray, axes: np.ndarray) -> tuple[np.ndarray]:
-        return (vectors @ axes.T,)
+    def project(vectors: np.ndarray, axes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        coords = vectors @ axes.T
+        return coords, coords[:, 0]
 
-    return map_rows(chunks, project, ["embedding", "axes"], "coords array<array<double>>", [*keys, "chunk", "article_id"])
+    chunks = fitted.attach_skewed(pack(comparisons.rows, keys, chunk, comparisons.sizes.total), keys, F.expr(SIDE_SIZE))
+    returns = f"coords {kind}, value array<double>"
+    return map_rows(chunks, project, ["embedding", "axes"], returns, keep=[*keys, "chunk", "article_id"])
 
 
 def coordinates(comparisons: Comparisons, axes: int) -> DataFrame:
-    """One row per comparison, side and article, with its ``coords`` on that side's own axes."""
-    chunks = projected_chunks(comparisons, fit_axes(comparisons, axes), chunk_of(F.expr(SIDE_SIZE), CHUNK_ROWS))
+    """One row per comparison, side and article, with its ``coords`` on that side's own axes, not centred."""
+    chunk = chunk_of(F.expr(SIDE_SIZE), CHUNK_ROWS)
+    chunks = projected_chunks(comparisons, fit_axes(comparisons, axes), chunk, "array<array<double>>")
     return unpack(chunks, [*comparisons.keys, "side"], ["article_id", "coords"])

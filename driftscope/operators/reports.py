@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftscope.functions.numbers import finite_or_null, is_finite, pearson
@@ -53,10 +53,10 @@ def metric_series(scores: DataFrame, metrics: Sequence[str]) -> DataFrame:
 def metric_correlations(scores: DataFrame, metrics: Sequence[str], keys: Sequence[str] = FEED) -> DataFrame:
     """How closely each measure follows ``wkcs`` within each series, over the pairs where it is finite."""
 
-    def rating(metric: str):
+    def rating(metric: str) -> Column:
         value = finite_or_null(F.col(metric))
-        correlation = pearson(value, F.col("wkcs"))
-        return F.struct(F.lit(metric).alias("metric"), F.count(value).alias("n_pairs"), correlation.alias("correlation"))
+        correlation = pearson(value, F.col("wkcs")).alias("correlation")
+        return F.struct(F.lit(metric).alias("metric"), F.count(value).alias("n_pairs"), correlation)
 
     series = scores.groupBy(*keys).agg(F.array(*map(rating, dict.fromkeys(metrics))).alias("ratings"))
     return series.select(*keys, F.inline("ratings"))

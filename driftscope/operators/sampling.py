@@ -6,12 +6,14 @@ Every draw is a hash of the seed and the row's identity, so neither row order no
 import math
 from dataclasses import replace
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftscope.functions.numbers import uniform
-from driftscope.functions.vectors import with_noise
-from driftscope.operators.comparisons import Comparisons, Sizes, onto_sides
+from driftscope.kernels.draws import gaussian_rows
+from driftscope.operators.chunks import map_columns
+from driftscope.operators.comparisons import Comparisons, onto_sides
 from driftscope.operators.ordering import first_rows
 from driftscope.operators.windows import Windows
 
@@ -38,8 +40,13 @@ def narrowed(pairs: Comparisons, members: DataFrame, size: int) -> Comparisons:
     side_sizes = {name: F.least(name, F.lit(size)) for name in ("n_a", "n_b")}
     index = pairs.index.view(pairs.index.frame.withColumns(side_sizes))
     rows = onto_sides(members.select("window_start", "article_id", "embedding"), index)
-    sizes = Sizes(min(pairs.sizes.least, size), min(pairs.sizes.most, size), min(pairs.sizes.total, 2 * size * index.n_rows))
-    return Comparisons(pairs.keys, index, rows, sizes)
+    return Comparisons(pairs.keys, index, rows, pairs.sizes.capped(size, index.n_rows))
+
+
+def listed_ids(drawn: Comparisons) -> DataFrame:
+    """The sorted ``ids_a`` and ``ids_b`` of comparisons that were :func:`narrowed` to a sample."""
+    lists = (f"sort_array(collect_list(article_id) FILTER (WHERE side = '{side}')) AS ids_{side}" for side in "ab")
+    return drawn.rows.groupBy(*drawn.keys).agg(*map(F.expr, lists))
 
 
 def jittered(comparisons: Comparisons, rounds: int, noise: float, seed: int = SEED) -> Comparisons:
@@ -48,12 +55,18 @@ def jittered(comparisons: Comparisons, rounds: int, noise: float, seed: int = SE
         raise ValueError(f"rounds must be positive, not {rounds}")
     keys = (*comparisons.keys, "round_id")
     round_id = F.explode(F.sequence(F.lit(1), F.lit(rounds)))
-    rows = comparisons.rows.withColumn("round_id", round_id)
-    noisy = with_noise(F.col("embedding"), noise, F.xxhash64(F.lit(seed), *keys, "article_id"))
+    carried = [*keys, "n_a", "n_b", "side", "article_id"]
+    rows = comparisons.rows.withColumn("round_id", round_id).select(*carried, "embedding")
+
+    def add_noise(vectors: np.ndarray, draws: np.ndarray) -> tuple[np.ndarray]:
+        return (vectors + noise * gaussian_rows(draws, vectors.shape[1]),)
+
+    earlier = rows.where("side = 'a'").withColumn("draw", F.xxhash64(F.lit(seed), *keys, "article_id"))
+    noisy = map_columns(earlier, add_noise, ["embedding", "draw"], "embedding array<double>", keep=carried)
     return Comparisons(
         keys,
         comparisons.index.view(comparisons.index.frame.withColumn("round_id", round_id), growth=rounds),
-        rows.withColumn("embedding", F.when(F.col("side") == "a", noisy).otherwise(F.col("embedding"))),
+        noisy.union(rows.where("side = 'b'")),
         replace(comparisons.sizes, total=rounds * comparisons.sizes.total),
     )
 

@@ -1,7 +1,9 @@
 """Optimal transport between sides of any size. Every vector takes part, and the work is linear in their number.
 
 On one axis the answer is exact: a distributed sort matches the sides in order. On several axes both sides are
-dealt at random into equal blocks, and transport is solved within each block (Fatras et al., 2020).
+dealt at random into equal blocks, and transport is solved within each block (Fatras et al., 2020). Points find
+nearer partners in a larger crowd, so that cost is too high. It falls with a power of the number of points
+(Manole and Niles-Weed, 2024); the power is measured on parts of the blocks, and followed up to the full size.
 """
 
 from __future__ import annotations
@@ -13,19 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftscope.functions.numbers import ratio_or_zero
-from driftscope.functions.vectors import squared_distance
-from driftscope.kernels.axes import MOMENTS_SCHEMA, merge_moments, moments_of
-from driftscope.kernels.transport import quantile_cost, relative_cost, squared_distances
-from driftscope.operators.chunks import CHUNK_ROWS, map_rows, merge_parts
+from driftscope.kernels.axes import merge_moments, moments_of, project_sides
+from driftscope.kernels.transport import nested_costs, quantile_cost, squared_distances
+from driftscope.operators.chunks import MATRIX, map_rows, merge_parts
 from driftscope.operators.comparisons import LARGER_SIDE, SIDE_SIZE, Comparisons, side_by_side
 from driftscope.operators.ordering import with_position
-from driftscope.operators.projection import fit_axes, projected_chunks
+from driftscope.operators.projection import BOTH_MOMENTS, MOMENTS, MOMENTS_SCHEMA, fit_axes, projected_chunks
 from driftscope.runtime import Stored, cached, materialize, store, task_count
 
+BLOCK_ROWS = 2048
 SLAB_ROWS = 65_536
 # How many of its most remote points a side sends to all of the other side in the search for the largest distance.
 PROBES = 128
-_REMOTE_SCHEMA = "reach array<double>, probes array<array<double>>"
+_REMOTE_SCHEMA = f"reach array<double>, probes {MATRIX}"
 
 
 def line_transport(values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -61,44 +63,79 @@ def _match_slab(
     return quantile_cost(a, ends_a, b, ends_b, slab / slabs, (slab + 1) / slabs), a[0], a[-1], b[0], b[-1]
 
 
-def block_transport(comparisons: Comparisons, fitted: Stored, block_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Each comparison's ``wasserstein`` on the fitted axes: its blocks' mean cost over the largest distance."""
+def block_chunks(comparisons: Comparisons, fitted: Stored, block_rows: int) -> DataFrame:
+    """Both sides on their fitted axes, dealt into the chunks of which blocks are made."""
+    return projected_chunks(comparisons, fitted, F.pmod(F.xxhash64("article_id"), _chunk_count(SIDE_SIZE, block_rows)))
+
+
+def block_transport(chunks: DataFrame, comparisons: Comparisons, block_rows: int) -> DataFrame:
+    """Each comparison's ``wasserstein`` from its :func:`block_chunks`, which are read several times."""
     keys = comparisons.sized_keys
 
-    def solve(a: np.ndarray, b: np.ndarray) -> tuple:
+    def solve(a: np.ndarray, b: np.ndarray, ids_a: np.ndarray, ids_b: np.ndarray, n_a: int, n_b: int) -> tuple:
         distances = squared_distances(a, b)
-        return relative_cost(distances) * float(distances.max()), len(a) + len(b), *_remote(a, distances.max(axis=1))
+        costs = nested_costs(distances, ids_a if len(a) < n_a else None, ids_b if len(b) < n_b else None)
+        return *costs, *_remote(a, distances.max(axis=1))
+
+    solved = materialize(
+        map_rows(
+            _blocks(chunks, comparisons, block_rows),
+            solve,
+            ["a", "b", "ids_a", "ids_b", "n_a", "n_b"],
+            f"cost double, fall double, earlier_fall double, {_REMOTE_SCHEMA}",
+            keep=[*keys, "chunk"],
+        )
+    )
+    largest = _largest_distances(chunks, solved.select(*keys, "chunk", "reach", "probes"), comparisons, block_rows)
+    costs = solved.groupBy(*keys).agg(_cost_at_full_size(block_rows).alias("cost")).join(largest, keys)
+    return costs.select(*keys, ratio_or_zero(F.col("cost"), F.col("max_sq_dist")).alias("wasserstein"))
 
-    with cached(_side_chunks(comparisons, fitted, block_rows)) as chunks:
-        blocks = _blocks(chunks, comparisons, block_rows)
-        returns = f"cost double, weight long, {_REMOTE_SCHEMA}"
-        solved = materialize(map_rows(blocks, solve, ["a", "b"], returns, keep=[*keys, "chunk"]))
-        largest = _largest_distances(chunks, solved.drop("cost", "weight"), comparisons, block_rows)
-    costs = solved.groupBy(*keys).agg(F.expr("sum(cost * weight) / sum(weight) AS cost"))
-    return costs.join(largest, keys).select(*keys, ratio_or_zero(F.col("cost"), F.col("max_sq_dist")).alias("wasserstein"))
 
+def _cost_at_full_size(block_rows: int) -> Column:
+    """Aggregate: the blocks' mean cost, less what it would still fall if they grew to the whole sides."""
+    fewer, more = _chunk_count("least(n_a, n_b)", block_rows), _chunk_count(LARGER_SIDE, block_rows)
+    growths = F.log(4.0, F.when(fewer > 1, fewer).otherwise(more))
+    # With each fourfold growth the cost falls by `ratio` times its previous fall. Theory puts that between a
+    # quarter, on a line, and 0.95, in 50 dimensions.
+    ratio = F.expr("least(greatest(try_divide(avg(fall), avg(earlier_fall)), 0.25D), 0.95D)")
+    return F.avg("cost") - F.expr("greatest(avg(fall), 0)") * ratio * (1 - F.pow(ratio, growths)) / (1 - ratio)
 
-def cost_scale(comparisons: Comparisons, axes: int, block_rows: int = CHUNK_ROWS) -> DataFrame:
+
+def cost_scale(comparisons: Comparisons, axes: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The mean and the largest squared distance between the sides, and ``mean_cost``, their ratio.
 
     The mean is exact without visiting pairs: it is the squared distance of the centres plus both variances.
     """
     keys = comparisons.sized_keys
 
+    def measure(a: np.ndarray, b: np.ndarray) -> tuple[float, float]:
+        a, b = project_sides(a, b, axes)
+        return *_mean_squared_distance(*moments_of(a), *moments_of(b)), float(squared_distances(a, b).max())
+
     def scan_block(a: np.ndarray, b: np.ndarray) -> tuple:
         return _remote(a, squared_distances(a, b).max(axis=1))
 
-    with cached(_side_chunks(comparisons, fit_axes(comparisons, axes), block_rows)) as chunks:
-        blocks = _blocks(chunks, comparisons, block_rows)
-        remote = map_rows(blocks, scan_block, ["a", "b"], _REMOTE_SCHEMA, keep=[*keys, "chunk"])
-        largest = _largest_distances(chunks, remote, comparisons, block_rows)
-        parts = map_rows(chunks, moments_of, ["coords"], MOMENTS_SCHEMA, keep=[*keys, "side", "chunk"])
-        moments = merge_parts(parts, [*keys, "side"], merge_moments, _most_blocks(comparisons, block_rows))
-        variance = F.expr("aggregate(transform(scatter, (line, i) -> line[i]), 0D, (sum, x) -> sum + x) / mass")
-        sides = side_by_side(moments.withColumn("variance", variance), keys, "mean", "variance")
-        mean = squared_distance(F.col("mean_a"), F.col("mean_b")) + F.col("variance_a") + F.col("variance_b")
-        scale = sides.select(*keys, mean.alias("mean_sq_dist")).join(largest, keys)
-        return materialize(scale.withColumn("mean_cost", ratio_or_zero(F.col("mean_sq_dist"), F.col("max_sq_dist"))))
+    def small(part: Comparisons) -> DataFrame:
+        return map_rows(part.whole(), measure, ["a", "b"], "mean_sq_dist double, max_sq_dist double", keep=keys)
+
+    def large(part: Comparisons) -> DataFrame:
+        with cached(block_chunks(part, fit_axes(part, axes), block_rows)) as chunks:
+            blocks = _blocks(chunks, part, block_rows)
+            remote = map_rows(blocks, scan_block, ["a", "b"], _REMOTE_SCHEMA, keep=[*keys, "chunk"])
+            parts = map_rows(chunks, moments_of, ["coords"], MOMENTS_SCHEMA, keep=[*keys, "side", "chunk"])
+            moments = merge_parts(parts, [*keys, "side"], merge_moments, _most_blocks(part, block_rows))
+            sides = side_by_side(moments, keys, *MOMENTS)
+            means = map_rows(sides, _mean_squared_distance, BOTH_MOMENTS, "mean_sq_dist double", keep=keys)
+            return materialize(means.join(_largest_distances(chunks, remote, part, block_rows), keys))
+
+    scale = comparisons.by_size(2 * block_rows, small, large)
+    return scale.withColumn("mean_cost", ratio_or_zero(F.col("mean_sq_dist"), F.col("max_sq_dist")))
+
+
+def _mean_squared_distance(
+    n_a: int, mean_a: np.ndarray, scatter_a: np.ndarray, n_b: int, mean_b: np.ndarray, scatter_b: np.ndarray
+) -> tuple[float]:
+    return (((mean_a - mean_b) ** 2).sum() + scatter_a.trace() / n_a + scatter_b.trace() / n_b,)
 
 
 def _chunk_count(size: str, block_rows: int) -> Column:
@@ -108,21 +145,16 @@ def _chunk_count(size: str, block_rows: int) -> Column:
     into fewer chunks, each of which then serves several blocks.
     """
 
-    def power_of_two(parts: str) -> str:
-        return f"shiftleft(1L, int(greatest(ceil(log2({parts}) - 1e-12), 0)))"
+    def power_of_two(parts: str) -> Column:
+        return F.expr(f"shiftleft(1L, int(greatest(ceil(log2({parts}) - 1e-12), 0)))")
 
-    return F.expr(f"least({power_of_two(f'{LARGER_SIDE} / {block_rows}')}, {power_of_two(f'2 * {size} / {block_rows}')})")
+    return F.least(power_of_two(f"{LARGER_SIDE} / {block_rows}"), power_of_two(f"2 * {size} / {block_rows}"))
 
 
 def _most_blocks(comparisons: Comparisons, block_rows: int) -> int:
     return 2 ** (max(comparisons.sizes.most - 1, 0) // block_rows).bit_length()
 
 
-def _side_chunks(comparisons: Comparisons, fitted: Stored, block_rows: int) -> DataFrame:
-    chunk = F.pmod(F.xxhash64("article_id"), _chunk_count(SIDE_SIZE, block_rows))
-    return projected_chunks(comparisons, fitted, chunk).drop("article_id")
-
-
 def _blocks(chunks: DataFrame, comparisons: Comparisons, block_rows: int) -> DataFrame:
     """Meet each chunk of the larger side with one of the smaller, as matrices ``a`` and ``b``.
 
@@ -137,7 +169,7 @@ def _blocks(chunks: DataFrame, comparisons: Comparisons, block_rows: int) -> Dat
     def in_lanes(side: str) -> DataFrame:
         lane = F.explode(F.sequence(F.col("chunk") % lanes, lanes - 1, counts[side]))
         own = chunks.where(F.col("side") == side).withColumn("lane", lane)
-        named = own.selectExpr(*keys, f"chunk AS chunk_{side}", f"coords AS {side}")
+        named = own.selectExpr(*keys, f"chunk AS chunk_{side}", f"coords AS {side}", f"article_id AS ids_{side}")
         return named.repartition(task_count(chunks.sparkSession, comparisons.sizes.total), *keys)
 
     # Spark's size estimates ignore the length of arrays, so it must not choose to broadcast the chunks.

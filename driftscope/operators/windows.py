@@ -6,13 +6,12 @@ whole. Documents find their windows by arithmetic on their own time, without a r
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftscope.functions.numbers import floor_div
 from driftscope.functions.times import MICROS_PER_DAY
 from driftscope.functions.vectors import WIDTH, is_complete
 from driftscope.runtime import Stored, store
@@ -32,28 +31,61 @@ class WindowRule:
         if min(self.size_days, self.step_days, self.min_docs) < 1:
             raise ValueError(f"window size, step and minimum count must be positive: {self}")
 
+    @property
+    def size_micros(self) -> int:
+        return self.size_days * MICROS_PER_DAY
+
+    def end_of(self, start: Column | str) -> Column:
+        return F.timestamp_micros(F.unix_micros(start) + self.size_micros)
+
 
 @dataclass(frozen=True)
 class TimeSpan:
-    """The earliest and latest ``published_at`` in epoch microseconds, and the number of documents."""
+    """The earliest and latest ``published_at`` of some rows, in epoch microseconds."""
 
-    first: int
-    last: int
-    n_docs: int
+    first: int = 0
+    last: int = 0
+    n_rows: int = 0
+
+    @staticmethod
+    def figures() -> dict[str, Column]:
+        """The aggregates that measure a span, for a pass that is being made anyway."""
+        time = "unix_micros(published_at)"
+        return {"first": F.expr(f"nvl(min({time}), 0)"), "last": F.expr(f"nvl(max({time}), 0)"), "n_rows": F.count("*")}
+
+    @classmethod
+    def from_figures(cls, figures: Mapping[str, int]) -> TimeSpan:
+        return cls(figures["first"], figures["last"], figures["n_rows"])
 
     @classmethod
     def of(cls, docs: DataFrame) -> TimeSpan:
-        time = "unix_micros(published_at)"
-        return cls(*docs.selectExpr(f"nvl(min({time}), 0)", f"nvl(max({time}), 0)", "count(*)").first())
+        return cls(*docs.agg(*cls.figures().values()).first())
+
+    def union(self, other: TimeSpan) -> TimeSpan:
+        if not (self.n_rows and other.n_rows):
+            return self if self.n_rows else other
+        return TimeSpan(min(self.first, other.first), max(self.last, other.last), self.n_rows + other.n_rows)
+
+    def step_start(self, micros: Column, step_days: int) -> Column:
+        """Round a time down to the nearest of the steps that run from the first time."""
+        return micros - F.pmod(micros - self.first, F.lit(step_days * MICROS_PER_DAY))
 
     def window_starts(self, time: Column | str, rule: WindowRule) -> Column:
-        """The starts of all windows that contain ``time`` and end within the span."""
-        size, step = rule.size_days * MICROS_PER_DAY, rule.step_days * MICROS_PER_DAY
-        offset = F.unix_micros(time) - self.first
-        earliest = F.greatest(floor_div(offset - size, step) + 1, F.lit(0))
-        latest = F.least(floor_div(offset, step), F.lit((self.last - self.first - size) // step))
-        steps = F.when(offset.isNotNull() & (earliest <= latest), F.sequence(earliest, latest)).otherwise(F.array())
-        return F.transform(steps, lambda number: F.timestamp_micros(number * step + self.first))
+        """The starts, in microseconds, of the windows that contain ``time`` and end within the span; null if none."""
+        micros, step = F.unix_micros(time), rule.step_days * MICROS_PER_DAY
+        earliest = F.greatest(self.step_start(micros - rule.size_micros, rule.step_days) + step, F.lit(self.first))
+        latest = F.least(micros, F.lit(self.last - rule.size_micros))
+        return F.when(micros.isNotNull() & (earliest <= latest), F.sequence(earliest, latest, F.lit(step)))
+
+    def place(self, rows: DataFrame, rule: WindowRule, time: str = "published_at") -> DataFrame:
+        """One row per complete window, however sparse, that contains a row's time; adds ``window_start``."""
+        placed = rows.withColumn("window_start", F.explode(self.window_starts(time, rule)))
+        return placed.withColumn("window_start", F.timestamp_micros("window_start"))
+
+    def window_sizes(self, docs: DataFrame, rule: WindowRule) -> DataFrame:
+        """``n_docs`` for every ``window_start``, of windows that are still open at the last time too."""
+        placed = replace(self, last=self.last + rule.size_micros).place(docs, rule)
+        return placed.groupBy("window_start").agg(F.count("*").alias("n_docs"))
 
 
 @dataclass(frozen=True)
@@ -67,25 +99,37 @@ class Windows:
 
     @classmethod
     def of(cls, docs: DataFrame, rule: WindowRule = WindowRule()) -> Windows:
-        """Find the complete windows of documents that all have a ``published_at``."""
-        span = TimeSpan.of(docs)
-        starts = docs.select(F.explode(span.window_starts("published_at", rule)).alias("window_start"))
-        sizes = starts.groupBy("window_start").agg(F.count("*").alias("n_docs"))
-        return cls(docs, rule, span, store_catalog(sizes, rule))
+        """Find the complete windows of documents that all have a ``published_at``.
+
+        Telling which documents count can take reading all their columns, so their times are set aside once.
+        """
+        times = store(docs.select("published_at"), **TimeSpan.figures())
+        span = TimeSpan.from_figures(times.figures)
+        return cls.from_sizes(docs, rule, span, span.window_sizes(times.frame, rule))
+
+    @classmethod
+    def from_sizes(cls, docs: DataFrame, rule: WindowRule, span: TimeSpan, sizes: DataFrame) -> Windows:
+        complete = sizes.where(F.unix_micros("window_start") <= span.last - rule.size_micros)
+        return cls(docs, rule, span, store_catalog(complete, rule))
+
+    def with_docs(self, docs: DataFrame) -> Windows:
+        """The same windows over the same documents, which now have other columns or another layout."""
+        return replace(self, docs=docs)
+
+    @property
+    def placed(self) -> DataFrame:
+        """One row per document and complete window that contains it, existing or not."""
+        return self.span.place(self.docs, self.rule)
 
     @property
     def members(self) -> DataFrame:
-        """One row per window and document in it."""
+        """One row per existing window and document in it."""
         return self.assign(self.docs)
 
-    def place(self, rows: DataFrame, time: str = "published_at") -> DataFrame:
-        """One row per candidate window, however sparse, that contains a row's time; adds ``window_start``."""
-        return rows.withColumn("window_start", F.explode(self.span.window_starts(time, self.rule)))
-
     def assign(self, rows: DataFrame, time: str = "published_at") -> DataFrame:
         """One row per existing window that contains a row's time, with that window's number, bounds and size."""
         windows = self.catalog.view(self.catalog.frame.select(*WINDOW_COLUMNS))
-        return windows.attach_skewed(self.place(rows, time), ["window_start"], F.col("n_docs"))
+        return windows.attach_skewed(self.span.place(rows, self.rule, time), ["window_start"], F.col("n_docs"))
 
     @property
     def first_size(self) -> int:
@@ -99,7 +143,7 @@ class Windows:
     def first_members(self) -> DataFrame:
         """The documents of window 1, by a time filter that reaches the scan."""
         start, time = self.first_start, F.col("published_at")
-        inside = (time >= start) & (time < window_end(start, self.rule)) & F.lit(self.first_size > 0)
+        inside = (time >= start) & (time < self.rule.end_of(start)) & F.lit(self.first_size > 0)
         return self.docs.where(inside).withColumn("window_id", F.lit(1).cast("long"))
 
 
@@ -108,17 +152,13 @@ def usable_vectors(vectors: DataFrame, width: int = WIDTH) -> DataFrame:
     return vectors.where(F.col("published_at").isNotNull() & is_complete(F.col("embedding"), width))
 
 
-def window_end(start: Column | str, rule: WindowRule) -> Column:
-    return F.timestamp_micros(F.unix_micros(start) + rule.size_days * MICROS_PER_DAY)
-
-
 def store_catalog(sizes: DataFrame, rule: WindowRule, keys: Sequence[str] = ()) -> Stored:
     """Drop the sparse windows of each series, number the others from 1 and link each to the next."""
     in_time = Window.partitionBy(*keys).orderBy("window_start")
     catalog = sizes.where(F.col("n_docs") >= rule.min_docs).withColumns(
         {
             "window_id": F.row_number().over(in_time).cast("long"),
-            "window_end": window_end("window_start", rule),
+            "window_end": rule.end_of("window_start"),
             "next_window_start": F.lead("window_start").over(in_time),
             "next_n_docs": F.lead("n_docs").over(in_time),
         }

@@ -9,13 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftscope.operators import evaluation, reports
-from driftscope.operators.alerts import FEED, FIXED_THRESHOLD, AdaptiveRule, LiveRule, current_scores, exceeds, feed_alerts
+from driftscope.operators.alerts import (
+    FEED,
+    FIXED_THRESHOLD,
+    AdaptiveRule,
+    LiveRule,
+    current_scores,
+    exceeds,
+    feed_alerts,
+)
 from driftscope.plans.common import reported
 from driftscope.runtime import output_path
 from driftscope.sources.tables import Inputs, read_score_log, read_table, write_csv
 
-ALERT_COLUMNS = ("baseline_mean", "baseline_std", "adaptive_threshold", "alert", "z_score")
-
 
 def adaptive_alerts(
     spark: SparkSession, inputs: Inputs, *, output: str | None = None, baseline: int = 5, multiplier: float = 2.0
@@ -36,7 +42,8 @@ def live_threshold(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def fixed_threshold(spark: SparkSession, inputs: Inputs, *, threshold: float = FIXED_THRESHOLD) -> DataFrame:
     """Flag the scores above one fixed level, which needs no history and so also guards a feed's first pairs."""
-    return _current(spark, inputs).select(*FEED, "pair", "window_start", "wkcs", exceeds("wkcs", threshold).alias("alert"))
+    scores = _current(spark, inputs).select(*FEED, "pair", "window_start", "wkcs")
+    return scores.withColumn("alert", exceeds("wkcs", threshold))
 
 
 def alert_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -94,7 +101,8 @@ def threshold_backtest(
     spark: SparkSession, inputs: Inputs, *, baselines: Sequence[int] = (3, 5, 8), multipliers: Sequence[int] = (1, 2, 3)
 ) -> DataFrame:
     """Tune the adaptive rule, by rating several baseline lengths and multipliers against the known events."""
-    return evaluation.backtest(_current(spark, inputs), read_table(spark, inputs, "known_events"), baselines, multipliers)
+    events = read_table(spark, inputs, "known_events")
+    return evaluation.backtest(_current(spark, inputs), events, baselines, multipliers)
 
 
 def _current(spark: SparkSession, inputs: Inputs) -> DataFrame:

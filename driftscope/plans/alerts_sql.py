@@ -7,7 +7,8 @@ def _with_baseline(scores: str, length: int) -> str:
     """Add the ``mean`` and ``deviation`` of the scores before each, summed in order so that halves round alike."""
     return f"""(
     SELECT *, list_reduce(history, lambda total, x: total + x) / len(history) AS mean,
-        sqrt(list_reduce(history, lambda total, x: total + (x - mean) * (x - mean), 0::DOUBLE) / len(history)) AS deviation
+        sqrt(list_reduce(history, lambda total, x: total + (x - mean) * (x - mean), 0::DOUBLE) / len(history))
+            AS deviation
     FROM (
         SELECT *, count(*) OVER earlier AS n_earlier, coalesce(list(wkcs) OVER earlier, [wkcs]) AS history
         FROM {scores}
@@ -30,7 +31,9 @@ def _ratio(part: str, whole: str) -> str:
 
 
 SCORES = f"""
-latest AS (SELECT * FROM score_log QUALIFY row_number() OVER (PARTITION BY feed_id, pair ORDER BY computed_at DESC) = 1),
+latest AS (
+    SELECT * FROM score_log QUALIFY row_number() OVER (PARTITION BY feed_id, pair ORDER BY computed_at DESC) = 1
+),
 scores AS (SELECT * FROM latest WHERE isfinite(wkcs)),
 adaptive AS (
     SELECT *, {half_even("mean", 4)} AS baseline_mean, {half_even("deviation + 1e-6", 4)} AS baseline_std,
@@ -45,7 +48,8 @@ _KNOWN = "known AS (SELECT DISTINCT feed_id, pair, true AS is_known FROM known_e
 
 ADAPTIVE_ALERTS = f"""
 WITH {SCORES}
-SELECT feed_id, pair, window_start, wkcs, baseline_mean, baseline_std, adaptive_threshold, alert, z_score FROM adaptive"""
+SELECT feed_id, pair, window_start, wkcs, baseline_mean, baseline_std, adaptive_threshold, alert, z_score
+FROM adaptive"""
 
 LIVE_THRESHOLD = f"WITH {SCORES} SELECT feed_id, pair, wkcs, threshold, alert FROM live"
 
@@ -108,7 +112,9 @@ FROM (SELECT DISTINCT feed_id, event_date FROM known_events WHERE event_date IS
 LEFT JOIN scores s ON s.feed_id = e.feed_id AND {utc_date("window_start")} >= event_date
 QUALIFY row_number() OVER (PARTITION BY e.feed_id, event_date ORDER BY window_start, pair) = 1"""
 
-ALERT_HITS = f"WITH {SCORES} SELECT feed_id, pair FROM adaptive WHERE alert INTERSECT SELECT feed_id, pair FROM known_events"
+ALERT_HITS = f"""
+WITH {SCORES}
+SELECT feed_id, pair FROM adaptive WHERE alert INTERSECT SELECT feed_id, pair FROM known_events"""
 
 DETECTOR_PRECISION_RECALL = f"""
 WITH {SCORES}, {_KNOWN},
@@ -128,7 +134,9 @@ SELECT *, {half_even(_ratio("n_hits", "n_alerts"), 3)} AS alert_precision,
     {half_even(_ratio("n_hits", "n_known"), 3)} AS alert_recall
 FROM counts"""
 
-_BASELINES = " UNION ALL ".join(f"SELECT {size} AS baseline_size, * FROM {_with_baseline('scores', size)}" for size in (3, 5, 8))
+_BASELINES = " UNION ALL ".join(
+    f"SELECT {size} AS baseline_size, * FROM {_with_baseline('scores', size)}" for size in (3, 5, 8)
+)
 
 THRESHOLD_BACKTEST = f"""
 WITH {SCORES}, {_KNOWN},
@@ -142,4 +150,5 @@ counts AS (
         ON b.baseline_size = s.baseline_size AND wkcs > mean + multiplier * (deviation + 1e-6)
     GROUP BY s.baseline_size, multiplier
 )
-SELECT *, {_ratio("n_hits", "n_alerts")} AS alert_precision, {_ratio("n_hits", "n_known")} AS alert_recall FROM counts"""
+SELECT *, {_ratio("n_hits", "n_alerts")} AS alert_precision, {_ratio("n_hits", "n_known")} AS alert_recall
+FROM counts"""

@@ -1,20 +1,55 @@
 """Steps that many jobs share."""
 
-from dataclasses import replace
+from collections.abc import Callable
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftscope.functions.vectors import WIDTH
 from driftscope.operators.comparisons import Comparisons, consecutive
+from driftscope.operators.encoding import WordEncoder
+from driftscope.operators.neural import Encode, OnnxEncoder, embed_with_model
 from driftscope.operators.windows import WindowRule, Windows, usable_vectors
 from driftscope.reporting import report
 from driftscope.runtime import materialize, store
 from driftscope.sources.tables import Inputs, read_table
 
+WIDTH_SETTING = "spark.driftscope.vectorWidth"
+
+
+@dataclass(frozen=True)
+class NeuralModel:
+    """A pretrained encoder: the paths of an ONNX ``model`` and its ``tokenizer``, or a function to ``load`` any."""
+
+    model: str | None = None
+    tokenizer: str | None = None
+    max_tokens: int = 256
+    load: Callable[[], Encode] | None = None
+
+    def loader(self, spark: SparkSession) -> Callable[[], Encode]:
+        if not (self.load or (self.model and self.tokenizer)):
+            raise ValueError("give the paths of an ONNX model and its tokenizer, or a function that loads an encoder")
+        return self.load or OnnxEncoder.distribute(spark, self.model, self.tokenizer, max_tokens=self.max_tokens)
+
+
+def text_encoder(spark: SparkSession, inputs: Inputs, neural: NeuralModel) -> Callable[[DataFrame], DataFrame]:
+    """What turns ``text`` into ``embedding``: the neural model if one is given, otherwise the ``token_vectors``."""
+    if neural.model or neural.tokenizer or neural.load:
+        load = neural.loader(spark)
+        return lambda docs: embed_with_model(docs, load)
+    words = WordEncoder(read_table(spark, inputs, "token_vectors"), vector_width(spark))
+    return lambda docs: words(docs).drop("n_known")
+
+
+def vector_width(spark: SparkSession) -> int:
+    """How many numbers a usable vector has."""
+    return int(spark.conf.get(WIDTH_SETTING, str(WIDTH)))
+
 
 def stored_vectors(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    return usable_vectors(read_table(spark, inputs, "article_vectors")).drop("embedded_at")
+    return usable_vectors(read_table(spark, inputs, "article_vectors"), vector_width(spark)).drop("embedded_at")
 
 
 def vector_windows(spark: SparkSession, inputs: Inputs, rule: WindowRule = WindowRule()) -> Windows:
@@ -29,7 +64,7 @@ def with_sections(windows: Windows, inputs: Inputs, reused: bool = False) -> Win
     """Give each vector its article's ``section``, or null. If ``reused``, the join is materialized."""
     sections = read_table(windows.docs.sparkSession, inputs, "articles").select("article_id", "section")
     docs = windows.docs.drop("outlet").join(sections, "article_id", "left")
-    return replace(windows, docs=materialize(docs) if reused else docs)
+    return windows.with_docs(materialize(docs) if reused else docs)
 
 
 def series_figures(measure: str = "wkcs") -> dict[str, Column]:

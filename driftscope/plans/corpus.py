@@ -1,19 +1,16 @@
 """Jobs on the raw corpus: cleaning, windowing, embedding and labelling."""
 
-from collections.abc import Callable
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftscope.operators import corpus
-from driftscope.operators.comparisons import consecutive
+from driftscope.operators.comparisons import consecutive, stored_pairs
 from driftscope.operators.drift import Scoring, dated, rounded, score
 from driftscope.operators.encoding import WordEncoder, label_sentiment
 from driftscope.operators.keywords import vocabulary
-from driftscope.operators.neural import Encode, OnnxEncoder, embed_with_model
+from driftscope.operators.neural import embed_with_model
 from driftscope.operators.windows import WINDOW_COLUMNS, WindowRule, Windows
-from driftscope.plans.common import reported, series_figures
+from driftscope.plans.common import NeuralModel, reported, series_figures, text_encoder, vector_width
 from driftscope.reporting import report
 from driftscope.runtime import materialize, output_path, spread
 from driftscope.sources.tables import Inputs, read_table, write_parquet
@@ -48,41 +45,53 @@ def corpus_windows(
 
 def embed_text(spark: SparkSession, inputs: Inputs, *, weights: DataFrame | None = None) -> DataFrame:
     """Embed every article that has a text with a word encoder: ``weights``, or the ``token_vectors`` table."""
-    encoder = WordEncoder(read_table(spark, inputs, "token_vectors") if weights is None else weights)
-    return encoder(_texts(spark, inputs))
-
-
-def embed_text_neural(
-    spark: SparkSession,
-    inputs: Inputs,
-    *,
-    model: str | None = None,
-    tokenizer: str | None = None,
-    max_tokens: int = 256,
-    load: Callable[[], Encode] | None = None,
+    weights = read_table(spark, inputs, "token_vectors") if weights is None else weights
+    return WordEncoder(weights, vector_width(spark))(_texts(spark, inputs))
+
+
+def embed_text_neural(spark: SparkSession, inputs: Inputs, *, neural: NeuralModel = NeuralModel()) -> DataFrame:
+    """Embed every article that has a text with a pretrained neural encoder, which the caller supplies."""
+    return embed_with_model(_texts(spark, inputs), neural.loader(spark))
+
+
+def embed_articles(
+    spark: SparkSession, inputs: Inputs, *, output: str | None = None, neural: NeuralModel = NeuralModel()
 ) -> DataFrame:
-    """Embed every article with a pretrained encoder: an ONNX ``model`` and its ``tokenizer``, or any from ``load``."""
-    if load is None:
-        if model is None or tokenizer is None:
-            raise ValueError("give the paths of an ONNX model and its tokenizer, or a function that loads an encoder")
-        load = OnnxEncoder.distribute(spark, model, tokenizer, max_tokens=max_tokens)
-    return embed_with_model(_texts(spark, inputs), load)
+    """Embed the clean corpus into an ``article_vectors`` table, the input of the drift, topic and impact jobs."""
+    articles = spread(corpus.clean(read_table(spark, inputs, "articles")), "article_id")
+    embedded = text_encoder(spark, inputs, neural)(articles).withColumn("embedded_at", F.current_timestamp())
+    path = output_path(spark, output, "article_vectors.parquet")
+    report("embed_articles", n_vectors=write_parquet(embedded, path)["n_rows"], path=path)
+    return read_table(spark, {"article_vectors": path}, "article_vectors").drop("embedded_at")
 
 
-def embed_windows(spark: SparkSession, inputs: Inputs, *, output: str | None = None) -> DataFrame:
+def embed_windows(
+    spark: SparkSession, inputs: Inputs, *, output: str | None = None, neural: NeuralModel = NeuralModel()
+) -> DataFrame:
     """Embed the corpus and store the vectors by time window. A rerun replaces the store."""
-    windows = _embedded_windows(spark, inputs)
+    windows = _embedded_windows(spark, inputs, neural)
     path = output_path(spark, output, "window_embeddings")
-    report("embed_windows", n_windows=windows.catalog.n_rows, n_vectors=write_windows(windows.members, path), path=path)
+    n_vectors = write_windows(windows.members, path)
+    report("embed_windows", n_windows=windows.catalog.n_rows, n_vectors=n_vectors, path=path)
     return read_windows(spark, path)
 
 
-def corpus_drift_run(spark: SparkSession, inputs: Inputs, *, axes: int = 50) -> DataFrame:
+def stored_window_drift(
+    spark: SparkSession, inputs: Inputs, *, store: str | None = None, pair: int | None = None
+) -> DataFrame:
+    """Score one ``pair``, or all, from a ``store`` of window embeddings, which is built first if none is given."""
+    members = embed_windows(spark, inputs) if store is None else read_windows(spark, store)
+    return score(stored_pairs(members if pair is None else members.where(F.col("window_id").isin(pair, pair + 1))))
+
+
+def corpus_drift_run(
+    spark: SparkSession, inputs: Inputs, *, axes: int = 50, neural: NeuralModel = NeuralModel()
+) -> DataFrame:
     """Go from raw text to drift scores in one run: clean, window, embed and score."""
-    windows = _embedded_windows(spark, inputs)
-    pairs = consecutive(replace(windows, docs=materialize(windows.docs)))
+    windows = _embedded_windows(spark, inputs, neural)
+    pairs = consecutive(windows.with_docs(materialize(windows.docs)))
     scores = dated(rounded(score(pairs, Scoring(axes))))
-    return reported("corpus_drift_run", scores, series_figures(), n_articles=windows.span.n_docs)
+    return reported("corpus_drift_run", scores, series_figures(), n_articles=windows.span.n_rows)
 
 
 def sentiment_labels(
@@ -93,8 +102,9 @@ def sentiment_labels(
     lexicon = read_table(spark, inputs, "polarity_lexicon") if lexicon is None else lexicon
     labelled = label_sentiment(spread(articles, "article_id"), lexicon)
     path = output_path(spark, output, "labeled_articles.parquet")
-    counts = write_parquet(labelled, path, n_positive=F.count_if(F.col("sentiment") == 1))
-    report("sentiment_labels", n_positive=counts["n_positive"], n_negative=counts["n_rows"] - counts["n_positive"], path=path)
+    positive = F.col("sentiment") == 1
+    counts = write_parquet(labelled, path, n_positive=F.count_if(positive), n_negative=F.count_if(~positive))
+    report("sentiment_labels", **counts, path=path)
     return spark.read.schema(labelled.schema).parquet(path)
 
 
@@ -107,8 +117,7 @@ def _texts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return spread(read_table(spark, inputs, "articles").select("article_id", "text").dropna(), "article_id")
 
 
-def _embedded_windows(spark: SparkSession, inputs: Inputs) -> Windows:
+def _embedded_windows(spark: SparkSession, inputs: Inputs, neural: NeuralModel) -> Windows:
     """Windows of the clean corpus. An article is embedded once, before it is copied to its windows."""
     articles = corpus.clean(read_table(spark, inputs, "articles")).drop("outlet")
-    encoder = WordEncoder(read_table(spark, inputs, "token_vectors"))
-    return replace(Windows.of(articles), docs=encoder(spread(articles, "article_id")).drop("n_known"))
+    return Windows.of(articles).with_docs(text_encoder(spark, inputs, neural)(spread(articles, "article_id")))

@@ -11,7 +11,9 @@ timed AS (
     END AS published_at
     FROM articles
 ),
-clean AS (SELECT article_id, outlet, published_at, text FROM timed WHERE text IS NOT NULL AND published_at IS NOT NULL)"""
+clean AS (
+    SELECT article_id, outlet, published_at, text FROM timed WHERE text IS NOT NULL AND published_at IS NOT NULL
+)"""
 
 TERMS = f"""
 words AS (
@@ -65,6 +67,10 @@ CORPUS_WINDOWS = f"WITH {TIMED}, {windows_of('clean')} SELECT * FROM windows"
 
 EMBED_TEXT = f"WITH {_EMBEDDED} SELECT * FROM embedded"
 
+EMBED_ARTICLES = f"""
+WITH {TIMED}, {_EMBEDDED} SELECT article_id, outlet, published_at, embedding FROM clean JOIN embedded USING (article_id)
+"""
+
 EMBED_WINDOWS = f"""
 WITH {TIMED}, {windows_of("clean")}, {_EMBEDDED}
 SELECT window_id, article_id, window_start, window_end, embedding FROM members JOIN embedded USING (article_id)"""
@@ -74,7 +80,8 @@ WITH {TIMED},
 polarities AS (
     SELECT article_id, round(avg(polarity), 9) AS polarity
     FROM (SELECT article_id, unnest({TOKENS}) AS word FROM articles)
-    JOIN (SELECT word, avg(polarity) AS polarity FROM polarity_lexicon WHERE isfinite(polarity) GROUP BY word) USING (word)
+    JOIN (SELECT word, avg(polarity) AS polarity FROM polarity_lexicon WHERE isfinite(polarity) GROUP BY word)
+        USING (word)
     GROUP BY article_id
 )
 SELECT article_id, published_at, text, CAST(polarity > 0 AS BIGINT) AS sentiment

@@ -1,14 +1,19 @@
 """Jobs that test later windows against the first with a kernel two-sample detector."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftscope.operators.alerts import MMD_THRESHOLD, AdaptiveRule, exceeds, series_alerts
 from driftscope.operators.comparisons import against_first, consecutive
-from driftscope.operators.discrepancy import RESPLITS, discrepancies, exact_discrepancies, median_bandwidth, permutation_test
+from driftscope.operators.discrepancy import (
+    RESPLITS,
+    discrepancies,
+    exact_discrepancies,
+    median_bandwidth,
+    permutation_test,
+)
 from driftscope.operators.drift import score
 from driftscope.operators.evaluation import rate_detectors
 from driftscope.operators.sampling import SEED, earliest_members, narrowed
@@ -28,10 +33,12 @@ def mmd_head_scores(spark: SparkSession, inputs: Inputs, *, size: int = 50) -> D
     """Warn early, by comparing the opening articles of each window with those of the first."""
     windows = vector_windows(spark, inputs)
     measured = exact_discrepancies(narrowed(against_first(windows), earliest_members(windows, size), size))
-    return measured.select("pair", "n_a", "n_b", F.bround("mmd", 4).alias("mmd_score"), exceeds("mmd", MMD_THRESHOLD).alias("alert"))
+    return measured.withColumns({"mmd_score": F.bround("mmd", 4), "alert": exceeds("mmd", MMD_THRESHOLD)}).drop("mmd")
 
 
-def mmd_permutation_test(spark: SparkSession, inputs: Inputs, *, resplits: int = RESPLITS, seed: int = SEED) -> DataFrame:
+def mmd_permutation_test(
+    spark: SparkSession, inputs: Inputs, *, resplits: int = RESPLITS, seed: int = SEED
+) -> DataFrame:
     """Test whether each later window could come from the same distribution as the first."""
     windows = vector_windows(spark, inputs)
     bandwidth = median_bandwidth(windows.first_members, windows.first_size)
@@ -63,4 +70,4 @@ def detector_comparison(
 
 
 def _from_first(windows: Windows) -> DataFrame:
-    return discrepancies(replace(windows, docs=spread(windows.docs, "article_id")), against_first(windows))
+    return discrepancies(windows.with_docs(spread(windows.docs, "article_id")), against_first(windows))

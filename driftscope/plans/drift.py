@@ -13,7 +13,7 @@ from driftscope.operators.comparisons import against_first, consecutive
 from driftscope.operators.divergence import histogram_bins, kl_divergence
 from driftscope.operators.drift import FIRST_AXIS, MEASURES, Scoring, dated, first_axis_histograms, rounded, score
 from driftscope.operators.reports import mark_peak, metric_correlations
-from driftscope.operators.sampling import SEED, jittered, narrowed, sample_members, stability
+from driftscope.operators.sampling import SEED, jittered, listed_ids, narrowed, sample_members, stability
 from driftscope.operators.transport import cost_scale
 from driftscope.operators.windows import TimeSpan, WindowRule, Windows
 from driftscope.plans.common import reported, series_figures, stored_vectors, vector_pairs, vector_windows
@@ -70,10 +70,8 @@ def sampled_drift_scores(spark: SparkSession, inputs: Inputs, *, size: int = 200
     windows = vector_windows(spark, inputs)
     pairs = consecutive(windows)
     drawn = narrowed(pairs, materialize(sample_members(windows, size, seed)), size)
-    scores = rounded(score(drawn, Scoring(REDUCED_AXES))).select("pair", *MEASURES)
-    return pairs.describe(drawn.whole().select("pair", "ids_a", "ids_b").join(scores, "pair")).select(
-        "pair", "n_a", "n_b", "ids_a", "ids_b", *MEASURES
-    )
+    scores = rounded(score(drawn, Scoring(REDUCED_AXES))).join(listed_ids(drawn), "pair")
+    return pairs.describe(scores).select("pair", "n_a", "n_b", "ids_a", "ids_b", *MEASURES)
 
 
 def jitter_stability(
@@ -81,10 +79,11 @@ def jitter_stability(
 ) -> DataFrame:
     """Show how much each score moves when a little noise is added to the earlier window."""
     windows = vector_windows(spark, inputs)
-    pairs = consecutive(replace(windows, docs=spread(windows.docs, "article_id")))
+    pairs = consecutive(windows.with_docs(spread(windows.docs, "article_id")))
     scores = dated(rounded(score(jittered(pairs, rounds, noise, seed), Scoring(REDUCED_AXES))))
     figures = series_figures("wkcs_mean") | {"peak_std": F.expr("min(struct(-wkcs_mean, pair, wkcs_std)).wkcs_std")}
-    return reported("jitter_stability", stability(scores, ["pair", "window_start", "next_window_start", "n_a", "n_b"]), figures)
+    by_pair = stability(scores, ["pair", "window_start", "next_window_start", "n_a", "n_b"])
+    return reported("jitter_stability", by_pair, figures)
 
 
 def baseline_comparison(spark: SparkSession, inputs: Inputs, *, output: str | None = None) -> DataFrame:
@@ -92,15 +91,12 @@ def baseline_comparison(spark: SparkSession, inputs: Inputs, *, output: str | No
     windows = vector_windows(spark, inputs)
     cosines = consecutive_distances(_centroids(windows)).select("pair", "cosine")
     labelled = score(consecutive(windows)).withColumn("window_label", pair_label("window_start", "next_window_start"))
-    comparison = materialize(
-        labelled.join(cosines, "pair").selectExpr(
-            "pair", "window_label", "n_a", "n_b", "cosine", "wasserstein AS wasserstein_only", "kl_divergence AS kl_only", "wkcs"
-        )
-    )
+    measures = ["cosine", "wasserstein AS wasserstein_only", "kl_divergence AS kl_only", "wkcs"]
+    comparison = materialize(labelled.join(cosines, "pair").selectExpr("pair", "window_label", "n_a", "n_b", *measures))
     path = output_path(spark, output, "baseline_comparison.csv")
     write_csv(comparison, path)
     correlations = metric_correlations(comparison, ["cosine", "wasserstein_only", "kl_only"], keys=())
-    report("baseline_comparison", correlation={row.metric: row.correlation for row in correlations.collect()}, path=path)
+    report("baseline_comparison", correlation=dict(correlations.drop("n_pairs").collect()), path=path)
     return comparison
 
 
@@ -110,7 +106,9 @@ def centroid_cosine(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def window_size_sweep(
-    spark: SparkSession, inputs: Inputs, *, sizes: Sequence[int] = (7, 14, 30, 30, 60), steps: Sequence[int] = (7, 7, 15, 30, 15)
+    spark: SparkSession, inputs: Inputs, *, sizes: Sequence[int] = (7, 14, 30, 30, 60), steps: Sequence[int] = (
+        7, 7, 15, 30, 15
+    )
 ) -> DataFrame:
     """Compare centroid drift under several window sizes, each with its step in days, to choose a setting."""
     vectors = stored_vectors(spark, inputs)
@@ -141,7 +139,8 @@ def first_axis_drift(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def shared_axis_drift(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Score each pair on one axis common to both windows, so that a mere turning of axes is not taken for drift."""
-    return score(vector_pairs(spark, inputs), replace(FIRST_AXIS, shared_axes=True)).select("pair", "n_a", "n_b", *MEASURES)
+    scores = score(vector_pairs(spark, inputs), replace(FIRST_AXIS, shared_axes=True))
+    return scores.select("pair", "n_a", "n_b", *MEASURES)
 
 
 def reference_drift(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftscope.operators import impact, labels
-from driftscope.operators.classifiers import Classifier
+from driftscope.operators.classifiers import classified, fit_classifier, standardized
 from driftscope.operators.clustering import KMeans
 from driftscope.operators.comparisons import consecutive
 from driftscope.operators.drift import score
@@ -42,7 +42,7 @@ def standardize_vectors(spark: SparkSession, inputs: Inputs) -> DataFrame:
     scaler = impact.first_window_scaler(windows)
     if scaler is None:
         return spark.createDataFrame([], "article_id long, scaled array<double>")
-    return scaler.transform(windows.docs).selectExpr("article_id", "embedding AS scaled")
+    return standardized(windows.docs.select("article_id", "embedding"), scaler).withColumnRenamed("embedding", "scaled")
 
 
 def cluster_labels(spark: SparkSession, inputs: Inputs, *, clusters: int = CLUSTERS, seed: int = SEED) -> DataFrame:
@@ -50,14 +50,17 @@ def cluster_labels(spark: SparkSession, inputs: Inputs, *, clusters: int = CLUST
     return _clusters(vector_windows(spark, inputs), clusters, seed).select("article_id", "cluster_id", "sq_dist")
 
 
-def frozen_classifier(spark: SparkSession, inputs: Inputs, *, training_windows: int = TRAINING_WINDOWS, c: float = 1.0) -> DataFrame:
+def frozen_classifier(
+    spark: SparkSession, inputs: Inputs, *, training_windows: int = TRAINING_WINDOWS, c: float = 1.0
+) -> DataFrame:
     """Train a sentiment classifier on the earliest windows, and score every usable vector with it."""
     windows = vector_windows(spark, inputs)
-    classifier = Classifier.fit(materialize(_examples(windows, inputs).where(F.col("window_id") <= training_windows)), c)
+    training = materialize(_examples(windows, inputs).where(F.col("window_id") <= training_windows))
+    classifier = fit_classifier(training, c)
     if classifier is None:
         return spark.createDataFrame([], "article_id long, p_positive double, prediction int")
-    scored = classifier.predict(windows.docs.select("article_id", "embedding")).selectExpr("article_id", "probability[1] AS p_positive")
-    return scored.withColumn("prediction", F.expr("int(p_positive > 0.5)"))
+    scored = classified(windows.docs.select("article_id", "embedding"), classifier)
+    return scored.selectExpr("article_id", "probability[1] AS p_positive", "int(probability[1] > 0.5) AS prediction")
 
 
 def class_centroid_distance(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -65,7 +68,9 @@ def class_centroid_distance(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return impact.centroid_fit_by_window(with_sections(vector_windows(spark, inputs), inputs), "section")
 
 
-def accuracy_study(spark: SparkSession, inputs: Inputs, *, output: str | None = None, from_date: str = "2023-10-01") -> DataFrame:
+def accuracy_study(
+    spark: SparkSession, inputs: Inputs, *, output: str | None = None, from_date: str = "2023-10-01"
+) -> DataFrame:
     """Track in every window the accuracy of a sentiment classifier trained on the first three."""
     windows = vector_windows(spark, inputs)
     study = _accuracy(materialize(_examples(windows, inputs)))
@@ -95,7 +100,8 @@ def impact_correlation(spark: SparkSession, inputs: Inputs, *, seed: int = SEED)
     examples = materialize(_examples(windows, inputs))
     confidence = impact.confidence_by_window(windows, _clusters(windows, CLUSTERS, seed))
     measures = {"accuracy": _accuracy(examples).windows, "acc_drop": _accuracy_drop(examples).windows}
-    return impact.drift_correlations(score(consecutive(windows)), measures | dict.fromkeys(CONFIDENCE_MEASURES, confidence.windows))
+    measures |= dict.fromkeys(CONFIDENCE_MEASURES, confidence.windows)
+    return impact.drift_correlations(score(consecutive(windows)), measures)
 
 
 def _label_tables(spark: SparkSession, inputs: Inputs) -> tuple[DataFrame, DataFrame]:
@@ -123,7 +129,8 @@ def _accuracy(examples: DataFrame) -> Study:
 def _accuracy_drop(examples: DataFrame) -> Study:
     study = impact.accuracy_by_window(examples, training_windows=1, c=0.01)
     drop = F.lit(study.training_accuracy).cast("double") - F.col("accuracy")
-    return replace(study, windows=study.windows.withColumns({"accuracy": F.bround("accuracy", 3), "acc_drop": F.bround(drop, 3)}))
+    rated = study.windows.withColumns({"accuracy": F.bround("accuracy", 3), "acc_drop": F.bround(drop, 3)})
+    return replace(study, windows=rated)
 
 
 def _first_from(study: Study, day: str) -> dict[str, Any] | None:
@@ -131,7 +138,9 @@ def _first_from(study: Study, day: str) -> dict[str, Any] | None:
     return first and first.asDict()
 
 
-def _conclude(job: str, study: Study, measures: Sequence[str], windows: Windows, output: str | None, **findings: Any) -> DataFrame:
+def _conclude(
+    job: str, study: Study, measures: Sequence[str], windows: Windows, output: str | None, **findings: Any
+) -> DataFrame:
     """Save a study, and report its training and how its measures go with drift."""
     path = output_path(study.windows.sparkSession, output, f"{job}.csv")
     write_csv(study.windows, path)

@@ -9,11 +9,14 @@ scales AS (
     SELECT dimension, avg(value) AS mean, if(min(value) = max(value), 1, stddev_pop(value)) AS deviation
     FROM numbers JOIN members USING (article_id) WHERE window_id = 1 GROUP BY dimension
 ),
-scaled_numbers AS (SELECT article_id, dimension, (value - mean) / deviation AS value FROM numbers JOIN scales USING (dimension)),
+scaled_numbers AS (
+    SELECT article_id, dimension, (value - mean) / deviation AS value FROM numbers JOIN scales USING (dimension)
+),
 scaled AS (SELECT article_id, list(value ORDER BY dimension) AS scaled FROM scaled_numbers GROUP BY article_id)"""
 
 LABEL_COUNTS = """
-SELECT sentiment, count(*) AS n_rows, count(*) / sum(count(*)) OVER () AS share FROM labeled_articles GROUP BY sentiment"""
+SELECT sentiment, count(*) AS n_rows, count(*) / sum(count(*)) OVER () AS share
+FROM labeled_articles GROUP BY sentiment"""
 
 LABEL_JOIN = f"""
 WITH {VECTOR_WINDOWS}
@@ -37,7 +40,8 @@ centroids AS (
     GROUP BY section
 ),
 predicted AS (
-    SELECT article_id, (SELECT min({{distance: list_distance(s.scaled, centroid), name: prediction}}) FROM centroids) AS best
+    SELECT article_id,
+        (SELECT min({{distance: list_distance(s.scaled, centroid), name: prediction}}) FROM centroids) AS best
     FROM scaled s
 )
 SELECT window_id, n_docs, count(section) AS n_classed, avg(best.distance) AS centroid_dist,

@@ -30,7 +30,8 @@ def publish_articles(
     target = open_broker(spark, broker or output_path(spark, None, "topics"))
     units = {topic: time_unit or time_unit_of(topic) for topic in topics}
     encoded = messages.encode(corpus.clean(read_table(spark, inputs, "articles")), units)
-    encoded, sent = observed(encoded, {"n_messages": F.count("*"), "first_date": F.min("day"), "last_date": F.max("day")})
+    figures = {"n_messages": F.count("*"), "first_date": F.min("day"), "last_date": F.max("day")}
+    encoded, sent = observed(encoded, figures)
     target.publish(encoded)
     report("publish_articles", topics=list(units), **sent.get)
 
@@ -51,7 +52,9 @@ def message_decode(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return messages.decode(spread(read_table(spark, inputs, "news_messages"), *messages.RECORD_ID))
 
 
-def message_bounded_scan(spark: SparkSession, inputs: Inputs, *, topic: str = ARTICLE_TOPIC, count: int = 1000) -> DataFrame:
+def message_bounded_scan(
+    spark: SparkSession, inputs: Inputs, *, topic: str = ARTICLE_TOPIC, count: int = 1000
+) -> DataFrame:
     """Preview a topic by its first records."""
     return messages.preview(read_table(spark, inputs, "news_messages").where(F.col("topic") == topic), count)
 

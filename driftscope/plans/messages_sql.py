@@ -13,7 +13,8 @@ fields AS (
         if(json_type(payload, '$.id') LIKE '%BIGINT', TRY_CAST(payload ->> '$.id' AS BIGINT), NULL) AS msg_id,
         if(json_type(payload, '$.text') = 'VARCHAR', payload ->> '$.text', NULL) AS text,
         payload ->> '$.date' AS day,
-        if(json_type(payload, '$.timestamp') LIKE '%BIGINT', TRY_CAST(payload ->> '$.timestamp' AS HUGEINT), NULL) * tick AS micros
+        if(json_type(payload, '$.timestamp') LIKE '%BIGINT', TRY_CAST(payload ->> '$.timestamp' AS HUGEINT), NULL)
+            * tick AS micros
     FROM payloads
 ),
 decoded AS (
@@ -34,8 +35,12 @@ FROM decoded WHERE topic = 'news-stream' QUALIFY read_order <= 1000"""
 BATCH_PROFILE = f"""
 WITH {DECODED}
 SELECT topic, partition_id, batch_no, count(*) AS n_messages, count(*) = 200 AS is_full,
-    min(msg_offset) AS first_offset, max(msg_offset) AS last_offset, min(msg_date) AS min_date, max(msg_date) AS max_date
-FROM (SELECT *, (row_number() OVER (PARTITION BY topic, partition_id ORDER BY msg_offset) + 199) // 200 AS batch_no FROM decoded)
+    min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
+    min(msg_date) AS min_date, max(msg_date) AS max_date
+FROM (
+    SELECT *, (row_number() OVER (PARTITION BY topic, partition_id ORDER BY msg_offset) + 199) // 200 AS batch_no
+    FROM decoded
+)
 GROUP BY topic, partition_id, batch_no"""
 
 LATENESS = f"""
@@ -45,7 +50,8 @@ judged AS (SELECT *, newest >= window_end + to_minutes(60) AS is_late FROM {epoc
 
 LATE_MESSAGE_AUDIT = f"""
 WITH {LATENESS}
-SELECT topic, window_start, window_end, count(*) AS n_messages, count(*) FILTER (is_late) AS n_late FROM judged GROUP BY ALL"""
+SELECT topic, window_start, window_end, count(*) AS n_messages, count(*) FILTER (is_late) AS n_late
+FROM judged GROUP BY ALL"""
 
 PUBLISH_ARTICLES = f"""
 WITH {TIMED},
@@ -55,7 +61,8 @@ numbered AS (
     FROM clean
 ),
 sent AS (
-    SELECT 'news-stream' AS topic, msg_id, msg_date AS msg_key, text, msg_date, millis // 1000 AS msg_timestamp FROM numbered
+    SELECT 'news-stream' AS topic, msg_id, msg_date AS msg_key, text, msg_date, millis // 1000 AS msg_timestamp
+    FROM numbered
     UNION ALL
     SELECT 'news-stream-live', msg_id, NULL, text, msg_date, millis FROM numbered
 )

@@ -94,7 +94,8 @@ def _publish_alerts(
     table = TABLE_FORMATS[table_format](spark, output_path(spark, output, "alert_table"))
     log = read_score_log(spark, inputs)
     for known in [*(log.where(F.col("computed_at") < instant(time)) for time in earlier_runs), log]:
-        table.overwrite(feed_alerts(current_scores(known), AdaptiveRule()).select(*FEED, "pair", "window_start", "wkcs", "alert"))
+        alerts = feed_alerts(current_scores(known), AdaptiveRule())
+        table.overwrite(alerts.select(*FEED, "pair", "window_start", "wkcs", "alert"))
     return table
 
 

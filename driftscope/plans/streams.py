@@ -1,19 +1,17 @@
 """Streaming jobs. :class:`~driftscope.streaming.runner.StreamOptions` says where they read, write and resume."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from driftscope.functions.messages import ARTICLE_TOPIC, LIVE_TOPIC
 from driftscope.functions.times import MICROS_PER_DAY
 from driftscope.operators.alerts import FIXED_THRESHOLD, exceeds
 from driftscope.operators.drift import Scoring, dated, rounded
-from driftscope.operators.encoding import WordEncoder
-from driftscope.operators.windows import WindowRule
-from driftscope.plans.common import series_figures
+from driftscope.operators.windows import WindowRule, usable_vectors
+from driftscope.plans.common import NeuralModel, series_figures, text_encoder, vector_width
 from driftscope.plans.messages import LATENESS_MINUTES
 from driftscope.reporting import report
 from driftscope.sources.journal import read_folder
-from driftscope.sources.tables import Inputs, read_table
+from driftscope.sources.tables import Inputs
 from driftscope.sources.versioned import VersionedTable
 from driftscope.streaming.alerts import DECISION_SCHEMA, live_decisions
 from driftscope.streaming.centroids import DISTANCE_SCHEMA, maintain_distances
@@ -64,7 +62,12 @@ def stream_arrival_counts(
 
 
 def stream_drift(
-    spark: SparkSession, inputs: Inputs, *, topic: str = ARTICLE_TOPIC, stream: StreamOptions = StreamOptions()
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    topic: str = ARTICLE_TOPIC,
+    neural: NeuralModel = NeuralModel(),
+    stream: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Embed a topic's messages as they come, and keep a table of drift scores with fixed-threshold alerts.
 
@@ -75,7 +78,7 @@ def stream_drift(
         return rounded(series).withColumn("alert", exceeds("wkcs", FIXED_THRESHOLD))
 
     job = StreamJob(spark, inputs, "stream_drift", stream)
-    encoder = WordEncoder(read_table(spark, inputs, "token_vectors"))
+    encoder = text_encoder(spark, inputs, neural)
     ledger = DriftLedger(spark, job.output, STREAM_WINDOWS, STREAM_SCORING, with_alerts)
     articles = job.messages(topic).selectExpr(
         "xxhash64(partition_id, msg_offset) AS article_id",
@@ -101,5 +104,6 @@ def stream_centroid_drift(spark: SparkSession, inputs: Inputs, *, stream: Stream
     """Keep a cheap drift signal current as embeddings arrive: the cosine distance between window centroids."""
     job = StreamJob(spark, inputs, "stream_centroid_drift", stream)
     distances = VersionedTable(spark, job.output)
-    job.run(maintain_distances(job.table("article_vectors", order=["embedded_at", "article_id"]), distances))
+    vectors = job.table("article_vectors", order=["embedded_at", "article_id"])
+    job.run(maintain_distances(usable_vectors(vectors, vector_width(spark)), distances))
     return distances.read_or_empty(DISTANCE_SCHEMA)

@@ -22,7 +22,8 @@ SELECT feed_id, pair, wkcs, threshold, alert FROM {live_rule("accepted")}"""
 STREAM_CENTROID_DRIFT = f"""
 WITH {USABLE},
 means AS (
-    SELECT window_start, dense_rank() OVER (ORDER BY window_start) AS place, dimension, count(*) AS n_docs, avg(value) AS mean
+    SELECT window_start, dense_rank() OVER (ORDER BY window_start) AS place, dimension,
+        count(*) AS n_docs, avg(value) AS mean
     FROM (
         SELECT window_start, unnest(embedding) AS value, generate_subscripts(embedding, 1) AS dimension
         FROM {epoch_windows("usable", "published_at")}

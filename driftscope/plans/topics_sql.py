@@ -14,7 +14,8 @@ sides AS (
 
 TOPIC_SUPPORT = f"""
 WITH {_SIDES}
-SELECT pair, section, count(*) FILTER (side = 'a') AS n_a, count(*) FILTER (side = 'b') AS n_b, least(n_a, n_b) >= 5 AS kept
+SELECT pair, section, count(*) FILTER (side = 'a') AS n_a, count(*) FILTER (side = 'b') AS n_b,
+    least(n_a, n_b) >= 5 AS kept
 FROM sides WHERE section IS NOT NULL GROUP BY pair, section"""
 
 TOPIC_KEYWORDS = f"""

@@ -1,28 +1,32 @@
 """Jobs that describe the time windows of the stored vectors."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from driftscope.functions.vectors import WIDTH
 from driftscope.operators import centroids, projection
 from driftscope.operators.comparisons import consecutive, overlaps
 from driftscope.operators.sampling import SEED, earliest_members, jittered, sample_members
 from driftscope.operators.windows import TimeSpan, WindowRule, Windows, usable_vectors
-from driftscope.plans.common import stored_vectors, vector_pairs, vector_windows
+from driftscope.plans.common import stored_vectors, vector_pairs, vector_width, vector_windows
 from driftscope.reporting import report
 from driftscope.runtime import spread
 from driftscope.sources.tables import Inputs, read_table
 
 
 def window_members(
-    spark: SparkSession, inputs: Inputs, *, size_days: int = 30, step_days: int = 15, min_docs: int = 10, width: int = WIDTH
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    size_days: int = 30,
+    step_days: int = 15,
+    min_docs: int = 10,
+    width: int | None = None,
 ) -> DataFrame:
     """Validate the stored vectors and assign each to the complete sliding windows that contain it."""
     vectors = read_table(spark, inputs, "article_vectors")
-    windows = Windows.of(usable_vectors(vectors, width), WindowRule(size_days, step_days, min_docs))
-    n_usable = windows.span.n_docs
+    usable = usable_vectors(vectors, width or vector_width(spark))
+    windows = Windows.of(usable, WindowRule(size_days, step_days, min_docs))
+    n_usable = windows.span.n_rows
     report("window_members", n_windows=windows.catalog.n_rows, n_usable=n_usable, n_unusable=vectors.count() - n_usable)
     return windows.members.select("window_id", "article_id", "window_start", "window_end")
 
@@ -41,7 +45,8 @@ def window_sample(spark: SparkSession, inputs: Inputs, *, size: int = 200, seed:
 
 def window_head(spark: SparkSession, inputs: Inputs, *, size: int = 50) -> DataFrame:
     """List the articles with which each window opens."""
-    return earliest_members(vector_windows(spark, inputs), size).select("window_id", "head_rank", "article_id", "published_at")
+    heads = earliest_members(vector_windows(spark, inputs), size)
+    return heads.select("window_id", "head_rank", "article_id", "published_at")
 
 
 def embedding_jitter(
@@ -49,7 +54,7 @@ def embedding_jitter(
 ) -> DataFrame:
     """Make seeded noisy copies of each pair's earlier window, for testing how robust scores are."""
     windows = vector_windows(spark, inputs)
-    pairs = consecutive(replace(windows, docs=spread(windows.docs, "article_id")))
+    pairs = consecutive(windows.with_docs(spread(windows.docs, "article_id")))
     noisy = jittered(pairs, rounds, noise, seed).rows.where("side = 'a'")
     return noisy.selectExpr("pair", "round_id", "article_id", "embedding AS noisy")
 

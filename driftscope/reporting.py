@@ -9,4 +9,5 @@ logger = logging.getLogger("driftscope")
 
 def report(job: str, **figures: Any) -> None:
     """Log a job's figures. Handlers find them unformatted in the record's ``job`` and ``figures``."""
-    logger.info("%s %s", job, json.dumps(figures, default=str, ensure_ascii=False), extra={"job": job, "figures": figures})
+    line = json.dumps(figures, default=str, ensure_ascii=False)
+    logger.info("%s %s", job, line, extra={"job": job, "figures": figures})

@@ -19,11 +19,16 @@ from pyspark.sql import types as T
 
 BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_TASK = 250_000
+MOST_TASKS = 200_000
 HOT_KEY_ROWS = 1_000_000
 
 _SETTINGS_LOCK = threading.RLock()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, from ``spark.checkpoint.dir``.
 
@@ -35,7 +40,7 @@ def shared_folder(spark: SparkSession) -> str:
     if configured and (current is None or urlparse(configured).path not in current):
         context.setCheckpointDir(configured)
     elif current is None:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="driftscope-"))
     return context.getCheckpointDir()
@@ -144,7 +149,7 @@ def _value_bytes(value: str, kind: T.DataType) -> str:
 
 def task_count(spark: SparkSession, n_rows: int) -> int:
     """Partitions for CPU-heavy work on ``n_rows`` rows, which adaptive execution would size by bytes alone."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK))
+    return max(spark.sparkContext.defaultParallelism, min(math.ceil(n_rows / ROWS_PER_TASK), MOST_TASKS))
 
 
 def spread(scan: DataFrame, *identity: str) -> DataFrame:

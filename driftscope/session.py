@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Spark then drops the files of a checkpoint once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs consist of many small stages, whose compiled code would not fit in the default cache of 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -56,7 +56,8 @@ class FolderBroker:
         journal = Journal(self.spark, f"{checkpoint}/start")
         start = journal.last()
         if start is None:
-            start = journal.append(None, newest=self.read([topic]).selectExpr("max(unix_micros(broker_time))").first()[0])
+            (newest,) = self.read([topic]).selectExpr("max(unix_micros(broker_time))").first()
+            start = journal.append(None, newest=newest)
         return records if start["newest"] is None else records.where(F.unix_micros("broker_time") > start["newest"])
 
 

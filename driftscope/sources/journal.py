@@ -66,9 +66,9 @@ class Journal:
     def append(self, after: dict[str, Any] | None, **fields: Any) -> dict[str, Any]:
         """Add the record that follows ``after``. Fails if another has followed it meanwhile."""
         now = datetime.now(UTC).isoformat(timespec="microseconds")
-        position = {"number": after["number"] + 1, "time": max(now, after["time"])} if after else {"number": 0, "time": now}
-        record = fields | position
-        self._folder.create(_file_name(record["number"]), json.dumps(record).encode())
+        number, time = (after["number"] + 1, max(now, after["time"])) if after else (0, now)
+        record = fields | {"number": number, "time": time}
+        self._folder.create(_file_name(number), json.dumps(record).encode())
         return record
 
     def read(self, fields: str) -> DataFrame:

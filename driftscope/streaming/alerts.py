@@ -2,45 +2,51 @@
 
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from driftscope.functions.numbers import is_finite
+from driftscope.functions.numbers import floor_div, is_finite
 from driftscope.operators.alerts import LiveRule
 
 DECISION_SCHEMA = "feed_id long, pair long, wkcs double, threshold double, alert boolean"
+# Neighbouring feed ids share an entry in the state store, because visiting an entry costs far more than a score.
+FEEDS_PER_STATE = 512
 
 
 def live_decisions(scores: DataFrame, rule: LiveRule = LiveRule()) -> DataFrame:
     """One final decision for each finite score whose pair is higher than any before it in its feed.
 
     The state of a feed is its highest pair and its last few scores. The source's batch limit bounds how many new
-    scores of one feed a task holds.
+    scores one task holds.
     """
     baseline = rule.baseline
 
-    def accept(feed: tuple[int], arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(arrivals)
-        order = np.lexsort((batch["pair"], batch["computed_at"]))
-        pairs, values = batch["pair"].to_numpy()[order], batch["wkcs"].to_numpy()[order]
-        highest, recent = state.get if state.exists else (None, [])
-        advances = np.concatenate([[True], pairs[1:] > np.maximum.accumulate(pairs)[:-1]])
-        accepted = advances if highest is None else advances & (pairs > highest)
-        if accepted.any():
-            pairs, series = pairs[accepted], [*recent, *values[accepted].tolist()]
-            histories = [series[max(end - baseline, 0) : end] for end in range(len(recent), len(series))]
-            state.update((int(pairs[-1]), series[-baseline:]))
-            yield pd.DataFrame({"feed_id": feed[0], "pair": pairs, "wkcs": values[accepted], "history": histories})
-
-    finite = rule.prepare(scores.where(is_finite(F.col("wkcs"))))
-    feeds = finite.select("feed_id", "pair", "wkcs", F.unix_micros("computed_at").alias("computed_at")).groupBy("feed_id")
-    accepted_scores = feeds.applyInPandasWithState(
+    def accept(_key: tuple[int], arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        feeds, highest, recent = state.get if state.exists else ([], [], [])
+        highest, recent = dict(zip(feeds, highest)), dict(zip(feeds, recent))
+        batch, accepted = pd.concat(arrivals).sort_values(["computed_at", "pair"]), []
+        for feed, pair, wkcs in zip(batch["feed_id"], batch["pair"], batch["wkcs"]):
+            if feed not in highest or pair > highest[feed]:
+                history = recent.get(feed, [])
+                accepted.append((feed, pair, wkcs, history))
+                highest[feed], recent[feed] = pair, [*history, wkcs][-baseline:]
+        if accepted:
+            state.update((list(highest), list(highest.values()), list(recent.values())))
+            yield pd.DataFrame(accepted, columns=["feed_id", "pair", "wkcs", "history"])
+
+    finite = rule.prepare(scores.where(is_finite(F.col("wkcs")))).select(
+        "feed_id",
+        "pair",
+        "wkcs",
+        F.unix_micros("computed_at").alias("computed_at"),
+        floor_div(F.col("feed_id"), FEEDS_PER_STATE).alias("state_key"),
+    )
+    accepted_scores = finite.groupBy("state_key").applyInPandasWithState(
         accept,
         outputStructType="feed_id long, pair long, wkcs double, history array<double>",
-        stateStructType="highest long, recent array<double>",
+        stateStructType="feeds array<long>, highest array<long>, recent array<array<double>>",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )

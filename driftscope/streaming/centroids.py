@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from driftscope.operators.centroids import consecutive_distances, dimension_sums, mean_vectors
 from driftscope.operators.messages import epoch_window
-from driftscope.operators.windows import WindowRule, usable_vectors
+from driftscope.operators.windows import WindowRule
 from driftscope.sources.versioned import VersionedTable
 
 DISTANCE_SCHEMA = "window_start timestamp, next_window_start timestamp, n_a long, n_b long, cosine double"
@@ -19,5 +19,5 @@ def maintain_distances(vectors: DataFrame, table: VersionedTable, rule: WindowRu
         centroids = mean_vectors(sums, ["window_start"]).where(F.col("n_docs") >= rule.min_docs)
         table.overwrite(consecutive_distances(centroids, keys=()).drop("pair"))
 
-    placed = usable_vectors(vectors).select(epoch_window("published_at", rule)["start"].alias("window_start"), "embedding")
+    placed = vectors.select(epoch_window("published_at", rule)["start"].alias("window_start"), "embedding")
     return dimension_sums(placed, ["window_start"]).writeStream.outputMode("complete").foreachBatch(publish)

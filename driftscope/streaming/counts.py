@@ -14,7 +14,9 @@ def window_counts(messages: DataFrame, time: str, lateness_minutes: int) -> Data
     """Count by window of ``time`` and ``msg_date``, forgetting windows that are past the allowed lateness."""
     timed = messages.where(F.col(time).isNotNull()).withWatermark(time, f"{lateness_minutes} minutes")
     counts = timed.groupBy(epoch_window(time), "msg_date").count()
-    return counts.selectExpr("window.start AS window_start", "window.end AS window_end", "msg_date", "count AS article_count")
+    return counts.selectExpr(
+        "window.start AS window_start", "window.end AS window_end", "msg_date", "count AS article_count"
+    )
 
 
 def write_changes(counts: DataFrame, path: str) -> DataStreamWriter:

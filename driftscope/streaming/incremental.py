@@ -11,10 +11,11 @@ from driftscope.functions.numbers import finite_or_null
 from driftscope.operators.alerts import FEED, LiveRule, latest_rows, series_alerts
 from driftscope.operators.comparisons import chosen_pairs, consecutive
 from driftscope.operators.drift import MEASURES, Scoring, dated, rounded, score
-from driftscope.operators.windows import WindowRule, Windows
+from driftscope.operators.windows import TimeSpan, WindowRule, Windows
 from driftscope.reporting import report
 from driftscope.runtime import session_settings
 from driftscope.sources.feed import LiveFeed
+from driftscope.sources.tables import write_parquet
 from driftscope.sources.versioned import VersionedTable
 
 _VECTOR_COLUMNS = ("article_id", "published_at", "embedding")
@@ -38,11 +39,12 @@ class DriftLedger:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, rule: WindowRule, scoring: Scoring, finish: Callable[[DataFrame], DataFrame]
+        self, spark: SparkSession, path: str, rule: WindowRule, scoring: Scoring, finish: Callable[
+            [DataFrame], DataFrame
+        ]
     ) -> None:
-        self.spark, self.rule, self.scoring, self.finish = spark, rule, scoring, finish
+        self.spark, self.path, self.rule, self.scoring, self.finish = spark, path, rule, scoring, finish
         self.scores = VersionedTable(spark, f"{path}/scores")
-        self._vectors = f"{path}/vectors"
 
     def add(self, vectors: DataFrame, load: int) -> None:
         """Store the usable vectors of load 0, 1, 2 and so on, and rescore the pairs that they touch.
@@ -56,8 +58,7 @@ class DriftLedger:
         if load > expected:
             raise ValueError(f"load {expected} must be finished before load {load}")
 
-        self._store(vectors, load)
-        windows = Windows.of(self.spark.read.schema(_VECTOR_SCHEMA).parquet(self._vectors).drop("load"), self.rule)
+        windows = self._extend_windows(vectors, load, TimeSpan(**base["span"]) if base else TimeSpan())
         pairs = consecutive(windows).index.frame
         known = self.scores.read(base["number"]).select(*_PAIR_IDENTITY, *MEASURES) if base else None
         touched = chosen_pairs(windows, pairs.join(known, _PAIR_IDENTITY, "left_anti") if base else pairs)
@@ -65,23 +66,40 @@ class DriftLedger:
         if base:
             series = series.unionByName(pairs.join(known, _PAIR_IDENTITY))
         finished = self.finish(series.select("pair", *_PAIR_IDENTITY, *MEASURES))
-        commit = self.scores.commit(finished, base, "MERGE", n_rescored=touched.index.n_rows)
+        commit = self.scores.commit(finished, base, "MERGE", n_rescored=touched.index.n_rows, span=vars(windows.span))
         report("drift_refresh", load=load, n_pairs=commit["n_rows"], n_rescored=commit["n_rescored"])
 
-    def _store(self, vectors: DataFrame, load: int) -> None:
-        """Sorted times with statistics let a refresh skip the row groups outside the pairs that it rescores."""
+    def _extend_windows(self, vectors: DataFrame, load: int, before: TimeSpan) -> Windows:
+        """Store a load and add it to the window sizes. Earlier loads are recounted only if the windows move."""
+        # Sorted times with statistics let a refresh skip the row groups outside the pairs that it rescores.
         in_time = vectors.select(*_VECTOR_COLUMNS).sortWithinPartitions("published_at")
         with session_settings(vectors.sparkSession, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
-            in_time.write.mode("overwrite").parquet(f"{self._vectors}/load={load}")
+            written = write_parquet(in_time, f"{self.path}/vectors/load={load}", **TimeSpan.figures())
+        span = before.union(TimeSpan.from_figures(written))
+        stored = self.spark.read.schema(_VECTOR_SCHEMA).parquet(f"{self.path}/vectors")
 
+        if before.n_rows and before.first == span.first:
+            added = span.window_sizes(stored.where(F.col("load") == load), self.rule)
+            sizes = added.union(self._sizes(load - 1)).groupBy("window_start").agg(F.sum("n_docs").alias("n_docs"))
+        else:
+            sizes = span.window_sizes(stored, self.rule)
+        write_parquet(sizes, f"{self.path}/sizes/{load}")
+        return Windows.from_sizes(stored.drop("load"), self.rule, span, self._sizes(load))
 
-def fill_feed(feed: LiveFeed, windows: Windows, scoring: Scoring, pairs_per_step: int, rule: LiveRule = LiveRule()) -> None:
+    def _sizes(self, load: int) -> DataFrame:
+        return self.spark.read.schema("window_start timestamp, n_docs long").parquet(f"{self.path}/sizes/{load}")
+
+
+def fill_feed(
+    feed: LiveFeed, windows: Windows, scoring: Scoring, pairs_per_step: int, rule: LiveRule = LiveRule()
+) -> None:
     """Score the pairs that the feed lacks, in order and a few at a time, publishing each step as it ends."""
     pairs = consecutive(windows).index.frame
     total_pairs = max(windows.catalog.n_rows - 1, 0)
     for done in range(feed.announce(total_pairs), total_pairs, pairs_per_step):
         last = min(done + pairs_per_step, total_pairs)
-        fresh = dated(rounded(score(chosen_pairs(windows, pairs.where(F.col("pair").between(done + 1, last))), scoring)))
+        step = chosen_pairs(windows, pairs.where(F.col("pair").between(done + 1, last)))
+        fresh = dated(rounded(score(step, scoring)))
         baseline = feed.read().where(F.col("pair") > done - rule.baseline).select("pair", "wkcs")
         decided = series_alerts(fresh.unionByName(baseline, allowMissingColumns=True), rule)
         feed.publish(decided.where(F.col("pair") > done), last)

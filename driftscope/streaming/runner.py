@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from driftscope.operators.messages import ARRIVAL_ORDER, decode
-from driftscope.runtime import output_path, session_settings
+from driftscope.runtime import is_local, output_path, session_settings
 from driftscope.sources.brokers import FILES_PER_BATCH, open_broker
 from driftscope.sources.tables import SCHEMAS, Inputs, read_table
 from driftscope.streaming.replay import stage_replay
@@ -65,12 +65,11 @@ class StreamJob:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{round(self.options.trigger_seconds * 1000)} milliseconds")
-        settings = {
-            # Adaptive execution cannot merge state partitions, and every batch commits each of them.
-            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
-            # These queries emit nothing when state expires, so the next batch with data can evict it.
-            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        }
+        # These queries emit nothing when state expires, so the next batch with data can evict it.
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        if is_local(self.spark):
+            # Every batch commits each state partition, and adaptive execution cannot merge the default 200.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         with session_settings(self.spark, settings):
             query = writer.option("checkpointLocation", f"{self.checkpoint}/query").start()
         try:

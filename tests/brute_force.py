@@ -66,7 +66,9 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def bin_shares(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
     edges = np.histogram_bin_edges(np.concatenate([a, b]), 49)
     width = (edges[-1] - edges[0]) / 49
-    bins = pd.DataFrame({"bin_low": edges[:-1], "count_a": np.histogram(a, edges)[0], "count_b": np.histogram(b, edges)[0]})
+    bins = pd.DataFrame(
+        {"bin_low": edges[:-1], "count_a": np.histogram(a, edges)[0], "count_b": np.histogram(b, edges)[0]}
+    )
     for side, values in (("a", a), ("b", b)):
         bins[f"p_{side}"] = (bins[f"count_{side}"] / (len(values) * width) + 1e-10) / (1 / width + 49e-10)
     return bins
@@ -126,7 +128,12 @@ def drift(a: np.ndarray, b: np.ndarray, count: int = 50, shared: bool = False) -
 
 def drift_series(windows: list[Window], count: int = 50, shared: bool = False) -> pd.DataFrame:
     return pd.DataFrame(
-        {"pair": pair, "window_start": a.start, "next_window_start": b.start, **drift(a.vectors, b.vectors, count, shared)}
+        {
+            "pair": pair,
+            "window_start": a.start,
+            "next_window_start": b.start,
+            **drift(a.vectors, b.vectors, count, shared),
+        }
         for pair, (a, b) in enumerate(pairwise(windows), 1)
     )
 
@@ -162,7 +169,9 @@ def permutation_test(a: np.ndarray, b: np.ndarray, bandwidth: float) -> tuple[fl
     observed = np.repeat([1.0, 0.0], [len(a), len(b)])
     random = np.random.default_rng(0)
     on_a = np.array([observed, *(random.permutation(observed) for _ in range(2000))])
-    within_a, within_b, between = (((x @ others) * y).sum(axis=1) for x, y in ((on_a, on_a), (1 - on_a, 1 - on_a), (on_a, 1 - on_a)))
+    within_a, within_b, between = (
+        ((x @ others) * y).sum(axis=1) for x, y in ((on_a, on_a), (1 - on_a, 1 - on_a), (on_a, 1 - on_a))
+    )
     n, m = len(a), len(b)
     statistics = within_a / (n * (n - 1)) + within_b / (m * (m - 1)) - 2 * between / (n * m)
     return statistics[0], np.mean(statistics[1:] >= statistics[0] - 1e-12)
@@ -213,7 +222,9 @@ def logistic_model(training: np.ndarray, labels: np.ndarray, c: float):
     for length in [0.3] * 10 + [1] * 15:
         p = probabilities(training)
         gradient = c * (p - y).T @ x + penalty * weights
-        blocks = [[c * (x.T * (p[:, i] * ((i == j) - p[:, j]))) @ x for j in range(len(weights))] for i in range(len(weights))]
+        blocks = [
+            [c * (x.T * (p[:, i] * ((i == j) - p[:, j]))) @ x for j in range(len(weights))] for i in range(len(weights))
+        ]
         hessian = np.block(blocks) + np.diag(np.tile(penalty, len(weights)))
         weights -= length * np.linalg.solve(hessian, gradient.ravel()).reshape(weights.shape)
     assert np.abs(gradient).max() < 1e-6
@@ -226,7 +237,9 @@ def tokens(text: str) -> list[str]:
 
 def embed(texts: pd.Series, tables: str) -> pd.Series:
     rows = pd.read_parquet(f"{tables}/token_vectors.parquet").itertuples(index=False)
-    known = {token: weights.astype(float) for token, weights in rows if len(weights) == 64 and np.isfinite(weights).all()}
+    known = {
+        token: weights.astype(float) for token, weights in rows if len(weights) == 64 and np.isfinite(weights).all()
+    }
     totals = texts.map(lambda text: sum((known.get(token, 0) for token in tokens(text)), np.zeros(64)))
     return totals.map(lambda total: (total / (np.linalg.norm(total) or 1)).astype(np.float32))
 

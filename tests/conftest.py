@@ -19,7 +19,9 @@ from tests.support import to_pandas
 
 
 def pytest_addoption(parser):
-    parser.addoption("--tables", nargs="+", default=["sf0.01", "awkward"], help="folders in TEST_DATA_DIR, or 'awkward'")
+    parser.addoption(
+        "--tables", nargs="+", default=["sf0.01", "awkward"], help="folders in TEST_DATA_DIR, or 'awkward'"
+    )
 
 
 def pytest_generate_tests(metafunc):
@@ -88,4 +90,6 @@ def reports(caplog):
     """The figures that a job has reported in the calls that the test itself made."""
     caplog.set_level(logging.INFO, "driftscope")
     own = threading.get_ident()
-    return lambda job: [record.figures for record in caplog.records if (getattr(record, "job", None), record.thread) == (job, own)]
+    return lambda job: [
+        record.figures for record in caplog.records if (getattr(record, "job", None), record.thread) == (job, own)
+    ]

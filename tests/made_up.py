@@ -53,8 +53,11 @@ def score_row(feed: int, pair: int, wkcs: float | None, at: float = 0, other: fl
     return feed, pair, start, start + timedelta(30), start + timedelta(15), other, 0.2, wkcs, other, other, day(at)
 
 
-def record_row(offset: int, payload: dict | bytes | None, at: float, topic: str = "news-stream", partition: int = 0) -> tuple:
-    return topic, partition, offset, day(at), None, json.dumps(payload).encode() if isinstance(payload, dict) else payload
+def record_row(
+    offset: int, payload: dict | bytes | None, at: float, topic: str = "news-stream", partition: int = 0
+) -> tuple:
+    value = json.dumps(payload).encode() if isinstance(payload, dict) else payload
+    return topic, partition, offset, day(at), None, value
 
 
 def payload(number: int, at: float, text: str = "alba brio", per_second: int = 1) -> dict:
@@ -90,7 +93,9 @@ def awkward_tables() -> dict[str, list[tuple]]:
 
 def _text(random: np.random.Generator) -> str:
     words = random.choice(WORDS, random.integers(1, 14))
-    return "".join(random.choice([word, word.upper()]) + random.choice([" ", ", ", "\n", " 🙂 ", " a "]) for word in words)
+    return "".join(
+        random.choice([word, word.upper()]) + random.choice([" ", ", ", "\n", " 🙂 ", " a "]) for word in words
+    )
 
 
 def _corpus(random: np.random.Generator) -> tuple[list[tuple], ...]:
@@ -130,12 +135,16 @@ def _corpus(random: np.random.Generator) -> tuple[list[tuple], ...]:
     broken = [None, [], [0.1] * 32, [0.1] * 65, *([bad] + [0.1] * 63 for bad in (None, NAN, INF, -INF))]
     vectors += [(i, "wire", day(-50 + 100 * i), day(0), vector) for i, vector in enumerate(broken)]
     vectors.append((-1, None, None, day(0), [0.1] * 64))
-    dates = [None, "", "soon", "2023-02-30", "2023-04-20 24:00:00", "2023-04-20 23:59:60", " 2023-04-20", "2023-04-20\n"]
+    dates = [
+        None, "", "soon", "2023-02-30", "2023-04-20 24:00:00", "2023-04-20 23:59:60", " 2023-04-20", "2023-04-20\n"
+    ]
     dates += ["0000-01-01", "2023-4-20", "2023-04-20 10:00", "2023-04-20T10:00:00Z", "２０２３-04-20"]
     articles += [(100 + i, None, None, written, "alba alba") for i, written in enumerate(dates)]
     texts = ["", " \t", "up down", "up", "short gap void", "x", '"quoted"\\ \n' + "🙂 dune " * 400, "café"]
     articles += [(200 + i, "post", "sport", ["2023-04-16", "2023-05-16"][i % 2], text) for i, text in enumerate(texts)]
-    labels += [(None, day(3), 1), ("Cookies notice", None, 0), ("cookies notice", day(20), 1), ("Cookies notice", day(-1), 1)]
+    labels += [
+        (None, day(3), 1), ("Cookies notice", None, 0), ("cookies notice", day(20), 1), ("Cookies notice", day(-1), 1)
+    ]
     labels += [("Cookies notice", day(20), 2), ("Cookies notice", day(44), 0), ("Cookies notice", day(45), 1)]
     return articles, vectors, labels
 
@@ -147,19 +156,29 @@ def _messages(random: np.random.Generator) -> list[tuple]:
             sent = payload(number, at - random.choice([0.01, 50], p=[0.9, 0.1]), _text(random), per_second)
             records.append(record_row(1000 + 3 * number, sent, at, topic, number % 2))
     fine = payload(1, 9)
-    unfit = [None, b"", b"ping", b"null", b"[1, 2]", b"{}", b"\xff\xfe", b'{"id": 1, "text": "cut', b'{"id": 1} trailing']
-    unfit += [b"{'id': 1}", b'[{"id": 1}]', b'{"id": 1}}', b'{"id": 1, "text": "\xff"}', b'"text"', b'{"id": 1},{"id": 2}']
+    unfit = [
+        None, b"", b"ping", b"null", b"[1, 2]", b"{}", b"\xff\xfe", b'{"id": 1, "text": "cut', b'{"id": 1} trailing'
+    ]
+    unfit += [
+        b"{'id': 1}", b'[{"id": 1}]', b'{"id": 1}}', b'{"id": 1, "text": "\xff"}', b'"text"', b'{"id": 1},{"id": 2}'
+    ]
     unfit += [fine | {"id": value} for value in ("7", 1.0, True, None, 2**63, -(2**63), 2**70)]
     unfit += [fine | {"text": value} for value in (5, ["alba"], {"a": 1}, None, "", " 🙂\n" * 150)]
     unfit += [fine | {"date": value} for value in ("2023-02-30", "2023-3-1", "2023-03-01 ", 20230301, "0000-01-01")]
     unfit += [fine | {"timestamp": value} for value in (-1, 0, "1", 1.5, 1_680_000_000_000, 2**62)]
     unfit.append({"meta": {"id": "relay"}, "ID": 3} | fine)
-    return records + [record_row(i, value, 10, topic) for topic in ("news-stream", "news-stream-live") for i, value in enumerate(unfit)]
+    return records + [
+        record_row(i, value, 10, topic)
+        for topic in ("news-stream", "news-stream-live")
+        for i, value in enumerate(unfit)
+    ]
 
 
 def _scores(random: np.random.Generator) -> list[tuple]:
     def noisy(feed: int, pair: int, at: float) -> tuple:
-        return score_row(feed, pair, random.lognormal(-0.5, 0.9), at, random.choice([None, NAN, INF, *random.random(9) / 9]))
+        return score_row(
+            feed, pair, random.lognormal(-0.5, 0.9), at, random.choice([None, NAN, INF, *random.random(9) / 9])
+        )
 
     rows = [noisy(1, pair, 12 * pair + random.choice([0, 30], p=[0.8, 0.2])) for pair in range(1, 33) if pair % 7]
     rows += [rows[2], rows[2], noisy(1, 4, 390), score_row(1, 5, NAN, 391), score_row(1, 6, None, 392)]

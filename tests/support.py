@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame
 def to_pandas(result: DataFrame | pa.Table) -> pd.DataFrame:
     """A result with UTC times, sorted by its exact columns, integers kept as such."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    exact = [field.name for field in table.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))]
-    frame = (table.sort_by([(name, "ascending") for name in exact]) if exact else table).to_pandas(integer_object_nulls=True)
+    exact = [
+        field.name for field in table.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))
+    ]
+    ordered = table.sort_by([(name, "ascending") for name in exact]) if exact else table
+    frame = ordered.to_pandas(integer_object_nulls=True)
     return frame.assign(**{name: frame[name].dt.tz_convert("UTC") for name in frame.select_dtypes("datetimetz")})
 
 

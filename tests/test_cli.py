@@ -13,7 +13,10 @@ def test_every_job_has_a_command():
 
 def test_flags_reach_the_job_and_the_result_is_saved(spark, awkward, tmp_path):
     tables = ["--score-log", f"{awkward}/score_log.parquet", "--known-events", f"{awkward}/known_events.parquet"]
-    main(["threshold_backtest", *tables, "--baselines", "2", "4", "--multipliers", "1", "--save", f"{tmp_path}/rated"], spark)
+    main(
+        ["threshold_backtest", *tables, "--baselines", "2", "4", "--multipliers", "1", "--save", f"{tmp_path}/rated"],
+        spark,
+    )
     assert pd.read_parquet(tmp_path / "rated")[["baseline_size", "multiplier"]].to_numpy().tolist() == [[2, 1], [4, 1]]
 
 

@@ -41,4 +41,6 @@ def test_comparison_rates_both_detectors_against_all_known_pairs(spark, results,
         alerts = expected[f"{rating['detector']}_alert"]
         hits = (alerts & expected["known_event"]).sum()
         assert rating["n_alerts"] == alerts.sum()
-        assert (rating["alert_precision"], rating["alert_recall"]) == (round(hits / alerts.sum(), 3), round(hits / 3, 3))
+        assert (rating["alert_precision"], rating["alert_recall"]) == (
+            round(hits / alerts.sum(), 3), round(hits / 3, 3)
+        )

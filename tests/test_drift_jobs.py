@@ -63,7 +63,9 @@ def test_sampled_scores_are_exact_for_the_listed_articles(run, tables):
         assert (row.n_a, row.n_b) == (len(a.members), len(b.members))
         for ids, size in ((row.ids_a, row.n_a), (row.ids_b, row.n_b)):
             assert len(ids) == min(size, 200) and (np.diff(ids) > 0).all()
-        exact = brute_force.drift(brute_force.matrix(a.members.loc[row.ids_a]), brute_force.matrix(b.members.loc[row.ids_b]), 30)
+        exact = brute_force.drift(
+            brute_force.matrix(a.members.loc[row.ids_a]), brute_force.matrix(b.members.loc[row.ids_b]), 30
+        )
         for measure in ("wasserstein", "kl_divergence", "wkcs"):
             assert getattr(row, measure) == pytest.approx(exact[measure], abs=5.01e-5)
 
@@ -75,7 +77,9 @@ def test_stability_scores_the_published_noisy_copies(spark, awkward, reports):
     for row, (_, later) in zip(stability.itertuples(), brute_force.window_pairs(awkward), strict=True):
         exact = [brute_force.drift(np.stack(noisy.get_group((row.pair, i))), later.vectors, 30)["wkcs"] for i in (1, 2)]
         assert row.round_scores == pytest.approx(exact, abs=5.01e-5)
-        assert (row.wkcs_mean, row.wkcs_std) == pytest.approx((row.round_scores.mean(), row.round_scores.std()), abs=5.01e-5)
+        assert (row.wkcs_mean, row.wkcs_std) == pytest.approx(
+            (row.round_scores.mean(), row.round_scores.std()), abs=5.01e-5
+        )
     peak, (summary,) = stability.loc[stability["wkcs_mean"].idxmax()], reports("jitter_stability")
     assert (summary["peak_pair"], summary["peak_std"]) == (peak["pair"], peak["wkcs_std"])
 
@@ -101,13 +105,19 @@ def test_histograms_have_all_bins_of_every_pair_with_a_range(run, tables):
 
 
 def test_pair_divergence(run, tables):
-    assert_same(run(drift.pair_divergence), brute_force.stored_drift(tables, 1)[["pair", "n_a", "n_b", "kl_divergence"]])
+    assert_same(
+        run(drift.pair_divergence), brute_force.stored_drift(tables, 1)[["pair", "n_a", "n_b", "kl_divergence"]]
+    )
 
 
 def test_transport_costs(run, tables):
-    costs = (brute_force.distances(*brute_force.coordinates(a.vectors, b.vectors)) for a, b in brute_force.window_pairs(tables))
+    costs = (
+        brute_force.distances(*brute_force.coordinates(a.vectors, b.vectors))
+        for a, b in brute_force.window_pairs(tables)
+    )
     expected = pd.DataFrame(
-        {"mean_sq_dist": cost.mean(), "max_sq_dist": cost.max(), "mean_cost": cost.mean() / (cost.max() or 1)} for cost in costs
+        {"mean_sq_dist": cost.mean(), "max_sq_dist": cost.max(), "mean_cost": cost.mean() / (cost.max() or 1)}
+        for cost in costs
     )
     assert_same(run(drift.transport_costs), expected, max_sq_dist=1e-5, mean_cost=1e-5)
 
@@ -144,7 +154,11 @@ def test_every_outlet_is_a_series_of_its_own(run, tables):
         for outlet, members in window.members.groupby("outlet"):
             if len(members) >= 10:
                 by_outlet.setdefault(outlet, []).append(brute_force.Window(window.start, members))
-    series = [brute_force.drift_series(kept, 1).assign(outlet=outlet) for outlet, kept in sorted(by_outlet.items()) if len(kept) > 1]
+    series = [
+        brute_force.drift_series(kept, 1).assign(outlet=outlet)
+        for outlet, kept in sorted(by_outlet.items())
+        if len(kept) > 1
+    ]
     expected = pd.concat(scores.assign(alert=brute_force.adaptive_alerts(scores["wkcs"])) for scores in series)
     assert_same(run(drift.outlet_drift_alerts), expected)
 
@@ -152,5 +166,6 @@ def test_every_outlet_is_a_series_of_its_own(run, tables):
 def test_run_from_raw_text(run, sql, tables):
     articles = sql(corpus_sql.CORPUS_CLEAN)
     embedded = articles.assign(embedding=brute_force.embed(articles["text"], tables))
-    expected = dated(brute_force.drift_series(brute_force.windows_of(embedded)))
-    assert_same(run(corpus.corpus_drift_run), expected, **allowed_errors(expected, 4))
+    expected = brute_force.drift_series(brute_force.windows_of(embedded))
+    assert_same(run(corpus.corpus_drift_run), dated(expected), **allowed_errors(expected, 4))
+    assert_same(run(corpus.stored_window_drift), expected, **allowed_errors(expected))

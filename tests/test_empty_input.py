@@ -20,6 +20,8 @@ def test_empty_tables(results, empty, name):
     assert len(results(JOBS[name], empty)) == SUMMARY_ROWS.get(name, 0)
 
 
-@pytest.mark.parametrize("job", [drift.drift_alert_run, drift.reference_drift, detectors.mmd_permutation_test, topics.top_drivers])
+@pytest.mark.parametrize(
+    "job", [drift.drift_alert_run, drift.reference_drift, detectors.mmd_permutation_test, topics.top_drivers]
+)
 def test_a_single_window_has_no_pairs(spark, tmp_path, job):
     assert job(spark, write_tables(tmp_path, article_vectors=vector_rows(range(40), np.eye(64)))).isEmpty()

@@ -26,7 +26,8 @@ def accuracies(examples: pd.DataFrame, training_windows: int, c: float) -> pd.Da
     chances = sentiment_model(examples[examples["window_id"] <= training_windows], c)(examples)
     judged = examples.assign(right=(chances > 0.5) == examples["sentiment"], close=abs(chances - 0.5) < 0.002)
     by_window = judged.groupby("window_id", as_index=False)
-    return by_window.agg(n_samples=("right", "size"), accuracy=("right", "mean"), close=("close", "mean")).query("n_samples >= 5")
+    rated = by_window.agg(n_samples=("right", "size"), accuracy=("right", "mean"), close=("close", "mean"))
+    return rated.query("n_samples >= 5")
 
 
 def test_frozen_classifier_is_the_optimal_model(run, tables, examples):
@@ -54,7 +55,10 @@ def test_cluster_labels_are_settled_and_near_the_best_of_ten(run, tables):
     first = brute_force.windows_of(brute_force.usable_vectors(tables))[0]
     clusters = run(impact.cluster_labels)
     labels = clusters["cluster_id"].to_numpy()
-    assert_same(clusters, pd.DataFrame({"article_id": first.members.index, "sq_dist": brute_force.scatter(first.vectors, labels)}))
+    assert_same(
+        clusters,
+        pd.DataFrame({"article_id": first.members.index, "sq_dist": brute_force.scatter(first.vectors, labels)}),
+    )
     assert set(labels) == set(range(6))
     assert brute_force.share_at_nearest_mean(first.vectors, labels) >= 0.99
     assert clusters["sq_dist"].sum() <= 1.05 * brute_force.best_kmeans_cost(first.vectors, 6)
@@ -77,7 +81,9 @@ def test_confidence_study_measures_the_optimal_model_on_all_members(run, tables)
         }
 
     expected = pd.DataFrame(map(measures, windows))
-    assert_same(run(impact.topic_confidence_study), expected, avg_confidence=0.001, avg_entropy=0.002, centroid_dist=0.02)
+    assert_same(
+        run(impact.topic_confidence_study), expected, avg_confidence=0.001, avg_entropy=0.002, centroid_dist=0.02
+    )
 
 
 def test_correlations_meet_pairs_and_windows_by_number(results, awkward):
@@ -99,7 +105,9 @@ def test_a_study_saves_its_table_and_reports_its_findings(spark, awkward, tmp_pa
     assert to_pandas(read_csv(spark, f"{tmp_path}/accuracy_study.csv", result.schema)).equals(study)
     training = study.query("window_id <= 3")
     assert findings["training_size"] == training["n_samples"].sum()
-    assert findings["training_accuracy"] == pytest.approx(np.average(training["accuracy"], weights=training["n_samples"]), abs=5e-4)
+    assert findings["training_accuracy"] == pytest.approx(
+        np.average(training["accuracy"], weights=training["n_samples"]), abs=5e-4
+    )
     assert findings["first_window"]["window_id"] == 2
     assert [verdict["metric"] for verdict in findings["drift"]] == ["accuracy"]
 

@@ -7,7 +7,8 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from driftscope.kernels.axes import merge_moments, moments_of, principal_axes
-from driftscope.kernels.features import FourierFeatures, permuted
+from driftscope.kernels.draws import resplit_sides
+from driftscope.kernels.features import FourierFeatures
 from driftscope.kernels.kmeans import best_partition, distinct
 from driftscope.kernels.transport import relative_cost, relative_line_cost, squared_distances
 from tests import brute_force
@@ -69,15 +70,18 @@ def test_equal_vectors_have_no_axes_however_they_are_split():
 
 
 @properties
-@given(st.integers(1, 3000), st.integers(0, 99))
-def test_permuted_positions_form_a_permutation(size, seed):
-    assert sorted(permuted(np.arange(size), size, [seed])) == list(range(size))
-
-
-def test_resplits_vary_like_draws_without_replacement():
-    kept = [np.count_nonzero(permuted(np.arange(2000), 5000, [seed]) < 2000) for seed in range(400)]
-    assert np.mean(kept) == pytest.approx(800, abs=3)
-    assert np.std(kept) == pytest.approx(np.sqrt(2000 * 0.4 * 0.6 * 0.6), rel=0.12)
+@given(st.integers(1, 300), st.integers(1, 300), st.integers(20, 200))
+def test_resplits_made_in_separate_chunks_keep_the_sizes(n_a, n_b, chunk):
+    size = n_a + n_b
+    parts = [resplit_sides(first, min(chunk, size - first), n_a, n_b, 5, [1]) for first in range(0, size, chunk)]
+    assert np.hstack(parts).sum(axis=1).tolist() == [n_a] * 5
+
+
+@pytest.mark.parametrize("size", [5000, 5 * 10**10])
+def test_resplits_vary_like_draws_without_replacement(size):
+    on_a = resplit_sides(700, 2000, size * 2 // 5, size * 3 // 5, 400, [1]).sum(axis=1)
+    assert on_a.mean() == pytest.approx(800, abs=3)
+    assert on_a.std() == pytest.approx(np.sqrt(2000 * 0.4 * 0.6 * (1 - 2000 / size)), rel=0.12)
 
 
 def test_feature_products_approximate_the_kernel():

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from driftscope import runtime
 from driftscope.operators import chunks, discrepancy, keywords, ordering, projection, transport
-from driftscope.operators.clustering import Groups, KMeans
+from driftscope.operators.clustering import Groups, KMeans, cluster
 from driftscope.operators.comparisons import against_first
 from driftscope.operators.divergence import histograms, kl_divergence
 from driftscope.operators.drift import FIRST_AXIS, Scoring, first_axis_histograms, score
@@ -96,19 +96,20 @@ def test_positions_run_on_across_tasks(spark, low_limits):
 def test_sorted_transport_and_counted_histograms_are_exact_on_awkward_windows(spark, awkward, low_limits):
     pairs = vector_pairs(spark, awkward)
     values, keys = runtime.materialize(first_coordinates(pairs, fit_axes(pairs, 1))), pairs.sized_keys
-    measured = transport.line_transport(values, keys).join(histograms(values, keys), keys).withColumn("kl_divergence", kl_divergence())
+    measured = transport.line_transport(values, keys).join(histograms(values, keys), keys)
+    measured = measured.withColumn("kl_divergence", kl_divergence())
     assert_same(to_pandas(measured), brute_force.stored_drift(awkward, 1)[["pair", "wasserstein", "kl_divergence"]])
 
 
 @pytest.mark.parametrize("shared", [False, True])
 def test_first_axis_scores_stay_exact_when_spread(spark, uneven, shared):
-    scores = score(vector_pairs(spark, uneven), replace(FIRST_AXIS, shared_axes=shared, block_rows=400))
+    scores = score(vector_pairs(spark, uneven), replace(FIRST_AXIS, shared_axes=shared, block_rows=200))
     assert_same(to_pandas(scores), brute_force.stored_drift(uneven, 1, shared))
 
 
 def test_histograms_stay_exact_when_spread(spark, uneven):
     pairs = vector_pairs(spark, uneven)
-    assert_same(to_pandas(first_axis_histograms(pairs, block_rows=400)), to_pandas(first_axis_histograms(pairs)))
+    assert_same(to_pandas(first_axis_histograms(pairs, block_rows=200)), to_pandas(first_axis_histograms(pairs)))
 
 
 def test_transport_in_blocks_stays_close_to_transport_as_a_whole(spark, uneven):
@@ -116,10 +117,21 @@ def test_transport_in_blocks_stays_close_to_transport_as_a_whole(spark, uneven):
     assert_same(to_pandas(score(pairs, Scoring(block_rows=128))), to_pandas(score(pairs)), wasserstein=0.02, wkcs=0.012)
 
 
+def test_the_cost_of_blocks_is_followed_down_to_that_of_the_whole(spark, tmp_path):
+    """In 50 equally wide dimensions the 16 blocks alone would overstate the cost by about 0.04."""
+    vectors = np.random.default_rng(8).normal(size=(6000, 64))
+    pairs = vector_pairs(spark, write_tables(tmp_path, article_vectors=vector_rows(np.linspace(0, 45, 6000), vectors)))
+    in_blocks, whole = (to_pandas(score(pairs, Scoring(block_rows=rows))) for rows in (256, 2048))
+    assert_same(in_blocks, whole, wasserstein=0.01, wkcs=0.006)
+
+
 def test_probes_find_the_largest_distance_across_blocks(spark, uneven, monkeypatch):
     monkeypatch.setattr(transport, "PROBES", 16)
     scale = to_pandas(transport.cost_scale(vector_pairs(spark, uneven), 50, block_rows=128))
-    costs = [brute_force.distances(*brute_force.coordinates(a.vectors, b.vectors)) for a, b in brute_force.window_pairs(uneven)]
+    costs = [
+        brute_force.distances(*brute_force.coordinates(a.vectors, b.vectors))
+        for a, b in brute_force.window_pairs(uneven)
+    ]
     assert_same(scale, pd.DataFrame({"mean_sq_dist": cost.mean(), "max_sq_dist": cost.max()} for cost in costs))
 
 
@@ -142,19 +154,22 @@ def test_permutation_test_on_features_follows_the_exact_kernel(spark, tmp_path,
 @pytest.mark.parametrize("data", ["blobs", "rare vectors"])
 def test_kmeans_over_many_chunks_settles_whatever_the_partitioning(spark, data):
     random = np.random.default_rng(6)
-    vectors = (random.normal(size=(5, 8))[random.integers(5, size=900)] + random.normal(size=(900, 8)) / 3).astype(np.float32)
+    centres = random.normal(size=(5, 8))[random.integers(5, size=900)]
+    vectors = (centres + random.normal(size=(900, 8)) / 3).astype(np.float32)
     if data == "rare vectors":
         vectors[2:] = vectors[2]
-    rows = spark.createDataFrame([(1, i, v.tolist()) for i, v in enumerate(vectors)], "key int, article_id long, embedding array<float>")
+    rows = spark.createDataFrame(
+        [(1, i, v.tolist()) for i, v in enumerate(vectors)], "key int, article_id long, embedding array<float>"
+    )
 
-    def cluster(partitions: int) -> pd.DataFrame:
+    def clustered_from(partitions: int) -> pd.DataFrame:
         groups = Groups(rows.repartition(partitions), ["key"], chunks.ARTICLE_FIELDS, F.lit(900), 900, 900)
-        return to_pandas(KMeans(5, chunk_rows=200).cluster(groups))
+        return to_pandas(cluster(groups, KMeans(5, chunk_rows=200)))
 
-    clustered, vectors = cluster(3), vectors.astype(float)
+    clustered, vectors = clustered_from(3), vectors.astype(float)
     labels = clustered["cluster_id"].to_numpy()
     assert set(labels) == set(range(5 if data == "blobs" else 3))
     np.testing.assert_allclose(clustered["sq_dist"], brute_force.scatter(vectors, labels), atol=1e-9)
     assert brute_force.share_at_nearest_mean(vectors, labels) >= 0.99
     assert clustered["sq_dist"].sum() <= 1.02 * brute_force.best_kmeans_cost(vectors, 5) + 1e-9
-    assert cluster(7)["cluster_id"].tolist() == labels.tolist()
+    assert clustered_from(7)["cluster_id"].tolist() == labels.tolist()

@@ -6,17 +6,29 @@ import numpy as np
 import pytest
 
 from driftscope.operators.neural import OnnxEncoder
-from driftscope.plans import corpus
+from driftscope.plans import corpus, drift
+from driftscope.plans.common import WIDTH_SETTING, NeuralModel
 from tests.made_up import awkward_tables
-from tests.support import to_pandas
+from tests.support import assert_same, to_pandas
 
 
 def test_any_encoder_sees_every_text_whole(spark, awkward):
-    embedded = to_pandas(corpus.embed_text_neural(spark, awkward, load=lambda: lambda texts: [[len(text), 1] for text in texts]))
+    lengths = NeuralModel(load=lambda: lambda texts: [[len(text), 1] for text in texts])
+    embedded = to_pandas(corpus.embed_text_neural(spark, awkward, neural=lengths))
     expected = {article_id: [len(text), 1] for article_id, *_, text in awkward_tables()["articles"] if text is not None}
     assert dict(zip(embedded["article_id"], embedded["embedding"].map(list))) == expected
 
 
+def test_vectors_of_another_width_go_through_the_drift_jobs(spark, awkward, tmp_path):
+    letters = NeuralModel(load=lambda: lambda texts: [[text.count(letter) for letter in "aeo"] for text in texts])
+    session = spark.newSession()
+    session.conf.set(WIDTH_SETTING, "3")
+    corpus.embed_articles(session, awkward, output=str(tmp_path), neural=letters)
+    direct = to_pandas(corpus.corpus_drift_run(session, awkward, neural=letters))
+    assert len(direct) > 0
+    assert_same(to_pandas(drift.drift_scores(session, str(tmp_path))), direct[["pair", "n_a", "wkcs"]], wkcs=5.01e-5)
+
+
 def test_a_model_is_required(spark, awkward):
     with pytest.raises(ValueError, match="ONNX model"):
         corpus.embed_text_neural(spark, awkward)
@@ -24,7 +36,9 @@ def test_a_model_is_required(spark, awkward):
 
 def test_long_texts_are_read_in_marked_pieces_and_padding_is_ignored(spark, tmp_path, monkeypatch):
     onnxruntime, tokenizers = pytest.importorskip("onnxruntime"), pytest.importorskip("tokenizers")
-    tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({"[PAD]": 0, "[CLS]": 1, "alba": 2, "brio": 3}, "[PAD]"))
+    tokenizer = tokenizers.Tokenizer(
+        tokenizers.models.WordLevel({"[PAD]": 0, "[CLS]": 1, "alba": 2, "brio": 3}, "[PAD]")
+    )
     tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
     tokenizer.post_processor = tokenizers.processors.TemplateProcessing("[CLS] $A", special_tokens=[("[CLS]", 1)])
     tokenizer.enable_truncation(2)
@@ -38,4 +52,6 @@ def test_long_texts_are_read_in_marked_pieces_and_padding_is_ignored(spark, tmp_
     monkeypatch.setattr(onnxruntime, "InferenceSession", lambda *_: model)
     encode = OnnxEncoder("model.onnx", f"{tmp_path}/tokenizer.json", max_tokens=4, pieces_per_run=2)()
     counts = np.array([[0, 3, 7, 1], [0, 1, 0, 0], [0, 1, 0, 1]])
-    np.testing.assert_allclose(encode(["alba " * 7 + "brio", "", "brio"]), counts / np.linalg.norm(counts, axis=1, keepdims=True))
+    np.testing.assert_allclose(
+        encode(["alba " * 7 + "brio", "", "brio"]), counts / np.linalg.norm(counts, axis=1, keepdims=True)
+    )

@@ -16,7 +16,13 @@ def test_checkpoints_and_default_outputs_go_to_the_configured_folder(spark):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None, "sparkContext.master": "yarn"})
+    cluster = Mock(
+        **{
+            "conf.get.return_value": None,
+            "sparkContext.getCheckpointDir.return_value": None,
+            "sparkContext.master": "yarn",
+        }
+    )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(cluster)
 

@@ -37,24 +37,31 @@ def test_a_pair_is_read_from_its_own_folders_and_a_rerun_leaves_no_stale_window(
     stored, path = corpus.embed_windows(spark, awkward), f"{tmp_path}/store"
     write_windows(stored, path)
     write_windows(stored.where("window_id <= 4"), path)
-    assert sorted(folder.name for folder in (tmp_path / "store").glob("window_id=*")) == [f"window_id={i}" for i in range(1, 5)]
+    assert sorted(folder.name for folder in (tmp_path / "store").glob("window_id=*")) == [
+        f"window_id={i}" for i in range(1, 5)
+    ]
     # Made-up damage: reading windows 2 and 3 works only if window 1 is never opened.
     next((tmp_path / "store" / "window_id=1").glob("*.parquet")).write_bytes(b"not parquet")
     assert_same(to_pandas(read_windows(spark, path, [2, 3])), to_pandas(stored.where("window_id IN (2, 3)")))
+    assert to_pandas(corpus.stored_window_drift(spark, {}, store=path, pair=2))["pair"].tolist() == [2]
 
 
 def test_a_time_slice_is_pushed_to_the_scan_and_slices_meet_exactly(spark, awkward, reports):
     cut = "2023-03-31T22:30:05"
-    before, after = (corpus.time_slice(spark, awkward, start=start, end=end) for start, end in (("2000-01-01", cut), (cut, "2100-01-01")))
+    before, after = (
+        corpus.time_slice(spark, awkward, start=start, end=end)
+        for start, end in (("2000-01-01", cut), (cut, "2100-01-01"))
+    )
     assert "GreaterThanOrEqual(published" in physical_plan(before)
     assert to_pandas(before.union(after)).equals(to_pandas(corpus.corpus_clean(spark, awkward)))
     (counts,) = reports("corpus_clean")
-    assert counts["n_kept"] == before.count() + after.count() == read_table(spark, awkward, "articles").count() - counts["n_dropped"]
+    assert counts["n_kept"] == before.count() + after.count()
+    assert counts["n_kept"] + counts["n_dropped"] == read_table(spark, awkward, "articles").count()
 
 
 def test_kafka_records_get_the_columns_of_the_stored_log(spark):
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
-    records = from_kafka(spark.createDataFrame([(None, b'{"id": 5}', "news-stream", 1, 9, day(0), 0)], schema))
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    records = from_kafka(spark.createDataFrame([(None, b'{"id": 5}', "news-stream", 1, 9, day(0))], schema))
     assert records.dtypes == spark.createDataFrame([], RECORD_SCHEMA).dtypes
     assert decode(records).select("partition_id", "msg_offset", "msg_id").first() == (1, 9, 5)
 

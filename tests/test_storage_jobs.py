@@ -21,8 +21,8 @@ from tests.support import assert_same, to_pandas
 
 def test_history_lists_each_run(run, sql):
     def finite_pairs(condition: str) -> int:
-        latest = f"SELECT arg_max_null(wkcs, computed_at) AS wkcs FROM score_log WHERE {condition} GROUP BY feed_id, pair"
-        return len(sql(f"SELECT * FROM ({latest}) WHERE isfinite(wkcs)"))
+        latest = f"SELECT arg_max_null(wkcs, computed_at) FROM score_log WHERE {condition} GROUP BY feed_id, pair"
+        return len(sql(f"SELECT * FROM ({latest}) latest(wkcs) WHERE isfinite(wkcs)"))
 
     history = run(storage.alert_table_history)
     sizes = [finite_pairs("computed_at < '2023-10-01 00:00:00+00'"), finite_pairs("true")]
@@ -62,7 +62,8 @@ def test_after_each_load_the_table_equals_a_full_run(run, tables):
     vectors, expected = brute_force.usable_vectors(tables), []
     for load_no, until in enumerate(["2023-07-01", "2024-01-01", "2200-01-01"], 1):
         series = brute_force.drift_series(brute_force.windows_of(vectors[vectors["embedded_at"] < until]), 1)
-        expected += [series.assign(load_no=load_no, alert=brute_force.adaptive_alerts(series["wkcs"]))] if len(series) else []
+        if len(series):
+            expected.append(series.assign(load_no=load_no, alert=brute_force.adaptive_alerts(series["wkcs"])))
     refreshed = run(storage.incremental_drift_refresh)
     assert_same(refreshed, pd.concat(expected)[list(refreshed)])
 

@@ -1,6 +1,7 @@
 """Streams against batch results, across restarts and with late messages."""
 
 from datetime import date
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -15,6 +16,11 @@ from tests.support import allowed_errors, assert_same, dated, to_pandas
 LIVE = "news-stream-live"
 
 
+def send_live(inbox: Path, offset: int, written: float) -> None:
+    record = record_row(offset, payload(0, written, per_second=1000), offset, LIVE)
+    write_table(inbox / f"{offset}.parquet", "news_messages", [record])
+
+
 def test_window_counts_lie_between_the_punctual_and_the_full_count(run, sql):
     bounds = sql(f"""
         WITH {messages_sql.LATENESS}
@@ -26,8 +32,12 @@ def test_window_counts_lie_between_the_punctual_and_the_full_count(run, sql):
 
 def test_stream_drift_equals_a_batch_over_all_messages(run, sql, tables):
     sent = sql(streams_sql.STREAM_INGEST).dropna(subset=["text", "msg_date"])
-    embedded = sent.assign(published_at=pd.to_datetime(sent["msg_date"], utc=True), embedding=brute_force.embed(sent["text"], tables))
-    scores, expected = run(streams.stream_drift), dated(brute_force.drift_series(brute_force.windows_of(embedded, min_docs=5), 20))
+    embedded = sent.assign(
+        published_at=pd.to_datetime(sent["msg_date"], utc=True), embedding=brute_force.embed(sent["text"], tables)
+    )
+    scores, expected = run(streams.stream_drift), dated(
+        brute_force.drift_series(brute_force.windows_of(embedded, min_docs=5), 20)
+    )
     assert_same(scores, expected.assign(alert=scores["wkcs"] > 2), **allowed_errors(expected, 4))
 
 
@@ -45,7 +55,9 @@ def test_a_restart_neither_loses_nor_repeats_rows(spark, results, awkward, tmp_p
     position = [column.split()[0] for column in SCHEMAS[table].split(",")].index(time)
     rows = awkward_tables()[table]
     cut = sorted(row[position] for row in rows)[len(rows) * 2 // 3]
-    options = StreamOptions(source=f"{tmp_path}/inbox", output=f"{tmp_path}/output", checkpoint=f"{tmp_path}/checkpoint")
+    options = StreamOptions(
+        source=f"{tmp_path}/inbox", output=f"{tmp_path}/output", checkpoint=f"{tmp_path}/checkpoint"
+    )
 
     write_table(tmp_path / "inbox" / "first.parquet", table, [row for row in rows if row[position] < cut])
     job(spark, awkward, stream=options)
@@ -60,15 +72,16 @@ def test_a_restart_neither_loses_nor_repeats_rows(spark, results, awkward, tmp_p
 def test_closed_windows_are_forgotten_and_open_ones_still_count(spark, tmp_path):
     options = StreamOptions(source=f"{tmp_path}/inbox", output=f"{tmp_path}/output")
     for offset, written in enumerate([0, 100, 100, 0, 100]):
-        write_table(tmp_path / "inbox" / f"{offset}.parquet", "news_messages", [record_row(offset, payload(0, written, per_second=1000), offset, LIVE)])
+        send_live(tmp_path / "inbox", offset, written)
         counts = streams.stream_window_counts(spark, {}, stream=options)
-    assert to_pandas(counts)[["msg_date", "article_count"]].to_numpy().tolist() == [[date(2023, 3, 1), 1]] * 2 + [[date(2023, 6, 9), 3]] * 2
+    by_date = to_pandas(counts).groupby("msg_date")["article_count"].agg(list).to_dict()
+    assert by_date == {date(2023, 3, 1): [1, 1], date(2023, 6, 9): [3, 3]}
 
 
 def test_starting_from_the_latest_record_skips_only_the_backlog(spark, tmp_path):
     options = StreamOptions(source=f"{tmp_path}/inbox", output=f"{tmp_path}/output")
     for offset in range(2):
-        write_table(tmp_path / "inbox" / f"{offset}.parquet", "news_messages", [record_row(offset, payload(0, offset, per_second=1000), offset, LIVE)])
+        send_live(tmp_path / "inbox", offset, written=offset)
         counts = streams.stream_window_counts(spark, {}, starting="latest", stream=options)
     assert set(to_pandas(counts)["msg_date"]) == {date(2023, 3, 2)}
 

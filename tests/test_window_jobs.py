@@ -57,7 +57,12 @@ def test_sample_is_uniform_and_depends_on_the_seed_but_not_on_row_order(spark, t
 def test_jitter_is_independent_gaussian_noise_on_the_earlier_window(run, tables):
     noisy = run(windows.embedding_jitter)
     pairs = enumerate(brute_force.window_pairs(tables), 1)
-    wanted = [[pair, number, article] for pair, (earlier, _) in pairs for number in (1, 2, 3) for article in earlier.members.index]
+    wanted = [
+        [pair, number, article]
+        for pair, (earlier, _) in pairs
+        for number in (1, 2, 3)
+        for article in earlier.members.index
+    ]
     assert noisy[["pair", "round_id", "article_id"]].to_numpy().tolist() == wanted
 
     originals = brute_force.matrix(brute_force.usable_vectors(tables).loc[noisy["article_id"]])
