@@ -38,10 +38,6 @@ def dot(a: Column, b: Column) -> Column:
     return total(F.zip_with(a, b, lambda x, y: x.cast("double") * y))
 
 
-def squared_distance(a: Column, b: Column) -> Column:
-    return total(F.zip_with(a, b, lambda x, y: F.pow(x.cast("double") - y, 2)))
-
-
 def cosine_distance(a: Column, b: Column) -> Column:
     """1 minus the cosine of the angle between two vectors; null if either is all zeros."""
     distance = 1 - F.try_divide(dot(a, b), F.sqrt(dot(a, a)) * F.sqrt(dot(b, b)))

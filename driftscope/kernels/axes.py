@@ -47,6 +47,12 @@ def comparison_axes(a: Moments, b: Moments, most: int, shared: bool) -> tuple[np
     return axes_a, np.where(opposed, -axes_b, axes_b)
 
 
+def mean_squared_distance(a: Moments, axes_a: np.ndarray, b: Moments, axes_b: np.ndarray) -> float:
+    """Over all pairs of projected vectors, without visiting any: the centres' squared distance plus both variances."""
+    variances = (np.vdot(axes @ scatter, axes) / n for (n, _, scatter), axes in ((a, axes_a), (b, axes_b)))
+    return ((axes_a @ a[1] - axes_b @ b[1]) ** 2).sum() + sum(variances)
+
+
 def project_sides(a: np.ndarray, b: np.ndarray, most: int, shared: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The coordinates of two whole sides, not centred, on their :func:`comparison_axes`."""
     axes_a, axes_b = comparison_axes(moments_of(a), moments_of(b), most, shared)

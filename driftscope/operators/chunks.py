@@ -120,11 +120,11 @@ def summarize(
 
 
 def merge_parts(
-    parts: DataFrame, keys: Sequence[str], merge: Callable[[tuple, tuple], tuple], most_parts: int | None = None
+    parts: DataFrame, keys: Sequence[str], merge: Callable[[tuple, tuple], tuple], most_chunks: int | None = None
 ) -> DataFrame:
     """Merge each group's summaries, numbered by ``chunk``, in that order and two at a time.
 
-    Unless ``most_parts`` shows that groups have few parts, a first level shares a large group among many tasks.
+    Unless ``most_chunks`` shows that groups have few, a first level shares a large group among many tasks.
     """
     fields = [name for name in parts.columns if name not in (*keys, "chunk")]
 
@@ -135,10 +135,10 @@ def merge_parts(
         runs = frame.repartition(*by).sortWithinPartitions(*by, "chunk")
         return _reduce_runs(runs, by, summaries, merge, frame.select(*by, *fields).schema)
 
-    if most_parts is None or most_parts > MERGE_FAN_IN:
+    if most_chunks is None or most_chunks > MERGE_FAN_IN:
         branches = level(parts.withColumn("branch", F.expr(f"chunk DIV {MERGE_FAN_IN}")), [*keys, "branch"])
         parts = branches.withColumnRenamed("branch", "chunk")
-    return parts.drop("chunk") if most_parts == 1 else level(parts, list(keys))
+    return level(parts, list(keys))
 
 
 def _reduce_runs(
@@ -214,4 +214,7 @@ def _from_arrow(cell: pa.Scalar) -> Any:
 
 
 def _to_numpy(values: pa.Array) -> np.ndarray:
+    """Numbers as a vector, and vectors or whole matrices as the rows of one matrix."""
+    if pa.types.is_binary(values.type):
+        return np.concatenate([_from_arrow(matrix) for matrix in values])
     return to_matrix(values) if pa.types.is_list(values.type) else values.to_numpy(zero_copy_only=False)

@@ -6,12 +6,14 @@ the first, topics within a pair, outlets, and noisy copies.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftscope.functions.times import MICROS_PER_DAY
 from driftscope.operators.chunks import by_chunk, in_id_order
 from driftscope.operators.windows import Windows, store_catalog
 from driftscope.runtime import Stored, materialize, store
@@ -39,24 +41,62 @@ class Comparisons:
     """Comparisons identified by ``keys``.
 
     ``index`` has one row for each: its keys, the side sizes ``n_a`` and ``n_b``, and any descriptive columns.
-    ``rows`` has one row per comparison, ``side`` ("a" or "b") and article, with the keys and both sizes.
+
+    An article is usually on four sides, but has one row in ``articles``. Articles that agree in the ``cohort``
+    columns are on the same sides, and ``sides`` lists these: the keys, both sizes and the ``side``, "a" or "b".
+    Work on vectors is thus done once per cohort wherever its result can be merged.
     """
 
     keys: tuple[str, ...]
     index: Stored
-    rows: DataFrame
     sizes: Sizes
+    articles: DataFrame
+    cohort: tuple[str, ...]
+    sides: Stored
+
+    @classmethod
+    def of_rows(cls, keys: Sequence[str], index: Stored, sizes: Sizes, rows: DataFrame) -> Comparisons:
+        """From one row per comparison, ``side`` and article."""
+        sides = index.view(index.frame.selectExpr(*keys, "n_a", "n_b", "explode(array('a', 'b')) AS side"), growth=2)
+        return cls(tuple(keys), index, sizes, rows.drop("n_a", "n_b"), (*keys, "side"), sides)
+
+    @classmethod
+    def of_members(cls, pairs: Stored, sizes: Sizes, members: DataFrame) -> Comparisons:
+        """From pairs of windows, and one row per ``window_start`` and article."""
+        return cls(("pair",), pairs, sizes, members, ("window_start",), _window_sides(pairs, by=()))
+
+    @classmethod
+    def of_windows(cls, pairs: Stored, sizes: Sizes, windows: Windows, by: Sequence[str] = ()) -> Comparisons:
+        """From pairs of windows. The cohorts are the longest panes of time that no window boundary cuts."""
+        rule, sides = windows.rule, _window_sides(pairs, by)
+        pane_days = math.gcd(rule.size_days, rule.step_days)
+        articles = windows.docs.withColumn("pane", windows.span.step_start(F.unix_micros("published_at"), pane_days))
+        start = F.unix_micros("window_start")
+        pane = F.explode(F.sequence(start, start + rule.size_micros - 1, F.lit(pane_days * MICROS_PER_DAY)))
+        sides = sides.view(sides.frame.withColumn("pane", pane).drop("window_start"), rule.size_days // pane_days)
+        return cls((*by, "pair"), pairs, sizes, articles, (*by, "pane"), sides)
 
     @property
     def sized_keys(self) -> list[str]:
         return [*self.keys, "n_a", "n_b"]
 
+    @property
+    def rows(self) -> DataFrame:
+        """One row per comparison, side and article."""
+        return self.onto_sides(self.articles)
+
+    def onto_sides(self, of_cohorts: DataFrame) -> DataFrame:
+        """Repeat rows that carry the cohort columns for each side that their cohort is on."""
+        return self.sides.attach_skewed(of_cohorts, self.cohort, F.expr(SIDE_SIZE))
+
     def where(self, condition: Column | str) -> Comparisons:
         """The comparisons that meet a condition on their keys or sizes."""
-        return replace(self, index=self.index.view(self.index.frame.where(condition)), rows=self.rows.where(condition))
+        index, sides = (table.view(table.frame.where(condition)) for table in (self.index, self.sides))
+        return replace(self, index=index, sides=sides)
 
     def with_rows(self, rows: DataFrame) -> Comparisons:
-        return replace(self, rows=rows)
+        """The same comparisons over :attr:`rows` that have gained a column which differs between comparisons."""
+        return self.of_rows(self.keys, self.index, self.sizes, rows)
 
     def describe(self, results: DataFrame) -> DataFrame:
         """The columns of the index, followed by the other columns of results that carry the keys."""
@@ -80,17 +120,16 @@ class Comparisons:
         return by_chunk(self.rows, self.sized_keys, self.sizes.total).agg(*sides)
 
     def count_by(self, column: str) -> DataFrame:
-        """The side sizes of each comparison's part with one value of ``column``."""
+        """The side sizes of each comparison's part with one non-null value of an article column."""
         counts = (F.count_if(F.col("side") == side).alias(f"n_{side}") for side in "ab")
-        return self.rows.groupBy(*self.keys, column).agg(*counts)
+        return self.rows.where(F.col(column).isNotNull()).groupBy(*self.keys, column).agg(*counts)
 
     def split_by(self, column: str, min_side: int) -> Comparisons:
-        """A comparison for each non-null value of ``column`` that has ``min_side`` articles on both sides."""
-        keys = (*self.keys, column)
-        parts = self.count_by(column).where(F.col(column).isNotNull() & (F.least("n_a", "n_b") >= min_side))
-        index, sizes = store_index(parts)
-        rows = index.attach_skewed(self.rows.drop("n_a", "n_b"), keys, F.expr("n_a + n_b"))
-        return Comparisons(keys, index, rows, sizes)
+        """A comparison for each value of an article column that has ``min_side`` articles on both sides."""
+        index, sizes = store_index(self.count_by(column).where(F.least("n_a", "n_b") >= min_side))
+        of_parts = self.sides.view(self.sides.frame.drop("n_a", "n_b")).attach(index.frame, self.keys)
+        sides = index.view(of_parts, growth=self.sides.n_rows // max(self.index.n_rows, 1))
+        return Comparisons((*self.keys, column), index, sizes, self.articles, (*self.cohort, column), sides)
 
 
 Measure = Callable[[Comparisons], DataFrame]
@@ -104,19 +143,19 @@ def consecutive(windows: Windows, by: Sequence[str] = ()) -> Comparisons:
     """
     catalog = windows.catalog
     if by:
-        sizes = windows.members.dropna(subset=by).groupBy(*by, "window_start").agg(F.count("*").alias("n_docs"))
-        catalog = store_catalog(sizes, windows.rule, by)
+        counts = windows.members.dropna(subset=by).groupBy(*by, "window_start").agg(F.count("*").alias("n_docs"))
+        catalog = store_catalog(counts, windows.rule, by)
     renamed = catalog.frame.withColumnsRenamed({"window_id": "pair", "n_docs": "n_a", "next_n_docs": "n_b"})
     pairs = renamed.where("next_window_start IS NOT NULL").select(*by, *PAIR_COLUMNS)
     sizes = Sizes(catalog.figures["smallest_pair"], catalog.figures["largest"], 2 * catalog.figures["n_members"])
-    return _of_windows(windows, catalog.view(pairs), sizes, by)
+    return Comparisons.of_windows(catalog.view(pairs), sizes, windows, by)
 
 
 def overlaps(windows: Windows) -> DataFrame:
     """The index of :func:`consecutive`, with ``n_shared``: the earlier window's members that the later has too."""
-    index = consecutive(windows).index
-    earlier = index.attach_skewed(windows.placed, ["window_start"], F.col("n_a"))
-    return earlier.groupBy(*index.frame.columns).agg(F.expr("count_if(published_at >= next_window_start) AS n_shared"))
+    placed = windows.span.place(windows.docs, windows.rule)
+    earlier = consecutive(windows).index.attach_skewed(placed, ["window_start"], F.col("n_a"))
+    return earlier.groupBy(*PAIR_COLUMNS).agg(F.expr("count_if(published_at >= next_window_start) AS n_shared"))
 
 
 def against_first(windows: Windows) -> Comparisons:
@@ -130,19 +169,20 @@ def against_first(windows: Windows) -> Comparisons:
         F.col("n_docs").alias("n_b"),
     )
     total = catalog.n_rows * windows.first_size + catalog.figures["n_members"]
-    return _of_windows(windows, catalog.view(pairs), Sizes(windows.first_size, catalog.figures["largest"], total))
+    sizes = Sizes(windows.first_size, catalog.figures["largest"], total)
+    return Comparisons.of_windows(catalog.view(pairs), sizes, windows)
 
 
 def chosen_pairs(windows: Windows, pairs: DataFrame) -> Comparisons:
     """Some rows of the index of :func:`consecutive`. Only the period that they cover is read."""
     index, sizes = store_index(
         pairs,
-        start=F.nvl(F.min(F.unix_micros("window_start")), F.lit(0)),
-        end=F.nvl(F.max(F.unix_micros(windows.rule.end_of("next_window_start"))), F.lit(0)),
+        start=F.expr("nvl(min(unix_micros(window_start)), 0)"),
+        end=F.expr("nvl(max(unix_micros(next_window_start)), 0)") + windows.rule.size_micros,
     )
     start, end = (F.timestamp_micros(F.lit(index.figures[bound])) for bound in ("start", "end"))
     period = windows.docs.where((F.col("published_at") >= start) & (F.col("published_at") < end))
-    return _of_windows(windows.with_docs(period), index, sizes)
+    return Comparisons.of_windows(index, sizes, windows.with_docs(period))
 
 
 def stored_pairs(members: DataFrame) -> Comparisons:
@@ -150,8 +190,7 @@ def stored_pairs(members: DataFrame) -> Comparisons:
     windows = materialize(members.groupBy("window_id", "window_start", "window_end").count())
     earlier = windows.selectExpr("window_id AS pair", "window_start", "window_end", "count AS n_a")
     later = windows.selectExpr("window_id - 1 AS pair", "window_start AS next_window_start", "count AS n_b")
-    index, sizes = store_index(earlier.join(later, "pair").select(*PAIR_COLUMNS))
-    return Comparisons(("pair",), index, onto_sides(members, index), sizes)
+    return Comparisons.of_members(*store_index(earlier.join(later, "pair").select(*PAIR_COLUMNS)), members)
 
 
 def store_index(index: DataFrame, **figures: Column) -> tuple[Stored, Sizes]:
@@ -160,20 +199,6 @@ def store_index(index: DataFrame, **figures: Column) -> tuple[Stored, Sizes]:
     return stored, Sizes(**{name: stored.figures[name] for name in bounds})
 
 
-def onto_sides(placed: DataFrame, pairs: Stored, by: Sequence[str] = ()) -> DataFrame:
-    """Repeat rows that carry a ``window_start`` for each pair and side that their window takes."""
-    sides = pairs.frame.selectExpr(
-        *by, "pair", "n_a", "n_b", "stack(2, 'a', window_start, 'b', next_window_start) AS (side, window_start)"
-    )
-    sided = pairs.view(sides, growth=2).attach_skewed(placed, [*by, "window_start"], F.expr(SIDE_SIZE))
-    return sided.drop("window_start")
-
-
-def side_by_side(per_side: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
-    """Turn one row per side into one row per comparison, with the columns suffixed ``_a`` and ``_b``."""
-    values = (f"any_value({name}) FILTER (WHERE side = '{side}') AS {name}_{side}" for side in "ab" for name in columns)
-    return per_side.groupBy(*keys).agg(*map(F.expr, values))
-
-
-def _of_windows(windows: Windows, pairs: Stored, sizes: Sizes, by: Sequence[str] = ()) -> Comparisons:
-    return Comparisons((*by, "pair"), pairs, onto_sides(windows.placed, pairs, by), sizes)
+def _window_sides(pairs: Stored, by: Sequence[str]) -> Stored:
+    both = "stack(2, 'a', window_start, 'b', next_window_start) AS (side, window_start)"
+    return pairs.view(pairs.frame.selectExpr(*by, "pair", "n_a", "n_b", both), growth=2)

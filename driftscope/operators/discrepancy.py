@@ -11,14 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftscope.functions.numbers import denoised
-from driftscope.functions.vectors import squared_distance
 from driftscope.kernels.draws import resplit_sides
 from driftscope.kernels.features import FourierFeatures
 from driftscope.kernels.transport import squared_distances
 from driftscope.operators.chunks import CHUNK_ROWS, MATRIX, chunk_of, map_rows, merge_parts, pack, summarize
-from driftscope.operators.comparisons import SIDE_SIZE, Comparisons, onto_sides, side_by_side
+from driftscope.operators.comparisons import SIDE_SIZE, Comparisons
 from driftscope.operators.sampling import SEED
-from driftscope.operators.windows import Windows
 from driftscope.runtime import store
 
 BANDWIDTH = 2.0
@@ -31,17 +29,21 @@ _BANDWIDTH_CHUNK_ROWS = 2048
 _FEATURE_CHUNK_ROWS = 16_384
 
 
-def discrepancies(windows: Windows, pairs: Comparisons, bandwidth: float = BANDWIDTH, seed: int = SEED) -> DataFrame:
-    """``mmd`` for pairs of windows: the squared distance of their mean features, each computed once per window."""
-    features = FourierFeatures(bandwidth, FREQUENCIES, seed)
+def discrepancies(comparisons: Comparisons, bandwidth: float = BANDWIDTH, seed: int = SEED) -> DataFrame:
+    """``mmd`` as the squared distance between the sides' mean features. No vector is shuffled."""
+    keys, features = comparisons.sized_keys, FourierFeatures(bandwidth, FREQUENCIES, seed)
 
     def feature_sum(vectors: np.ndarray) -> tuple[np.ndarray]:
-        return (features.sums(vectors, np.ones((1, len(vectors))))[0],)
+        return (features.sums(vectors, np.ones((1, len(vectors)))),)
+
+    def squared_gap(weights: np.ndarray, totals: np.ndarray) -> tuple[float]:
+        return (((weights @ totals) ** 2).sum(),)
 
-    sums = summarize(windows.placed, ["window_start"], feature_sum, _add, "total array<double>")
-    means = onto_sides(sums, pairs.index).withColumn("mean", F.expr(f"transform(total, x -> x / {SIDE_SIZE})"))
-    mmd = denoised(squared_distance(F.col("mean_a"), F.col("mean_b")))
-    return side_by_side(means, pairs.sized_keys, "mean").select(*pairs.sized_keys, mmd.alias("mmd"))
+    sums = summarize(comparisons.articles, comparisons.cohort, feature_sum, _add, f"total {MATRIX}")
+    terms = F.expr("sort_array(collect_list(struct(if(side = 'a', 1 / n_a, -1 / n_b) AS weight, total))) AS terms")
+    gathered = comparisons.onto_sides(sums).groupBy(*keys).agg(terms).select(*keys, "terms.weight", "terms.total")
+    measured = map_rows(gathered, squared_gap, ["weight", "total"], "mmd double", keep=keys)
+    return measured.withColumn("mmd", denoised(F.col("mmd")))
 
 
 def exact_discrepancies(comparisons: Comparisons, bandwidth: float = BANDWIDTH) -> DataFrame:
@@ -110,7 +112,7 @@ def permutation_test(
         first = F.sum("count").over(Window.partitionBy(*keys).orderBy("side", "chunk")) - F.col("count")
         placed = store(sizes.withColumn("first", first)).attach(chunks, [*keys, "side", "chunk"])
         parts = map_rows(placed, feature_sums, ["embedding", "first", *keys], f"sums {MATRIX}", [*keys, "chunk"])
-        sums = merge_parts(parts, keys, _add, most_parts=2 + 2 * part.sizes.most // _FEATURE_CHUNK_ROWS)
+        sums = merge_parts(parts, keys, _add, most_chunks=1 + part.sizes.most // _FEATURE_CHUNK_ROWS)
         return map_rows(sums, test_features, ["sums", "n_a", "n_b"], returns, keep=keys)
 
     tested = pairs.by_size(exact_rows, small, large).withColumn("is_drift", F.col("p_value") < SIGNIFICANCE)

@@ -22,8 +22,8 @@ from driftscope.kernels.transport import relative_cost, relative_line_cost, squa
 from driftscope.operators.chunks import map_rows, unpack
 from driftscope.operators.comparisons import Comparisons
 from driftscope.operators.divergence import HISTOGRAM_SCHEMA, histogram_of, histograms, kl_divergence
-from driftscope.operators.projection import first_coordinates, fit_axes
-from driftscope.operators.transport import BLOCK_ROWS, block_chunks, block_transport, line_transport
+from driftscope.operators.projection import BLOCK_ROWS, Dealing, project
+from driftscope.operators.transport import block_transport, line_transport
 from driftscope.runtime import cached, materialize
 
 MEASURES = ("wasserstein", "kl_divergence", "wkcs")
@@ -67,11 +67,14 @@ def first_axis_histograms(comparisons: Comparisons, block_rows: int = BLOCK_ROWS
     def count(a: np.ndarray, b: np.ndarray) -> tuple:
         return histogram_of(*(side[:, 0] for side in project_sides(a, b, 1)))
 
-    return comparisons.by_size(
-        2 * block_rows,
-        small=lambda part: map_rows(part.whole(), count, ["a", "b"], HISTOGRAM_SCHEMA, keep=keys),
-        large=lambda part: histograms(materialize(first_coordinates(part, fit_axes(part, 1))), keys),
-    )
+    def small(part: Comparisons) -> DataFrame:
+        return map_rows(part.whole(), count, ["a", "b"], HISTOGRAM_SCHEMA, keep=keys)
+
+    def large(part: Comparisons) -> DataFrame:
+        pieces = materialize(project(part, 1, dealing=Dealing(block_rows)).pieces().select(*keys, "side", "value"))
+        return histograms(unpack(pieces, [*keys, "side"], ["value"]), keys)
+
+    return comparisons.by_size(2 * block_rows, small, large)
 
 
 def _score_whole(comparisons: Comparisons, scoring: Scoring) -> DataFrame:
@@ -88,15 +91,11 @@ def _score_whole(comparisons: Comparisons, scoring: Scoring) -> DataFrame:
 
 
 def _score_spread(comparisons: Comparisons, scoring: Scoring) -> DataFrame:
-    keys = comparisons.sized_keys
-    fitted = fit_axes(comparisons, scoring.axes, scoring.shared_axes)
-    if scoring.axes == 1:
-        values = materialize(first_coordinates(comparisons, fitted))
-        return _compose(line_transport(values, keys).join(histograms(values, keys), keys), comparisons.keys, scoring)
-    with cached(block_chunks(comparisons, fitted, scoring.block_rows)) as chunks:
-        costs = block_transport(chunks, comparisons, scoring.block_rows)
-        counted = histograms(unpack(chunks, [*keys, "side"], ["value"]), keys)
-        return materialize(_compose(costs.join(counted, keys), comparisons.keys, scoring))
+    keys, dealing = comparisons.sized_keys, Dealing(scoring.block_rows)
+    with cached(project(comparisons, scoring.axes, scoring.shared_axes, dealing).pieces()) as pieces:
+        values = unpack(pieces, [*keys, "side"], ["article_id", "value"])
+        costs = line_transport(values, keys) if scoring.axes == 1 else block_transport(pieces, comparisons, dealing)
+        return materialize(_compose(costs.join(histograms(values, keys), keys), comparisons.keys, scoring))
 
 
 def _compose(measured: DataFrame, keys: Sequence[str], scoring: Scoring) -> DataFrame:

@@ -1,39 +1,29 @@
-"""Principal axes of windows and comparisons, and the coordinates of vectors on them."""
+"""Principal axes of windows and comparisons of any size, and the coordinates of vectors on them."""
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftscope.kernels.axes import comparison_axes, merge_moments, moments_of, principal_axes
-from driftscope.operators.chunks import CHUNK_ROWS, MATRIX, chunk_of, map_columns, map_rows, pack, summarize, unpack
-from driftscope.operators.comparisons import SIDE_SIZE, Comparisons, side_by_side
+from driftscope.kernels.axes import comparison_axes, mean_squared_distance, merge_moments, moments_of, principal_axes
+from driftscope.operators.chunks import MATRIX, map_rows, merge_parts, pack, summarize, unpack
+from driftscope.operators.comparisons import LARGER_SIDE, SIDE_SIZE, Comparisons
 from driftscope.operators.windows import Windows
-from driftscope.runtime import ROWS_PER_TASK, Stored, store
+from driftscope.runtime import Stored, materialize, store
 
-MOMENTS = ("mass", "mean", "scatter")
-BOTH_MOMENTS = [f"{name}_{side}" for side in "ab" for name in MOMENTS]
-MOMENTS_SCHEMA = f"mass long, mean array<double>, scatter {MATRIX}"
-MOST_SCATTERED_GROUPS = 1024
-
-
-def group_moments(rows: DataFrame, keys: Sequence[str], size: Column, n_groups: int) -> DataFrame:
-    """Count, mean and scatter matrix of each group's embeddings; ``size`` is the size of a row's group."""
-    if n_groups > MOST_SCATTERED_GROUPS:
-        # One matrix per task and group would outweigh the vectors, so gather the groups' rows first.
-        rows = rows.repartition(*keys, chunk_of(size, ROWS_PER_TASK))
-    return summarize(rows, keys, moments_of, merge_moments, MOMENTS_SCHEMA)
+BLOCK_ROWS = 2048
+_MOMENTS = ("mass", "mean", "scatter")
+_MOMENTS_SCHEMA = f"mass long, mean array<double>, scatter {MATRIX}"
 
 
 def window_axes(windows: Windows, axes: int) -> DataFrame:
     """One row per window and principal ``axis``, with the ``variance`` along it and its ``loadings``."""
-    moments = group_moments(windows.members, ["window_id"], F.col("n_docs"), windows.catalog.n_rows)
     fitted = map_rows(
-        moments,
-        lambda *window: principal_axes(window, axes),
-        MOMENTS,
+        summarize(windows.members, ["window_id"], moments_of, merge_moments, _MOMENTS_SCHEMA),
+        lambda *moments: principal_axes(moments, axes),
+        _MOMENTS,
         "variance array<double>, loadings array<array<double>>",
         keep=["window_id"],
     )
@@ -41,51 +31,85 @@ def window_axes(windows: Windows, axes: int) -> DataFrame:
     return ranked.selectExpr("window_id", "rank + 1 AS axis", "fit.variance", "fit.loadings")
 
 
-def fit_axes(comparisons: Comparisons, axes: int, shared: bool = False) -> Stored:
-    """The matrix of ``axes`` for each comparison and side, and its ``first_axis``."""
-    keys = comparisons.sized_keys
+@dataclass(frozen=True)
+class Dealing:
+    """How the sides of a comparison are dealt, by article id, into chunks of about ``block_rows`` at most.
 
-    def fit(*moments_of_both: Any) -> tuple[np.ndarray, ...]:
-        axes_a, axes_b = comparison_axes(moments_of_both[:3], moments_of_both[3:], axes, shared)
-        return axes_a, axes_a[0], axes_b, axes_b[0]
+    Counts are powers of two, so finer chunks nest in coarser ones, and an article on both sides is in matching
+    chunks. A much smaller side gets fewer chunks than the other.
+    """
 
-    moments = group_moments(comparisons.rows, [*keys, "side"], F.expr(SIDE_SIZE), 2 * comparisons.index.n_rows)
-    fitted = map_rows(
-        side_by_side(moments, keys, *MOMENTS),
-        fit,
-        BOTH_MOMENTS,
-        f"a {MATRIX}, first_a array<double>, b {MATRIX}, first_b array<double>",
-        keep=keys,
-    )
-    return store(fitted.selectExpr(*keys, "stack(2, 'a', a, first_a, 'b', b, first_b) AS (side, axes, first_axis)"))
+    block_rows: int = BLOCK_ROWS
+
+    def chunk_count(self, size: str) -> Column:
+        """For a side of ``size`` rows."""
+
+        def power_of_two(rows: str) -> Column:
+            return F.expr(f"shiftleft(1L, int(greatest(ceil(log2({rows} / {self.block_rows}) - 1e-12), 0)))")
+
+        return F.least(power_of_two(LARGER_SIDE), power_of_two(f"2 * {size}"))
 
+    def most_chunks(self, comparisons: Comparisons) -> int:
+        return 2 ** (max(comparisons.sizes.most - 1, 0) // self.block_rows).bit_length()
 
-def first_coordinates(comparisons: Comparisons, fitted: Stored) -> DataFrame:
-    """Every row's ``value`` on the first axis of its side, computed where the row is read."""
-    keys = [*comparisons.sized_keys, "side"]
 
-    def project(vectors: np.ndarray, axes: np.ndarray) -> tuple[np.ndarray]:
-        return ((vectors * axes).sum(axis=1),)
+@dataclass(frozen=True)
+class Projection:
+    """The ``vectors`` of every cohort in ``chunks``, and the ``axes`` that were ``fitted`` to every side.
 
-    rows = fitted.attach_skewed(comparisons.rows, keys, F.expr(SIDE_SIZE))
-    return map_columns(rows, project, ["embedding", "first_axis"], "value double", keep=[*keys, "article_id"])
+    ``fitted`` also has ``mean_sq_dist``, the mean squared distance between both sides on their axes.
+    """
 
+    comparisons: Comparisons
+    chunks: DataFrame
+    fitted: Stored
 
-def projected_chunks(comparisons: Comparisons, fitted: Stored, chunk: Column, kind: str = MATRIX) -> DataFrame:
-    """One row per comparison, side and ``chunk``: its articles' ids, their ``coords``, and the first as ``value``."""
-    keys = [*comparisons.sized_keys, "side"]
+    def pieces(self, kind: str = MATRIX) -> DataFrame:
+        """Each chunk on each of its sides: its ``article_id`` values, their ``coords``, and the first as ``value``."""
+        keys = [*self.comparisons.sized_keys, "side"]
+        sided = self.fitted.attach_skewed(self.comparisons.onto_sides(self.chunks), keys, F.expr(SIDE_SIZE))
+        returns = f"coords {kind}, value array<double>"
+        return map_rows(sided, _project, ["vectors", "axes"], returns, keep=[*keys, "chunk", "article_id"])
 
-    def project(vectors: np.ndarray, axes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        coords = vectors @ axes.T
-        return coords, coords[:, 0]
 
-    chunks = fitted.attach_skewed(pack(comparisons.rows, keys, chunk, comparisons.sizes.total), keys, F.expr(SIDE_SIZE))
-    returns = f"coords {kind}, value array<double>"
-    return map_rows(chunks, project, ["embedding", "axes"], returns, keep=[*keys, "chunk", "article_id"])
+def project(comparisons: Comparisons, axes: int, shared: bool = False, dealing: Dealing = Dealing()) -> Projection:
+    """Fit the axes of all sides, shuffling each vector once however many sides it is on."""
+    keys, cohort = comparisons.sized_keys, comparisons.cohort
+
+    def fit(*both: Any) -> tuple[np.ndarray, np.ndarray, float]:
+        a, b = both[:3], both[3:]
+        axes_a, axes_b = comparison_axes(a, b, axes, shared)
+        return axes_a, axes_b, mean_squared_distance(a, axes_a, b, axes_b)
+
+    finest = F.max(dealing.chunk_count(SIDE_SIZE)).alias("n_chunks")
+    cohorts = store(comparisons.sides.frame.groupBy(*cohort).agg(finest, F.expr(f"min({SIDE_SIZE}) AS most_rows")))
+    needed = cohorts.attach_skewed(comparisons.articles, cohort, F.col("most_rows"))
+    packed = pack(needed, cohort, F.expr("pmod(xxhash64(article_id), n_chunks)"), comparisons.sizes.total)
+    chunks = materialize(
+        map_rows(
+            packed,
+            lambda vectors: (vectors, *moments_of(vectors)),
+            ["embedding"],
+            f"vectors {MATRIX}, {_MOMENTS_SCHEMA}",
+            keep=[*cohort, "chunk", "article_id"],
+        )
+    )
+
+    parts = comparisons.onto_sides(chunks).select(*keys, "side", "chunk", *_MOMENTS)
+    moments = merge_parts(parts, [*keys, "side"], merge_moments, dealing.most_chunks(comparisons))
+    of_sides = {f"{name}_{side}": f"first({name}) FILTER (WHERE side = '{side}')" for side in "ab" for name in _MOMENTS}
+    paired = moments.groupBy(*keys).agg(*(F.expr(value).alias(name) for name, value in of_sides.items()))
+    fitted = map_rows(paired, fit, list(of_sides), f"a {MATRIX}, b {MATRIX}, mean_sq_dist double", keep=keys)
+    by_side = fitted.selectExpr(*keys, "mean_sq_dist", "stack(2, 'a', a, 'b', b) AS (side, axes)")
+    return Projection(comparisons, chunks, store(by_side))
 
 
 def coordinates(comparisons: Comparisons, axes: int) -> DataFrame:
     """One row per comparison, side and article, with its ``coords`` on that side's own axes, not centred."""
-    chunk = chunk_of(F.expr(SIDE_SIZE), CHUNK_ROWS)
-    chunks = projected_chunks(comparisons, fit_axes(comparisons, axes), chunk, "array<array<double>>")
-    return unpack(chunks, [*comparisons.keys, "side"], ["article_id", "coords"])
+    pieces = project(comparisons, axes).pieces("array<array<double>>")
+    return unpack(pieces, [*comparisons.keys, "side"], ["article_id", "coords"])
+
+
+def _project(vectors: np.ndarray, axes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    coords = vectors @ axes.T
+    return coords, coords[:, 0]

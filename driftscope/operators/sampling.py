@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from driftscope.functions.numbers import uniform
 from driftscope.kernels.draws import gaussian_rows
 from driftscope.operators.chunks import map_columns
-from driftscope.operators.comparisons import Comparisons, onto_sides
+from driftscope.operators.comparisons import Comparisons
 from driftscope.operators.ordering import first_rows
 from driftscope.operators.windows import Windows
 
@@ -39,8 +39,7 @@ def narrowed(pairs: Comparisons, members: DataFrame, size: int) -> Comparisons:
     """The same pairs of windows over ``members``, which hold ``size`` articles of each window or all it has."""
     side_sizes = {name: F.least(name, F.lit(size)) for name in ("n_a", "n_b")}
     index = pairs.index.view(pairs.index.frame.withColumns(side_sizes))
-    rows = onto_sides(members.select("window_start", "article_id", "embedding"), index)
-    return Comparisons(pairs.keys, index, rows, pairs.sizes.capped(size, index.n_rows))
+    return Comparisons.of_members(index, pairs.sizes.capped(size, index.n_rows), members)
 
 
 def listed_ids(drawn: Comparisons) -> DataFrame:
@@ -55,7 +54,7 @@ def jittered(comparisons: Comparisons, rounds: int, noise: float, seed: int = SE
         raise ValueError(f"rounds must be positive, not {rounds}")
     keys = (*comparisons.keys, "round_id")
     round_id = F.explode(F.sequence(F.lit(1), F.lit(rounds)))
-    carried = [*keys, "n_a", "n_b", "side", "article_id"]
+    carried = [*keys, "side", "article_id"]
     rows = comparisons.rows.withColumn("round_id", round_id).select(*carried, "embedding")
 
     def add_noise(vectors: np.ndarray, draws: np.ndarray) -> tuple[np.ndarray]:
@@ -63,12 +62,9 @@ def jittered(comparisons: Comparisons, rounds: int, noise: float, seed: int = SE
 
     earlier = rows.where("side = 'a'").withColumn("draw", F.xxhash64(F.lit(seed), *keys, "article_id"))
     noisy = map_columns(earlier, add_noise, ["embedding", "draw"], "embedding array<double>", keep=carried)
-    return Comparisons(
-        keys,
-        comparisons.index.view(comparisons.index.frame.withColumn("round_id", round_id), growth=rounds),
-        noisy.union(rows.where("side = 'b'")),
-        replace(comparisons.sizes, total=rounds * comparisons.sizes.total),
-    )
+    index = comparisons.index.view(comparisons.index.frame.withColumn("round_id", round_id), growth=rounds)
+    sizes = replace(comparisons.sizes, total=rounds * comparisons.sizes.total)
+    return Comparisons.of_rows(keys, index, sizes, noisy.union(rows.where("side = 'b'")))
 
 
 def stability(scores: DataFrame, by: list[str]) -> DataFrame:

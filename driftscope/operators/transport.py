@@ -15,15 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftscope.functions.numbers import ratio_or_zero
-from driftscope.kernels.axes import merge_moments, moments_of, project_sides
+from driftscope.kernels.axes import comparison_axes, mean_squared_distance, moments_of
 from driftscope.kernels.transport import nested_costs, quantile_cost, squared_distances
 from driftscope.operators.chunks import MATRIX, map_rows, merge_parts
-from driftscope.operators.comparisons import LARGER_SIDE, SIDE_SIZE, Comparisons, side_by_side
+from driftscope.operators.comparisons import LARGER_SIDE, SIDE_SIZE, Comparisons
 from driftscope.operators.ordering import with_position
-from driftscope.operators.projection import BOTH_MOMENTS, MOMENTS, MOMENTS_SCHEMA, fit_axes, projected_chunks
+from driftscope.operators.projection import BLOCK_ROWS, Dealing, project
 from driftscope.runtime import Stored, cached, materialize, store, task_count
 
-BLOCK_ROWS = 2048
 SLAB_ROWS = 65_536
 # How many of its most remote points a side sends to all of the other side in the search for the largest distance.
 PROBES = 128
@@ -63,13 +62,8 @@ def _match_slab(
     return quantile_cost(a, ends_a, b, ends_b, slab / slabs, (slab + 1) / slabs), a[0], a[-1], b[0], b[-1]
 
 
-def block_chunks(comparisons: Comparisons, fitted: Stored, block_rows: int) -> DataFrame:
-    """Both sides on their fitted axes, dealt into the chunks of which blocks are made."""
-    return projected_chunks(comparisons, fitted, F.pmod(F.xxhash64("article_id"), _chunk_count(SIDE_SIZE, block_rows)))
-
-
-def block_transport(chunks: DataFrame, comparisons: Comparisons, block_rows: int) -> DataFrame:
-    """Each comparison's ``wasserstein`` from its :func:`block_chunks`, which are read several times."""
+def block_transport(pieces: DataFrame, comparisons: Comparisons, dealing: Dealing) -> DataFrame:
+    """Each comparison's ``wasserstein`` from the pieces of its projection, which are read several times."""
     keys = comparisons.sized_keys
 
     def solve(a: np.ndarray, b: np.ndarray, ids_a: np.ndarray, ids_b: np.ndarray, n_a: int, n_b: int) -> tuple:
@@ -79,21 +73,21 @@ def block_transport(chunks: DataFrame, comparisons: Comparisons, block_rows: int
 
     solved = materialize(
         map_rows(
-            _blocks(chunks, comparisons, block_rows),
+            _blocks(pieces, comparisons, dealing),
             solve,
             ["a", "b", "ids_a", "ids_b", "n_a", "n_b"],
             f"cost double, fall double, earlier_fall double, {_REMOTE_SCHEMA}",
             keep=[*keys, "chunk"],
         )
     )
-    largest = _largest_distances(chunks, solved.select(*keys, "chunk", "reach", "probes"), comparisons, block_rows)
-    costs = solved.groupBy(*keys).agg(_cost_at_full_size(block_rows).alias("cost")).join(largest, keys)
+    largest = _largest_distances(pieces, solved.select(*keys, "chunk", "reach", "probes"), comparisons, dealing)
+    costs = solved.groupBy(*keys).agg(_cost_at_full_size(dealing).alias("cost")).join(largest, keys)
     return costs.select(*keys, ratio_or_zero(F.col("cost"), F.col("max_sq_dist")).alias("wasserstein"))
 
 
-def _cost_at_full_size(block_rows: int) -> Column:
+def _cost_at_full_size(dealing: Dealing) -> Column:
     """Aggregate: the blocks' mean cost, less what it would still fall if they grew to the whole sides."""
-    fewer, more = _chunk_count("least(n_a, n_b)", block_rows), _chunk_count(LARGER_SIDE, block_rows)
+    fewer, more = dealing.chunk_count("least(n_a, n_b)"), dealing.chunk_count(LARGER_SIDE)
     growths = F.log(4.0, F.when(fewer > 1, fewer).otherwise(more))
     # With each fourfold growth the cost falls by `ratio` times its previous fall. Theory puts that between a
     # quarter, on a line, and 0.95, in 50 dimensions.
@@ -102,15 +96,14 @@ def _cost_at_full_size(block_rows: int) -> Column:
 
 
 def cost_scale(comparisons: Comparisons, axes: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """The mean and the largest squared distance between the sides, and ``mean_cost``, their ratio.
-
-    The mean is exact without visiting pairs: it is the squared distance of the centres plus both variances.
-    """
-    keys = comparisons.sized_keys
+    """The exact mean and the largest squared distance between the sides, and ``mean_cost``, their ratio."""
+    keys, dealing = comparisons.sized_keys, Dealing(block_rows)
 
     def measure(a: np.ndarray, b: np.ndarray) -> tuple[float, float]:
-        a, b = project_sides(a, b, axes)
-        return *_mean_squared_distance(*moments_of(a), *moments_of(b)), float(squared_distances(a, b).max())
+        moments_a, moments_b = moments_of(a), moments_of(b)
+        axes_a, axes_b = comparison_axes(moments_a, moments_b, axes, shared=False)
+        largest = float(squared_distances(a @ axes_a.T, b @ axes_b.T).max())
+        return mean_squared_distance(moments_a, axes_a, moments_b, axes_b), largest
 
     def scan_block(a: np.ndarray, b: np.ndarray) -> tuple:
         return _remote(a, squared_distances(a, b).max(axis=1))
@@ -119,58 +112,36 @@ def cost_scale(comparisons: Comparisons, axes: int, block_rows: int = BLOCK_ROWS
         return map_rows(part.whole(), measure, ["a", "b"], "mean_sq_dist double, max_sq_dist double", keep=keys)
 
     def large(part: Comparisons) -> DataFrame:
-        with cached(block_chunks(part, fit_axes(part, axes), block_rows)) as chunks:
-            blocks = _blocks(chunks, part, block_rows)
-            remote = map_rows(blocks, scan_block, ["a", "b"], _REMOTE_SCHEMA, keep=[*keys, "chunk"])
-            parts = map_rows(chunks, moments_of, ["coords"], MOMENTS_SCHEMA, keep=[*keys, "side", "chunk"])
-            moments = merge_parts(parts, [*keys, "side"], merge_moments, _most_blocks(part, block_rows))
-            sides = side_by_side(moments, keys, *MOMENTS)
-            means = map_rows(sides, _mean_squared_distance, BOTH_MOMENTS, "mean_sq_dist double", keep=keys)
-            return materialize(means.join(_largest_distances(chunks, remote, part, block_rows), keys))
+        projection = project(part, axes, dealing=dealing)
+        with cached(projection.pieces()) as pieces:
+            remote = map_rows(_blocks(pieces, part, dealing), scan_block, ["a", "b"], _REMOTE_SCHEMA, [*keys, "chunk"])
+            largest = _largest_distances(pieces, remote, part, dealing)
+        return projection.fitted.frame.where("side = 'a'").select(*keys, "mean_sq_dist").join(largest, keys)
 
     scale = comparisons.by_size(2 * block_rows, small, large)
     return scale.withColumn("mean_cost", ratio_or_zero(F.col("mean_sq_dist"), F.col("max_sq_dist")))
 
 
-def _mean_squared_distance(
-    n_a: int, mean_a: np.ndarray, scatter_a: np.ndarray, n_b: int, mean_b: np.ndarray, scatter_b: np.ndarray
-) -> tuple[float]:
-    return (((mean_a - mean_b) ** 2).sum() + scatter_a.trace() / n_a + scatter_b.trace() / n_b,)
-
-
-def _chunk_count(size: str, block_rows: int) -> Column:
-    """Into how many chunks a side of ``size`` rows is dealt.
-
-    Counts are powers of two, so an article on both sides meets itself in a block. A much smaller side is dealt
-    into fewer chunks, each of which then serves several blocks.
-    """
-
-    def power_of_two(parts: str) -> Column:
-        return F.expr(f"shiftleft(1L, int(greatest(ceil(log2({parts}) - 1e-12), 0)))")
-
-    return F.least(power_of_two(f"{LARGER_SIDE} / {block_rows}"), power_of_two(f"2 * {size} / {block_rows}"))
-
-
-def _most_blocks(comparisons: Comparisons, block_rows: int) -> int:
-    return 2 ** (max(comparisons.sizes.most - 1, 0) // block_rows).bit_length()
-
-
-def _blocks(chunks: DataFrame, comparisons: Comparisons, block_rows: int) -> DataFrame:
-    """Meet each chunk of the larger side with one of the smaller, as matrices ``a`` and ``b``.
+def _blocks(pieces: DataFrame, comparisons: Comparisons, dealing: Dealing) -> DataFrame:
+    """Meet each chunk of the larger side with one of the smaller, as matrices ``a`` and ``b`` with their ids.
 
     They meet in lanes. A chunk that serves r blocks is copied to the square root of r lanes, which balances the
     task that copies it against the tasks that receive it.
     """
     keys = [*comparisons.sized_keys, "lane"]
-    counts = {side: _chunk_count(f"n_{side}", block_rows) for side in "ab"}
+    counts = {side: dealing.chunk_count(f"n_{side}") for side in "ab"}
     fewer, more = F.least(*counts.values()), F.greatest(*counts.values())
     lanes = fewer * F.ceil(F.sqrt(more / fewer))
 
     def in_lanes(side: str) -> DataFrame:
-        lane = F.explode(F.sequence(F.col("chunk") % lanes, lanes - 1, counts[side]))
-        own = chunks.where(F.col("side") == side).withColumn("lane", lane)
-        named = own.selectExpr(*keys, f"chunk AS chunk_{side}", f"coords AS {side}", f"article_id AS ids_{side}")
-        return named.repartition(task_count(chunks.sparkSession, comparisons.sizes.total), *keys)
+        own = pieces.where(F.col("side") == side).withColumn("chunk", F.col("chunk") % counts[side])
+        sent = own.withColumn("lane", F.explode(F.sequence(F.col("chunk") % lanes, lanes - 1, counts[side])))
+        placed = sent.repartition(task_count(pieces.sparkSession, comparisons.sizes.total), *keys)
+        chunks = placed.groupBy(*keys, "chunk").agg(
+            F.expr("sort_array(collect_list(struct(article_id, coords))) AS parts")
+        )
+        named = f"chunk AS chunk_{side}", f"parts.coords AS {side}", f"flatten(parts.article_id) AS ids_{side}"
+        return chunks.selectExpr(*keys, *named)
 
     # Spark's size estimates ignore the length of arrays, so it must not choose to broadcast the chunks.
     blocks = in_lanes("a").join(in_lanes("b").hint("merge"), keys)
@@ -183,13 +154,13 @@ def _remote(points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return distinct[-PROBES:], points[where[-PROBES:]]
 
 
-def _largest_distances(chunks: DataFrame, remote: DataFrame, comparisons: Comparisons, block_rows: int) -> DataFrame:
+def _largest_distances(pieces: DataFrame, remote: DataFrame, comparisons: Comparisons, dealing: Dealing) -> DataFrame:
     """``max_sq_dist`` between the sides, starting from the points of side a that were remote within their blocks.
 
     One side's remote points are measured against the whole other side, which yields that side's remote points.
     The sides take turns until neither lengthens any comparison's largest distance.
     """
-    keys, most_blocks = comparisons.sized_keys, _most_blocks(comparisons, block_rows)
+    keys, most_blocks = comparisons.sized_keys, dealing.most_chunks(comparisons)
 
     def merge(left: tuple, right: tuple) -> tuple:
         return _remote(np.concatenate([left[1], right[1]]), np.concatenate([left[0], right[0]]))
@@ -201,8 +172,8 @@ def _largest_distances(chunks: DataFrame, remote: DataFrame, comparisons: Compar
         return store(merge_parts(parts, keys, merge, most_blocks), length=F.expr("nvl(sum(log(array_max(reach))), 0)"))
 
     best, side, turns, lengthened = best_of(remote), "b", 0, True
-    while most_blocks > 1 and (lengthened or turns < 2):
-        opposite = best.attach_skewed(chunks.where(F.col("side") == side), keys, F.col(f"n_{side}"))
+    while lengthened or turns < 2:
+        opposite = best.attach_skewed(pieces.where(F.col("side") == side), keys, F.col(f"n_{side}"))
         better = best_of(map_rows(opposite, probe, ["coords", "probes"], _REMOTE_SCHEMA, keep=[*keys, "chunk"]))
         lengthened = better.figures["length"] > best.figures["length"] + 1e-3
         best, side, turns = better, "a" if side == "b" else "b", turns + 1

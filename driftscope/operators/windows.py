@@ -116,11 +116,6 @@ class Windows:
         """The same windows over the same documents, which now have other columns or another layout."""
         return replace(self, docs=docs)
 
-    @property
-    def placed(self) -> DataFrame:
-        """One row per document and complete window that contains it, existing or not."""
-        return self.span.place(self.docs, self.rule)
-
     @property
     def members(self) -> DataFrame:
         """One row per existing window and document in it."""

@@ -70,4 +70,4 @@ def detector_comparison(
 
 
 def _from_first(windows: Windows) -> DataFrame:
-    return discrepancies(windows.with_docs(spread(windows.docs, "article_id")), against_first(windows))
+    return discrepancies(against_first(windows.with_docs(spread(windows.docs, "article_id"))))

@@ -13,7 +13,7 @@ from driftscope.reporting import report
 from driftscope.sources.journal import read_folder
 from driftscope.sources.tables import Inputs
 from driftscope.sources.versioned import VersionedTable
-from driftscope.streaming.alerts import DECISION_SCHEMA, live_decisions
+from driftscope.streaming.alerts import DECISION_SCHEMA, SCORES_PER_BATCH, live_decisions
 from driftscope.streaming.centroids import DISTANCE_SCHEMA, maintain_distances
 from driftscope.streaming.counts import latest_counts, window_counts, write_changes
 from driftscope.streaming.incremental import DriftLedger
@@ -95,8 +95,8 @@ def stream_drift(
 def stream_alerts(spark: SparkSession, inputs: Inputs, *, stream: StreamOptions = StreamOptions()) -> DataFrame:
     """Decide on live alerts for many feeds as their scores arrive. Each decision is appended once and is final."""
     job = StreamJob(spark, inputs, "stream_alerts", stream)
-    decisions = live_decisions(job.table("score_log", order=["computed_at", "pair", "feed_id"]))
-    job.run(decisions.writeStream.format("parquet").option("path", job.output))
+    scores = job.table("score_log", order=["computed_at", "pair", "feed_id"], batch_rows=SCORES_PER_BATCH)
+    job.run(live_decisions(scores).writeStream.format("parquet").option("path", job.output))
     return read_folder(spark, job.output, DECISION_SCHEMA)
 
 

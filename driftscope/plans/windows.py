@@ -55,7 +55,7 @@ def embedding_jitter(
     """Make seeded noisy copies of each pair's earlier window, for testing how robust scores are."""
     windows = vector_windows(spark, inputs)
     pairs = consecutive(windows.with_docs(spread(windows.docs, "article_id")))
-    noisy = jittered(pairs, rounds, noise, seed).rows.where("side = 'a'")
+    noisy = jittered(pairs, rounds, noise, seed).articles.where("side = 'a'")
     return noisy.selectExpr("pair", "round_id", "article_id", "embedding AS noisy")
 
 

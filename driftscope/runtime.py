@@ -107,17 +107,20 @@ class Stored:
         return rows.join(self.frame.hint("broadcast" if self.is_small else "merge"), list(keys), how)
 
     def attach_skewed(self, rows: DataFrame, keys: Sequence[str], matches: Column) -> DataFrame:
-        """Inner join for keys that may be hot; ``matches`` tells how many of ``rows`` carry a row's key.
+        """Inner join for keys that may be hot; ``matches`` bounds how many of ``rows`` carry a row's key.
 
         Beyond the broadcast limit each hot key is salted over as many tasks as its rows need.
         """
         if self.is_small:
             return self.attach(rows, keys)
-        table = self.frame.withColumn("salts", F.greatest(F.ceil(matches / HOT_KEY_ROWS), F.lit(1)))
-        hot = store(table.where("salts > 1").select(*keys, "salts").distinct())
-        salted = hot.attach(rows, keys, "left").withColumn("salt", F.expr("spark_partition_id() % nvl(salts, 1)"))
-        copies = table.withColumn("salt", F.expr("explode(sequence(0, salts - 1))"))
-        return salted.drop("salts").join(copies.drop("salts").hint("merge"), [*keys, "salt"]).drop("salt")
+        crowded = self.frame.where(matches > HOT_KEY_ROWS).groupBy(*keys)
+        hot = store(crowded.agg(F.ceil(F.max(matches) / HOT_KEY_ROWS).alias("salts")))
+
+        def salted(side: DataFrame, salt: str) -> DataFrame:
+            return hot.attach(side, keys, "left").withColumn("salt", F.expr(salt)).drop("salts")
+
+        copies = salted(self.frame, "explode(sequence(0, nvl(salts, 1) - 1))").hint("merge")
+        return salted(rows, "spark_partition_id() % nvl(salts, 1)").join(copies, [*keys, "salt"]).drop("salt")
 
 
 def store(frame: DataFrame, **figures: Column) -> Stored:

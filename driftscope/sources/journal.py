@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from datetime import UTC, datetime
 from typing import Any
 
@@ -23,6 +24,9 @@ class Folder:
         entries = self._system.listStatus(self._path) if self._system.exists(self._path) else []
         return sorted(name for entry in entries if (name := entry.getPath().getName())[0] not in "._")
 
+    def has(self, name: str) -> bool:
+        return self._system.exists(self._child(name))
+
     def read(self, name: str) -> bytes:
         stream = self._system.open(self._child(name))
         try:
@@ -38,7 +42,7 @@ class Folder:
             stream.write(content)
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(hidden, target):
+        if self.has(name) or not self._system.rename(hidden, target):
             raise FileExistsError(f"another writer made {target.toString()} first")
 
     def set_modified(self, name: str, epoch_millis: int) -> None:
@@ -60,8 +64,14 @@ class Journal:
         return json.loads(self._folder.read(_file_name(number)))
 
     def last(self) -> dict[str, Any] | None:
-        names = self._folder.names()
-        return json.loads(self._folder.read(names[-1])) if names else None
+        """Found by bisection, because a stream's journal soon grows too long to list for every batch."""
+        beyond = 1
+        while self._folder.has(_file_name(beyond - 1)):
+            beyond *= 2
+        count = bisect_left(
+            range(beyond), True, beyond // 2, key=lambda number: not self._folder.has(_file_name(number))
+        )
+        return self.get(count - 1) if count else None
 
     def append(self, after: dict[str, Any] | None, **fields: Any) -> dict[str, Any]:
         """Add the record that follows ``after``. Fails if another has followed it meanwhile."""

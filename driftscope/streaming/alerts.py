@@ -13,6 +13,8 @@ from driftscope.operators.alerts import LiveRule
 DECISION_SCHEMA = "feed_id long, pair long, wkcs double, threshold double, alert boolean"
 # Neighbouring feed ids share an entry in the state store, because visiting an entry costs far more than a score.
 FEEDS_PER_STATE = 512
+# A batch that one task can hold even if all of it belongs to one feed.
+SCORES_PER_BATCH = 1_000_000
 
 
 def live_decisions(scores: DataFrame, rule: LiveRule = LiveRule()) -> DataFrame:

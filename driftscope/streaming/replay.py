@@ -9,25 +9,25 @@ from pyspark.sql import DataFrame
 from driftscope.runtime import ROWS_PER_TASK
 from driftscope.sources.journal import Folder, Journal
 
-BATCH_ROWS = 4_000_000
 # Even a short log takes more than one batch, so that a trial run also shows state being carried over.
 MIN_BATCHES = 2
+_FEWEST_FILE_ROWS = 10_000
 
 
 def stage_replay(log: DataFrame, order: Sequence[str], path: str, batch_rows: int | None = None) -> int:
     """Copy ``log`` to files that a stream takes in ``order``, and return how many files make up one batch.
 
-    Batches hold about ``batch_rows`` rows at most. A finished copy is left as it is, so that a restarted stream
-    finds the files that its checkpoint names.
+    Batches hold about ``batch_rows`` rows at most, by default one task's worth for each core. A finished copy is
+    left as it is, so that a restarted stream finds the files that its checkpoint names.
     """
     spark = log.sparkSession
     journal = Journal(spark, f"{path}/_staged")
     if staged := journal.last():
         return staged["files_per_batch"]
 
-    n_rows = log.count()
-    batches = max(MIN_BATCHES, math.ceil(n_rows / (batch_rows or BATCH_ROWS)))
-    files_per_batch = max(1, math.ceil(n_rows / batches / (ROWS_PER_TASK / 10)))
+    n_rows, cores = log.count(), spark.sparkContext.defaultParallelism
+    batches = max(MIN_BATCHES, math.ceil(n_rows / (batch_rows or cores * ROWS_PER_TASK)))
+    files_per_batch = min(n_rows // batches // _FEWEST_FILE_ROWS + 1, task_count(spark, n_rows // batches))
     log.repartitionByRange(batches * files_per_batch, *order).write.mode("overwrite").parquet(path)
 
     # A file stream goes by modification time, whereas the tasks finish in any order.

@@ -53,11 +53,11 @@ class StreamJob:
             source, limit = self._replay(records, ARRIVAL_ORDER)
         return decode(open_broker(self.spark, source, limit).subscribe(topic, starting, self.checkpoint))
 
-    def table(self, name: str, order: Sequence[str]) -> DataFrame:
-        """The rows of an input table, as a stream. A replay delivers them in ``order``."""
+    def table(self, name: str, order: Sequence[str], batch_rows: int | None = None) -> DataFrame:
+        """The rows of an input table, as a stream. A replay delivers them in ``order``, ``batch_rows`` at a time."""
         source, limit = self.options.source, self.options.batch_limit or FILES_PER_BATCH
         if source is None:
-            source, limit = self._replay(read_table(self.spark, self.inputs, name), order)
+            source, limit = self._replay(read_table(self.spark, self.inputs, name), order, batch_rows)
         return self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", limit).parquet(source)
 
     def run(self, writer: DataStreamWriter) -> None:
@@ -77,6 +77,6 @@ class StreamJob:
         finally:
             query.stop()
 
-    def _replay(self, log: DataFrame, order: Sequence[str]) -> tuple[str, int]:
+    def _replay(self, log: DataFrame, order: Sequence[str], batch_rows: int | None = None) -> tuple[str, int]:
         path = f"{self.checkpoint}/replay"
-        return path, stage_replay(log, order, path, self.options.batch_limit)
+        return path, stage_replay(log, order, path, self.options.batch_limit or batch_rows)

@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftscope import runtime
-from driftscope.operators import chunks, discrepancy, keywords, ordering, projection, transport
+from driftscope.operators import chunks, discrepancy, keywords, ordering, transport
 from driftscope.operators.clustering import Groups, KMeans, cluster
 from driftscope.operators.comparisons import against_first
 from driftscope.operators.divergence import histograms, kl_divergence
 from driftscope.operators.drift import FIRST_AXIS, Scoring, first_axis_histograms, score
 from driftscope.operators.ordering import with_position
-from driftscope.operators.projection import first_coordinates, fit_axes
+from driftscope.operators.projection import project
 from driftscope.plans import alerts, corpus, detectors, drift, impact, messages, windows
 from driftscope.plans.common import vector_pairs, vector_windows
 from tests import brute_force
@@ -29,7 +29,6 @@ def low_limits(spark, monkeypatch):
     monkeypatch.setattr(runtime, "HOT_KEY_ROWS", 20)
     monkeypatch.setattr(chunks, "MERGE_FAN_IN", 2)
     monkeypatch.setattr(ordering, "STRETCH_PAIRS", 3)
-    monkeypatch.setattr(projection, "MOST_SCATTERED_GROUPS", 0)
     monkeypatch.setattr(transport, "SLAB_ROWS", 17)
     monkeypatch.setattr(keywords, "MOST_INLINE_STOP_WORDS", 1)
     settings = {
@@ -95,7 +94,8 @@ def test_positions_run_on_across_tasks(spark, low_limits):
 
 def test_sorted_transport_and_counted_histograms_are_exact_on_awkward_windows(spark, awkward, low_limits):
     pairs = vector_pairs(spark, awkward)
-    values, keys = runtime.materialize(first_coordinates(pairs, fit_axes(pairs, 1))), pairs.sized_keys
+    keys = pairs.sized_keys
+    values = runtime.materialize(chunks.unpack(project(pairs, 1).pieces(), [*keys, "side"], ["article_id", "value"]))
     measured = transport.line_transport(values, keys).join(histograms(values, keys), keys)
     measured = measured.withColumn("kl_divergence", kl_divergence())
     assert_same(to_pandas(measured), brute_force.stored_drift(awkward, 1)[["pair", "wasserstein", "kl_divergence"]])

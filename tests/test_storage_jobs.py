@@ -11,6 +11,7 @@ from driftscope.operators.windows import WindowRule
 from driftscope.plans import drift, storage
 from driftscope.plans.common import stored_vectors
 from driftscope.sources.feed import LiveFeed
+from driftscope.sources.journal import Journal
 from driftscope.sources.tables import read_table
 from driftscope.sources.versioned import VersionedTable
 from driftscope.streaming.incremental import DriftLedger, merge_scores
@@ -41,6 +42,13 @@ def test_a_failed_write_adds_no_version_and_old_versions_stay(spark, tmp_path):
     assert (later.read().count(), later.read(0).count()) == (3, 0)
 
 
+def test_a_journal_finds_its_last_record_at_every_length(spark, tmp_path):
+    journal, record = Journal(spark, str(tmp_path)), None
+    for _ in range(19):
+        assert journal.last() == record
+        record = journal.append(record, note="next")
+
+
 def test_of_two_writers_on_one_version_the_second_fails(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     base = table.overwrite(spark.range(1))
