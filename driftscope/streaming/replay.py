@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from driftscope.runtime import ROWS_PER_TASK
+from driftscope.runtime import ROWS_PER_TASK, task_count
 from driftscope.sources.journal import Folder, Journal
 
 # Even a short log takes more than one batch, so that a trial run also shows state being carried over.
