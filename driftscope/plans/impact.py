@@ -18,7 +18,7 @@ from driftscope.operators.sampling import SEED
 from driftscope.operators.windows import Windows
 from driftscope.plans.common import vector_windows, with_sections
 from driftscope.reporting import report
-from driftscope.runtime import materialize, output_path, store
+from driftscope.runtime import materialize, output_path, side_by_side, store
 from driftscope.sources.tables import Inputs, read_table, write_csv
 
 TRAINING_WINDOWS = 3
@@ -55,8 +55,7 @@ def frozen_classifier(
 ) -> DataFrame:
     """Train a sentiment classifier on the earliest windows, and score every usable vector with it."""
     windows = vector_windows(spark, inputs)
-    training = materialize(_examples(windows, inputs).where(F.col("window_id") <= training_windows))
-    classifier = fit_classifier(training, c)
+    classifier = fit_classifier(_examples(windows, inputs, training_windows), c)
     if classifier is None:
         return spark.createDataFrame([], "article_id long, p_positive double, prediction int")
     scored = classified(windows.docs.select("article_id", "embedding"), classifier)
@@ -73,15 +72,15 @@ def accuracy_study(
 ) -> DataFrame:
     """Track in every window the accuracy of a sentiment classifier trained on the first three."""
     windows = vector_windows(spark, inputs)
-    study = _accuracy(materialize(_examples(windows, inputs)))
-    return _conclude("accuracy_study", study, ["accuracy"], windows, output, first_window=_first_from(study, from_date))
+    study, scores = side_by_side(spark, lambda: _accuracy(_examples(windows, inputs)), lambda: _scores(windows))
+    return _conclude("accuracy_study", study, ["accuracy"], scores, output, first_window=_first_from(study, from_date))
 
 
 def accuracy_drop_study(spark: SparkSession, inputs: Inputs, *, output: str | None = None) -> DataFrame:
     """Measure how much accuracy each window loses with a strongly regularized classifier from the first."""
     windows = vector_windows(spark, inputs)
-    study = _accuracy_drop(materialize(_examples(windows, inputs)))
-    return _conclude("accuracy_drop_study", study, ["acc_drop"], windows, output)
+    study, scores = side_by_side(spark, lambda: _accuracy_drop(_examples(windows, inputs)), lambda: _scores(windows))
+    return _conclude("accuracy_drop_study", study, ["acc_drop"], scores, output)
 
 
 def topic_confidence_study(
@@ -89,27 +88,33 @@ def topic_confidence_study(
 ) -> DataFrame:
     """Without labels, track how well the first window's topics still fit each window."""
     windows = vector_windows(spark, inputs)
-    study = impact.confidence_by_window(windows, _clusters(windows, CLUSTERS, seed))
+    study, scores = side_by_side(spark, lambda: _confidence(windows, seed), lambda: _scores(windows))
     first_window = _first_from(study, from_date)
-    return _conclude("topic_confidence_study", study, CONFIDENCE_MEASURES, windows, output, first_window=first_window)
+    return _conclude("topic_confidence_study", study, CONFIDENCE_MEASURES, scores, output, first_window=first_window)
 
 
 def impact_correlation(spark: SparkSession, inputs: Inputs, *, seed: int = SEED) -> DataFrame:
     """Tell whether drift predicts model decay, by correlating the scores with the measures of all three studies."""
     windows = vector_windows(spark, inputs)
-    examples = materialize(_examples(windows, inputs))
-    confidence = impact.confidence_by_window(windows, _clusters(windows, CLUSTERS, seed))
-    measures = {"accuracy": _accuracy(examples).windows, "acc_drop": _accuracy_drop(examples).windows}
-    measures |= dict.fromkeys(CONFIDENCE_MEASURES, confidence.windows)
-    return impact.drift_correlations(score(consecutive(windows)), measures)
+    examples, scores = side_by_side(spark, lambda: _examples(windows, inputs), lambda: _scores(windows))
+    accuracy, drop, confidence = side_by_side(
+        spark, lambda: _accuracy(examples), lambda: _accuracy_drop(examples), lambda: _confidence(windows, seed)
+    )
+    measures = {"accuracy": accuracy.windows, "acc_drop": drop.windows}
+    return impact.drift_correlations(scores, measures | dict.fromkeys(CONFIDENCE_MEASURES, confidence.windows))
 
 
 def _label_tables(spark: SparkSession, inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, inputs, "articles"), read_table(spark, inputs, "labeled_articles")
 
 
-def _examples(windows: Windows, inputs: Inputs) -> DataFrame:
-    return labels.weighted_examples(windows, *_label_tables(windows.docs.sparkSession, inputs))
+def _examples(windows: Windows, inputs: Inputs, last_window: int | None = None) -> DataFrame:
+    examples = labels.weighted_examples(windows, *_label_tables(windows.docs.sparkSession, inputs))
+    return materialize(examples if last_window is None else examples.where(F.col("window_id") <= last_window))
+
+
+def _scores(windows: Windows) -> DataFrame:
+    return materialize(score(consecutive(windows)))
 
 
 def _clusters(windows: Windows, clusters: int, seed: int) -> DataFrame:
@@ -133,18 +138,22 @@ def _accuracy_drop(examples: DataFrame) -> Study:
     return replace(study, windows=rated)
 
 
+def _confidence(windows: Windows, seed: int) -> Study:
+    return impact.confidence_by_window(windows, _clusters(windows, CLUSTERS, seed))
+
+
 def _first_from(study: Study, day: str) -> dict[str, Any] | None:
     first = study.windows.where(F.col("window_start") >= date.fromisoformat(day)).orderBy("window_id").first()
     return first and first.asDict()
 
 
 def _conclude(
-    job: str, study: Study, measures: Sequence[str], windows: Windows, output: str | None, **findings: Any
+    job: str, study: Study, measures: Sequence[str], scores: DataFrame, output: str | None, **findings: Any
 ) -> DataFrame:
     """Save a study, and report its training and how its measures go with drift."""
     path = output_path(study.windows.sparkSession, output, f"{job}.csv")
     write_csv(study.windows, path)
-    correlations = impact.drift_correlations(score(consecutive(windows)), dict.fromkeys(measures, study.windows))
+    correlations = impact.drift_correlations(scores, dict.fromkeys(measures, study.windows))
     report(
         job,
         training_size=study.training_size,

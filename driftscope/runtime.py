@@ -6,13 +6,14 @@ import math
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
 from urllib.parse import urlparse
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -150,6 +151,13 @@ def _value_bytes(value: str, kind: T.DataType) -> str:
     return "8L"
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent steps, run at once so that the short jobs of one do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
 def task_count(spark: SparkSession, n_rows: int) -> int:
     """Partitions for CPU-heavy work on ``n_rows`` rows, which adaptive execution would size by bytes alone."""
     return max(spark.sparkContext.defaultParallelism, min(math.ceil(n_rows / ROWS_PER_TASK), MOST_TASKS))
