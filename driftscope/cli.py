@@ -49,8 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("driftscope", description="Detect, explain and monitor semantic drift.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
-        description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(name, help=_plain(job).splitlines()[0], description=_plain(job))
         _add_flags(command, job)
         tables = command.add_argument_group("input tables")
         tables.add_argument("--data", metavar="FOLDER", help="holds <table>.parquet for tables not named below")
@@ -76,16 +75,21 @@ def _options(target: Callable[..., Any]) -> dict[str, tuple[Any, Any]]:
     return {name: (kinds[name], option.default) for name, option in parameters if option.default is not option.empty}
 
 
-def _add_flags(command: argparse.ArgumentParser, target: Callable[..., Any]) -> None:
+def _add_flags(command: argparse.ArgumentParser, target: Callable[..., Any], title: str = "job options") -> None:
     """Options that only a program can give, such as DataFrames, get no flag."""
+    group = command.add_argument_group(title, _plain(target) if dataclasses.is_dataclass(target) else None)
     for name, (kind, default) in _options(target).items():
         shown = None if default is None else "default: %(default)s"
         if dataclasses.is_dataclass(kind):
-            _add_flags(command, kind)
+            _add_flags(command, kind, name)
         elif typing.get_origin(kind) is Sequence:
-            command.add_argument(_flag(name), type=typing.get_args(kind)[0], nargs="*", default=default, help=shown)
+            group.add_argument(_flag(name), type=typing.get_args(kind)[0], nargs="*", default=default, help=shown)
         elif kind in (int, float, str):
-            command.add_argument(_flag(name), type=kind, default=default, help=shown)
+            group.add_argument(_flag(name), type=kind, default=default, help=shown)
+
+
+def _plain(target: Callable[..., Any]) -> str:
+    return inspect.getdoc(target).replace("``", "")
 
 
 def _values(target: Callable[..., Any], arguments: dict[str, Any]) -> dict[str, Any]:

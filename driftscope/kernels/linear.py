@@ -23,6 +23,7 @@ class Classifier(NamedTuple):
     intercepts: np.ndarray
 
     def probabilities(self, vectors: np.ndarray) -> np.ndarray:
-        logits = self.scaler.scale(vectors) @ self.coefficients.T + self.intercepts
+        # Unlike a matrix product, this gives equal vectors the same bits wherever they stand in the batch.
+        logits = np.einsum("ij,kj->ik", self.scaler.scale(vectors), self.coefficients) + self.intercepts
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)

@@ -7,12 +7,10 @@ the summaries merged in a tree (:func:`summarize`, :func:`merge_parts`).
 
 from __future__ import annotations
 
-import io
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import batched, groupby
 from operator import itemgetter
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from driftscope.operators.arrays import from_cell, to_arrow, to_cells, to_matrix, to_numpy
 from driftscope.runtime import task_count
 
 CHUNK_ROWS = 4096
 MERGE_FAN_IN = 512
 ARTICLE_FIELDS = ("article_id", "embedding")
-# The type of a matrix that only tasks read. As bytes it is copied in one piece instead of number by number.
-MATRIX = "binary"
 _ROWS_PER_OUTPUT_BATCH = 128
 
 
@@ -78,7 +75,7 @@ def map_rows(
         for batch in batches:
             for start in range(0, batch.num_rows, _ROWS_PER_OUTPUT_BATCH):
                 rows = batch.slice(start, _ROWS_PER_OUTPUT_BATCH)
-                results = [function(*map(_from_arrow, row)) for row in zip(*(rows[name] for name in args))]
+                results = [function(*map(from_cell, row)) for row in zip(*(rows[name] for name in args))]
                 yield _result_batch([rows[name] for name in keep], results, arrow_schema)
 
     return frame.select(*dict.fromkeys([*keep, *args])).mapInArrow(apply, schema)
@@ -96,7 +93,7 @@ def map_columns(
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            results = map(to_arrow, function(*(_to_numpy(batch[name]) for name in args)))
+            results = map(to_arrow, function(*(to_numpy(batch[name]) for name in args)))
             yield pa.RecordBatch.from_arrays([*(batch[name] for name in keep), *results], schema=arrow_schema)
 
     return frame.select(*dict.fromkeys([*keep, *args])).mapInArrow(apply, schema)
@@ -129,7 +126,7 @@ def merge_parts(
     fields = [name for name in parts.columns if name not in (*keys, "chunk")]
 
     def summaries(run: pa.RecordBatch) -> Iterator[tuple]:
-        return (tuple(map(_from_arrow, row)) for row in zip(*(run[name] for name in fields)))
+        return (tuple(map(from_cell, row)) for row in zip(*(run[name] for name in fields)))
 
     def level(frame: DataFrame, by: list[str]) -> DataFrame:
         runs = frame.repartition(*by).sortWithinPartitions(*by, "chunk")
@@ -175,46 +172,5 @@ def result_schema(frame: DataFrame, keep: Sequence[str], returns: str) -> Struct
 
 
 def _result_batch(kept: list[pa.Array], results: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    computed = [_column(values, kind) for values, kind in zip(zip(*results), schema.types[len(kept) :], strict=True)]
+    computed = [to_cells(values, kind) for values, kind in zip(zip(*results), schema.types[len(kept) :], strict=True)]
     return pa.RecordBatch.from_arrays([*kept, *computed], schema=schema)
-
-
-def _column(values: Sequence[Any], kind: pa.DataType) -> pa.Array:
-    if pa.types.is_binary(kind):
-        return pa.array([_to_bytes(matrix) for matrix in values], kind)
-    if not pa.types.is_list(kind):
-        return pa.array(values, kind)
-    offsets = np.cumsum([0, *map(len, values)], dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.concat_arrays([to_arrow(v).cast(kind.value_type) for v in values]))
-
-
-def _to_bytes(matrix: np.ndarray) -> bytes:
-    np.save(buffer := io.BytesIO(), matrix, allow_pickle=False)
-    return buffer.getvalue()
-
-
-def to_arrow(values: np.ndarray) -> pa.Array:
-    """A vector as an array of numbers, or a matrix as an array of its rows."""
-    if values.ndim == 1:
-        return pa.array(values)
-    return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], values.ravel())
-
-
-def to_matrix(vectors: pa.ListArray) -> np.ndarray:
-    """Vectors of one width as the rows of a matrix, without copying."""
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1 if len(vectors) else 0)
-
-
-def _from_arrow(cell: pa.Scalar) -> Any:
-    if pa.types.is_binary(cell.type):
-        return np.load(io.BytesIO(cell.as_py()))
-    if not isinstance(cell, pa.ListScalar):
-        return cell.as_py()
-    return _to_numpy(cell.values)
-
-
-def _to_numpy(values: pa.Array) -> np.ndarray:
-    """Numbers as a vector, and vectors or whole matrices as the rows of one matrix."""
-    if pa.types.is_binary(values.type):
-        return np.concatenate([_from_arrow(matrix) for matrix in values])
-    return to_matrix(values) if pa.types.is_list(values.type) else values.to_numpy(zero_copy_only=False)

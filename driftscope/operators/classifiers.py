@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from driftscope import runtime
 from driftscope.kernels.kmeans import nearest
 from driftscope.kernels.linear import Classifier, Scaler
+from driftscope.operators.arrays import to_matrix
 from driftscope.operators.centroids import dimension_sums, mean_vectors
-from driftscope.operators.chunks import map_columns, to_matrix
+from driftscope.operators.chunks import map_columns
 from driftscope.runtime import Stored, task_count
 
 _EXAMPLES_PER_TASK = 25_000

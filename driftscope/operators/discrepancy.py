@@ -14,7 +14,8 @@ from driftscope.functions.numbers import denoised
 from driftscope.kernels.draws import resplit_sides
 from driftscope.kernels.features import FourierFeatures
 from driftscope.kernels.transport import squared_distances
-from driftscope.operators.chunks import CHUNK_ROWS, MATRIX, chunk_of, map_rows, merge_parts, pack, summarize
+from driftscope.operators.arrays import MATRIX
+from driftscope.operators.chunks import CHUNK_ROWS, chunk_of, map_rows, merge_parts, pack, summarize
 from driftscope.operators.comparisons import SIDE_SIZE, Comparisons
 from driftscope.operators.sampling import SEED
 from driftscope.runtime import store

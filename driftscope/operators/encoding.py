@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from driftscope.functions.numbers import is_finite
 from driftscope.functions.text import tokens
 from driftscope.functions.vectors import WIDTH, is_complete
-from driftscope.operators.chunks import map_columns, result_schema, to_arrow, to_matrix
+from driftscope.operators.arrays import to_arrow, to_matrix
+from driftscope.operators.chunks import map_columns, result_schema
 from driftscope.runtime import store
 
 NEUTRAL_POLARITY = 0.05

@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
-from driftscope.operators.chunks import result_schema, to_arrow
+from driftscope.operators.arrays import to_arrow
+from driftscope.operators.chunks import result_schema
 from driftscope.operators.encoding import unit_rows
 
 # Turns texts into a matrix with one row for each.

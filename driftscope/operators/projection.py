@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftscope.kernels.axes import comparison_axes, mean_squared_distance, merge_moments, moments_of, principal_axes
-from driftscope.operators.chunks import MATRIX, map_rows, merge_parts, pack, summarize, unpack
+from driftscope.operators.arrays import MATRIX
+from driftscope.operators.chunks import map_rows, merge_parts, pack, summarize, unpack
 from driftscope.operators.comparisons import LARGER_SIDE, SIDE_SIZE, Comparisons
 from driftscope.operators.windows import Windows
 from driftscope.runtime import Stored, materialize, store

@@ -17,16 +17,14 @@ from pyspark.sql import functions as F
 from driftscope.functions.numbers import ratio_or_zero
 from driftscope.kernels.axes import comparison_axes, mean_squared_distance, moments_of
 from driftscope.kernels.transport import nested_costs, quantile_cost, squared_distances
-from driftscope.operators.chunks import MATRIX, map_rows, merge_parts
+from driftscope.operators.chunks import map_rows
 from driftscope.operators.comparisons import LARGER_SIDE, SIDE_SIZE, Comparisons
+from driftscope.operators.farthest import NOMINEES_SCHEMA, largest_distances, nominees
 from driftscope.operators.ordering import with_position
 from driftscope.operators.projection import BLOCK_ROWS, Dealing, project
-from driftscope.runtime import Stored, cached, materialize, store, task_count
+from driftscope.runtime import cached, materialize, task_count
 
 SLAB_ROWS = 65_536
-# How many of its most remote points a side sends to all of the other side in the search for the largest distance.
-PROBES = 128
-_REMOTE_SCHEMA = f"reach array<double>, probes {MATRIX}"
 
 
 def line_transport(values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -69,18 +67,18 @@ def block_transport(pieces: DataFrame, comparisons: Comparisons, dealing: Dealin
     def solve(a: np.ndarray, b: np.ndarray, ids_a: np.ndarray, ids_b: np.ndarray, n_a: int, n_b: int) -> tuple:
         distances = squared_distances(a, b)
         costs = nested_costs(distances, ids_a if len(a) < n_a else None, ids_b if len(b) < n_b else None)
-        return *costs, *_remote(a, distances.max(axis=1))
+        return *costs, *nominees(a, distances)
 
     solved = materialize(
         map_rows(
             _blocks(pieces, comparisons, dealing),
             solve,
             ["a", "b", "ids_a", "ids_b", "n_a", "n_b"],
-            f"cost double, fall double, earlier_fall double, {_REMOTE_SCHEMA}",
+            f"cost double, fall double, earlier_fall double, {NOMINEES_SCHEMA}",
             keep=[*keys, "chunk"],
         )
     )
-    largest = _largest_distances(pieces, solved.select(*keys, "chunk", "reach", "probes"), comparisons, dealing)
+    largest = largest_distances(pieces, solved, keys, dealing.most_chunks(comparisons))
     costs = solved.groupBy(*keys).agg(_cost_at_full_size(dealing).alias("cost")).join(largest, keys)
     return costs.select(*keys, ratio_or_zero(F.col("cost"), F.col("max_sq_dist")).alias("wasserstein"))
 
@@ -106,7 +104,7 @@ def cost_scale(comparisons: Comparisons, axes: int, block_rows: int = BLOCK_ROWS
         return mean_squared_distance(moments_a, axes_a, moments_b, axes_b), largest
 
     def scan_block(a: np.ndarray, b: np.ndarray) -> tuple:
-        return _remote(a, squared_distances(a, b).max(axis=1))
+        return nominees(a, squared_distances(a, b))
 
     def small(part: Comparisons) -> DataFrame:
         return map_rows(part.whole(), measure, ["a", "b"], "mean_sq_dist double, max_sq_dist double", keep=keys)
@@ -114,8 +112,9 @@ def cost_scale(comparisons: Comparisons, axes: int, block_rows: int = BLOCK_ROWS
     def large(part: Comparisons) -> DataFrame:
         projection = project(part, axes, dealing=dealing)
         with cached(projection.pieces()) as pieces:
-            remote = map_rows(_blocks(pieces, part, dealing), scan_block, ["a", "b"], _REMOTE_SCHEMA, [*keys, "chunk"])
-            largest = _largest_distances(pieces, remote, part, dealing)
+            blocks = _blocks(pieces, part, dealing)
+            nominated = map_rows(blocks, scan_block, ["a", "b"], NOMINEES_SCHEMA, keep=[*keys, "chunk"])
+            largest = largest_distances(pieces, nominated, keys, dealing.most_chunks(part))
         return projection.fitted.frame.where("side = 'a'").select(*keys, "mean_sq_dist").join(largest, keys)
 
     scale = comparisons.by_size(2 * block_rows, small, large)
@@ -146,35 +145,3 @@ def _blocks(pieces: DataFrame, comparisons: Comparisons, dealing: Dealing) -> Da
     # Spark's size estimates ignore the length of arrays, so it must not choose to broadcast the chunks.
     blocks = in_lanes("a").join(in_lanes("b").hint("merge"), keys)
     return blocks.withColumn("chunk", F.greatest("chunk_a", "chunk_b"))
-
-
-def _remote(points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The points that reach farthest to the other side, with that reach. Copies take up only one place."""
-    distinct, where = np.unique(reach, return_index=True)
-    return distinct[-PROBES:], points[where[-PROBES:]]
-
-
-def _largest_distances(pieces: DataFrame, remote: DataFrame, comparisons: Comparisons, dealing: Dealing) -> DataFrame:
-    """``max_sq_dist`` between the sides, starting from the points of side a that were remote within their blocks.
-
-    One side's remote points are measured against the whole other side, which yields that side's remote points.
-    The sides take turns until neither lengthens any comparison's largest distance.
-    """
-    keys, most_blocks = comparisons.sized_keys, dealing.most_chunks(comparisons)
-
-    def merge(left: tuple, right: tuple) -> tuple:
-        return _remote(np.concatenate([left[1], right[1]]), np.concatenate([left[0], right[0]]))
-
-    def probe(coords: np.ndarray, probes: np.ndarray) -> tuple:
-        return _remote(coords, squared_distances(probes, coords).max(axis=0))
-
-    def best_of(parts: DataFrame) -> Stored:
-        return store(merge_parts(parts, keys, merge, most_blocks), length=F.expr("nvl(sum(log(array_max(reach))), 0)"))
-
-    best, side, turns, lengthened = best_of(remote), "b", 0, True
-    while lengthened or turns < 2:
-        opposite = best.attach_skewed(pieces.where(F.col("side") == side), keys, F.col(f"n_{side}"))
-        better = best_of(map_rows(opposite, probe, ["coords", "probes"], _REMOTE_SCHEMA, keep=[*keys, "chunk"]))
-        lengthened = better.figures["length"] > best.figures["length"] + 1e-3
-        best, side, turns = better, "a" if side == "b" else "b", turns + 1
-    return best.frame.select(*keys, F.greatest(F.array_max("reach"), F.lit(0.0)).alias("max_sq_dist"))

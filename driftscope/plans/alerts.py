@@ -26,7 +26,11 @@ from driftscope.sources.tables import Inputs, read_score_log, read_table, write_
 def adaptive_alerts(
     spark: SparkSession, inputs: Inputs, *, output: str | None = None, baseline: int = 5, multiplier: float = 2.0
 ) -> DataFrame:
-    """Flag the scores that rise above a rolling baseline of their own feed, and save the alert table."""
+    """Flag the scores that rise above a rolling baseline of their own feed, and save the alert table.
+
+    The threshold is the mean of the ``baseline`` scores before, plus ``multiplier`` times their deviation. The log
+    may be Parquet or CSV. Reports how many pairs alert.
+    """
     scores = _current(spark, inputs).select(*FEED, "pair", "window_start", "wkcs")
     path = output_path(spark, output, "adaptive_alerts.csv")
     figures = {"n_pairs": F.count("*"), "n_alerts": F.count_if("alert")}
@@ -36,7 +40,10 @@ def adaptive_alerts(
 
 
 def live_threshold(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Apply the live monitor's rule, with its warm-up and its guard against flat baselines, to stored scores."""
+    """Apply the live monitor's rule, with its warm-up and its guard against flat baselines, to stored scores.
+
+    The threshold is the mean plus two deviations of the four scores before. A feed's first two never alert.
+    """
     return feed_alerts(_current(spark, inputs).select(*FEED, "pair", "wkcs"), LiveRule())
 
 
@@ -47,26 +54,38 @@ def fixed_threshold(spark: SparkSession, inputs: Inputs, *, threshold: float = F
 
 
 def alert_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """List the alerting pairs of all feeds with readable labels."""
+    """List the alerting pairs of all feeds with readable labels.
+
+    Each row names both windows' start dates and the month, beside the adaptive threshold and the z-score.
+    """
     return reports.labelled_alerts(_alerts(spark, inputs))
 
 
 def drift_summary(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Sum up each feed: its mean score, its peak and calmest pairs, and how many pairs and alerts it has."""
+    """Sum up each feed: its mean score, its peak and calmest pairs, and how many pairs and alerts it has.
+
+    Alerts are those of the adaptive rule. Of equal scores, the lowest pair is named.
+    """
     return reports.summarize_feeds(_alerts(spark, inputs))
 
 
 def metric_series(
     spark: SparkSession, inputs: Inputs, *, metrics: Sequence[str] = ("wkcs", "wasserstein", "kl_divergence")
 ) -> DataFrame:
-    """Reshape the scores into one dated series per feed and measure, for charts."""
+    """Reshape the scores into one dated series per feed and measure, for charts.
+
+    A missing or non-finite value gives no row.
+    """
     return reports.metric_series(_current(spark, inputs), metrics)
 
 
 def metric_correlation(
     spark: SparkSession, inputs: Inputs, *, metrics: Sequence[str] = ("cosine", "wasserstein", "kl_divergence")
 ) -> DataFrame:
-    """Show for each feed how closely each simpler measure follows the composite score."""
+    """Show for each feed how closely each simpler measure follows the composite score.
+
+    The Pearson correlation is null where a feed has fewer than two finite values or is stuck at one.
+    """
     return reports.metric_correlations(_current(spark, inputs), metrics)
 
 
@@ -76,22 +95,35 @@ def recent_pairs(spark: SparkSession, inputs: Inputs, *, count: int = 10) -> Dat
 
 
 def monitor_status(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Give each feed's progress, alert count, latest score and last update."""
+    """Give each feed's progress, alert count, latest score and last update.
+
+    A feed is complete once every pair up to its highest has a current score. Alerts are those of the live rule.
+    """
     return reports.monitor_status(read_score_log(spark, inputs))
 
 
 def first_window_asof(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """For the date of each known event, look up the feed's first scored window that starts on or after it."""
+    """For the date of each known event, look up the feed's first scored window that starts on or after it.
+
+    An event after the feed's last window keeps its row, with nulls.
+    """
     return reports.first_windows_from(_current(spark, inputs), read_table(spark, inputs, "known_events"))
 
 
 def alert_hits(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """List the alerts that coincide with a known event."""
+    """List the alerts that coincide with a known event.
+
+    The alert must come from the adaptive rule, in the very feed and pair of the event.
+    """
     return evaluation.hits(_alerts(spark, inputs), read_table(spark, inputs, "known_events"))
 
 
 def detector_precision_recall(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Rate the adaptive, live, fixed and kernel rules against the known events of each feed."""
+    """Rate the adaptive, live, fixed and kernel rules against the known events of each feed.
+
+    The fixed rule alerts above 2 and the kernel rule above 0.05. Events in pairs that were never scored lower
+    recall.
+    """
     known = evaluation.known_pairs(read_table(spark, inputs, "known_events"))
     flags = evaluation.detector_flags(_current(spark, inputs)).join(known, evaluation.FEED_PAIR, "full")
     return evaluation.rate_detectors(flags, FEED, ["adaptive", "live", "fixed", "mmd"])
@@ -100,7 +132,10 @@ def detector_precision_recall(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def threshold_backtest(
     spark: SparkSession, inputs: Inputs, *, baselines: Sequence[int] = (3, 5, 8), multipliers: Sequence[int] = (1, 2, 3)
 ) -> DataFrame:
-    """Tune the adaptive rule, by rating several baseline lengths and multipliers against the known events."""
+    """Tune the adaptive rule, by rating several baseline lengths and multipliers against the known events.
+
+    One row per setting, with precision and recall over all feeds together.
+    """
     events = read_table(spark, inputs, "known_events")
     return evaluation.backtest(_current(spark, inputs), events, baselines, multipliers)
 

@@ -18,7 +18,11 @@ from driftscope.sources.window_store import read_windows, write_windows
 
 
 def corpus_clean(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Keep the articles that have both a text and a readable time."""
+    """Keep the articles that have both a text and a readable time.
+
+    A time is ``yyyy-MM-dd``, optionally with a space or ``T`` and ``HH:mm:ss``, in UTC. Blank and repeated texts
+    stay. Reports how many articles were kept and dropped.
+    """
     articles = read_table(spark, inputs, "articles")
     counts = corpus.profile(articles).select("n_rows", "n_kept").first()
     report("corpus_clean", n_kept=counts.n_kept, n_dropped=counts.n_rows - counts.n_kept)
@@ -26,7 +30,10 @@ def corpus_clean(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def corpus_profile(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Give the size and time range of the corpus, as a check before a run."""
+    """Give the size and time range of the corpus, as a check before a run.
+
+    One row: all articles, those that cleaning keeps, and the first and last time among the kept.
+    """
     return corpus.profile(read_table(spark, inputs, "articles"))
 
 
@@ -38,19 +45,29 @@ def time_slice(spark: SparkSession, inputs: Inputs, *, start: str = "2023-04-16"
 def corpus_windows(
     spark: SparkSession, inputs: Inputs, *, size_days: int = 30, step_days: int = 15, min_docs: int = 10
 ) -> DataFrame:
-    """List the complete sliding windows of the corpus that hold enough articles."""
+    """List the complete sliding windows of the corpus that hold enough articles.
+
+    Windows start from the earliest article, time of day included, and exclude their end. One that would end after
+    the latest article does not exist. The others are numbered from 1.
+    """
     articles = corpus.clean(read_table(spark, inputs, "articles"))
     return Windows.of(articles, WindowRule(size_days, step_days, min_docs)).catalog.frame.select(*WINDOW_COLUMNS)
 
 
 def embed_text(spark: SparkSession, inputs: Inputs, *, weights: DataFrame | None = None) -> DataFrame:
-    """Embed every article that has a text with a word encoder: ``weights``, or the ``token_vectors`` table."""
+    """Embed every article that has a text with a word encoder: ``weights``, or the ``token_vectors`` table.
+
+    The embedding is the sum of the known words' weights at length 1, or all zeros; ``n_known`` counts those words.
+    """
     weights = read_table(spark, inputs, "token_vectors") if weights is None else weights
     return WordEncoder(weights, vector_width(spark))(_texts(spark, inputs))
 
 
 def embed_text_neural(spark: SparkSession, inputs: Inputs, *, neural: NeuralModel = NeuralModel()) -> DataFrame:
-    """Embed every article that has a text with a pretrained neural encoder, which the caller supplies."""
+    """Embed every article that has a text with a pretrained neural encoder, which the caller supplies.
+
+    Each task loads the model once and feeds it batches of whole texts.
+    """
     return embed_with_model(_texts(spark, inputs), neural.loader(spark))
 
 
@@ -68,7 +85,10 @@ def embed_articles(
 def embed_windows(
     spark: SparkSession, inputs: Inputs, *, output: str | None = None, neural: NeuralModel = NeuralModel()
 ) -> DataFrame:
-    """Embed the corpus and store the vectors by time window. A rerun replaces the store."""
+    """Embed the corpus and store the vectors by time window. A rerun replaces the store.
+
+    Returns the store: one row per window and article, with the window's bounds.
+    """
     windows = _embedded_windows(spark, inputs, neural)
     path = output_path(spark, output, "window_embeddings")
     n_vectors = write_windows(windows.members, path)
@@ -87,7 +107,10 @@ def stored_window_drift(
 def corpus_drift_run(
     spark: SparkSession, inputs: Inputs, *, axes: int = 50, neural: NeuralModel = NeuralModel()
 ) -> DataFrame:
-    """Go from raw text to drift scores in one run: clean, window, embed and score."""
+    """Go from raw text to drift scores in one run: clean, window, embed and score.
+
+    One row per pair of consecutive windows, scores at 4 decimals. Reports the clean articles and the peak pair.
+    """
     windows = _embedded_windows(spark, inputs, neural)
     pairs = consecutive(windows.with_docs(materialize(windows.docs)))
     scores = dated(rounded(score(pairs, Scoring(axes))))
@@ -97,7 +120,11 @@ def corpus_drift_run(
 def sentiment_labels(
     spark: SparkSession, inputs: Inputs, *, output: str | None = None, lexicon: DataFrame | None = None
 ) -> DataFrame:
-    """Write the articles that a lexicon finds positive or negative: ``lexicon``, or the ``polarity_lexicon`` table."""
+    """Write the articles that a lexicon finds positive or negative: ``lexicon``, or the ``polarity_lexicon`` table.
+
+    An article's polarity is the mean over its lexicon words. Above 0.05 it is labelled 1 and below -0.05 it is
+    labelled 0; all others are left out. An unreadable date only gives a null time.
+    """
     articles = corpus.with_time(read_table(spark, inputs, "articles")).select("article_id", "published_at", "text")
     lexicon = read_table(spark, inputs, "polarity_lexicon") if lexicon is None else lexicon
     labelled = label_sentiment(spread(articles, "article_id"), lexicon)
@@ -109,7 +136,10 @@ def sentiment_labels(
 
 
 def ngram_vocabulary(spark: SparkSession, inputs: Inputs, *, min_docs: int = 2) -> DataFrame:
-    """Count the words and two-word phrases, without stop words, from which topics are described."""
+    """Count the words and two-word phrases, without stop words, from which topics are described.
+
+    One row per term found in ``min_docs`` articles. Phrases are formed after the stop words have been removed.
+    """
     return vocabulary(_texts(spark, inputs), read_table(spark, inputs, "stop_words"), min_docs)
 
 

@@ -25,12 +25,18 @@ from driftscope.sources.tables import Inputs, write_csv
 
 
 def mmd_scores(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Detect drift away from the first window by the maximum mean discrepancy over all vectors."""
+    """Detect drift away from the first window by the maximum mean discrepancy over all vectors.
+
+    Pair p sets window p + 1 against window 1, with the kernel exp(-squared distance / 2). Above 0.05 it alerts.
+    """
     return _from_first(vector_windows(spark, inputs)).withColumn("alert", exceeds("mmd", MMD_THRESHOLD))
 
 
 def mmd_head_scores(spark: SparkSession, inputs: Inputs, *, size: int = 50) -> DataFrame:
-    """Warn early, by comparing the opening articles of each window with those of the first."""
+    """Warn early, by comparing the opening articles of each window with those of the first.
+
+    The discrepancy is exact and shown at 4 decimals. It alerts if it is above 0.05 before rounding.
+    """
     windows = vector_windows(spark, inputs)
     measured = exact_discrepancies(narrowed(against_first(windows), earliest_members(windows, size), size))
     return measured.withColumns({"mmd_score": F.bround("mmd", 4), "alert": exceeds("mmd", MMD_THRESHOLD)}).drop("mmd")
@@ -39,7 +45,11 @@ def mmd_head_scores(spark: SparkSession, inputs: Inputs, *, size: int = 50) -> D
 def mmd_permutation_test(
     spark: SparkSession, inputs: Inputs, *, resplits: int = RESPLITS, seed: int = SEED
 ) -> DataFrame:
-    """Test whether each later window could come from the same distribution as the first."""
+    """Test whether each later window could come from the same distribution as the first.
+
+    The kernel's bandwidth is the median squared distance within window 1. ``p_value`` is the share of random
+    resplits of both windows that differ at least as much, and below 0.05 it means drift.
+    """
     windows = vector_windows(spark, inputs)
     bandwidth = median_bandwidth(windows.first_members, windows.first_size)
     return permutation_test(against_first(windows), bandwidth, resplits, seed)
@@ -48,7 +58,10 @@ def mmd_permutation_test(
 def detector_comparison(
     spark: SparkSession, inputs: Inputs, *, output: str | None = None, known_pairs: Sequence[int] = (6, 9, 14, 15)
 ) -> DataFrame:
-    """Compare the composite alert with the kernel detector, and rate both against the pairs of known events."""
+    """Compare the composite alert with the kernel detector, and rate both against the pairs of known events.
+
+    Saves one row per pair with flags of 0 or 1, and reports each detector's alerts, precision and recall.
+    """
     windows = vector_windows(spark, inputs)
     alerts = series_alerts(score(consecutive(windows)), AdaptiveRule())
     comparison = materialize(

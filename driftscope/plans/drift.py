@@ -35,7 +35,11 @@ def drift_scores(
     size_days: int = 30,
     step_days: int = 15,
 ) -> DataFrame:
-    """Score the drift between all consecutive windows, and save the series."""
+    """Score the drift between all consecutive windows, and save the series.
+
+    One row per pair, from all its vectors and unrounded. The transport cost falls as windows grow, so read it
+    together with their sizes ``n_a`` and ``n_b``. Reports the mean, highest and lowest score.
+    """
     pairs = vector_pairs(spark, inputs, WindowRule(size_days, step_days))
     path = output_path(spark, output, "drift_scores.csv")
     scores = score(pairs, Scoring(axes, transport_weight, divergence_weight))
@@ -45,7 +49,10 @@ def drift_scores(
 
 
 def drift_alert_run(spark: SparkSession, inputs: Inputs, *, output: str | None = None) -> DataFrame:
-    """Run the whole monitor: stored vectors to drift scores and adaptive alerts, both saved, and a summary."""
+    """Run the whole monitor: stored vectors to drift scores and adaptive alerts, both saved, and a summary.
+
+    Scores are rounded to 4 decimals, and each is judged against the five before it.
+    """
     windows = vector_windows(spark, inputs)
     scores = rounded(score(consecutive(windows)))
     alerts = reported(
@@ -61,12 +68,19 @@ def drift_alert_run(spark: SparkSession, inputs: Inputs, *, output: str | None =
 
 
 def reduced_drift_scores(spark: SparkSession, inputs: Inputs, *, axes: int = REDUCED_AXES) -> DataFrame:
-    """Score all consecutive windows on fewer axes, and mark the peak."""
+    """Score all consecutive windows on fewer axes, and mark the peak.
+
+    Scores have 4 decimals. ``is_peak`` is true for exactly one pair, the earliest of those that score highest.
+    """
     return mark_peak(dated(rounded(score(vector_pairs(spark, inputs), Scoring(axes)))))
 
 
 def sampled_drift_scores(spark: SparkSession, inputs: Inputs, *, size: int = 200, seed: int = SEED) -> DataFrame:
-    """Estimate drift quickly from a seeded sample of each window, and list the articles drawn."""
+    """Estimate drift quickly from a seeded sample of each window, and list the articles drawn.
+
+    Axes are fitted to the drawn vectors alone, whereas ``n_a`` and ``n_b`` are the sizes of the whole windows. The
+    scores are comparable with one another, but not with those over all vectors.
+    """
     windows = vector_windows(spark, inputs)
     pairs = consecutive(windows)
     drawn = narrowed(pairs, materialize(sample_members(windows, size, seed)), size)
@@ -77,7 +91,10 @@ def sampled_drift_scores(spark: SparkSession, inputs: Inputs, *, size: int = 200
 def jitter_stability(
     spark: SparkSession, inputs: Inputs, *, rounds: int = 3, noise: float = 0.001, seed: int = SEED
 ) -> DataFrame:
-    """Show how much each score moves when a little noise is added to the earlier window."""
+    """Show how much each score moves when a little noise is added to the earlier window.
+
+    Every round refits the axes. One row per pair lists its rounds' scores, their mean and their deviation.
+    """
     windows = vector_windows(spark, inputs)
     pairs = consecutive(windows.with_docs(spread(windows.docs, "article_id")))
     scores = dated(rounded(score(jittered(pairs, rounds, noise, seed), Scoring(REDUCED_AXES))))
@@ -87,7 +104,10 @@ def jitter_stability(
 
 
 def baseline_comparison(spark: SparkSession, inputs: Inputs, *, output: str | None = None) -> DataFrame:
-    """Set centroid cosine, transport alone and divergence alone beside the composite score."""
+    """Set centroid cosine, transport alone and divergence alone beside the composite score.
+
+    Saves the table and reports how each of them correlates with the composite, which shows what the composite adds.
+    """
     windows = vector_windows(spark, inputs)
     cosines = consecutive_distances(_centroids(windows)).select("pair", "cosine")
     labelled = score(consecutive(windows)).withColumn("window_label", pair_label("window_start", "next_window_start"))
@@ -101,7 +121,10 @@ def baseline_comparison(spark: SparkSession, inputs: Inputs, *, output: str | No
 
 
 def centroid_cosine(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Measure drift cheaply, as the cosine distance between the mean embeddings of consecutive windows."""
+    """Measure drift cheaply, as the cosine distance between the mean embeddings of consecutive windows.
+
+    The distance lies between 0 and 2, and is null if either mean is all zeros.
+    """
     return window_size_sweep(spark, inputs, sizes=[30], steps=[15]).select("pair", "n_a", "n_b", "cosine")
 
 
@@ -110,25 +133,39 @@ def window_size_sweep(
         7, 7, 15, 30, 15
     )
 ) -> DataFrame:
-    """Compare centroid drift under several window sizes, each with its step in days, to choose a setting."""
+    """Compare centroid drift under several window sizes, each with its step in days, to choose a setting.
+
+    All settings share one pass over the vectors. A step equal to the size gives tumbling windows.
+    """
     vectors = stored_vectors(spark, inputs)
     rules = [WindowRule(size, step) for size, step in zip(sizes, steps, strict=True)]
     return consecutive_distances(window_centroids(vectors, TimeSpan.of(vectors), rules))
 
 
 def pair_histogram(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Show how both windows of each pair are distributed along their first principal axis."""
+    """Show how both windows of each pair are distributed along their first principal axis.
+
+    49 equal bins cover both sides' values, with their counts and smoothed shares. A pair without spread has none.
+    """
     return histogram_bins(first_axis_histograms(vector_pairs(spark, inputs)), ["pair"])
 
 
 def pair_divergence(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Measure drift as the Kullback-Leibler divergence along the first principal axis."""
+    """Measure drift as the Kullback-Leibler divergence along the first principal axis.
+
+    It runs from the earlier window's histogram to the later one's, and is large where the later one leaves bins
+    empty.
+    """
     counted = first_axis_histograms(vector_pairs(spark, inputs))
     return counted.select("pair", "n_a", "n_b", kl_divergence().alias("kl_divergence"))
 
 
 def transport_costs(spark: SparkSession, inputs: Inputs, *, axes: int = 50) -> DataFrame:
-    """Give the scale of each pair's transport problem, against which its optimal cost can be read."""
+    """Give the scale of each pair's transport problem, against which its optimal cost can be read.
+
+    Costs are divided by ``max_sq_dist``, the largest squared distance between the sides. ``mean_cost`` is what
+    matching the sides at random would cost.
+    """
     return cost_scale(vector_pairs(spark, inputs), axes)
 
 
@@ -138,13 +175,19 @@ def first_axis_drift(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def shared_axis_drift(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Score each pair on one axis common to both windows, so that a mere turning of axes is not taken for drift."""
+    """Score each pair on one axis common to both windows, so that a mere turning of axes is not taken for drift.
+
+    The axis is the first principal axis of both windows' vectors together.
+    """
     scores = score(vector_pairs(spark, inputs), replace(FIRST_AXIS, shared_axes=True))
     return scores.select("pair", "n_a", "n_b", *MEASURES)
 
 
 def reference_drift(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Measure each later window against the first, to catch slow drift that neighbouring windows hide."""
+    """Measure each later window against the first, to catch slow drift that neighbouring windows hide.
+
+    One row per later window, with the first-axis score and the cosine distance of the centroids.
+    """
     windows = vector_windows(spark, inputs)
     scores = score(against_first(windows), FIRST_AXIS).selectExpr("pair + 1 AS window_id", "n_a", "n_b", *MEASURES)
     joined = distances_from_first(_centroids(windows)).join(scores, "window_id")
@@ -152,7 +195,10 @@ def reference_drift(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def outlet_drift_alerts(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Monitor every outlet as a series of its own, with first-axis scores and adaptive alerts."""
+    """Monitor every outlet as a series of its own, with first-axis scores and adaptive alerts.
+
+    Outlets share the windows of the whole corpus. Each pairs up those in which it has at least 10 articles.
+    """
     scores = score(consecutive(vector_windows(spark, inputs), by=["outlet"]), FIRST_AXIS).drop("window_end")
     return series_alerts(scores, AdaptiveRule(), ["outlet"]).select(*scores.columns, "alert")
 

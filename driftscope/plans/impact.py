@@ -32,12 +32,19 @@ def label_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def label_join(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Attach the sentiment labels, which have no id, to the stored vectors of each window by their text."""
+    """Attach the sentiment labels, which have no id, to the stored vectors of each window by their text.
+
+    In each window that holds its time, a label goes to the earliest member with exactly its text. Repeated and
+    conflicting labels each keep their row.
+    """
     return labels.matched_labels(vector_windows(spark, inputs), *_label_tables(spark, inputs))
 
 
 def standardize_vectors(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Scale all embeddings by the first window's means and deviations, as a frozen model would see them."""
+    """Scale all embeddings by the first window's means and deviations, as a frozen model would see them.
+
+    A dimension that is constant in the first window is only centred. Without windows there are no rows.
+    """
     windows = vector_windows(spark, inputs)
     scaler = impact.first_window_scaler(windows)
     if scaler is None:
@@ -46,14 +53,21 @@ def standardize_vectors(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def cluster_labels(spark: SparkSession, inputs: Inputs, *, clusters: int = CLUSTERS, seed: int = SEED) -> DataFrame:
-    """Cluster the first window into topics that can serve as labels where there are none."""
+    """Cluster the first window into topics that can serve as labels where there are none.
+
+    One row per member, with its k-means cluster and squared distance to that cluster's mean. Reports the sizes.
+    """
     return _clusters(vector_windows(spark, inputs), clusters, seed).select("article_id", "cluster_id", "sq_dist")
 
 
 def frozen_classifier(
     spark: SparkSession, inputs: Inputs, *, training_windows: int = TRAINING_WINDOWS, c: float = 1.0
 ) -> DataFrame:
-    """Train a sentiment classifier on the earliest windows, and score every usable vector with it."""
+    """Train a sentiment classifier on the earliest windows, and score every usable vector with it.
+
+    The model is a logistic regression, the more regularized the smaller ``c``. It needs labels of both classes;
+    otherwise there are no rows.
+    """
     windows = vector_windows(spark, inputs)
     classifier = fit_classifier(_examples(windows, inputs, training_windows), c)
     if classifier is None:
@@ -63,21 +77,31 @@ def frozen_classifier(
 
 
 def class_centroid_distance(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Track how far each window lies from the first window's section centroids, and how often the nearest is right."""
+    """Track how far each window lies from the first window's section centroids, and how often the nearest is right.
+
+    Distances are measured after scaling by the first window. Accuracy is over the members that have a section.
+    """
     return impact.centroid_fit_by_window(with_sections(vector_windows(spark, inputs), inputs), "section")
 
 
 def accuracy_study(
     spark: SparkSession, inputs: Inputs, *, output: str | None = None, from_date: str = "2023-10-01"
 ) -> DataFrame:
-    """Track in every window the accuracy of a sentiment classifier trained on the first three."""
+    """Track in every window the accuracy of a sentiment classifier trained on the first three.
+
+    Saves one row per window with at least five labels, the three worst ranked. Reports the training, the
+    correlation with drift, and the first window from ``from_date`` on.
+    """
     windows = vector_windows(spark, inputs)
     study, scores = side_by_side(spark, lambda: _accuracy(_examples(windows, inputs)), lambda: _scores(windows))
     return _conclude("accuracy_study", study, ["accuracy"], scores, output, first_window=_first_from(study, from_date))
 
 
 def accuracy_drop_study(spark: SparkSession, inputs: Inputs, *, output: str | None = None) -> DataFrame:
-    """Measure how much accuracy each window loses with a strongly regularized classifier from the first."""
+    """Measure how much accuracy each window loses with a strongly regularized classifier from the first.
+
+    Saves one row per window with at least five labels. Reports the training and the correlation with drift.
+    """
     windows = vector_windows(spark, inputs)
     study, scores = side_by_side(spark, lambda: _accuracy_drop(_examples(windows, inputs)), lambda: _scores(windows))
     return _conclude("accuracy_drop_study", study, ["acc_drop"], scores, output)
@@ -86,7 +110,12 @@ def accuracy_drop_study(spark: SparkSession, inputs: Inputs, *, output: str | No
 def topic_confidence_study(
     spark: SparkSession, inputs: Inputs, *, output: str | None = None, seed: int = SEED, from_date: str = "2023-10-01"
 ) -> DataFrame:
-    """Without labels, track how well the first window's topics still fit each window."""
+    """Without labels, track how well the first window's topics still fit each window.
+
+    A classifier learns that window's clusters. Falling confidence, rising entropy and a growing distance to the
+    predicted cluster's centre all mean that the topics have aged. Saves the table and reports how it goes with
+    drift.
+    """
     windows = vector_windows(spark, inputs)
     study, scores = side_by_side(spark, lambda: _confidence(windows, seed), lambda: _scores(windows))
     first_window = _first_from(study, from_date)
@@ -94,7 +123,11 @@ def topic_confidence_study(
 
 
 def impact_correlation(spark: SparkSession, inputs: Inputs, *, seed: int = SEED) -> DataFrame:
-    """Tell whether drift predicts model decay, by correlating the scores with the measures of all three studies."""
+    """Tell whether drift predicts model decay, by correlating the scores with the measures of all three studies.
+
+    ``confirmed`` is true if accuracy correlates below -0.2, or its drop above 0.3. The other measures get no
+    verdict.
+    """
     windows = vector_windows(spark, inputs)
     examples, scores = side_by_side(spark, lambda: _examples(windows, inputs), lambda: _scores(windows))
     accuracy, drop, confidence = side_by_side(

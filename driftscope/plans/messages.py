@@ -48,22 +48,34 @@ def publish_articles(
 
 
 def message_decode(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Parse the JSON messages of all topics into typed columns. A bad payload gives nulls and never fails the job."""
+    """Parse the JSON messages of all topics into typed columns. A bad payload gives nulls and never fails the job.
+
+    Timestamps are milliseconds on the live topic and seconds on any other. An unfit field is null by itself.
+    """
     return messages.decode(spread(read_table(spark, inputs, "news_messages"), *messages.RECORD_ID))
 
 
 def message_bounded_scan(
     spark: SparkSession, inputs: Inputs, *, topic: str = ARTICLE_TOPIC, count: int = 1000
 ) -> DataFrame:
-    """Preview a topic by its first records."""
+    """Preview a topic by its first records.
+
+    Records count in order of arrival, malformed ones included, and show the start of their text.
+    """
     return messages.preview(read_table(spark, inputs, "news_messages").where(F.col("topic") == topic), count)
 
 
 def batch_profile(spark: SparkSession, inputs: Inputs, *, size: int = 200) -> DataFrame:
-    """Describe each run of consecutive messages by its size and the range of article dates in it."""
+    """Describe each run of consecutive messages by its size and the range of article dates in it.
+
+    Runs follow the offsets within each topic and partition. Only the last of them can be short.
+    """
     return messages.batch_profile(message_decode(spark, inputs), size)
 
 
 def late_message_audit(spark: SparkSession, inputs: Inputs, *, lateness_minutes: int = LATENESS_MINUTES) -> DataFrame:
-    """Show how many messages each event-time window stands to lose under a limit on lateness."""
+    """Show how many messages each event-time window stands to lose under a limit on lateness.
+
+    A message is late for a window if its topic had by then received one that far past the window's end.
+    """
     return messages.lateness_audit(message_decode(spark, inputs), lateness_minutes)

@@ -31,7 +31,10 @@ def alert_table_snapshot(
     earlier_runs: Sequence[str] = EARLIER_RUNS,
     table_format: str = "parquet",
 ) -> DataFrame:
-    """Publish the alert table as of each earlier run and as of now, as versions, and read the latest back."""
+    """Publish the alert table as of each earlier run and as of now, as versions, and read the latest back.
+
+    An earlier run sees only the scores logged before its time. ``table_format`` is ``parquet`` or ``delta``.
+    """
     latest = _publish_alerts(spark, inputs, output, earlier_runs, table_format).read()
     report("alert_table_snapshot", n_rows=latest.count())
     return latest
@@ -52,7 +55,11 @@ def alert_table_history(
 def score_upsert(
     spark: SparkSession, inputs: Inputs, *, output: str | None = None, cuts: Sequence[str] = DELIVERY_CUTS
 ) -> DataFrame:
-    """Merge the score log, in deliveries cut at the given times, into a table of the latest score per pair."""
+    """Merge the score log, in deliveries cut at the given times, into a table of the latest score per pair.
+
+    The latest row wins whole, with non-finite measures as null. Each delivery makes a version, and merging one
+    again or out of order changes nothing.
+    """
     table = VersionedTable(spark, output_path(spark, output, "latest_scores"))
     for delivery in _deliveries(read_score_log(spark, inputs), "computed_at", cuts):
         merge_scores(table, delivery)
@@ -62,7 +69,11 @@ def score_upsert(
 def incremental_drift_refresh(
     spark: SparkSession, inputs: Inputs, *, output: str | None = None, cuts: Sequence[str] = DELIVERY_CUTS
 ) -> DataFrame:
-    """Load the vectors as they were embedded, rescoring only touched pairs; returns the table after each load."""
+    """Load the vectors as they were embedded, rescoring only touched pairs; returns the table after each load.
+
+    Loads are cut at the given times. Every version equals a full first-axis run with adaptive alerts. Run again
+    with the same ``output``, the job skips finished loads and redoes an unfinished one.
+    """
 
     def with_alerts(series: DataFrame) -> DataFrame:
         return series_alerts(series, AdaptiveRule())
@@ -80,7 +91,11 @@ def incremental_drift_refresh(
 def live_drift_feed(
     spark: SparkSession, inputs: Inputs, *, output: str | None = None, axes: int = 30, pairs_per_step: int = 16
 ) -> DataFrame:
-    """Score the pairs in order and publish them, with live alerts, to a feed that monitors can read meanwhile."""
+    """Score the pairs in order and publish them, with live alerts, to a feed that monitors can read meanwhile.
+
+    The feed holds JSON records, the alerts on their own, and the run's status. A restart goes on with the first
+    pair that is missing.
+    """
     path = output_path(spark, output, "live_feed")
     feed = LiveFeed(spark, path)
     fill_feed(feed, vector_windows(spark, inputs), Scoring(axes), pairs_per_step)

@@ -28,13 +28,18 @@ _STREAM_SCORES_SCHEMA = (
 
 
 def stream_ingest(
-    spark: SparkSession, inputs: Inputs, *, topic: str = ARTICLE_TOPIC, stream: StreamOptions = StreamOptions()
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    topic: str = ARTICLE_TOPIC,
+    sink: str = "parquet",
+    stream: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Parse every record of a topic and append it to a Parquet sink, exactly once."""
+    """Parse every record of a topic and append it, exactly once, to a sink: a file format, or ``console``."""
     job = StreamJob(spark, inputs, "stream_ingest", stream)
     messages = job.messages(topic).drop("topic")
-    job.run(messages.writeStream.format("parquet").option("path", job.output))
-    return read_folder(spark, job.output, messages.schema.toDDL())
+    job.run(messages.writeStream.format(sink).option("path", job.output))
+    return read_folder(spark, job.output, messages.schema.toDDL(), sink)
 
 
 def stream_window_counts(
@@ -46,7 +51,11 @@ def stream_window_counts(
     lateness_minutes: int = LATENESS_MINUTES,
     stream: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Keep running counts per sliding event-time window and article date, from the earliest or latest record."""
+    """Keep running counts per sliding event-time window and article date, from the earliest or latest record.
+
+    Each batch emits the counts that it changed. Messages for a window that is past the allowed lateness are
+    dropped.
+    """
     job = StreamJob(spark, inputs, "stream_window_counts", stream)
     job.run(write_changes(window_counts(job.messages(topic, starting), "event_time", lateness_minutes), job.output))
     return latest_counts(spark, job.output)
@@ -55,7 +64,10 @@ def stream_window_counts(
 def stream_arrival_counts(
     spark: SparkSession, inputs: Inputs, *, topic: str = ARTICLE_TOPIC, stream: StreamOptions = StreamOptions()
 ) -> DataFrame:
-    """Watch the intake, by running counts per sliding window of arrival time and article date."""
+    """Watch the intake, by running counts per sliding window of arrival time and article date.
+
+    Records without a readable date, malformed ones included, are counted under null.
+    """
     job = StreamJob(spark, inputs, "stream_arrival_counts", stream)
     job.run(write_changes(window_counts(job.messages(topic), "broker_time", lateness_minutes=1), job.output))
     return latest_counts(spark, job.output)
@@ -93,7 +105,10 @@ def stream_drift(
 
 
 def stream_alerts(spark: SparkSession, inputs: Inputs, *, stream: StreamOptions = StreamOptions()) -> DataFrame:
-    """Decide on live alerts for many feeds as their scores arrive. Each decision is appended once and is final."""
+    """Decide on live alerts for many feeds as their scores arrive. Each decision is appended once and is final.
+
+    Reruns and stragglers, whose pair is not above the feed's highest so far, are ignored.
+    """
     job = StreamJob(spark, inputs, "stream_alerts", stream)
     scores = job.table("score_log", order=["computed_at", "pair", "feed_id"], batch_rows=SCORES_PER_BATCH)
     job.run(live_decisions(scores).writeStream.format("parquet").option("path", job.output))
@@ -101,7 +116,10 @@ def stream_alerts(spark: SparkSession, inputs: Inputs, *, stream: StreamOptions
 
 
 def stream_centroid_drift(spark: SparkSession, inputs: Inputs, *, stream: StreamOptions = StreamOptions()) -> DataFrame:
-    """Keep a cheap drift signal current as embeddings arrive: the cosine distance between window centroids."""
+    """Keep a cheap drift signal current as embeddings arrive: the cosine distance between window centroids.
+
+    Windows are aligned to 1970 and never close, so a late vector still counts.
+    """
     job = StreamJob(spark, inputs, "stream_centroid_drift", stream)
     distances = VersionedTable(spark, job.output)
     vectors = job.table("article_vectors", order=["embedded_at", "article_id"])

@@ -22,7 +22,12 @@ def window_members(
     min_docs: int = 10,
     width: int | None = None,
 ) -> DataFrame:
-    """Validate the stored vectors and assign each to the complete sliding windows that contain it."""
+    """Validate the stored vectors and assign each to the complete sliding windows that contain it.
+
+    A usable vector has a time and exactly ``width`` finite numbers. Windows start from the earliest such time, must
+    end by the latest, and are numbered from 1 once the sparse ones are gone. The other vector jobs use the same
+    windows. Reports how many vectors were unusable.
+    """
     vectors = read_table(spark, inputs, "article_vectors")
     usable = usable_vectors(vectors, width or vector_width(spark))
     windows = Windows.of(usable, WindowRule(size_days, step_days, min_docs))
@@ -32,19 +37,28 @@ def window_members(
 
 
 def window_pairs(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """List the pairs of consecutive windows, with their sizes and the number of articles that they share."""
+    """List the pairs of consecutive windows, with their sizes and the number of articles that they share.
+
+    Sparse windows are dropped before pairing, so a pair may span a gap and share nothing.
+    """
     return overlaps(vector_windows(spark, inputs))
 
 
 def window_sample(spark: SparkSession, inputs: Inputs, *, size: int = 200, seed: int = SEED) -> DataFrame:
-    """Draw a repeatable uniform sample from each window."""
+    """Draw a repeatable uniform sample from each window.
+
+    A window with at most ``size`` members gives them all. ``draw_no`` orders the drawn members by id.
+    """
     drawn = sample_members(vector_windows(spark, inputs), size, seed)
     draw_no = F.row_number().over(Window.partitionBy("window_id").orderBy("article_id"))
     return drawn.select("window_id", draw_no.alias("draw_no"), "article_id", "n_docs")
 
 
 def window_head(spark: SparkSession, inputs: Inputs, *, size: int = 50) -> DataFrame:
-    """List the articles with which each window opens."""
+    """List the articles with which each window opens.
+
+    ``head_rank`` orders them by time, then by id.
+    """
     heads = earliest_members(vector_windows(spark, inputs), size)
     return heads.select("window_id", "head_rank", "article_id", "published_at")
 
@@ -52,7 +66,10 @@ def window_head(spark: SparkSession, inputs: Inputs, *, size: int = 50) -> DataF
 def embedding_jitter(
     spark: SparkSession, inputs: Inputs, *, rounds: int = 3, noise: float = 0.001, seed: int = SEED
 ) -> DataFrame:
-    """Make seeded noisy copies of each pair's earlier window, for testing how robust scores are."""
+    """Make seeded noisy copies of each pair's earlier window, for testing how robust scores are.
+
+    One row per pair, round and member. Every number gets its own Gaussian noise with deviation ``noise``.
+    """
     windows = vector_windows(spark, inputs)
     pairs = consecutive(windows.with_docs(spread(windows.docs, "article_id")))
     noisy = jittered(pairs, rounds, noise, seed).articles.where("side = 'a'")
@@ -66,10 +83,17 @@ def window_centroids(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def window_axes(spark: SparkSession, inputs: Inputs, *, axes: int = 50) -> DataFrame:
-    """Find each window's principal axes and the variance along them."""
+    """Find each window's principal axes and the variance along them.
+
+    Each axis is signed so that its largest loading is positive. An axis without variance is all zeros.
+    """
     return projection.window_axes(vector_windows(spark, inputs), axes)
 
 
 def pair_projection(spark: SparkSession, inputs: Inputs, *, axes: int = 50) -> DataFrame:
-    """Give the coordinates on which drift is scored: both windows of each pair in their own principal axes."""
+    """Give the coordinates on which drift is scored: both windows of each pair in their own principal axes.
+
+    Side a is the earlier window. An axis of side b is reversed if it points against a's axis of the same rank,
+    so that an arbitrary sign is not taken for drift. The vectors are not centred.
+    """
     return projection.coordinates(vector_pairs(spark, inputs), axes)

@@ -33,9 +33,9 @@ def usable_vectors(tables: str) -> pd.DataFrame:
     return rows[whole & rows["published_at"].notna()].merge(articles, how="left").set_index("article_id").sort_index()
 
 
-def windows_of(rows: pd.DataFrame, min_docs: int = 10) -> list[Window]:
-    times, size = rows["published_at"], pd.Timedelta(days=30)
-    starts = pd.date_range(times.min(), times.max() - size, freq="15D") if len(rows) else []
+def windows_of(rows: pd.DataFrame, min_docs: int = 10, size_days: int = 30, step_days: int = 15) -> list[Window]:
+    times, size = rows["published_at"], pd.Timedelta(days=size_days)
+    starts = pd.date_range(times.min(), times.max() - size, freq=f"{step_days}D") if len(rows) else []
     windows = (Window(start, rows[times.between(start, start + size, inclusive="left")]) for start in starts)
     return [window for window in windows if len(window.members) >= min_docs]
 

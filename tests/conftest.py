@@ -38,7 +38,8 @@ def spark(tmp_path_factory):
         # Results are defined in UTC, so a zone with an odd offset and summer time must not change them.
         "spark.sql.session.timeZone": "Australia/Adelaide",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails gets another attempt.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from driftscope.operators.divergence import HISTOGRAM_SCHEMA, histogram_of, kl_divergence
 from driftscope.plans import corpus, corpus_sql, drift, windows
 from driftscope.sources.tables import read_csv
 from tests import brute_force
@@ -31,6 +32,22 @@ def test_drift_scores_take_axes_and_weights_and_replace_their_table(spark, awkwa
     assert summary["lowest_pair"] == expected["wkcs"].round(9).argmin() + 1
 
 
+@pytest.mark.parametrize("rule", [{"size_days": 21, "step_days": 9}, {"size_days": 10, "step_days": 17}])
+def test_windows_need_not_be_a_multiple_of_their_step(spark, awkward, rule):
+    expected = brute_force.drift_series(brute_force.windows_of(brute_force.usable_vectors(awkward), **rule), 1)
+    assert_same(to_pandas(drift.drift_scores(spark, awkward, axes=1, **rule)), expected)
+
+
+@pytest.mark.parametrize(
+    ("a", "b", "divergence"),
+    [([0, 0, 0, 1], [0, 1, 1, 1], 0.549306), ([0, 1], [0, 0, 0, 1], 0.143841), ([0, 0], [1, 1], 26.917671)],
+)
+def test_divergences_worked_by_hand(spark, a, b, divergence):
+    histogram = [np.asarray(part).tolist() for part in histogram_of(np.array(a, float), np.array(b, float))]
+    counted = spark.createDataFrame([(len(a), len(b), *histogram)], f"n_a long, n_b long, {HISTOGRAM_SCHEMA}")
+    assert counted.select(kl_divergence()).first()[0] == pytest.approx(divergence, abs=1e-6)
+
+
 def test_alert_run_alerts_on_its_rounded_scores_and_saves_both_tables(spark, tables, tmp_path, reports):
     result = drift.drift_alert_run(spark, tables, output=str(tmp_path))
     alerts, expected = to_pandas(result), brute_force.stored_drift(tables)

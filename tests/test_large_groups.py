@@ -5,10 +5,12 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from driftscope import runtime
-from driftscope.operators import chunks, discrepancy, keywords, ordering, transport
+from driftscope.operators import chunks, discrepancy, farthest, keywords, ordering, transport
+from driftscope.operators.arrays import to_cells
 from driftscope.operators.clustering import Groups, KMeans, cluster
 from driftscope.operators.comparisons import against_first
 from driftscope.operators.divergence import histograms, kl_divergence
@@ -117,6 +119,20 @@ def test_transport_in_blocks_stays_close_to_transport_as_a_whole(spark, uneven):
     assert_same(to_pandas(score(pairs, Scoring(block_rows=128))), to_pandas(score(pairs)), wasserstein=0.02, wkcs=0.012)
 
 
+def test_tasks_that_fail_once_change_no_score(spark, uneven, monkeypatch):
+    def scores() -> pd.DataFrame:
+        return to_pandas(score(vector_pairs(spark, uneven), Scoring(block_rows=200)))
+
+    def failing_once(values, kind):
+        if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() % 4 == 0:
+            raise ConnectionError("made-up loss of an executor")
+        return to_cells(values, kind)
+
+    expected = scores()
+    monkeypatch.setattr(chunks, "to_cells", failing_once)
+    assert_same(scores(), expected)
+
+
 def test_the_cost_of_blocks_is_followed_down_to_that_of_the_whole(spark, tmp_path):
     """In 50 equally wide dimensions the 16 blocks alone would overstate the cost by about 0.04."""
     vectors = np.random.default_rng(8).normal(size=(6000, 64))
@@ -126,7 +142,7 @@ def test_the_cost_of_blocks_is_followed_down_to_that_of_the_whole(spark, tmp_pat
 
 
 def test_probes_find_the_largest_distance_across_blocks(spark, uneven, monkeypatch):
-    monkeypatch.setattr(transport, "PROBES", 16)
+    monkeypatch.setattr(farthest, "PROBES", 16)
     scale = to_pandas(transport.cost_scale(vector_pairs(spark, uneven), 50, block_rows=128))
     costs = [
         brute_force.distances(*brute_force.coordinates(a.vectors, b.vectors))
@@ -135,6 +151,16 @@ def test_probes_find_the_largest_distance_across_blocks(spark, uneven, monkeypat
     assert_same(scale, pd.DataFrame({"mean_sq_dist": cost.mean(), "max_sq_dist": cost.max()} for cost in costs))
 
 
+def test_probes_find_two_opposite_points_that_are_unremarkable_in_their_own_blocks(spark, tmp_path):
+    vectors = np.random.default_rng(9).normal(size=(1500, 64)) * np.geomspace(1, 1e-9, 64)
+    vectors[:, 8:] = 0
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[10], vectors[1400] = 1.2 * np.eye(64)[20], -1.2 * np.eye(64)[20]
+    tables = write_tables(tmp_path, article_vectors=vector_rows(np.linspace(0, 45, 1500), vectors))
+    scale = transport.cost_scale(vector_pairs(spark, tables), 50, block_rows=128).first()
+    assert scale.max_sq_dist == pytest.approx(2.4**2, rel=0.01)
+
+
 def test_permutation_test_on_features_follows_the_exact_kernel(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(discrepancy, "_FEATURE_CHUNK_ROWS", 100)
     monkeypatch.setattr(discrepancy, "_BANDWIDTH_CHUNK_ROWS", 100)
