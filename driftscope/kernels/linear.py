@@ -1,9 +1,13 @@
-"""Fitted linear models as plain arrays, which tasks apply without loading MLlib."""
+"""Logistic regression: the fitted model, one chunk's share of its objective, and Newton's method."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
+# The summed log loss of some examples, with its gradient and Hessian. Those of separate chunks add up.
+LossTerms = tuple[float, np.ndarray, np.ndarray]
+
 
 class Scaler(NamedTuple):
     """Each dimension's mean and population standard deviation, which is taken as 1 where it is constant."""
@@ -16,14 +20,50 @@ class Scaler(NamedTuple):
 
 
 class Classifier(NamedTuple):
-    """Logistic regression on standardized vectors, with one row of ``coefficients`` per class."""
+    """A softmax model on standardized vectors. Each class has a row of ``weights``, its intercept last."""
 
     scaler: Scaler
-    coefficients: np.ndarray
-    intercepts: np.ndarray
+    weights: np.ndarray
 
     def probabilities(self, vectors: np.ndarray) -> np.ndarray:
+        return np.exp(self._log_probabilities(self.scaler.scale(vectors)))
+
+    def loss_terms(self, vectors: np.ndarray, labels: np.ndarray, repeats: np.ndarray) -> LossTerms:
+        scaled = self.scaler.scale(vectors)
+        design, logs = np.column_stack([scaled, np.ones(len(scaled))]), self._log_probabilities(scaled)
+        chances, truths = np.exp(logs), np.eye(len(self.weights))[labels]
+        hessian = np.empty(self.weights.shape * 2)
+        for i, j in zip(*np.triu_indices(len(self.weights))):
+            curvature = repeats * chances[:, i] * ((i == j) - chances[:, j])
+            hessian[i, :, j] = hessian[j, :, i] = (design.T * curvature) @ design
+        gradient = ((chances - truths).T * repeats) @ design
+        return -repeats @ (logs * truths).sum(axis=1), gradient, hessian.reshape(gradient.size, -1)
+
+    def _log_probabilities(self, scaled: np.ndarray) -> np.ndarray:
         # Unlike a matrix product, this gives equal vectors the same bits wherever they stand in the batch.
-        logits = np.einsum("ij,kj->ik", self.scaler.scale(vectors), self.coefficients) + self.intercepts
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
+        logits = np.einsum("ij,kj->ik", scaled, self.weights[:, :-1]) + self.weights[:, -1]
+        logits -= logits.max(axis=1, keepdims=True)
+        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+
+
+def minimize(
+    terms_at: Callable[[np.ndarray], LossTerms], weights: np.ndarray, c: float, intercept_penalty: float = 0.0
+) -> np.ndarray:
+    """The weights that minimize ``c`` times the loss plus half their squares, starting from the given ones."""
+    is_intercept = (np.indices(weights.shape)[1] == weights.shape[1] - 1).ravel()
+    penalty = np.where(is_intercept, intercept_penalty, 1.0)
+    best, step = np.inf, np.zeros(weights.shape)
+    for _ in range(200):
+        trial = weights - step
+        loss, gradient, hessian = terms_at(trial)
+        objective = c * loss + penalty @ trial.ravel() ** 2 / 2
+        if objective > best:
+            step /= 2
+            continue
+        gradient, hessian = c * gradient.ravel() + penalty * trial.ravel(), c * hessian + np.diag(penalty)
+        # Moving all intercepts alike changes nothing, so that direction is closed off.
+        hessian += np.outer(is_intercept, is_intercept) * hessian.diagonal().mean()
+        weights, best, step = trial, objective, np.linalg.solve(hessian, gradient).reshape(weights.shape)
+        if gradient @ step.ravel() < max(1e-5, 1e-12 * objective):
+            return weights - step
+    raise ArithmeticError("the logistic regression did not converge")

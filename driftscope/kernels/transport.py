@@ -56,10 +56,10 @@ def nested_costs(
 def _entropic_prices(cost: np.ndarray, blurs: tuple[float, ...] = BLURS) -> tuple[float, np.ndarray]:
     """A close lower bound on the least cost, and each cell's excess over the prices that prove the bound.
 
-    The prices come from over-relaxed Sinkhorn scaling (Thibault et al., 2021).
+    The prices come from over-relaxed Sinkhorn scaling (Thibault et al., 2021). The excess overwrites ``cost``.
     """
     n, m = cost.shape
-    excess, kernel = cost.copy(), np.empty_like(cost)
+    excess, kernel = cost, np.empty_like(cost)
     bound = _take_out_prices(excess, np.zeros(m, cost.dtype))
     for blur in blurs:
         np.exp(np.maximum(np.multiply(excess, -1 / blur, out=kernel), -50, out=kernel), out=kernel)
@@ -89,7 +89,7 @@ def _take_out_prices(excess: np.ndarray, column_prices: np.ndarray) -> float:
 
 def _exact_cost(cost: np.ndarray) -> float:
     """Solve on the promising cells only, and admit more until the resulting prices hold for all cells."""
-    bound, excess = _entropic_prices(cost if cost.shape[0] >= cost.shape[1] else cost.T, BLURS[:1])
+    bound, excess = _entropic_prices(cost if cost.shape[0] >= cost.shape[1] else cost.T.copy(), BLURS[:1])
     n, m = excess.shape
     # A band along the diagonal ensures that the admitted cells can carry all the mass.
     band = np.abs(np.arange(n)[:, None] * m - np.arange(m) * n) <= 2 * n

@@ -138,6 +138,11 @@ def merge_parts(
     return level(parts, list(keys))
 
 
+def added(left: tuple, right: tuple) -> tuple:
+    """The merge of summaries that are plain sums."""
+    return tuple(mine + theirs for mine, theirs in zip(left, right))
+
+
 def _reduce_runs(
     frame: DataFrame,
     keys: Sequence[str],

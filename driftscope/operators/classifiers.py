@@ -4,7 +4,6 @@ import math
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +11,14 @@ from pyspark.sql import functions as F
 
 from driftscope import runtime
 from driftscope.kernels.kmeans import nearest
-from driftscope.kernels.linear import Classifier, Scaler
-from driftscope.operators.arrays import to_matrix
+from driftscope.kernels.linear import Classifier, LossTerms, Scaler, minimize
+from driftscope.operators.arrays import MATRIX, from_cell, to_matrix
 from driftscope.operators.centroids import dimension_sums, mean_vectors
-from driftscope.operators.chunks import map_columns
-from driftscope.runtime import Stored, task_count
+from driftscope.operators.chunks import added, chunk_of, map_columns, map_rows, merge_parts, pack
+from driftscope.runtime import Stored, cached
 
-_EXAMPLES_PER_TASK = 25_000
+EXAMPLES_PER_CHUNK = 8192
+_EXAMPLE = ("embedding", "label", "weight")
 _DISTANCES_PER_STEP = 2**22
 _NEAREST_SCHEMA = "distance double, prediction string"
 
@@ -40,26 +40,38 @@ def standardized(rows: DataFrame, scaler: Scaler) -> DataFrame:
     return map_columns(rows, lambda vectors: (scaler.scale(vectors),), ["embedding"], "embedding array<double>", kept)
 
 
-def fit_classifier(examples: DataFrame, c: float, family: str = "binomial") -> Classifier | None:
+def fit_classifier(examples: DataFrame, c: float, binary: bool = True) -> Classifier | None:
     """Minimize ``c`` times the summed log loss plus half the squared weights; None with fewer than two classes.
 
-    ``examples`` hold an ``embedding``, a ``label`` from 0 and a ``weight``, and are read several times.
+    ``examples`` hold an ``article_id``, an ``embedding``, a ``label`` from 0 and a ``weight``. One random chunk
+    of them gives a start, and Newton's steps over all chunks finish the fit. They take few passes even over large,
+    nearly separable classes, on which MLlib's optimizer needs hundreds.
     """
-    n_rows, mass, varied = examples.selectExpr("count(*)", "sum(weight)", "min(label) < max(label)").first()
-    if not varied:
+    n_rows, lowest, highest = examples.selectExpr("count(*)", "min(label)", "max(label)").first()
+    if lowest == highest:
         return None
-    scaler = fit_scaler(examples)
-    # Every step of the optimizer is a job over all partitions, so there should be no more than are worth it.
-    tasks = min(math.ceil(n_rows / _EXAMPLES_PER_TASK), task_count(examples.sparkSession, n_rows))
-    scaled = standardized(examples.repartition(tasks), scaler)
-    regression = LogisticRegression(
-        family=family, weightCol="weight", regParam=1 / (c * mass), standardization=False, maxIter=1000, tol=1e-7
-    )
-    model = regression.fit(scaled.withColumn("features", array_to_vector(F.col("embedding"))))
-    coefficients, intercepts = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
-    if family == "binomial":
-        coefficients, intercepts = np.insert(coefficients, 0, 0, axis=0), np.insert(intercepts, 0, 0)
-    return Classifier(scaler, coefficients, intercepts)
+    # The binary model's weights are the difference of the two classes' rows, which doubles their penalty.
+    scaler, strength, n_chunks = fit_scaler(examples), c / 2 if binary else c, math.ceil(n_rows / EXAMPLES_PER_CHUNK)
+
+    def fit_chunk(*chunk: np.ndarray) -> tuple[np.ndarray]:
+        """A chunk among several may lack a class, whose intercept must then be kept from running away."""
+        zeros = np.zeros((highest + 1, len(scaler.means) + 1))
+        return (minimize(lambda at: Classifier(scaler, at).loss_terms(*chunk), zeros, strength, float(n_chunks > 1)),)
+
+    def terms_over_all(weights: np.ndarray) -> LossTerms:
+        returns = f"loss double, gradient {MATRIX}, hessian {MATRIX}"
+        parts = map_rows(chunks, Classifier(scaler, weights).loss_terms, _EXAMPLE, returns, keep=["chunk"])
+        summed = merge_parts(parts.withColumn("model", F.lit(0)), ["model"], added, n_chunks)
+        return _only_row(summed.drop("model"))
+
+    chunks = pack(examples, [], chunk_of(F.lit(n_rows), EXAMPLES_PER_CHUNK), n_rows, ["article_id", *_EXAMPLE])
+    with cached(chunks):
+        (weights,) = _only_row(map_rows(chunks.where("chunk = 0"), fit_chunk, _EXAMPLE, f"weights {MATRIX}", keep=[]))
+        return Classifier(scaler, minimize(terms_over_all, weights, strength) if n_chunks > 1 else weights)
+
+
+def _only_row(result: DataFrame) -> tuple:
+    return tuple(from_cell(column[0]) for column in result.toArrow().columns)
 
 
 def classified(rows: DataFrame, classifier: Classifier) -> DataFrame:

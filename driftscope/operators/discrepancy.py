@@ -15,7 +15,7 @@ from driftscope.kernels.draws import resplit_sides
 from driftscope.kernels.features import FourierFeatures
 from driftscope.kernels.transport import squared_distances
 from driftscope.operators.arrays import MATRIX
-from driftscope.operators.chunks import CHUNK_ROWS, chunk_of, map_rows, merge_parts, pack, summarize
+from driftscope.operators.chunks import CHUNK_ROWS, added, chunk_of, map_rows, merge_parts, pack, summarize
 from driftscope.operators.comparisons import SIDE_SIZE, Comparisons
 from driftscope.operators.sampling import SEED
 from driftscope.runtime import store
@@ -40,7 +40,7 @@ def discrepancies(comparisons: Comparisons, bandwidth: float = BANDWIDTH, seed:
     def squared_gap(weights: np.ndarray, totals: np.ndarray) -> tuple[float]:
         return (((weights @ totals) ** 2).sum(),)
 
-    sums = summarize(comparisons.articles, comparisons.cohort, feature_sum, _add, f"total {MATRIX}")
+    sums = summarize(comparisons.articles, comparisons.cohort, feature_sum, added, f"total {MATRIX}")
     terms = F.expr("sort_array(collect_list(struct(if(side = 'a', 1 / n_a, -1 / n_b) AS weight, total))) AS terms")
     gathered = comparisons.onto_sides(sums).groupBy(*keys).agg(terms).select(*keys, "terms.weight", "terms.total")
     measured = map_rows(gathered, squared_gap, ["weight", "total"], "mmd double", keep=keys)
@@ -64,7 +64,8 @@ def exact_discrepancies(comparisons: Comparisons, bandwidth: float = BANDWIDTH)
 def median_bandwidth(vectors: DataFrame, n_rows: int) -> float:
     """The median squared distance between two of ``n_rows`` different articles, or 1 if that is 0.
 
-    Every article is measured against all others in its random chunk, which is exact if there is only one.
+    Every article is measured against all others in its random chunk, which is exact if there is only one. Chunks
+    hand on evenly spaced quantiles of their distances, whose median is that of all the distances.
     """
 
     def distance_quantiles(chunk: np.ndarray) -> tuple[np.ndarray]:
@@ -77,7 +78,7 @@ def median_bandwidth(vectors: DataFrame, n_rows: int) -> float:
     chunks = pack(vectors, [], chunk_of(F.lit(max(n_rows, 1)), _BANDWIDTH_CHUNK_ROWS), n_rows)
     quantiles = map_rows(chunks, distance_quantiles, ["embedding"], "distances array<double>", keep=[])
     distances = quantiles.select(F.explode("distances").alias("distance"))
-    return distances.agg(F.percentile_approx("distance", 0.5, 100_000)).first()[0] or 1.0
+    return distances.agg(F.percentile_approx("distance", 0.5)).first()[0] or 1.0
 
 
 def permutation_test(
@@ -113,17 +114,13 @@ def permutation_test(
         first = F.sum("count").over(Window.partitionBy(*keys).orderBy("side", "chunk")) - F.col("count")
         placed = store(sizes.withColumn("first", first)).attach(chunks, [*keys, "side", "chunk"])
         parts = map_rows(placed, feature_sums, ["embedding", "first", *keys], f"sums {MATRIX}", [*keys, "chunk"])
-        sums = merge_parts(parts, keys, _add, most_chunks=1 + part.sizes.most // _FEATURE_CHUNK_ROWS)
+        sums = merge_parts(parts, keys, added, most_chunks=1 + part.sizes.most // _FEATURE_CHUNK_ROWS)
         return map_rows(sums, test_features, ["sums", "n_a", "n_b"], returns, keep=keys)
 
     tested = pairs.by_size(exact_rows, small, large).withColumn("is_drift", F.col("p_value") < SIGNIFICANCE)
     return tested.select(*keys, F.lit(bandwidth).alias("bandwidth"), "mmd", "p_value", "is_drift")
 
 
-def _add(left: tuple[np.ndarray], right: tuple[np.ndarray]) -> tuple[np.ndarray]:
-    return (left[0] + right[0],)
-
-
 def _kernel_sums(pool: np.ndarray, on_a: np.ndarray, bandwidth: float) -> tuple[np.ndarray, ...]:
     """For each split of the pool, the kernel summed within side a, within side b and between them."""
     points, marked = (pool - pool[0].astype(np.float64)) / np.sqrt(bandwidth), on_a.T.astype(np.float64)

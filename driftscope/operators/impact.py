@@ -73,11 +73,11 @@ def accuracy_by_window(examples: DataFrame, training_windows: int, c: float) ->
 
 def confidence_by_window(windows: Windows, clusters: DataFrame) -> Study:
     """Learn the clusters of window 1, and measure how surely and how closely they still fit each window."""
-    examples = clusters.selectExpr("embedding", "cluster_id AS label", "1 AS weight")
-    classifier = fit_classifier(examples, c=1.0, family="multinomial")
+    examples = clusters.selectExpr("article_id", "embedding", "cluster_id AS label", "1 AS weight")
+    classifier = fit_classifier(examples, c=1.0, binary=False)
     if classifier is None:
         return Study(clusters.sparkSession.createDataFrame([], CONFIDENCE_SCHEMA))
-    centres = np.zeros_like(classifier.coefficients)
+    centres = np.zeros_like(classifier.weights[:, :-1])
     for label, centroid in class_centroids(examples, "label").collect():
         centres[label] = centroid
 

@@ -32,7 +32,7 @@ def weighted_examples(windows: Windows, articles: DataFrame, labels: DataFrame)
     repeats = _placed_labels(windows, labels).groupBy(*_MATCH, "window_start", "sentiment").count()
     examples = repeats.join(_earliest_per_text(windows, articles), _MATCH)
     embedded = examples.join(windows.docs.select("article_id", "embedding"), "article_id")
-    return embedded.selectExpr("window_id", "window_start", "sentiment AS label", "count AS weight", "embedding")
+    return embedded.drop("digest").withColumnsRenamed({"sentiment": "label", "count": "weight"})
 
 
 def _digest() -> Column:

@@ -44,7 +44,7 @@ def drift_scores(
     path = output_path(spark, output, "drift_scores.csv")
     scores = score(pairs, Scoring(axes, transport_weight, divergence_weight))
     scores = reported("drift_scores", scores, series_figures(), path=path)
-    write_csv(scores, path)
+    write_csv(scores.orderBy("pair"), path)
     return scores
 
 
@@ -114,7 +114,7 @@ def baseline_comparison(spark: SparkSession, inputs: Inputs, *, output: str | No
     measures = ["cosine", "wasserstein AS wasserstein_only", "kl_divergence AS kl_only", "wkcs"]
     comparison = materialize(labelled.join(cosines, "pair").selectExpr("pair", "window_label", "n_a", "n_b", *measures))
     path = output_path(spark, output, "baseline_comparison.csv")
-    write_csv(comparison, path)
+    write_csv(comparison.orderBy("pair"), path)
     correlations = metric_correlations(comparison, ["cosine", "wasserstein_only", "kl_only"], keys=())
     report("baseline_comparison", correlation=dict(correlations.drop("n_pairs").collect()), path=path)
     return comparison
@@ -129,9 +129,11 @@ def centroid_cosine(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def window_size_sweep(
-    spark: SparkSession, inputs: Inputs, *, sizes: Sequence[int] = (7, 14, 30, 30, 60), steps: Sequence[int] = (
-        7, 7, 15, 30, 15
-    )
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    sizes: Sequence[int] = (7, 14, 30, 30, 60),
+    steps: Sequence[int] = (7, 7, 15, 30, 15),
 ) -> DataFrame:
     """Compare centroid drift under several window sizes, each with its step in days, to choose a setting.
 
@@ -153,8 +155,7 @@ def pair_histogram(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def pair_divergence(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Measure drift as the Kullback-Leibler divergence along the first principal axis.
 
-    It runs from the earlier window's histogram to the later one's, and is large where the later one leaves bins
-    empty.
+    It runs from the earlier window's histogram to the later one's, and is large if the later leaves bins empty.
     """
     counted = first_axis_histograms(vector_pairs(spark, inputs))
     return counted.select("pair", "n_a", "n_b", kl_divergence().alias("kl_divergence"))

@@ -185,7 +185,7 @@ def _conclude(
 ) -> DataFrame:
     """Save a study, and report its training and how its measures go with drift."""
     path = output_path(study.windows.sparkSession, output, f"{job}.csv")
-    write_csv(study.windows, path)
+    write_csv(study.windows.orderBy("window_id"), path)
     correlations = impact.drift_correlations(scores, dict.fromkeys(measures, study.windows))
     report(
         job,

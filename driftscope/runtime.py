@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BROADCAST_BYTES = 32 * 2**20
+# A task of CPU-heavy work gets this many rows, until a shuffle would have too many partitions to track.
 ROWS_PER_TASK = 250_000
 MOST_TASKS = 200_000
+# A join key with more rows than this is split among several tasks.
 HOT_KEY_ROWS = 1_000_000
 
 _SETTINGS_LOCK = threading.RLock()
@@ -97,7 +99,7 @@ class Stored:
         return self.n_bytes <= BROADCAST_BYTES
 
     def view(self, frame: DataFrame, growth: int = 1) -> Stored:
-        """A table derived from this one that is at most ``growth`` times as large."""
+        """A table derived from this one with at most ``growth`` rows, of a similar width, for each of its own."""
         return replace(self, frame=frame, n_rows=self.n_rows * growth, n_bytes=self.n_bytes * growth)
 
     def attach(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -120,6 +122,7 @@ class Stored:
         def salted(side: DataFrame, salt: str) -> DataFrame:
             return hot.attach(side, keys, "left").withColumn("salt", F.expr(salt)).drop("salts")
 
+        # A row's salt is the number of the task that reads it, which a retry does not change.
         copies = salted(self.frame, "explode(sequence(0, nvl(salts, 1) - 1))").hint("merge")
         return salted(rows, "spark_partition_id() % nvl(salts, 1)").join(copies, [*keys, "salt"]).drop("salt")
 

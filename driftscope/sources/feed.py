@@ -40,7 +40,7 @@ class LiveFeed:
         last = self.status()
         now = F.greatest(F.current_timestamp(), F.lit(last["time"]).cast("timestamp"))
         stamped = pairs.withColumn("computed_at", now).select(*COLUMNS, F.expr("if(alert, 'alerts', 'normal') AS list"))
-        writer = stamped.coalesce(1).sortWithinPartitions("list", "pair").write.partitionBy("list").mode("overwrite")
+        writer = stamped.sortWithinPartitions("list", "pair").write.partitionBy("list").mode("overwrite")
         writer.option("partitionOverwriteMode", "static").json(f"{self._pairs}/after={last['pairs_done']}")
         self._record(last, pairs_done, last["total_pairs"])
 

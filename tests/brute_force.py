@@ -1,4 +1,4 @@
-"""Slow, direct versions of the measures and models, which share no code or method with the library."""
+"""Slow, direct versions of the measures and models, which share no code with the library."""
 
 import re
 from collections import Counter

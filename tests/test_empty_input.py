@@ -25,3 +25,11 @@ def test_empty_tables(results, empty, name):
 )
 def test_a_single_window_has_no_pairs(spark, tmp_path, job):
     assert job(spark, write_tables(tmp_path, article_vectors=vector_rows(range(40), np.eye(64)))).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "job", [drift.drift_scores, drift.first_axis_drift, detectors.mmd_permutation_test, topics.topic_assign]
+)
+def test_a_single_window_too_large_for_one_task_has_no_pairs(spark, tmp_path, job):
+    rows = vector_rows(np.linspace(0, 31, 4500), np.ones((4500, 64)))
+    assert job(spark, write_tables(tmp_path, article_vectors=rows)).isEmpty()

@@ -3,7 +3,11 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 
+from driftscope.operators.classifiers import fit_classifier
 from driftscope.plans import drift, impact, impact_sql
 from driftscope.sources.tables import read_csv
 from tests import brute_force
@@ -37,6 +41,22 @@ def test_frozen_classifier_is_the_optimal_model(run, tables, examples):
     assert scored["prediction"].tolist() == (scored["p_positive"] > 0.5).tolist()
 
 
+@pytest.mark.parametrize("family", ["binomial", "multinomial"])
+def test_the_objective_is_that_of_mllib(spark, family):
+    random = np.random.default_rng(0)
+    vectors = random.normal(size=(200, 3))
+    vectors = brute_force.standardizer(vectors)(vectors)
+    labels = (vectors[:, 0] + random.normal(size=200) > 0.5).astype(int)
+    rows = zip(range(200), vectors.tolist(), labels.tolist(), [1] * 200)
+    training = spark.createDataFrame(rows, "article_id long, embedding array<double>, label int, weight int")
+
+    regression = LogisticRegression(family=family, regParam=1 / (0.05 * 200), standardization=False)
+    model = regression.fit(training.withColumn("features", array_to_vector(training["embedding"])))
+    expected = [model.predictProbability(Vectors.dense(vector)) for vector in vectors[:20]]
+    fitted = fit_classifier(training, c=0.05, binary=family == "binomial")
+    np.testing.assert_allclose(fitted.probabilities(vectors[:20]), expected, atol=1e-4)
+
+
 def test_accuracy_study(run, examples):
     study, expected = run(impact.accuracy_study), accuracies(examples, 3, c=1)
     assert_same(study, expected.drop(columns="close"), accuracy=0.000501 + expected["close"].to_numpy())

@@ -9,14 +9,15 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from driftscope import runtime
-from driftscope.operators import chunks, discrepancy, farthest, keywords, ordering, transport
+from driftscope.operators import chunks, classifiers, discrepancy, farthest, keywords, ordering, transport
 from driftscope.operators.arrays import to_cells
 from driftscope.operators.clustering import Groups, KMeans, cluster
-from driftscope.operators.comparisons import against_first
+from driftscope.operators.comparisons import against_first, consecutive
 from driftscope.operators.divergence import histograms, kl_divergence
 from driftscope.operators.drift import FIRST_AXIS, Scoring, first_axis_histograms, score
 from driftscope.operators.ordering import with_position
 from driftscope.operators.projection import project
+from driftscope.operators.sampling import jittered
 from driftscope.plans import alerts, corpus, detectors, drift, impact, messages, windows
 from driftscope.plans.common import vector_pairs, vector_windows
 from tests import brute_force
@@ -109,6 +110,21 @@ def test_first_axis_scores_stay_exact_when_spread(spark, uneven, shared):
     assert_same(to_pandas(scores), brute_force.stored_drift(uneven, 1, shared))
 
 
+@pytest.mark.parametrize("kind", ["series", "topics", "against the first", "noisy copies"])
+def test_every_kind_of_comparison_can_be_spread(spark, uneven, kind):
+    stored = vector_windows(spark, uneven)
+    tagged = stored.with_docs(stored.docs.withColumn("tag", F.expr("nullif(least(article_id % 9, 2), 0)")))
+    comparisons = {
+        "series": lambda: consecutive(tagged, by=["tag"]),
+        "topics": lambda: consecutive(tagged).split_by("tag", min_side=5),
+        "against the first": lambda: against_first(tagged),
+        "noisy copies": lambda: jittered(consecutive(tagged), rounds=2, noise=0.01),
+    }[kind]()
+    spread, whole = (to_pandas(score(comparisons, replace(FIRST_AXIS, block_rows=rows))) for rows in (150, 2048))
+    assert whole["n_a"].max() > 300
+    assert_same(spread, whole)
+
+
 def test_histograms_stay_exact_when_spread(spark, uneven):
     pairs = vector_pairs(spark, uneven)
     assert_same(to_pandas(first_axis_histograms(pairs, block_rows=200)), to_pandas(first_axis_histograms(pairs)))
@@ -177,6 +193,22 @@ def test_permutation_test_on_features_follows_the_exact_kernel(spark, tmp_path,
     assert tested["is_drift"].tolist()[-2:] == [True, True]
 
 
+@pytest.mark.parametrize("binary", [True, False])
+def test_a_classifier_fitted_over_many_chunks_is_optimal(spark, monkeypatch, binary):
+    monkeypatch.setattr(classifiers, "EXAMPLES_PER_CHUNK", 100)
+    random = np.random.default_rng(7)
+    vectors, repeats = random.normal(size=(700, 6)).astype(np.float32), random.integers(1, 4, 700)
+    # Separable classes, one of which is too rare to be in most chunks.
+    labels = np.where(np.arange(700) < 2, 0, 1 if binary else 1 + vectors[:, :3].argmax(axis=1))
+    rows = zip(range(700), vectors.tolist(), labels.tolist(), repeats.tolist())
+    examples = spark.createDataFrame(rows, "article_id long, embedding array<float>, label int, weight long")
+
+    fitted = classifiers.fit_classifier(examples, c=2.0, binary=binary)
+    training = np.repeat(vectors.astype(float), repeats, axis=0), np.repeat(labels, repeats)
+    optimal = brute_force.logistic_model(*training, c=1.0 if binary else 2.0)
+    np.testing.assert_allclose(fitted.probabilities(vectors), optimal(vectors), atol=1e-4)
+
+
 @pytest.mark.parametrize("data", ["blobs", "rare vectors"])
 def test_kmeans_over_many_chunks_settles_whatever_the_partitioning(spark, data):
     random = np.random.default_rng(6)
