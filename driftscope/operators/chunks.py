@@ -173,6 +173,7 @@ def _reduce_runs(
 
 
 def result_schema(frame: DataFrame, keep: Sequence[str], returns: str) -> StructType:
+    """The kept columns of ``frame``, followed by those declared in ``returns``."""
     return StructType([*(frame.schema[name] for name in keep), *StructType.fromDDL(returns)]).toNullable()
 
 

@@ -50,13 +50,15 @@ def fit_classifier(examples: DataFrame, c: float, binary: bool = True) -> Classi
     n_rows, lowest, highest = examples.selectExpr("count(*)", "min(label)", "max(label)").first()
     if lowest == highest:
         return None
+    scaler, n_chunks = fit_scaler(examples), math.ceil(n_rows / EXAMPLES_PER_CHUNK)
     # The binary model's weights are the difference of the two classes' rows, which doubles their penalty.
-    scaler, strength, n_chunks = fit_scaler(examples), c / 2 if binary else c, math.ceil(n_rows / EXAMPLES_PER_CHUNK)
+    strength = c / 2 if binary else c
+    # A chunk among several may lack a class, whose intercept must then be kept from running away.
+    intercept_penalty = 1.0 if n_chunks > 1 else 0.0
 
     def fit_chunk(*chunk: np.ndarray) -> tuple[np.ndarray]:
-        """A chunk among several may lack a class, whose intercept must then be kept from running away."""
         zeros = np.zeros((highest + 1, len(scaler.means) + 1))
-        return (minimize(lambda at: Classifier(scaler, at).loss_terms(*chunk), zeros, strength, float(n_chunks > 1)),)
+        return (minimize(lambda at: Classifier(scaler, at).loss_terms(*chunk), zeros, strength, intercept_penalty),)
 
     def terms_over_all(weights: np.ndarray) -> LossTerms:
         returns = f"loss double, gradient {MATRIX}, hessian {MATRIX}"

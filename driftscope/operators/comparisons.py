@@ -194,6 +194,7 @@ def stored_pairs(members: DataFrame) -> Comparisons:
 
 
 def store_index(index: DataFrame, **figures: Column) -> tuple[Stored, Sizes]:
+    """Store one row per comparison, measuring the bounds on their sizes on the way."""
     bounds = {"least": f"min({LARGER_SIDE})", "most": f"max({LARGER_SIDE})", "total": "sum(n_a + n_b)"}
     stored = store(index, **figures, **{name: F.expr(f"nvl({bound}, 0)") for name, bound in bounds.items()})
     return stored, Sizes(**{name: stored.figures[name] for name in bounds})

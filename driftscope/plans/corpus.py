@@ -74,10 +74,10 @@ def embed_text_neural(spark: SparkSession, inputs: Inputs, *, neural: NeuralMode
 def embed_articles(
     spark: SparkSession, inputs: Inputs, *, output: str | None = None, neural: NeuralModel = NeuralModel()
 ) -> DataFrame:
-    """Embed the clean corpus into an ``article_vectors`` table, the input of the drift, topic and impact jobs."""
+    """Embed the clean corpus into a table that the drift, topic and impact jobs take as ``article_vectors``."""
     articles = spread(corpus.clean(read_table(spark, inputs, "articles")), "article_id")
     embedded = text_encoder(spark, inputs, neural)(articles).withColumn("embedded_at", F.current_timestamp())
-    path = output_path(spark, output, "article_vectors.parquet")
+    path = output_path(spark, output, "embedded_articles.parquet")
     report("embed_articles", n_vectors=write_parquet(embedded, path)["n_rows"], path=path)
     return read_table(spark, {"article_vectors": path}, "article_vectors").drop("embedded_at")
 
@@ -128,7 +128,7 @@ def sentiment_labels(
     articles = corpus.with_time(read_table(spark, inputs, "articles")).select("article_id", "published_at", "text")
     lexicon = read_table(spark, inputs, "polarity_lexicon") if lexicon is None else lexicon
     labelled = label_sentiment(spread(articles, "article_id"), lexicon)
-    path = output_path(spark, output, "labeled_articles.parquet")
+    path = output_path(spark, output, "sentiment_labels.parquet")
     positive = F.col("sentiment") == 1
     counts = write_parquet(labelled, path, n_positive=F.count_if(positive), n_negative=F.count_if(~positive))
     report("sentiment_labels", **counts, path=path)

@@ -65,12 +65,14 @@ class Journal:
 
     def last(self) -> dict[str, Any] | None:
         """Found by bisection, because a stream's journal soon grows too long to list for every batch."""
+
+        def is_missing(number: int) -> bool:
+            return not self._folder.has(_file_name(number))
+
         beyond = 1
-        while self._folder.has(_file_name(beyond - 1)):
+        while not is_missing(beyond - 1):
             beyond *= 2
-        count = bisect_left(
-            range(beyond), True, beyond // 2, key=lambda number: not self._folder.has(_file_name(number))
-        )
+        count = bisect_left(range(beyond), True, beyond // 2, key=is_missing)
         return self.get(count - 1) if count else None
 
     def append(self, after: dict[str, Any] | None, **fields: Any) -> dict[str, Any]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,9 +40,12 @@ class DriftLedger:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, rule: WindowRule, scoring: Scoring, finish: Callable[
-            [DataFrame], DataFrame
-        ]
+        self,
+        spark: SparkSession,
+        path: str,
+        rule: WindowRule,
+        scoring: Scoring,
+        finish: Callable[[DataFrame], DataFrame],
     ) -> None:
         self.spark, self.path, self.rule, self.scoring, self.finish = spark, path, rule, scoring, finish
         self.scores = VersionedTable(spark, f"{path}/scores")
@@ -51,7 +55,9 @@ class DriftLedger:
 
         Load n becomes version n of the scores. A finished load is ignored, and an unfinished one is done again.
         """
-        base = self.scores.commits.last()
+        base, settings = self.scores.commits.last(), asdict(self.rule) | asdict(self.scoring)
+        if base and base["settings"] != settings:
+            raise ValueError(f"the scores at {self.path} were made with other settings: {base['settings']}")
         expected = base["number"] + 1 if base else 0
         if load < expected:
             return
@@ -66,7 +72,8 @@ class DriftLedger:
         if base:
             series = series.unionByName(pairs.join(known, _PAIR_IDENTITY))
         finished = self.finish(series.select("pair", *_PAIR_IDENTITY, *MEASURES))
-        commit = self.scores.commit(finished, base, "MERGE", n_rescored=touched.index.n_rows, span=vars(windows.span))
+        notes = {"n_rescored": touched.index.n_rows, "span": asdict(windows.span), "settings": settings}
+        commit = self.scores.commit(finished, base, "MERGE", **notes)
         report("drift_refresh", load=load, n_pairs=commit["n_rows"], n_rescored=commit["n_rescored"])
 
     def _extend_windows(self, vectors: DataFrame, load: int, before: TimeSpan) -> Windows:

@@ -15,6 +15,8 @@ from driftscope.sources.brokers import FILES_PER_BATCH, open_broker
 from driftscope.sources.tables import SCHEMAS, Inputs, read_table
 from driftscope.streaming.replay import stage_replay
 
+_STORED_ROW_BYTES = 50
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -54,11 +56,18 @@ class StreamJob:
         return decode(open_broker(self.spark, source, limit).subscribe(topic, starting, self.checkpoint))
 
     def table(self, name: str, order: Sequence[str], batch_rows: int | None = None) -> DataFrame:
-        """The rows of an input table, as a stream. A replay delivers them in ``order``, ``batch_rows`` at a time."""
-        source, limit = self.options.source, self.options.batch_limit or FILES_PER_BATCH
+        """The rows of an input table as a stream, which a replay delivers in ``order``.
+
+        Unless the options set a limit, a batch holds about ``batch_rows`` rows, judged for a folder by its bytes.
+        """
+        source, files = self.options.source, self.options.batch_limit
         if source is None:
-            source, limit = self._replay(read_table(self.spark, self.inputs, name), order, batch_rows)
-        return self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", limit).parquet(source)
+            source, files = self._replay(read_table(self.spark, self.inputs, name), order, batch_rows)
+        if batch_rows and not files:
+            limit = {"maxBytesPerTrigger": batch_rows * _STORED_ROW_BYTES}
+        else:
+            limit = {"maxFilesPerTrigger": files or FILES_PER_BATCH}
+        return self.spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(source)
 
     def run(self, writer: DataStreamWriter) -> None:
         if self.options.trigger_seconds is None:

@@ -26,7 +26,8 @@ def test_vectors_of_another_width_go_through_the_drift_jobs(spark, awkward, tmp_
     corpus.embed_articles(session, awkward, output=str(tmp_path), neural=letters)
     direct = to_pandas(corpus.corpus_drift_run(session, awkward, neural=letters))
     assert len(direct) > 0
-    assert_same(to_pandas(drift.drift_scores(session, str(tmp_path))), direct[["pair", "n_a", "wkcs"]], wkcs=5.01e-5)
+    stored = drift.drift_scores(session, {"article_vectors": f"{tmp_path}/embedded_articles.parquet"})
+    assert_same(to_pandas(stored), direct[["pair", "n_a", "wkcs"]], wkcs=5.01e-5)
 
 
 def test_a_model_is_required(spark, awkward):

@@ -89,6 +89,8 @@ def test_a_load_rescores_only_its_pairs_and_survives_a_stop_and_a_repeat(spark,
         ledger(stop).add(vectors.where(is_late), 1)
     with pytest.raises(ValueError, match="load 1 must be finished"):
         ledger().add(vectors, 2)
+    with pytest.raises(ValueError, match="other settings"):
+        DriftLedger(spark, str(tmp_path), WindowRule(size_days=60), FIRST_AXIS, stop).add(vectors, 1)
     for _ in range(2):
         ledger().add(vectors.where(is_late), 1)
     commit = ledger().scores.commits.last()
