@@ -29,11 +29,8 @@ def merge_moments(left: Moments, right: Moments) -> Moments:
 def principal_axes(moments: Moments, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Falling variances and their unit axes as rows, each with its largest loading positive."""
     n, _, scatter = moments
-    values, columns = np.linalg.eigh(scatter / n)
-    variances, axes = values[::-1][: min(most, n)], columns.T[::-1][: min(most, n)]
-    signs = np.sign(np.take_along_axis(axes, np.abs(axes).argmax(axis=1, keepdims=True), axis=1))
-    real = variances > NEGLIGIBLE_VARIANCE * variances[0]
-    return np.where(real, variances, 0.0), np.where(real[:, None], axes * signs, 0.0)
+    variances, columns = np.linalg.eigh(scatter / n)
+    return _leading(variances, columns.T, min(most, n))
 
 
 def comparison_axes(a: Moments, b: Moments, most: int, shared: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -42,9 +39,7 @@ def comparison_axes(a: Moments, b: Moments, most: int, shared: bool) -> tuple[np
     if shared:
         _, pooled = principal_axes(merge_moments(a, b), most)
         return pooled, pooled
-    (_, axes_a), (_, axes_b) = principal_axes(a, most), principal_axes(b, most)
-    opposed = (axes_a * axes_b).sum(axis=1, keepdims=True) < 0
-    return axes_a, np.where(opposed, -axes_b, axes_b)
+    return _aligned(principal_axes(a, most)[1], principal_axes(b, most)[1])
 
 
 def mean_squared_distance(a: Moments, axes_a: np.ndarray, b: Moments, axes_b: np.ndarray) -> float:
@@ -55,5 +50,33 @@ def mean_squared_distance(a: Moments, axes_a: np.ndarray, b: Moments, axes_b: np
 
 def project_sides(a: np.ndarray, b: np.ndarray, most: int, shared: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The coordinates of two whole sides, not centred, on their :func:`comparison_axes`."""
-    axes_a, axes_b = comparison_axes(moments_of(a), moments_of(b), most, shared)
+    most = min(most, len(a), len(b))
+    if shared:
+        axes_a = axes_b = _axes_of(np.vstack([a, b]), most)
+    else:
+        axes_a, axes_b = _aligned(_axes_of(a, most), _axes_of(b, most))
     return a @ axes_a.T, b @ axes_b.T
+
+
+def _axes_of(vectors: np.ndarray, most: int) -> np.ndarray:
+    """With fewer vectors than dimensions, their dot products give the same axes from a smaller matrix."""
+    if len(vectors) >= vectors.shape[1]:
+        return principal_axes(moments_of(vectors), most)[1]
+    centred = vectors - vectors[0].astype(np.float64)
+    centred -= centred.mean(axis=0)
+    variances, mixtures = np.linalg.eigh(centred @ centred.T / len(vectors))
+    return _leading(variances, mixtures.T @ centred, most)[1]
+
+
+def _leading(rising: np.ndarray, directions: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The largest variances with their directions as signed unit axes; zeros in place of negligible ones."""
+    variances, axes = rising[::-1][:count], directions[::-1][:count]
+    real = variances > NEGLIGIBLE_VARIANCE * variances[0]
+    signs = np.sign(axes[np.arange(len(axes)), np.abs(axes).argmax(axis=1)])
+    lengths = np.where(real, np.linalg.norm(axes, axis=1) * signs, 1.0)
+    return np.where(real, variances, 0.0), np.where(real[:, None], axes / lengths[:, None], 0.0)
+
+
+def _aligned(axes_a: np.ndarray, axes_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    opposed = (axes_a * axes_b).sum(axis=1, keepdims=True) < 0
+    return axes_a, np.where(opposed, -axes_b, axes_b)

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from driftscope.kernels.axes import merge_moments, moments_of, principal_axes
+from driftscope.kernels.axes import merge_moments, moments_of, principal_axes, project_sides
 from driftscope.kernels.draws import resplit_sides
 from driftscope.kernels.features import FourierFeatures
 from driftscope.kernels.kmeans import best_partition, distinct
@@ -63,6 +63,15 @@ def test_merged_moments_are_those_of_the_union(a, b):
         np.testing.assert_allclose(merged, direct, atol=1e-10)
 
 
+@pytest.mark.parametrize("sizes", [(6, 9), (20, 90), (80, 70)])
+@pytest.mark.parametrize("shared", [False, True])
+def test_sides_narrower_or_longer_than_their_width_get_the_right_coordinates(sizes, shared):
+    random = np.random.default_rng(0)
+    a, b = (random.normal(size=(size, 40))[random.integers(size, size=size)] + 3 for size in sizes)
+    for found, wanted in zip(project_sides(a, b, 30, shared), brute_force.coordinates(a, b, 30, shared)):
+        np.testing.assert_allclose(found, wanted, atol=1e-8)
+
+
 def test_equal_vectors_have_no_axes_however_they_are_split():
     vector = np.random.default_rng(0).normal(size=8)
     variances, axes = principal_axes(merge_moments(*(moments_of(np.tile(vector, (n, 1))) for n in (7, 13))), 5)
