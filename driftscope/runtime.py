@@ -58,7 +58,18 @@ def output_path(spark: SparkSession, folder: str | None, name: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives the loss of any executor."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    return _without_wild_estimate(frame.checkpoint())
+
+
+def _without_wild_estimate(stored: DataFrame) -> DataFrame:
+    """A checkpoint inherits Spark's size estimate, which every join multiplies by that of its other side.
+
+    Along a chain of checkpoints the number would reach millions of digits and stall planning, so it is forgotten.
+    """
+    execution, spark = stored._jdf.queryExecution(), stored.sparkSession
+    if execution.analyzed().stats().sizeInBytes() < 2**64:
+        return stored
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(execution.toRdd(), stored._jdf.schema(), False), spark)
 
 
 @contextmanager

@@ -19,6 +19,11 @@ class Folder:
         self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, as Spark resolves it."""
+        return self._system.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The sorted entries, without the hidden ones that Spark ignores too; none if the folder is missing."""
         entries = self._system.listStatus(self._path) if self._system.exists(self._path) else []
