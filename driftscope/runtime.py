@@ -69,7 +69,8 @@ def _without_wild_estimate(stored: DataFrame) -> DataFrame:
     execution, spark = stored._jdf.queryExecution(), stored.sparkSession
     if execution.analyzed().stats().sizeInBytes() < 2**64:
         return stored
-    return DataFrame(spark._jsparkSession.internalCreateDataFrame(execution.toRdd(), stored._jdf.schema(), False), spark)
+    same_rows = spark._jsparkSession.internalCreateDataFrame(execution.toRdd(), stored._jdf.schema(), False)
+    return DataFrame(same_rows, spark)
 
 
 @contextmanager
