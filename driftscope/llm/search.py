@@ -21,7 +21,9 @@ from pyspark.sql.types import IntegralType
 
 from driftscope.llm.batches import ragged
 from driftscope.operators.ordering import first_rows
+from driftscope.runtime import MOST_TASKS
 
+_TILES_PER_CORE = 2
 _QUERIES_AT_ONCE = 512
 _CANDIDATES_AT_ONCE = 1024
 _NUMBERS_AT_ONCE = 2**16
@@ -55,12 +57,13 @@ def top_k(queries: DataFrame, candidates: DataFrame, search: Search = Search())
     components = (side.schema["embedding"].dataType.elementType for side in (queries, candidates))
     kind = "long" if all(isinstance(component, IntegralType) for component in components) else "double"
     queries, candidates = _usable(queries, kind, search), _usable(candidates, kind, search)
-    query_blocks, candidate_blocks = _block_count(queries, search), _block_count(candidates, search)
+    query_blocks, cores = _block_count(queries, search), queries.sparkSession.sparkContext.defaultParallelism
+    candidate_blocks = max(_block_count(candidates, search), math.ceil(_TILES_PER_CORE * cores / query_blocks))
 
     def tiled(side: DataFrame, own: str, n_own: int, other: str, n_other: int, place: Column) -> DataFrame:
         dealt = side.withColumn(own, F.pmod(place, F.lit(n_own)))
         copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_other - 1))))
-        return copied.repartition(min(n_own * n_other, 2**20), "row", "column")
+        return copied.repartition(min(n_own * n_other, MOST_TASKS), "row", "column")
 
     # A candidate's place in its sorted partition deals copies of one row evenly too, and alike in every attempt.
     ordered = candidates.sortWithinPartitions("vec_id", "embedding")

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from driftscope.llm.batches import or_empty
 from driftscope.llm.seekable import FrameReader, FrameWriter
 from driftscope.llm.warc_records import RECORD_SCHEMA, format_record, parse_records
-from driftscope.runtime import materialize, store
+from driftscope.runtime import MOST_TASKS, materialize, store
 from driftscope.sources.journal import Folder
 
 INDEX_SCHEMA = "record_id string, page_id long, bundle string, frame int, offset long, length long"
@@ -82,7 +82,8 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
     firsts = read_index(spark, folder).where(f"offset = 0 AND frame % {_FRAMES_PER_TASK} = 0")
     runs = store(firsts.select("bundle", "frame"))
-    return _read(runs.frame.repartitionByRange(max(runs.n_rows, 1), "bundle", "frame"), folder, whole_frames)
+    n_tasks = min(max(runs.n_rows, 1), MOST_TASKS)
+    return _read(runs.frame.repartitionByRange(n_tasks, "bundle", "frame"), folder, whole_frames)
 
 
 def fetch_records(wanted: DataFrame, folder: str) -> DataFrame:
