@@ -114,11 +114,17 @@ def _links(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFra
     shingled = texts.withColumn("tokens", map_texts(F.col("text"), tokens, "array<long>")).drop("key", "text")
     sets = store(shingled)
     sized = sets.frame.withColumn("size", F.size("tokens"))
-    sparse = sized.select(F.explode("pivots").alias("pivot"), "node", "size")
-    circles = sparse.union(_by_rare_tokens(sized.where("is_crowded"), similarity.threshold))
+    circles = _by_uncrowded_bands(sized).union(_by_rare_tokens(sized.where("is_crowded"), similarity.threshold))
     return verified_links(circles.where("node <> pivot").distinct(), sets, similarity.threshold, similarity.block_seats)
 
 
+def _by_uncrowded_bands(sets: DataFrame) -> DataFrame:
+    """Circles of at most ``bands * crowd`` nodes. One of crowded nodes alone is left to :func:`_by_rare_tokens`."""
+    members = sets.select(F.explode("pivots").alias("pivot"), "node", "size", "is_crowded")
+    is_covered = F.bool_and("is_crowded").over(Window.partitionBy("pivot"))
+    return members.withColumn("is_covered", is_covered).where("NOT is_covered").select("pivot", "node", "size")
+
+
 def _by_rare_tokens(sets: DataFrame, threshold: float) -> DataFrame:
     """Circles that hold every similar pair of these sets, by prefix and positional filtering (Xiao et al., 2008).
 
