@@ -26,7 +26,7 @@ from driftscope.runtime import task_count
 CHUNK_ROWS = 4096
 MERGE_FAN_IN = 512
 ARTICLE_FIELDS = ("article_id", "embedding")
-_ROWS_PER_OUTPUT_BATCH = 128
+_ROWS_PER_OUTPUT_BATCH = 32
 
 
 def chunk_of(size: Column, chunk_rows: int) -> Column:
@@ -116,6 +116,24 @@ def summarize(
     return merge_parts(parts.withColumn("chunk", F.spark_partition_id()), keys, merge)
 
 
+def sum_rows(
+    chunks: DataFrame,
+    function: Callable[..., tuple],
+    args: Sequence[str],
+    returns: str,
+    keys: Sequence[str],
+    most_chunks: int,
+) -> DataFrame:
+    """Each group's sum of :func:`map_rows`. A task adds up its own chunks first, which suits large results."""
+
+    def results(run: pa.RecordBatch) -> Iterator[tuple]:
+        return (function(*map(from_cell, row)) for row in zip(*(run[name] for name in args)))
+
+    runs = chunks.sortWithinPartitions(*keys, "chunk").select(*dict.fromkeys([*keys, *args]))
+    parts = _reduce_runs(runs, keys, results, added, result_schema(chunks, keys, returns))
+    return merge_parts(parts.withColumn("chunk", F.spark_partition_id()), keys, added, most_chunks)
+
+
 def merge_parts(
     parts: DataFrame, keys: Sequence[str], merge: Callable[[tuple, tuple], tuple], most_chunks: int | None = None
 ) -> DataFrame:

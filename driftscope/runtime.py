@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Any
 from urllib.parse import urlparse
 
@@ -25,6 +26,7 @@ MOST_TASKS = 200_000
 # A join key with more rows than this is split among several tasks.
 HOT_KEY_ROWS = 1_000_000
 
+_STEPS_AT_ONCE = 8
 _SETTINGS_LOCK = threading.RLock()
 
 
@@ -149,6 +151,22 @@ def store(frame: DataFrame, **figures: Column) -> Stored:
     return Stored(frame, values["n_rows"], values["n_bytes"], values)
 
 
+def until_settled(state: Stored, step: Callable[[Stored, int], DataFrame], most_steps: int) -> Stored:
+    """Replace the row of each group by that of ``step`` 0, 1 and so on, until it says that it is ``settled``.
+
+    A settled group takes no part in later steps, so its result does not depend on the other groups.
+    """
+    finished, n_rows, n_bytes = [], state.n_rows, 0
+    for number in range(most_steps):
+        state = store(step(state, number), n_open=F.count_if(~F.col("settled")))
+        finished.append(state.frame.where("settled"))
+        n_bytes = max(n_bytes, state.n_bytes)
+        if not state.figures["n_open"]:
+            return Stored(reduce(DataFrame.union, finished), n_rows, n_bytes, {})
+        state = state.view(state.frame.where("NOT settled"))
+    raise ArithmeticError(f"some groups had not settled after {most_steps} steps")
+
+
 def observed(frame: DataFrame, figures: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
     """Have the next action on the returned frame also compute the named aggregates."""
     observation = Observation()
@@ -159,6 +177,8 @@ def _value_bytes(value: str, kind: T.DataType) -> str:
     """SQL for the memory that one value takes in a row."""
     if isinstance(kind, (T.StringType, T.BinaryType)):
         return f"(16L + nvl(octet_length({value}), 0))"
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.FloatType):
+        return f"(16L + 4L * nvl(array_size({value}), 0))"
     if isinstance(kind, T.ArrayType):
         return f"nvl(aggregate({value}, 16L, (total, item) -> total + {_value_bytes('item', kind.elementType)}), 8)"
     if isinstance(kind, T.StructType):
@@ -168,7 +188,7 @@ def _value_bytes(value: str, kind: T.DataType) -> str:
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """The results of independent steps, run at once so that the short jobs of one do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(_STEPS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 
