@@ -2,14 +2,13 @@
 
 import numpy as np
 
-from driftscope.kernels.draws import scrambled
-
 # Problems up to this many cells are solved exactly, to within this share of the largest cost.
 EXACT_CELLS = 300 * 300
 EXACT_GAP = 1e-9
 # Blur of the entropic stages, relative to the largest cost, and the misplaced mass at which a stage ends.
 BLURS = (0.02, 0.005)
 MISPLACED_MASS = 0.02
+MOST_SCALINGS = 20_000
 
 
 def squared_distances(a: np.ndarray, b: np.ndarray, precise: bool = False) -> np.ndarray:
@@ -33,24 +32,12 @@ def relative_cost(distances: np.ndarray) -> float:
     return float(np.clip(_exact_cost(cost) if cost.size <= EXACT_CELLS else _entropic_prices(cost)[0], 0, 1))
 
 
-def nested_costs(
-    distances: np.ndarray, ids_a: np.ndarray | None, ids_b: np.ndarray | None
-) -> tuple[float, float | None, float | None]:
-    """A block's least cost, its fall from the block's quarters, and the fall from sixteenths to a quarter.
-
-    Parts are drawn by article id, so an article on both sides stays with itself. A side without ids stays whole.
-    """
-
-    def part_of(ids: np.ndarray | None, parts: int, number: int) -> np.ndarray | slice:
-        return slice(None) if ids is None else scrambled(ids) % 16 * parts // 16 == number
-
-    largest = float(distances.max())
-    blocks = [distances[part_of(ids_a, parts, i)][:, part_of(ids_b, parts, i)] for parts in (4, 16) for i in range(4)]
-    if largest <= 0 or not all(0 < block.size < distances.size for block in blocks):
-        return relative_cost(distances) * largest, None, None
-    whole, *costs = (_entropic_prices(block / largest)[0] * largest for block in (distances, *blocks))
-    quarters, sixteenths = costs[:4], costs[4:]
-    return whole, np.mean(quarters) - whole, np.mean(sixteenths) - quarters[0]
+def row_prices(distances: np.ndarray) -> np.ndarray:
+    """What each row pays in a nearly optimal plan, up to a constant."""
+    largest = distances.max()
+    if largest <= 0:
+        return np.zeros(len(distances))
+    return distances[:, 0] - largest * _entropic_prices(distances / largest)[1][:, 0]
 
 
 def _entropic_prices(cost: np.ndarray, blurs: tuple[float, ...] = BLURS) -> tuple[float, np.ndarray]:
@@ -64,12 +51,14 @@ def _entropic_prices(cost: np.ndarray, blurs: tuple[float, ...] = BLURS) -> tupl
     for blur in blurs:
         np.exp(np.maximum(np.multiply(excess, -1 / blur, out=kernel), -50, out=kernel), out=kernel)
         rows, columns = 1 / kernel.sum(axis=1), np.ones(m, cost.dtype)
-        for _ in range(1000):
+        for _ in range(MOST_SCALINGS):
             filled = columns * (rows @ kernel) * (m / n)
             if np.abs(filled - 1).mean() < MISPLACED_MASS:
                 break
             columns /= _overshoot(filled)
             rows /= _overshoot(rows * (kernel @ columns))
+        else:
+            raise ArithmeticError(f"the scaling of {n} by {m} points did not converge")
         bound += _take_out_prices(excess, blur * np.log(columns))
     return bound, excess
 

@@ -1,8 +1,11 @@
 """The largest distance between two sides that are too large for all their pairs to be visited.
 
-Each block of a comparison nominates the points of side a that reach farthest within it, and those that are least
+Bounded tiles of a comparison nominate the points of side a that reach farthest within them, and those that are least
 like the others. The best nominees are measured against all of side b, which yields that side's remotest points.
 The sides then take turns until neither lengthens the distance. The result is always a distance that occurs.
+
+Any tiles that cover both sides will do. Those of :func:`opposite_tiles` also find a pair that stands out in no way
+but by facing each other, as among unit vectors.
 """
 
 import numpy as np
@@ -10,50 +13,87 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftscope.kernels.axes import moments_of, principal_axes
+from driftscope.kernels.kmeans import distinct
 from driftscope.kernels.transport import squared_distances
 from driftscope.operators.arrays import MATRIX
-from driftscope.operators.chunks import map_rows, merge_parts
-from driftscope.runtime import Stored, store
+from driftscope.operators.chunks import by_chunk, map_rows, merge_parts, unpack
+from driftscope.operators.comparisons import LARGER_SIDE, Comparisons
+from driftscope.runtime import Stored, store, until_settled
 
 PROBES = 64
 NOMINEES = ("reach", "remote", "oddness", "odd")
 NOMINEES_SCHEMA = f"reach array<double>, remote {MATRIX}, oddness array<double>, odd {MATRIX}"
-# The search ends when the logarithms of all largest distances together grow by less than this in a turn.
+# A comparison's search ends when a turn lengthens its largest distance by less than this share.
 _SETTLED = 1e-3
+_MOST_TURNS = 100
+_EXTRA_ROUNDS = 3
 
 
 def nominees(a: np.ndarray, distances: np.ndarray) -> tuple[np.ndarray, ...]:
-    """A block's points of side a with the longest reach, and those with the largest Mahalanobis distance."""
+    """A tile's points of side a with the longest reach, and those with the largest Mahalanobis distance."""
     moments = moments_of(a)
     variances, axes = principal_axes(moments, a.shape[1])
     oddness = ((a - moments[1]) @ axes.T) ** 2 @ (1 / np.where(variances > 0, variances, np.inf))
     return *_best(distances.max(axis=1), a), *_best(oddness, a)
 
 
+def opposite_tiles(pieces: DataFrame, comparisons: Comparisons, tile_rows: int) -> DataFrame:
+    """Matrices ``a`` and ``b`` of about ``tile_rows`` at most, whose points lie in opposite directions.
+
+    In each round random planes through the centres cut both sides into cells (Charikar, 2002), side b mirrored.
+    Larger sides get more planes, and so more rounds. A crowded cell is shared among several tiles.
+    """
+    keys = comparisons.sized_keys
+    cell = [*keys, "cell"]
+    planes = F.expr(f"int(greatest(ceil(log2({LARGER_SIDE} / {tile_rows})), 1))")
+    returns = "point array<array<float>>, cells array<array<long>>"
+    args, kept = ["coords", "centre", "side", "planes"], [*keys, "side", "chunk"]
+    filed = unpack(map_rows(pieces.withColumn("planes", planes), _cells, args, returns, kept), kept, ["point", "cells"])
+    points = filed.select(*kept, "point", F.explode("cells").alias("cell"))
+
+    parts = (F.expr(f"ceil(count_if(side = '{side}') / {tile_rows}) AS parts_{side}") for side in "ab")
+    counted = points.groupBy(*cell).agg(F.count("*").alias("n_points"), *parts)
+    placed = store(counted.where("least(parts_a, parts_b) > 0")).attach_skewed(points, cell, F.col("n_points"))
+    own = "if(side = 'a', parts_a, parts_b)"
+    part = F.expr(f"explode(sequence(pmod(xxhash64(chunk, point), {own}), greatest(parts_a, parts_b) - 1, {own}))")
+    sides = (F.expr(f"sort_array(collect_list(point) FILTER (WHERE side = '{side}')) AS {side}") for side in "ab")
+    tiles = by_chunk(placed.withColumn("part", part), [*cell, "part"], 8 * comparisons.sizes.total).agg(*sides)
+    number = F.pmod("place", F.lit(8 * comparisons.sizes.most // tile_rows + 1))
+    return tiles.where("size(a) > 0 AND size(b) > 0").withColumn("chunk", number)
+
+
+def _cells(coords: np.ndarray, centre: np.ndarray, side: str, planes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different points and their cell in each round. In the first all share one, so that no side goes unmet."""
+    points, rounds = distinct(coords)[0], planes + _EXTRA_ROUNDS
+    normals = np.random.default_rng(0).normal(size=(points.shape[1], rounds * planes)) * (1 if side == "a" else -1)
+    codes = ((points - centre) @ normals > 0).reshape(-1, rounds, planes) @ (1 << np.arange(planes))
+    return points, np.column_stack([np.full(len(points), -1), codes * rounds + np.arange(rounds)])
+
+
 def largest_distances(pieces: DataFrame, nominated: DataFrame, keys: list[str], most_chunks: int) -> DataFrame:
-    """``max_sq_dist`` for each comparison, from the pieces of its projection and its blocks' :func:`nominees`."""
+    """``max_sq_dist`` for each comparison, from the pieces of its projection and its tiles' :func:`nominees`."""
 
     def probe(coords: np.ndarray, *probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return _best(squared_distances(np.vstack(probes), coords).max(axis=0), coords)
 
-    def best_of(parts: DataFrame) -> Stored:
-        return store(merge_parts(parts, keys, _merge, most_chunks), length=F.expr("nvl(sum(log(array_max(reach))), 0)"))
-
-    def turn(best: Stored, side: str, *probes: str) -> Stored:
+    def turn(best: Stored, number: int) -> DataFrame:
+        side, probes = "ba"[number % 2], ["remote"] if number else ["remote", "odd"]
         opposite = best.attach_skewed(pieces.where(F.col("side") == side), keys, F.col(f"n_{side}"))
-        returns = f"reach array<double>, remote {MATRIX}"
-        return best_of(map_rows(opposite, probe, ["coords", *probes], returns, keep=[*keys, "chunk"]))
+        returns, known = f"reach array<double>, remote {MATRIX}", [*keys, "max_sq_dist"]
+        parts = map_rows(opposite, probe, ["coords", *probes], returns, keep=[*known, "chunk"])
+        found = F.greatest(F.array_max("reach"), F.lit(0.0))
+        verdict = {"max_sq_dist": found, "settled": found <= F.col("max_sq_dist") * (1 + _SETTLED)}
+        return merge_parts(parts, known, _merge, most_chunks).withColumns(verdict)
 
-    best, side = turn(best_of(nominated.select(*keys, "chunk", *NOMINEES)), "b", "remote", "odd"), "a"
-    while (better := turn(best, side, "remote")).figures["length"] > best.figures["length"] + _SETTLED:
-        best, side = better, "a" if side == "b" else "b"
-    return better.frame.select(*keys, F.greatest(F.array_max("reach"), F.lit(0.0)).alias("max_sq_dist"))
+    best = merge_parts(nominated.select(*keys, "chunk", *NOMINEES), keys, _merge, most_chunks)
+    start = store(best.withColumn("max_sq_dist", F.lit(-1.0)))
+    return until_settled(start, turn, _MOST_TURNS).frame.select(*keys, "max_sq_dist")
 
 
 def _best(scores: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The highest scores and their points. Copies of a point share a score, and so take up only one place."""
-    distinct, where = np.unique(scores, return_index=True)
-    return distinct[-PROBES:], points[where[-PROBES:]]
+    different, where = np.unique(scores, return_index=True)
+    return different[-PROBES:], points[where[-PROBES:]]
 
 
 def _merge(left: tuple, right: tuple) -> tuple:

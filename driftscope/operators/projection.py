@@ -58,29 +58,37 @@ class Dealing:
 class Projection:
     """The ``vectors`` of every cohort in ``chunks``, and the ``axes`` that were ``fitted`` to every side.
 
-    ``fitted`` also has ``mean_sq_dist``, the mean squared distance between both sides on their axes.
+    ``fitted`` also has the side's ``centre`` on its axes, and ``mean_sq_dist``, the mean squared distance to the other.
     """
 
     comparisons: Comparisons
     chunks: DataFrame
     fitted: Stored
 
-    def pieces(self, kind: str = MATRIX) -> DataFrame:
-        """Each chunk on each of its sides: its ``article_id`` values, their ``coords``, and the first as ``value``."""
+    def pieces(self, kind: str = MATRIX, precision: type = np.float32) -> DataFrame:
+        """Each chunk on each of its sides: its ``article_id`` values, their ``coords``, and the first as ``value``.
+
+        ``value`` keeps double precision, because exact histograms are counted from it.
+        """
+
+        def onto_axes(vectors: np.ndarray, axes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            coords = vectors @ axes.T
+            return coords.astype(precision if abs(coords).max() < np.finfo(precision).max else float), coords[:, 0]
+
         keys = [*self.comparisons.sized_keys, "side"]
         sided = self.fitted.attach_skewed(self.comparisons.onto_sides(self.chunks), keys, F.expr(SIDE_SIZE))
         returns = f"coords {kind}, value array<double>"
-        return map_rows(sided, _project, ["vectors", "axes"], returns, keep=[*keys, "chunk", "article_id"])
+        return map_rows(sided, onto_axes, ["vectors", "axes"], returns, keep=[*keys, "centre", "chunk", "article_id"])
 
 
 def project(comparisons: Comparisons, axes: int, shared: bool = False, dealing: Dealing = Dealing()) -> Projection:
     """Fit the axes of all sides, shuffling each vector once however many sides it is on."""
     keys, cohort = comparisons.sized_keys, comparisons.cohort
 
-    def fit(*both: Any) -> tuple[np.ndarray, np.ndarray, float]:
+    def fit(*both: Any) -> tuple:
         a, b = both[:3], both[3:]
         axes_a, axes_b = comparison_axes(a, b, axes, shared)
-        return axes_a, axes_b, mean_squared_distance(a, axes_a, b, axes_b)
+        return axes_a, axes_a @ a[1], axes_b, axes_b @ b[1], mean_squared_distance(a, axes_a, b, axes_b)
 
     finest = F.max(dealing.chunk_count(SIDE_SIZE)).alias("n_chunks")
     cohorts = store(comparisons.sides.frame.groupBy(*cohort).agg(finest, F.expr(f"min({SIDE_SIZE}) AS most_rows")))
@@ -100,17 +108,13 @@ def project(comparisons: Comparisons, axes: int, shared: bool = False, dealing:
     moments = merge_parts(parts, [*keys, "side"], merge_moments, dealing.most_chunks(comparisons))
     of_sides = {f"{name}_{side}": f"first({name}) FILTER (WHERE side = '{side}')" for side in "ab" for name in _MOMENTS}
     paired = moments.groupBy(*keys).agg(*(F.expr(value).alias(name) for name, value in of_sides.items()))
-    fitted = map_rows(paired, fit, list(of_sides), f"a {MATRIX}, b {MATRIX}, mean_sq_dist double", keep=keys)
-    by_side = fitted.selectExpr(*keys, "mean_sq_dist", "stack(2, 'a', a, 'b', b) AS (side, axes)")
-    return Projection(comparisons, chunks, store(by_side))
+    returns = f"a {MATRIX}, centre_a array<double>, b {MATRIX}, centre_b array<double>, mean_sq_dist double"
+    fitted = map_rows(paired, fit, list(of_sides), returns, keep=keys)
+    by_side = "stack(2, 'a', a, centre_a, 'b', b, centre_b) AS (side, axes, centre)"
+    return Projection(comparisons, chunks, store(fitted.selectExpr(*keys, "mean_sq_dist", by_side)))
 
 
 def coordinates(comparisons: Comparisons, axes: int) -> DataFrame:
     """One row per comparison, side and article, with its ``coords`` on that side's own axes, not centred."""
-    pieces = project(comparisons, axes).pieces("array<array<double>>")
+    pieces = project(comparisons, axes).pieces("array<array<double>>", np.float64)
     return unpack(pieces, [*comparisons.keys, "side"], ["article_id", "coords"])
-
-
-def _project(vectors: np.ndarray, axes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    coords = vectors @ axes.T
-    return coords, coords[:, 0]

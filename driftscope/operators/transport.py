@@ -1,9 +1,9 @@
 """Optimal transport between sides of any size. Every vector takes part, and the work is linear in their number.
 
 On one axis the answer is exact: a distributed sort matches the sides in order. On several axes both sides are
-dealt at random into equal blocks, and transport is solved within each block (Fatras et al., 2020). Points find
-nearer partners in a larger crowd, so that cost is too high. It falls with a power of the number of points
-(Manole and Niles-Weed, 2024); the power is measured on parts of the blocks, and followed up to the full size.
+dealt at random into equal blocks, and transport is solved within each block (Fatras et al., 2020). That cost is too
+high, because a point's best partner, such as its repost, mostly lies in another block. By how much is
+:mod:`measured against the whole other side <driftscope.kernels.partners>` in the same pass.
 """
 
 from __future__ import annotations
@@ -11,20 +11,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftscope.functions.numbers import ratio_or_zero
 from driftscope.kernels.axes import comparison_axes, mean_squared_distance, moments_of
-from driftscope.kernels.transport import nested_costs, quantile_cost, squared_distances
-from driftscope.operators.chunks import map_rows
+from driftscope.kernels.partners import choose_anchors, choose_probes, lower_bound, merge_surveys, survey, whole_cost
+from driftscope.kernels.transport import quantile_cost, relative_cost, squared_distances
+from driftscope.operators.arrays import MATRIX
+from driftscope.operators.chunks import added, by_chunk, in_id_order, map_rows, merge_parts
 from driftscope.operators.comparisons import LARGER_SIDE, SIDE_SIZE, Comparisons
-from driftscope.operators.farthest import NOMINEES_SCHEMA, largest_distances, nominees
+from driftscope.operators.farthest import NOMINEES_SCHEMA, largest_distances, nominees, opposite_tiles
 from driftscope.operators.ordering import with_position
 from driftscope.operators.projection import BLOCK_ROWS, Dealing, project
-from driftscope.runtime import cached, materialize, task_count
+from driftscope.runtime import cached, materialize, store, task_count
 
 SLAB_ROWS = 65_536
+_PANELS = ("anchors_a", "probes_a", "anchors_b", "probes_b")
+_SURVEYS = ("sums_a", "offers_a", "sums_b", "offers_b")
 
 
 def line_transport(values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -62,35 +66,51 @@ def _match_slab(
 
 def block_transport(pieces: DataFrame, comparisons: Comparisons, dealing: Dealing) -> DataFrame:
     """Each comparison's ``wasserstein`` from the pieces of its projection, which are read several times."""
-    keys = comparisons.sized_keys
+    keys, most_chunks = comparisons.sized_keys, dealing.most_chunks(comparisons)
 
-    def solve(a: np.ndarray, b: np.ndarray, ids_a: np.ndarray, ids_b: np.ndarray, n_a: int, n_b: int) -> tuple:
+    def solve(a: np.ndarray, b: np.ndarray, *panels: np.ndarray) -> tuple:
         distances = squared_distances(a, b)
-        costs = nested_costs(distances, ids_a if len(a) < n_a else None, ids_b if len(b) < n_b else None)
-        return *costs, *nominees(a, distances)
-
-    solved = materialize(
-        map_rows(
-            _blocks(pieces, comparisons, dealing),
-            solve,
-            ["a", "b", "ids_a", "ids_b", "n_a", "n_b"],
-            f"cost double, fall double, earlier_fall double, {NOMINEES_SCHEMA}",
-            keep=[*keys, "chunk"],
-        )
-    )
-    largest = largest_distances(pieces, solved, keys, dealing.most_chunks(comparisons))
-    costs = solved.groupBy(*keys).agg(_cost_at_full_size(dealing).alias("cost")).join(largest, keys)
-    return costs.select(*keys, ratio_or_zero(F.col("cost"), F.col("max_sq_dist")).alias("wasserstein"))
+        cost = relative_cost(distances) * float(distances.max())
+        return 1, cost, *survey(*panels[:2], a, b), *survey(*panels[2:], b, a), *nominees(a, distances)
+
+    def merge(left: tuple, right: tuple) -> tuple:
+        return *added(left[:2], right[:2]), *merge_surveys(left[2:4], right[2:4]), *merge_surveys(left[4:], right[4:])
+
+    def conclude(block_bound: float, largest: float, n_blocks: int, cost: float, *surveys: np.ndarray) -> tuple[float]:
+        bound = max(lower_bound(*surveys[:2]), lower_bound(*surveys[2:]))
+        return (whole_cost(cost / n_blocks, block_bound, bound, largest),)
+
+    panels = store(_panels(pieces, keys, dealing))
+    blocks = panels.attach_skewed(_blocks(pieces, comparisons, dealing), keys, F.expr(LARGER_SIDE))
+    known, tallies = [*keys, "block_bound"], ["n_blocks", "cost", *_SURVEYS]
+    returns = f"n_blocks long, cost double, {_matrices(_SURVEYS)}, {NOMINEES_SCHEMA}"
+    solved = materialize(map_rows(blocks, solve, ["a", "b", *_PANELS], returns, keep=[*known, "chunk"]))
+    largest = largest_distances(pieces, solved, keys, most_chunks)
+    totals = merge_parts(solved.select(*known, "chunk", *tallies), known, merge, most_chunks).join(largest, keys)
+    return map_rows(totals, conclude, ["block_bound", "max_sq_dist", *tallies], "wasserstein double", keep=keys)
+
+
+def _panels(pieces: DataFrame, keys: list[str], dealing: Dealing) -> DataFrame:
+    """Both sides' anchors from block 1 and probes from block 0, and the ``block_bound`` that they give in block 0."""
+
+    def choose(n_a: int, n_b: int, a: np.ndarray, next_a: np.ndarray, b: np.ndarray, next_b: np.ndarray) -> tuple:
+        panels, bounds = [], []
+        for n_rows, own, other, priced in ((n_a, a, b, (next_a, next_b)), (n_b, b, a, (next_b, next_a))):
+            anchors = choose_anchors(*priced)
+            panels += [anchors, choose_probes(anchors, own, len(anchors) / n_rows)]
+            bounds.append(lower_bound(*survey(anchors, choose_probes(anchors, own), own, other)))
+        return *panels, max(bounds)
+
+    count = dealing.chunk_count(SIDE_SIZE)
+    first = pieces.withColumns({"block": F.col("chunk") % count, "n_blocks": count}).where("block < 2")
+    wanted = {f"{side}_{block}": f"side = '{side}' AND block = {block} % n_blocks" for side in "ab" for block in (0, 1)}
+    lists = (in_id_order(["article_id", "coords"], F.expr(only))["coords"].alias(name) for name, only in wanted.items())
+    returns = f"{_matrices(_PANELS)}, block_bound double"
+    return map_rows(by_chunk(first, keys, 0).agg(*lists), choose, ["n_a", "n_b", *wanted], returns, keep=keys)
 
 
-def _cost_at_full_size(dealing: Dealing) -> Column:
-    """Aggregate: the blocks' mean cost, less what it would still fall if they grew to the whole sides."""
-    fewer, more = dealing.chunk_count("least(n_a, n_b)"), dealing.chunk_count(LARGER_SIDE)
-    growths = F.log(4.0, F.when(fewer > 1, fewer).otherwise(more))
-    # With each fourfold growth the cost falls by `ratio` times its previous fall. Theory puts that between a
-    # quarter, on a line, and 0.95, in 50 dimensions.
-    ratio = F.expr("least(greatest(try_divide(avg(fall), avg(earlier_fall)), 0.25D), 0.95D)")
-    return F.avg("cost") - F.expr("greatest(avg(fall), 0)") * ratio * (1 - F.pow(ratio, growths)) / (1 - ratio)
+def _matrices(names: Sequence[str]) -> str:
+    return ", ".join(f"{name} {MATRIX}" for name in names)
 
 
 def cost_scale(comparisons: Comparisons, axes: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -103,7 +123,7 @@ def cost_scale(comparisons: Comparisons, axes: int, block_rows: int = BLOCK_ROWS
         largest = float(squared_distances(a @ axes_a.T, b @ axes_b.T).max())
         return mean_squared_distance(moments_a, axes_a, moments_b, axes_b), largest
 
-    def scan_block(a: np.ndarray, b: np.ndarray) -> tuple:
+    def scan_tile(a: np.ndarray, b: np.ndarray) -> tuple:
         return nominees(a, squared_distances(a, b))
 
     def small(part: Comparisons) -> DataFrame:
@@ -111,9 +131,9 @@ def cost_scale(comparisons: Comparisons, axes: int, block_rows: int = BLOCK_ROWS
 
     def large(part: Comparisons) -> DataFrame:
         projection = project(part, axes, dealing=dealing)
-        with cached(projection.pieces()) as pieces:
-            blocks = _blocks(pieces, part, dealing)
-            nominated = map_rows(blocks, scan_block, ["a", "b"], NOMINEES_SCHEMA, keep=[*keys, "chunk"])
+        with cached(projection.pieces(precision=np.float64)) as pieces:
+            tiles = opposite_tiles(pieces, part, 2 * block_rows)
+            nominated = map_rows(tiles, scan_tile, ["a", "b"], NOMINEES_SCHEMA, keep=[*keys, "chunk"])
             largest = largest_distances(pieces, nominated, keys, dealing.most_chunks(part))
         return projection.fitted.frame.where("side = 'a'").select(*keys, "mean_sq_dist").join(largest, keys)
 
@@ -122,7 +142,7 @@ def cost_scale(comparisons: Comparisons, axes: int, block_rows: int = BLOCK_ROWS
 
 
 def _blocks(pieces: DataFrame, comparisons: Comparisons, dealing: Dealing) -> DataFrame:
-    """Meet each chunk of the larger side with one of the smaller, as matrices ``a`` and ``b`` with their ids.
+    """Meet each chunk of the larger side with one of the smaller, as matrices ``a`` and ``b``.
 
     They meet in lanes. A chunk that serves r blocks is copied to the square root of r lanes, which balances the
     task that copies it against the tasks that receive it.
@@ -136,11 +156,8 @@ def _blocks(pieces: DataFrame, comparisons: Comparisons, dealing: Dealing) -> Da
         own = pieces.where(F.col("side") == side).withColumn("chunk", F.col("chunk") % counts[side])
         sent = own.withColumn("lane", F.explode(F.sequence(F.col("chunk") % lanes, lanes - 1, counts[side])))
         placed = sent.repartition(task_count(pieces.sparkSession, comparisons.sizes.total), *keys)
-        chunks = placed.groupBy(*keys, "chunk").agg(
-            F.expr("sort_array(collect_list(struct(article_id, coords))) AS parts")
-        )
-        named = f"chunk AS chunk_{side}", f"parts.coords AS {side}", f"flatten(parts.article_id) AS ids_{side}"
-        return chunks.selectExpr(*keys, *named)
+        chunks = placed.groupBy(*keys, "chunk").agg(in_id_order(["article_id", "coords"])["coords"].alias(side))
+        return chunks.withColumnRenamed("chunk", f"chunk_{side}")
 
     # Spark's size estimates ignore the length of arrays, so it must not choose to broadcast the chunks.
     blocks = in_lanes("a").join(in_lanes("b").hint("merge"), keys)
