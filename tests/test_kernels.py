@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
+from driftscope.kernels import kmeans, transport
 from driftscope.kernels.axes import merge_moments, moments_of, principal_axes, project_sides
 from driftscope.kernels.draws import resplit_sides
 from driftscope.kernels.features import FourierFeatures
@@ -108,3 +109,13 @@ def test_kmeans_fills_every_cluster_that_it_can(vectors, k):
     own = ((vectors - means[labels[places]]) ** 2).sum(axis=1)
     np.testing.assert_allclose(own, brute_force.scatter(vectors, labels[places]), atol=1e-12)
     assert brute_force.share_at_nearest_mean(vectors, labels[places]) == 1
+
+
+def test_iterations_that_do_not_converge_are_errors(monkeypatch):
+    a, b = np.random.default_rng(0).normal(size=(2, 400, 5))
+    monkeypatch.setattr(transport, "MOST_SCALINGS", 1)
+    monkeypatch.setattr(kmeans, "MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError):
+        relative_cost(squared_distances(a, b + 1))
+    with pytest.raises(ArithmeticError):
+        best_partition(a, np.ones(400), 6, restarts=1, tolerance=0, seed=0)
