@@ -12,7 +12,7 @@ MICROS_PER_UNIT = {"seconds": 1_000_000, "milliseconds": 1_000}
 _YEAR_10000_MICROS = 253_402_300_800_000_000
 
 # Variant fields keep their JSON type, so a number is never taken for a text, nor the reverse.
-_PAYLOAD = "struct<id: variant, text: variant, date: variant, timestamp: variant>"
+_ITEM = "struct<id: variant, text: variant, date: variant, timestamp: variant, seal: string>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -27,21 +27,23 @@ def encode_payload(msg_id: Column, text: Column, day: Column, timestamp: Column)
 
 
 def parse_payload(value: Column) -> Column:
-    """The fields of a value that is exactly one JSON object in UTF-8, under ``payload``, with a flag ``closed``.
+    """The ``items`` of a JSON array of the value and a closing object, and the ``seal`` that the latter holds.
 
-    The parser ignores whatever follows the first JSON value. Reading the value inside an envelope exposes such
-    trailing text, because the envelope's last field is then never reached.
+    The parser ignores whatever follows the first JSON value. A value is exactly one JSON object in UTF-8 only if the
+    seal comes right after it, and it cannot bring that along itself, because the seal is its own digest.
     """
-    envelope = F.concat(F.lit('{"payload":'), F.try_validate_utf8(value.cast("string")), F.lit(',"closed":true}'))
-    return F.from_json(envelope, f"payload {_PAYLOAD}, closed boolean", _STRICT_JSON)
+    seal = F.md5(value)
+    envelope = F.concat(F.lit("["), F.try_validate_utf8(value.cast("string")), F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    return F.struct(F.from_json(envelope, f"array<{_ITEM}>", _STRICT_JSON).alias("items"), seal.alias("seal"))
 
 
 def payload_columns(parsed: Column, topic: Column) -> dict[str, Column]:
     """Typed columns from :func:`parse_payload`. A missing or unfit field is null and leaves the others intact."""
+    is_sealed = F.get(parsed["items"], 1)["seal"] == parsed["seal"]
 
     def field(name: str, kind: str) -> Column:
-        value = parsed["payload"][name]
-        return F.when(parsed["closed"] & (F.schema_of_variant(value) == kind), value.try_cast(kind))
+        value = F.get(parsed["items"], 0)[name]
+        return F.when(is_sealed & (F.schema_of_variant(value) == kind), value.try_cast(kind))
 
     tick = F.when(topic == LIVE_TOPIC, MICROS_PER_UNIT["milliseconds"]).otherwise(MICROS_PER_UNIT["seconds"])
     micros = F.try_multiply(field("timestamp", "BIGINT"), tick)
