@@ -2,17 +2,17 @@
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from driftscope.functions.numbers import floor_div, is_finite
+from driftscope.functions.numbers import is_finite
 from driftscope.operators.alerts import LiveRule
 
 DECISION_SCHEMA = "feed_id long, pair long, wkcs double, threshold double, alert boolean"
-# Neighbouring feed ids share an entry in the state store, because visiting an entry costs far more than a score.
-FEEDS_PER_STATE = 512
 # A batch that one task can hold even if all of it belongs to one feed.
 SCORES_PER_BATCH = 1_000_000
 
@@ -20,36 +20,32 @@ SCORES_PER_BATCH = 1_000_000
 def live_decisions(scores: DataFrame, rule: LiveRule = LiveRule()) -> DataFrame:
     """One final decision for each finite score whose pair is higher than any before it in its feed.
 
-    The state of a feed is its highest pair and its last few scores. The source's batch limit bounds how many new
-    scores one task holds.
+    Every feed is a group of its own, whose state is its highest pair and its last few scores. The source's batch
+    limit bounds how many new scores a group holds, at three numbers each.
     """
-    baseline = rule.baseline
-
-    def accept(_key: tuple[int], arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        feeds, highest, recent = state.get if state.exists else ([], [], [])
-        highest, recent = dict(zip(feeds, highest)), dict(zip(feeds, recent))
-        batch, accepted = pd.concat(arrivals).sort_values(["computed_at", "pair"]), []
-        for feed, pair, wkcs in zip(batch["feed_id"], batch["pair"], batch["wkcs"]):
-            if feed not in highest or pair > highest[feed]:
-                history = recent.get(feed, [])
-                accepted.append((feed, pair, wkcs, history))
-                highest[feed], recent[feed] = pair, [*history, wkcs][-baseline:]
-        if accepted:
-            state.update((list(highest), list(highest.values()), list(recent.values())))
-            yield pd.DataFrame(accepted, columns=["feed_id", "pair", "wkcs", "history"])
-
-    finite = rule.prepare(scores.where(is_finite(F.col("wkcs")))).select(
-        "feed_id",
-        "pair",
-        "wkcs",
-        F.unix_micros("computed_at").alias("computed_at"),
-        floor_div(F.col("feed_id"), FEEDS_PER_STATE).alias("state_key"),
-    )
-    accepted_scores = finite.groupBy("state_key").applyInPandasWithState(
+    earlier = [f"earlier_{number}" for number in range(rule.baseline)]
+
+    def accept(feed: tuple[int], arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(arrivals)
+        order = np.lexsort((batch["pair"], batch["computed_at"]))
+        pairs, values = batch["pair"].to_numpy()[order], batch["wkcs"].to_numpy()[order]
+        is_new, recent = np.append(True, pairs[1:] > np.maximum.accumulate(pairs)[:-1]), []
+        if state.exists:
+            highest, recent = state.get
+            is_new &= pairs > highest
+        if is_new.any():
+            pairs, series = pairs[is_new], np.append(recent, values[is_new])
+            state.update((pairs[-1].item(), series[-len(earlier) :].tolist()))
+            runs = sliding_window_view(np.append([np.inf] * len(earlier), series), len(earlier) + 1)[len(recent) :]
+            yield pd.DataFrame({"feed_id": feed[0], "pair": pairs} | dict(zip([*earlier, "wkcs"], runs.T)))
+
+    finite = rule.prepare(scores.where(is_finite(F.col("wkcs"))))
+    needed = finite.select("feed_id", "pair", "wkcs", F.unix_micros("computed_at").alias("computed_at"))
+    accepted = needed.groupBy("feed_id").applyInPandasWithState(
         accept,
-        outputStructType="feed_id long, pair long, wkcs double, history array<double>",
-        stateStructType="feeds array<long>, highest array<long>, recent array<array<double>>",
+        outputStructType="feed_id long, pair long, " + ", ".join(f"{name} double" for name in [*earlier, "wkcs"]),
+        stateStructType="highest long, recent array<double>",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
-    return rule.decide(accepted_scores)
+    return rule.decide(accepted.withColumn("history", F.filter(F.array(*earlier), is_finite)).drop(*earlier))

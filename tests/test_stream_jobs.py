@@ -10,7 +10,7 @@ from driftscope.plans import messages, messages_sql, streams, streams_sql
 from driftscope.sources.tables import SCHEMAS
 from driftscope.streaming.runner import StreamOptions
 from tests import brute_force
-from tests.made_up import awkward_tables, payload, record_row, write_table
+from tests.made_up import awkward_tables, payload, record_row, score_row, write_table
 from tests.support import allowed_errors, assert_same, dated, to_pandas
 
 LIVE = "news-stream-live"
@@ -98,3 +98,11 @@ def test_published_articles_can_be_ingested_on_a_timer(spark, awkward, tmp_path)
 def test_small_batches_give_the_same_alerts(spark, results, awkward):
     decisions = streams.stream_alerts(spark, awkward, stream=StreamOptions(batch_limit=12))
     assert_same(to_pandas(decisions), results(streams.stream_alerts, awkward))
+
+
+def test_the_state_of_neighbouring_feeds_is_spread_over_the_tasks(spark, tmp_path):
+    write_table(tmp_path / "inbox" / "scores.parquet", "score_log", [score_row(feed, 1, 0.5) for feed in range(63)])
+    streams.stream_alerts(spark, {}, stream=StreamOptions(source=f"{tmp_path}/inbox", output=str(tmp_path)))
+    state = spark.read.format("statestore").load(f"{tmp_path}/stream_alerts_checkpoint/query")
+    sizes = [size for _, size in state.groupBy("partition_id").count().collect()]
+    assert sum(sizes) == 63 and len(sizes) > min(spark.sparkContext.defaultParallelism, 63) / 2
