@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from driftscope.functions.numbers import is_finite
 from driftscope.functions.text import tokens
 from driftscope.functions.vectors import WIDTH, is_complete
 from driftscope.operators.arrays import to_arrow, to_matrix
-from driftscope.operators.chunks import map_columns, result_schema
-from driftscope.runtime import store
+from driftscope.operators.chunks import result_schema
+from driftscope.runtime import MOST_TASKS, store
 
 NEUTRAL_POLARITY = 0.05
+# What a bucket of texts and the weights of its words would take if no word repeated.
+BUCKET_BYTES = 256 * 2**20
 _TOKENS_PER_STEP = 1024
 
 # Turns the summed weights of a batch of texts into one value for each.
@@ -28,54 +32,64 @@ class WordTable:
     """Unique ``token`` values, each with ``width`` numbers as its ``weights``."""
 
     def __init__(self, weights: DataFrame, width: int) -> None:
-        self.width = width
-        self.table = store(weights.select("token", F.col("weights").cast("array<double>")))
-        self._shared = None
+        self.width, self.table, self._shared = width, store(weights.select("token", "weights")), None
         if self.table.is_small:
-            words = self.table.frame.toArrow()
-            lookup = words["token"].combine_chunks(), to_matrix(words["weights"].combine_chunks())
-            self._shared = weights.sparkSession.sparkContext.broadcast(lookup)
+            self._shared = weights.sparkSession.sparkContext.broadcast(_lookup(self.table.frame.toArrow(), width))
 
     def sum_over(self, docs: DataFrame, finish: Finish, returns: str) -> DataFrame:
         """Replace each article's ``tokens`` by ``n_known``, how many are in the table, and their finished sum.
 
-        A table that is small enough is broadcast, and nothing is shuffled. A larger one is joined.
+        A table that is small enough is broadcast; nothing is shuffled, and only the tokens leave the JVM. Of a larger
+        one, each bucket of articles is sent the words that it uses, each of them once.
         """
-        return (self._sum_by_join if self._shared is None else self._sum_in_place)(docs, finish, returns)
+        add_sums = self._sum_by_bucket if self._shared is None else self._sum_in_place
+        return add_sums(docs, finish, f"n_known long, {returns}")
 
     def _sum_in_place(self, docs: DataFrame, finish: Finish, returns: str) -> DataFrame:
-        shared, width, kept = self._shared, self.width, docs.drop("tokens").columns
-        schema = result_schema(docs, kept, f"n_known long, {returns}")
-
-        def add_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            vocabulary, weights = shared.value
-            for batch in batches:
-                found = pc.index_in(batch["tokens"].flatten(), vocabulary)
-                owners = pc.list_parent_indices(batch["tokens"]).filter(found.is_valid()).to_numpy()
-                words = found.drop_null().to_numpy()
-                totals = np.zeros((batch.num_rows, width))
-                for start in range(0, len(words), _TOKENS_PER_STEP):
-                    step = slice(start, start + _TOKENS_PER_STEP)
-                    texts, first_words = np.unique(owners[step], return_index=True)
-                    totals[texts] += np.add.reduceat(weights[words[step]], first_words)
-                results = np.bincount(owners, minlength=batch.num_rows), finish(totals)
-                yield pa.record_batch([*batch.select(kept).columns, *map(to_arrow, results)], schema.names)
-
-        return docs.mapInArrow(add_sums, schema)
-
-    def _sum_by_join(self, docs: DataFrame, finish: Finish, returns: str) -> DataFrame:
-        uses = docs.select("article_id", F.explode("tokens").alias("token"))
-        used = store(self.table.frame.join(uses.groupBy("token").count(), "token"))
-        numbers = used.attach_skewed(uses, ["token"], F.col("count")).select("article_id", F.posexplode("weights"))
-        sums = numbers.groupBy("article_id", "pos").agg(F.count("*").alias("n_known"), F.sum("col").alias("total"))
-        totals = sums.groupBy("article_id").agg(
-            F.max("n_known").alias("n_known"), F.expr("sort_array(collect_list(struct(pos, total))).total AS total")
+        shared, schema = self._shared, result_schema(docs, [], returns)
+
+        def sums(texts: pa.Array) -> pa.Array:
+            return pa.StructArray.from_arrays(_sums(texts, *shared.value, finish), schema.names)
+
+        # Otherwise a later filter on the sums would have them computed twice.
+        summed = F.arrow_udf(sums, schema).asNondeterministic()
+        return docs.withColumn("sums", summed("tokens")).select(*docs.drop("tokens").columns, "sums.*")
+
+    def _sum_by_bucket(self, docs: DataFrame, finish: Finish, returns: str) -> DataFrame:
+        width, kept = self.width, docs.drop("tokens").columns
+        schema = result_schema(docs, kept, returns)
+        arrow_schema = to_arrow_schema(schema)
+
+        def sums(texts: pa.Table, words: pa.Table) -> pa.Table:
+            results = _sums(texts["tokens"].combine_chunks(), *_lookup(words, width), finish)
+            return pa.table([*texts.select(kept).columns, *results], schema=arrow_schema)
+
+        stored = store(docs, n_tokens=F.expr("nvl(sum(size(tokens) + 1), 0)"))
+        n_bytes = stored.n_bytes + stored.figures["n_tokens"] * self.table.n_bytes / max(self.table.n_rows, 1)
+        n_buckets = max(math.ceil(n_bytes / BUCKET_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
+        bucket = F.pmod(F.xxhash64("article_id"), F.lit(n_buckets))
+        used = stored.frame.select(bucket.alias("bucket"), F.explode("tokens").alias("token")).distinct()
+        texts, words = (
+            side.repartition(min(n_buckets, MOST_TASKS), "bucket").groupBy("bucket")
+            for side in (stored.frame.withColumn("bucket", bucket), self.table.attach(used, ["token"]))
         )
-        kept = docs.drop("tokens")
-        joined = kept.join(totals, "article_id", "left").selectExpr(
-            *kept.columns, "nvl(n_known, 0) AS n_known", f"nvl(total, array_repeat(0D, {self.width})) AS total"
-        )
-        return map_columns(joined, lambda total: (finish(total),), ["total"], returns, keep=[*kept.columns, "n_known"])
+        return texts.cogroup(words).applyInArrow(sums, schema)
+
+
+def _lookup(words: pa.Table, width: int) -> tuple[pa.Array, np.ndarray]:
+    return words["token"].combine_chunks(), to_matrix(words["weights"].combine_chunks()).reshape(len(words), width)
+
+
+def _sums(texts: pa.ListArray, vocabulary: pa.Array, weights: np.ndarray, finish: Finish) -> list[pa.Array]:
+    """How many of each text's tokens are known, and the finished sum of their weights in double precision."""
+    found = pc.index_in(texts.flatten(), vocabulary)
+    owners, words = pc.list_parent_indices(texts).filter(found.is_valid()).to_numpy(), found.drop_null().to_numpy()
+    totals = np.zeros((len(texts), weights.shape[1]))
+    for start in range(0, len(words), _TOKENS_PER_STEP):
+        step = slice(start, start + _TOKENS_PER_STEP)
+        rows, first_words = np.unique(owners[step], return_index=True)
+        totals[rows] += np.add.reduceat(weights[words[step]].astype(float, copy=False), first_words)
+    return [to_arrow(np.bincount(owners, minlength=len(texts))), to_arrow(finish(totals))]
 
 
 class WordEncoder:
