@@ -14,7 +14,7 @@ from driftscope.kernels.kmeans import nearest
 from driftscope.kernels.linear import Classifier, LossTerms, Scaler, minimize
 from driftscope.operators.arrays import MATRIX, from_cell, to_matrix
 from driftscope.operators.centroids import dimension_sums, mean_vectors
-from driftscope.operators.chunks import added, chunk_of, map_columns, map_rows, merge_parts, pack
+from driftscope.operators.chunks import chunk_of, map_columns, map_rows, pack, sum_rows
 from driftscope.runtime import Stored, cached
 
 EXAMPLES_PER_CHUNK = 8192
@@ -61,9 +61,8 @@ def fit_classifier(examples: DataFrame, c: float, binary: bool = True) -> Classi
         return (minimize(lambda at: Classifier(scaler, at).loss_terms(*chunk), zeros, strength, intercept_penalty),)
 
     def terms_over_all(weights: np.ndarray) -> LossTerms:
-        returns = f"loss double, gradient {MATRIX}, hessian {MATRIX}"
-        parts = map_rows(chunks, Classifier(scaler, weights).loss_terms, _EXAMPLE, returns, keep=["chunk"])
-        summed = merge_parts(parts.withColumn("model", F.lit(0)), ["model"], added, n_chunks)
+        terms, returns = Classifier(scaler, weights).loss_terms, f"loss double, gradient {MATRIX}, hessian {MATRIX}"
+        summed = sum_rows(chunks.withColumn("model", F.lit(0)), terms, _EXAMPLE, returns, ["model"], n_chunks)
         return _only_row(summed.drop("model"))
 
     chunks = pack(examples, [], chunk_of(F.lit(n_rows), EXAMPLES_PER_CHUNK), n_rows, ["article_id", *_EXAMPLE])

@@ -10,12 +10,12 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftscope.functions.times import MICROS_PER_DAY
 from driftscope.operators.chunks import by_chunk, in_id_order
-from driftscope.operators.windows import Windows, store_catalog
+from driftscope.operators.windows import Period, Windows, published_in, store_catalog
 from driftscope.runtime import Stored, materialize, store
 
 SIDE_SIZE = "if(side = 'a', n_a, n_b)"
@@ -85,6 +85,13 @@ class Comparisons:
         """One row per comparison, side and article."""
         return self.onto_sides(self.articles)
 
+    @property
+    def unshared_rows(self) -> DataFrame:
+        """The :attr:`rows` of the cohorts that are on only one side of their comparison."""
+        n_sides = F.count("*").over(Window.partitionBy(*self.keys, *self.cohort))
+        lone = self.sides.frame.withColumn("n_sides", n_sides).where("n_sides = 1").drop("n_sides")
+        return replace(self, sides=self.sides.view(lone)).rows
+
     def onto_sides(self, of_cohorts: DataFrame) -> DataFrame:
         """Repeat rows that carry the cohort columns for each side that their cohort is on."""
         return self.sides.attach_skewed(of_cohorts, self.cohort, F.expr(SIDE_SIZE))
@@ -173,16 +180,24 @@ def against_first(windows: Windows) -> Comparisons:
     return Comparisons.of_windows(catalog.view(pairs), sizes, windows)
 
 
-def chosen_pairs(windows: Windows, pairs: DataFrame) -> Comparisons:
-    """Some rows of the index of :func:`consecutive`. Only the period that they cover is read."""
-    index, sizes = store_index(
-        pairs,
-        start=F.expr("nvl(min(unix_micros(window_start)), 0)"),
-        end=F.expr("nvl(max(unix_micros(next_window_start)), 0)") + windows.rule.size_micros,
-    )
-    start, end = (F.timestamp_micros(F.lit(index.figures[bound])) for bound in ("start", "end"))
-    period = windows.docs.where((F.col("published_at") >= start) & (F.col("published_at") < end))
-    return Comparisons.of_windows(index, sizes, windows.with_docs(period))
+def chosen_pairs(
+    windows: Windows, pairs: DataFrame, read: Callable[[list[Period]], DataFrame] | None = None
+) -> Comparisons:
+    """Some rows of the index of :func:`consecutive`. Only the periods that their windows cover are read.
+
+    A store that can open periods directly passes a function to ``read`` them.
+    """
+    starts = {name: F.collect_set(F.unix_micros(name)) for name in ("window_start", "next_window_start")}
+    index, sizes = store_index(pairs, **starts)
+    periods = windows.rule.periods(start for name in starts for start in index.figures[name])
+    docs = read(periods) if read else windows.docs
+    return Comparisons.of_windows(index, sizes, windows.with_docs(docs.where(published_in(periods))))
+
+
+def numbered_pairs(windows: Windows, numbers: Sequence[int] | None) -> Comparisons:
+    """Those of the :func:`consecutive` pairs that have one of these numbers, or all."""
+    pairs = consecutive(windows)
+    return pairs if numbers is None else chosen_pairs(windows, pairs.index.frame.where(F.col("pair").isin(*numbers)))
 
 
 def stored_pairs(members: DataFrame) -> Comparisons:

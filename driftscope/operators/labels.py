@@ -27,8 +27,17 @@ def matched_labels(windows: Windows, articles: DataFrame, labels: DataFrame) ->
     return matched.select("window_id", "article_id", "label_time", "sentiment")
 
 
-def weighted_examples(windows: Windows, articles: DataFrame, labels: DataFrame) -> DataFrame:
-    """:func:`matched_labels` for training: equal examples are one ``label`` and ``embedding`` with a ``weight``."""
+def weighted_examples(
+    windows: Windows, articles: DataFrame, labels: DataFrame, last_window: int | None = None
+) -> DataFrame:
+    """:func:`matched_labels` for training: equal examples are one ``label`` and ``embedding`` with a ``weight``.
+
+    With a ``last_window``, no later vector or label is read.
+    """
+    if last_window is not None:
+        early = windows.in_first(last_window)
+        examples = weighted_examples(windows.with_docs(windows.docs.where(early)), articles, labels.where(early))
+        return examples.where(F.col("window_id") <= last_window)
     repeats = _placed_labels(windows, labels).groupBy(*_MATCH, "window_start", "sentiment").count()
     examples = repeats.join(_earliest_per_text(windows, articles), _MATCH)
     embedded = examples.join(windows.docs.select("article_id", "embedding"), "article_id")

@@ -6,8 +6,10 @@ whole. Documents find their windows by arithmetic on their own time, without a r
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +20,9 @@ from driftscope.runtime import Stored, store
 
 WINDOW_COLUMNS = ("window_id", "window_start", "window_end", "n_docs")
 
+# From a time up to another, in epoch microseconds.
+Period = tuple[int, int]
+
 
 @dataclass(frozen=True)
 class WindowRule:
@@ -38,6 +43,14 @@ class WindowRule:
     def end_of(self, start: Column | str) -> Column:
         return F.timestamp_micros(F.unix_micros(start) + self.size_micros)
 
+    def periods(self, starts: Iterable[int]) -> list[Period]:
+        """The separate stretches of time that the windows with these starts cover."""
+        periods = []
+        for start in sorted(starts):
+            begin = periods.pop()[0] if periods and start <= periods[-1][1] else start
+            periods.append((begin, start + self.size_micros))
+        return periods
+
 
 @dataclass(frozen=True)
 class TimeSpan:
@@ -48,10 +61,11 @@ class TimeSpan:
     n_rows: int = 0
 
     @staticmethod
-    def figures() -> dict[str, Column]:
-        """The aggregates that measure a span, for a pass that is being made anyway."""
+    def figures(repeats: str = "1") -> dict[str, Column]:
+        """The aggregates that measure a span, for a pass that is being made anyway. A row counts ``repeats`` times."""
         time = "unix_micros(published_at)"
-        return {"first": F.expr(f"nvl(min({time}), 0)"), "last": F.expr(f"nvl(max({time}), 0)"), "n_rows": F.count("*")}
+        figures = {"first": f"min({time})", "last": f"max({time})", "n_rows": f"sum({repeats})"}
+        return {name: F.expr(f"nvl({figure}, 0)") for name, figure in figures.items()}
 
     @classmethod
     def from_figures(cls, figures: Mapping[str, int]) -> TimeSpan:
@@ -82,10 +96,10 @@ class TimeSpan:
         placed = rows.withColumn("window_start", F.explode(self.window_starts(time, rule)))
         return placed.withColumn("window_start", F.timestamp_micros("window_start"))
 
-    def window_sizes(self, docs: DataFrame, rule: WindowRule) -> DataFrame:
+    def window_sizes(self, docs: DataFrame, rule: WindowRule, repeats: str = "1") -> DataFrame:
         """``n_docs`` for every ``window_start``, of windows that are still open at the last time too."""
         placed = replace(self, last=self.last + rule.size_micros).place(docs, rule)
-        return placed.groupBy("window_start").agg(F.count("*").alias("n_docs"))
+        return placed.groupBy("window_start").agg(F.expr(f"sum({repeats}) AS n_docs"))
 
 
 @dataclass(frozen=True)
@@ -101,11 +115,11 @@ class Windows:
     def of(cls, docs: DataFrame, rule: WindowRule = WindowRule()) -> Windows:
         """Find the complete windows of documents that all have a ``published_at``.
 
-        Telling which documents count can take reading all their columns, so their times are set aside once.
+        Telling which documents count can take reading all their columns, so their times are tallied once.
         """
-        times = store(docs.select("published_at"), **TimeSpan.figures())
+        times = store(docs.groupBy("published_at").count(), **TimeSpan.figures("count"))
         span = TimeSpan.from_figures(times.figures)
-        return cls.from_sizes(docs, rule, span, span.window_sizes(times.frame, rule))
+        return cls.from_sizes(docs, rule, span, span.window_sizes(times.frame, rule, "count"))
 
     @classmethod
     def from_sizes(cls, docs: DataFrame, rule: WindowRule, span: TimeSpan, sizes: DataFrame) -> Windows:
@@ -126,6 +140,11 @@ class Windows:
         windows = self.catalog.view(self.catalog.frame.select(*WINDOW_COLUMNS))
         return windows.attach_skewed(self.span.place(rows, self.rule, time), ["window_start"], F.col("n_docs"))
 
+    def in_first(self, count: int) -> Column:
+        """Whether ``published_at`` lies in one of the first ``count`` windows, as a filter that reaches the scan."""
+        first = self.catalog.frame.where(F.col("window_id") <= count).select(F.unix_micros("window_start"))
+        return published_in(self.rule.periods(start for (start,) in first.collect()))
+
     @property
     def first_size(self) -> int:
         return self.catalog.figures["first_size"]
@@ -142,6 +161,11 @@ class Windows:
         return self.docs.where(inside).withColumn("window_id", F.lit(1).cast("long"))
 
 
+def published_in(periods: Sequence[Period]) -> Column:
+    time, instants = F.col("published_at"), ([F.timestamp_micros(F.lit(bound)) for bound in ends] for ends in periods)
+    return reduce(or_, ((time >= start) & (time < end) for start, end in instants), F.lit(False))
+
+
 def usable_vectors(vectors: DataFrame, width: int = WIDTH) -> DataFrame:
     """The rows that have a time and an embedding of exactly ``width`` finite numbers."""
     return vectors.where(F.col("published_at").isNotNull() & is_complete(F.col("embedding"), width))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,15 +28,22 @@ class LiveFeed:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self._pairs = spark, f"{path}/pairs"
         self._journal = Journal(spark, f"{path}/status")
+        self._identities, self._settings = [], {}
 
     def status(self) -> dict[str, Any] | None:
         """``status``, ``pairs_done``, ``total_pairs`` and the ``time`` of the last update; None before the start."""
         return self._journal.last()
 
-    def announce(self, total_pairs: int) -> int:
-        """Say that a run has begun, and return how many pairs earlier runs have published."""
-        last = self.status()
-        return self._record(last, last["pairs_done"] if last else 0, total_pairs)
+    def announce(self, identities: Sequence[tuple], settings: dict[str, Any]) -> int:
+        """Say that a run over these pairs has begun, and return how many of them earlier runs have published.
+
+        Published pairs are final, since monitors have acted on them. A run that would change one is refused.
+        """
+        last, self._identities, self._settings = self.status(), identities, settings
+        done = last["pairs_done"] if last else 0
+        if done and (last.get("settings"), last.get("digest")) != (settings, self._digest(done)):
+            raise ValueError(f"the pairs at {self._pairs} were made from other windows or settings; start a new feed")
+        return self._record(last, done, len(identities))
 
     def publish(self, pairs: DataFrame, pairs_done: int) -> None:
         """Add the next few pairs, up to number ``pairs_done``, stamped with the time."""
@@ -44,6 +54,10 @@ class LiveFeed:
         writer.option("partitionOverwriteMode", "static").json(f"{self._pairs}/after={last['pairs_done']}")
         self._record(last, pairs_done, last["total_pairs"])
 
+    def updates(self) -> DataFrame:
+        """The status records of a feed that has begun, as a stream."""
+        return self.spark.readStream.schema("number long, pairs_done long, total_pairs long").json(self._journal.path)
+
     def read(self) -> DataFrame:
         return self._published().select(*COLUMNS)
 
@@ -57,5 +71,9 @@ class LiveFeed:
 
     def _record(self, last: dict[str, Any] | None, pairs_done: int, total_pairs: int) -> int:
         status = "complete" if pairs_done >= total_pairs else "running"
-        self._journal.append(last, status=status, pairs_done=pairs_done, total_pairs=total_pairs)
+        origin = {"settings": self._settings, "digest": self._digest(pairs_done)}
+        self._journal.append(last, status=status, pairs_done=pairs_done, total_pairs=total_pairs, **origin)
         return pairs_done
+
+    def _digest(self, n_pairs: int) -> str:
+        return hashlib.sha256(json.dumps(self._identities[:n_pairs]).encode()).hexdigest()

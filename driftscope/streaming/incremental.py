@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftscope.functions.numbers import finite_or_null
+from driftscope.functions.numbers import finite_or_null, floor_div
+from driftscope.functions.times import MICROS_PER_DAY
+from driftscope.functions.vectors import WIDTH
 from driftscope.operators.alerts import FEED, LiveRule, latest_rows, series_alerts
 from driftscope.operators.comparisons import chosen_pairs, consecutive
 from driftscope.operators.drift import MEASURES, Scoring, dated, rounded, score
-from driftscope.operators.windows import TimeSpan, WindowRule, Windows
+from driftscope.operators.windows import Period, TimeSpan, WindowRule, Windows
 from driftscope.reporting import report
-from driftscope.runtime import session_settings
+from driftscope.runtime import observed
 from driftscope.sources.feed import LiveFeed
+from driftscope.sources.journal import Folder
 from driftscope.sources.tables import write_parquet
 from driftscope.sources.versioned import VersionedTable
 
 _VECTOR_COLUMNS = ("article_id", "published_at", "embedding")
-_VECTOR_SCHEMA = "article_id long, published_at timestamp, embedding array<float>, load long"
+_VECTOR_SCHEMA = "article_id long, published_at timestamp, embedding array<float>"
 # Vectors are only ever added, so two windows with the same starts and sizes as before have the same members.
 _PAIR_IDENTITY = ["window_start", "next_window_start", "n_a", "n_b"]
 
@@ -36,7 +39,8 @@ def merge_scores(table: VersionedTable, delivery: DataFrame) -> None:
 class DriftLedger:
     """A growing store of vectors, with a versioned table of the scores of all its pairs of windows.
 
-    ``finish`` completes the whole series before it is stored, for instance with alerts.
+    ``finish`` completes the whole series before it is stored, for instance with alerts. Vectors are filed by the
+    step of time that they were published in, and then by load.
     """
 
     def __init__(
@@ -46,8 +50,10 @@ class DriftLedger:
         rule: WindowRule,
         scoring: Scoring,
         finish: Callable[[DataFrame], DataFrame],
+        width: int = WIDTH,
     ) -> None:
         self.spark, self.path, self.rule, self.scoring, self.finish = spark, path, rule, scoring, finish
+        self.width, self._step_micros = width, rule.step_days * MICROS_PER_DAY
         self.scores = VersionedTable(spark, f"{path}/scores")
 
     def add(self, vectors: DataFrame, load: int) -> None:
@@ -55,7 +61,7 @@ class DriftLedger:
 
         Load n becomes version n of the scores. A finished load is ignored, and an unfinished one is done again.
         """
-        base, settings = self.scores.commits.last(), asdict(self.rule) | asdict(self.scoring)
+        base, settings = self.scores.commits.last(), asdict(self.rule) | asdict(self.scoring) | {"width": self.width}
         if base and base["settings"] != settings:
             raise ValueError(f"the scores at {self.path} were made with other settings: {base['settings']}")
         expected = base["number"] + 1 if base else 0
@@ -67,7 +73,8 @@ class DriftLedger:
         windows = self._extend_windows(vectors, load, TimeSpan(**base["span"]) if base else TimeSpan())
         pairs = consecutive(windows).index.frame
         known = self.scores.read(base["number"]).select(*_PAIR_IDENTITY, *MEASURES) if base else None
-        touched = chosen_pairs(windows, pairs.join(known, _PAIR_IDENTITY, "left_anti") if base else pairs)
+        changed = pairs.join(known, _PAIR_IDENTITY, "left_anti") if base else pairs
+        touched = chosen_pairs(windows, changed, self._vectors)
         series = score(touched, self.scoring)
         if base:
             series = series.unionByName(pairs.join(known, _PAIR_IDENTITY))
@@ -78,20 +85,36 @@ class DriftLedger:
 
     def _extend_windows(self, vectors: DataFrame, load: int, before: TimeSpan) -> Windows:
         """Store a load and add it to the window sizes. Earlier loads are recounted only if the windows move."""
-        # Sorted times with statistics let a refresh skip the row groups outside the pairs that it rescores.
-        in_time = vectors.select(*_VECTOR_COLUMNS).sortWithinPartitions("published_at")
-        with session_settings(vectors.sparkSession, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
-            written = write_parquet(in_time, f"{self.path}/vectors/load={load}", **TimeSpan.figures())
-        span = before.union(TimeSpan.from_figures(written))
-        stored = self.spark.read.schema(_VECTOR_SCHEMA).parquet(f"{self.path}/vectors")
+        step = floor_div(F.unix_micros("published_at"), self._step_micros).alias("step")
+        placed = vectors.select(*_VECTOR_COLUMNS, step, F.lit(load).alias("load")).hint("rebalance", "step")
+        placed, written = observed(placed, TimeSpan.figures() | {"steps": F.collect_set("step")})
+        writer = placed.write.partitionBy("step", "load").mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(f"{self.path}/vectors")
+        span = before.union(TimeSpan.from_figures(written.get))
 
         if before.n_rows and before.first == span.first:
-            added = span.window_sizes(stored.where(F.col("load") == load), self.rule)
-            sizes = added.union(self._sizes(load - 1)).groupBy("window_start").agg(F.sum("n_docs").alias("n_docs"))
+            counted = self._read(f"step={number}/load={load}" for number in written.get["steps"])
+            both = span.window_sizes(counted, self.rule).union(self._sizes(load - 1))
+            sizes = both.groupBy("window_start").agg(F.sum("n_docs").alias("n_docs"))
         else:
-            sizes = span.window_sizes(stored, self.rule)
+            counted = self._vectors([(span.first, span.last + 1)])
+            sizes = span.window_sizes(counted, self.rule)
         write_parquet(sizes, f"{self.path}/sizes/{load}")
-        return Windows.from_sizes(stored.drop("load"), self.rule, span, self._sizes(load))
+        return Windows.from_sizes(counted, self.rule, span, self._sizes(load))
+
+    def _vectors(self, periods: list[Period]) -> DataFrame:
+        """The steps of time that reach into these periods. The folders of the others are not even listed."""
+
+        def is_needed(name: str) -> bool:
+            first = int(name.removeprefix("step=")) * self._step_micros
+            return any(start < first + self._step_micros and first < end for start, end in periods)
+
+        return self._read(filter(is_needed, Folder(self.spark, f"{self.path}/vectors").names()))
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        if paths := [f"{self.path}/vectors/{folder}" for folder in folders]:
+            return self.spark.read.schema(_VECTOR_SCHEMA).parquet(*paths, recursiveFileLookup=True)
+        return self.spark.createDataFrame([], _VECTOR_SCHEMA)
 
     def _sizes(self, load: int) -> DataFrame:
         return self.spark.read.schema("window_start timestamp, n_docs long").parquet(f"{self.path}/sizes/{load}")
@@ -102,8 +125,11 @@ def fill_feed(
 ) -> None:
     """Score the pairs that the feed lacks, in order and a few at a time, publishing each step as it ends."""
     pairs = consecutive(windows).index.frame
-    total_pairs = max(windows.catalog.n_rows - 1, 0)
-    for done in range(feed.announce(total_pairs), total_pairs, pairs_per_step):
+    known_by = "unix_micros(window_start)", "unix_micros(next_window_start)", "n_a", "n_b"
+    identities = sorted(map(tuple, pairs.selectExpr(*known_by).collect()))
+    settings = {"windows": asdict(windows.rule), "scoring": asdict(scoring), "alerts": asdict(rule)}
+    total_pairs = len(identities)
+    for done in range(feed.announce(identities, settings), total_pairs, pairs_per_step):
         last = min(done + pairs_per_step, total_pairs)
         step = chosen_pairs(windows, pairs.where(F.col("pair").between(done + 1, last)))
         fresh = dated(rounded(score(step, scoring)))
