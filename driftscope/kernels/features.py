@@ -1,5 +1,7 @@
 """Random Fourier features (Rahimi and Recht, 2007)."""
 
+from collections.abc import Iterator
+
 import numpy as np
 
 _ROWS_PER_STEP = 512
@@ -19,17 +21,26 @@ class FourierFeatures:
 
     def sums(self, vectors: np.ndarray, selections: np.ndarray) -> np.ndarray:
         """For each row of ``selections``, the sum of the features of the vectors that it marks."""
-        if self._frequencies is None:
-            self._frequencies = self._draw(vectors.shape[1])
-        vectors = vectors.clip(-_LARGEST_VALUE, _LARGEST_VALUE)
         sums = np.zeros((len(selections), 2, self.count))
-        for start in range(0, len(vectors), _ROWS_PER_STEP):
-            step = slice(start, start + _ROWS_PER_STEP)
-            phases, marked = vectors[step] @ self._frequencies, selections[:, step].astype(np.float32)
+        for step, phases in self._phases(vectors):
+            marked = selections[:, step].astype(np.float32)
             sums[:, 0] += marked @ np.cos(phases)
             sums[:, 1] += marked @ np.sin(phases)
         return sums.reshape(len(selections), -1) / np.sqrt(self.count)
 
+    def products(self, vectors: np.ndarray, direction: np.ndarray) -> np.ndarray:
+        """The dot product of each vector's features with a combination of :meth:`sums`."""
+        of_cosines, of_sines = direction.reshape(2, -1).astype(np.float32)
+        steps = [np.cos(phases) @ of_cosines + np.sin(phases) @ of_sines for _, phases in self._phases(vectors)]
+        return np.concatenate(steps, dtype=float) / np.sqrt(self.count)
+
+    def _phases(self, vectors: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        if self._frequencies is None:
+            self._frequencies = self._draw(vectors.shape[1])
+        for start in range(0, len(vectors), _ROWS_PER_STEP):
+            step = slice(start, start + _ROWS_PER_STEP)
+            yield step, vectors[step].clip(-_LARGEST_VALUE, _LARGEST_VALUE) @ self._frequencies
+
     def _draw(self, width: int) -> np.ndarray:
         random = np.random.default_rng(self.seed)
         bases, _ = np.linalg.qr(random.normal(size=(-(-self.count // width), width, width)))

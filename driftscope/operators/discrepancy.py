@@ -1,7 +1,7 @@
 """The kernel maximum mean discrepancy (Gretton et al., 2012) and its permutation test.
 
-Sides of a counted, small size use the exact kernel. For sides of any size, random Fourier features turn the sums
-over all pairs of vectors into sums over single vectors, so every vector counts and the work is linear.
+Random Fourier features turn the sums over all pairs of vectors into sums over single vectors, so every vector
+counts, the work is linear, and sides of all sizes get the same estimator.
 """
 
 from __future__ import annotations
@@ -15,36 +15,66 @@ from driftscope.kernels.draws import resplit_sides
 from driftscope.kernels.features import FourierFeatures
 from driftscope.kernels.transport import squared_distances
 from driftscope.operators.arrays import MATRIX
-from driftscope.operators.chunks import CHUNK_ROWS, added, chunk_of, map_rows, merge_parts, pack, summarize
+from driftscope.operators.chunks import CHUNK_ROWS, added, chunk_of, map_rows, pack, sum_rows, summarize, unpack
 from driftscope.operators.comparisons import SIDE_SIZE, Comparisons
+from driftscope.operators.ordering import first_rows
 from driftscope.operators.sampling import SEED
 from driftscope.runtime import store
 
 BANDWIDTH = 2.0
 FREQUENCIES = 2048
+# Ranking resplits, or single articles, asks more of the approximation than one distance does.
+FINE_FREQUENCIES = 8192
 RESPLITS = 100
 SIGNIFICANCE = 0.05
 
-_ROWS_PER_STEP = 128
 _BANDWIDTH_CHUNK_ROWS = 2048
 _FEATURE_CHUNK_ROWS = 16_384
 
 
 def discrepancies(comparisons: Comparisons, bandwidth: float = BANDWIDTH, seed: int = SEED) -> DataFrame:
     """``mmd`` as the squared distance between the sides' mean features. No vector is shuffled."""
-    keys, features = comparisons.sized_keys, FourierFeatures(bandwidth, FREQUENCIES, seed)
-
-    def feature_sum(vectors: np.ndarray) -> tuple[np.ndarray]:
-        return (features.sums(vectors, np.ones((1, len(vectors)))),)
 
     def squared_gap(weights: np.ndarray, totals: np.ndarray) -> tuple[float]:
         return (((weights @ totals) ** 2).sum(),)
 
+    terms = _gap_terms(comparisons, FourierFeatures(bandwidth, FREQUENCIES, seed))
+    measured = map_rows(terms, squared_gap, ["weight", "total"], "mmd double", keep=comparisons.sized_keys)
+    return measured.withColumn("mmd", denoised(F.col("mmd")))
+
+
+def typical_members(comparisons: Comparisons, count: int, bandwidth: float = BANDWIDTH, seed: int = SEED) -> DataFrame:
+    """Of the articles that are on one ``side`` only, the ``count`` with the highest ``contrast``, by ``example_rank``.
+
+    The contrast is an article's mean kernel with its own side less that with the other: the discrepancy's witness.
+    """
+    keys, features = comparisons.sized_keys, FourierFeatures(bandwidth, FINE_FREQUENCIES, seed)
+
+    def best(ids: np.ndarray, vectors: np.ndarray, gap: np.ndarray, side: str) -> tuple[np.ndarray, np.ndarray]:
+        contrasts = features.products(vectors, gap if side == "a" else -gap)
+        top = np.argsort(-contrasts, kind="stable")[:count]
+        return ids[top], contrasts[top]
+
+    terms, sided = _gap_terms(comparisons, features), [*keys, "side"]
+    gaps = map_rows(terms, lambda weights, totals: (weights @ totals,), ["weight", "total"], f"gap {MATRIX}", keys)
+    chunks = pack(comparisons.unshared_rows, sided, chunk_of(F.expr(SIDE_SIZE), CHUNK_ROWS), comparisons.sizes.total)
+    facing = store(gaps).attach_skewed(chunks, keys, F.expr("n_a + n_b"))
+    returns = "article_id array<long>, contrast array<double>"
+    leaders = map_rows(facing, best, ["article_id", "embedding", "gap", "side"], returns, keep=sided)
+    candidates = unpack(leaders, sided, ["article_id", "contrast"])
+    return first_rows(candidates, sided, [F.desc("contrast"), "article_id"], count, "example_rank")
+
+
+def _gap_terms(comparisons: Comparisons, features: FourierFeatures) -> DataFrame:
+    """Per comparison, each cohort's ``total`` features and the ``weight`` that it has in side a's mean less b's."""
+
+    def feature_sum(vectors: np.ndarray) -> tuple[np.ndarray]:
+        return (features.sums(vectors, np.ones((1, len(vectors)))),)
+
+    keys = comparisons.sized_keys
     sums = summarize(comparisons.articles, comparisons.cohort, feature_sum, added, f"total {MATRIX}")
     terms = F.expr("sort_array(collect_list(struct(if(side = 'a', 1 / n_a, -1 / n_b) AS weight, total))) AS terms")
-    gathered = comparisons.onto_sides(sums).groupBy(*keys).agg(terms).select(*keys, "terms.weight", "terms.total")
-    measured = map_rows(gathered, squared_gap, ["weight", "total"], "mmd double", keep=keys)
-    return measured.withColumn("mmd", denoised(F.col("mmd")))
+    return comparisons.onto_sides(sums).groupBy(*keys).agg(terms).select(*keys, "terms.weight", "terms.total")
 
 
 def exact_discrepancies(comparisons: Comparisons, bandwidth: float = BANDWIDTH) -> DataFrame:
@@ -52,10 +82,11 @@ def exact_discrepancies(comparisons: Comparisons, bandwidth: float = BANDWIDTH)
     if comparisons.sizes.most > CHUNK_ROWS:
         raise ValueError(f"the exact kernel takes sides of at most {CHUNK_ROWS} vectors")
 
+    def mean_kernel(a: np.ndarray, b: np.ndarray) -> float:
+        return np.exp(squared_distances(a, b, precise=True) / -bandwidth).mean()
+
     def measure(a: np.ndarray, b: np.ndarray) -> tuple[float]:
-        on_a = np.arange(len(a) + len(b))[None] < len(a)
-        within_a, within_b, between = _kernel_sums(np.vstack([a, b]), on_a, bandwidth)
-        return ((within_a / len(a) ** 2 + within_b / len(b) ** 2 - 2 * between / (len(a) * len(b))).item(),)
+        return (mean_kernel(a, a) + mean_kernel(b, b) - 2 * mean_kernel(a, b),)
 
     measured = map_rows(comparisons.whole(), measure, ["a", "b"], "mmd double", keep=comparisons.sized_keys)
     return measured.withColumn("mmd", denoised(F.col("mmd")))
@@ -81,59 +112,30 @@ def median_bandwidth(vectors: DataFrame, n_rows: int) -> float:
     return distances.agg(F.percentile_approx("distance", 0.5)).first()[0] or 1.0
 
 
-def permutation_test(
-    pairs: Comparisons, bandwidth: float, resplits: int = RESPLITS, seed: int = SEED, exact_rows: int = CHUNK_ROWS
-) -> DataFrame:
+def permutation_test(pairs: Comparisons, bandwidth: float, resplits: int = RESPLITS, seed: int = SEED) -> DataFrame:
     """The unbiased ``mmd`` of each pair, and as ``p_value`` the share of random resplits that reach it."""
-    keys, returns = pairs.sized_keys, "mmd double, p_value double"
-    features = FourierFeatures(bandwidth, FREQUENCIES, seed)
-
-    def splits(first: int, count: int, pair: int, n_a: int, n_b: int) -> np.ndarray:
-        """Which of some places in the pool are on side a: as observed, and then in every resplit."""
-        observed = first + np.arange(count) < n_a
-        return np.vstack([observed, resplit_sides(first, count, n_a, n_b, resplits, [seed, pair])])
-
-    def test_exactly(a: np.ndarray, b: np.ndarray, pair: int, n_a: int, n_b: int) -> tuple[float, float]:
-        return _verdict(*_kernel_sums(np.vstack([a, b]), splits(0, n_a + n_b, pair, n_a, n_b), bandwidth), n_a, n_b)
+    keys, features = pairs.sized_keys, FourierFeatures(bandwidth, FINE_FREQUENCIES, seed)
 
-    def feature_sums(vectors: np.ndarray, first: int, *sized_pair: int) -> tuple[np.ndarray]:
-        everything = np.ones(len(vectors), bool)
-        return (features.sums(vectors, np.vstack([splits(first, len(vectors), *sized_pair), everything])),)
+    def feature_sums(vectors: np.ndarray, on_a: np.ndarray, first: int, pair: int, n_a: int, n_b: int) -> tuple:
+        """Over a chunk's rows on side a, as observed and then in every resplit, and last over all its rows."""
+        drawn = resplit_sides(first, len(vectors), n_a, n_b, resplits, [seed, pair])
+        return (features.sums(vectors, np.vstack([on_a, drawn, np.ones(len(vectors), bool)])).astype(np.float32),)
 
-    def test_features(sums: np.ndarray, n_a: int, n_b: int) -> tuple[float, float]:
-        a, b = sums[:-1], sums[-1] - sums[:-1]
+    def test(sums: np.ndarray, n_a: int, n_b: int) -> tuple[float, float]:
+        a = sums[:-1].astype(float)
+        b = sums[-1] - a
         return _verdict((a * a).sum(axis=1), (b * b).sum(axis=1), (a * b).sum(axis=1), n_a, n_b)
 
-    def small(part: Comparisons) -> DataFrame:
-        return map_rows(part.whole(), test_exactly, ["a", "b", *keys], returns, keep=keys)
-
-    def large(part: Comparisons) -> DataFrame:
-        chunk = chunk_of(F.expr(SIDE_SIZE), _FEATURE_CHUNK_ROWS)
-        chunks = pack(part.rows, [*keys, "side"], chunk, part.sizes.total)
-        sizes = part.rows.groupBy(*keys, "side", chunk.alias("chunk")).count()
-        first = F.sum("count").over(Window.partitionBy(*keys).orderBy("side", "chunk")) - F.col("count")
-        placed = store(sizes.withColumn("first", first)).attach(chunks, [*keys, "side", "chunk"])
-        parts = map_rows(placed, feature_sums, ["embedding", "first", *keys], f"sums {MATRIX}", [*keys, "chunk"])
-        sums = merge_parts(parts, keys, added, most_chunks=1 + part.sizes.most // _FEATURE_CHUNK_ROWS)
-        return map_rows(sums, test_features, ["sums", "n_a", "n_b"], returns, keep=keys)
-
-    tested = pairs.by_size(exact_rows, small, large).withColumn("is_drift", F.col("p_value") < SIGNIFICANCE)
-    return tested.select(*keys, F.lit(bandwidth).alias("bandwidth"), "mmd", "p_value", "is_drift")
-
-
-def _kernel_sums(pool: np.ndarray, on_a: np.ndarray, bandwidth: float) -> tuple[np.ndarray, ...]:
-    """For each split of the pool, the kernel summed within side a, within side b and between them."""
-    points, marked = (pool - pool[0].astype(np.float64)) / np.sqrt(bandwidth), on_a.T.astype(np.float64)
-    norms, ones = (points * points).sum(axis=1, keepdims=True), np.ones((len(pool), 1))
-    # The product of these two is minus the squared distance over the bandwidth.
-    left, right = np.hstack([2 * points, -norms, -ones]), np.hstack([points, ones, norms])
-    to_a, to_all = np.empty_like(marked), np.empty_like(ones)
-    for start in range(0, len(pool), _ROWS_PER_STEP):
-        step = slice(start, start + _ROWS_PER_STEP)
-        kernel = left[step] @ right.T
-        np.exp(kernel, out=kernel)
-        to_a[step], to_all[step] = kernel @ marked, kernel.sum(axis=1, keepdims=True)
-    return to_a.sum(axis=0, where=on_a.T), (to_all - to_a).sum(axis=0, where=~on_a.T), to_a.sum(axis=0, where=~on_a.T)
+    pool = pairs.rows.withColumn("on_a", F.col("side") == "a")
+    chunk = chunk_of(F.expr("n_a + n_b"), _FEATURE_CHUNK_ROWS)
+    chunks = pack(pool, keys, chunk, pairs.sizes.total, ["article_id", "on_a", "embedding"])
+    first = F.sum("count").over(Window.partitionBy(*keys).orderBy("chunk")) - F.col("count")
+    places = store(pool.groupBy(*keys, chunk.alias("chunk")).count().withColumn("first", first))
+    args, most_chunks = ["embedding", "on_a", "first", *keys], 1 + 2 * pairs.sizes.most // _FEATURE_CHUNK_ROWS
+    sums = sum_rows(places.attach(chunks, [*keys, "chunk"]), feature_sums, args, f"sums {MATRIX}", keys, most_chunks)
+    tested = map_rows(sums, test, ["sums", "n_a", "n_b"], "mmd double, p_value double", keep=keys)
+    is_drift = (F.col("p_value") < SIGNIFICANCE).alias("is_drift")
+    return tested.select(*keys, F.lit(bandwidth).alias("bandwidth"), "mmd", "p_value", is_drift)
 
 
 def _verdict(

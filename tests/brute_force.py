@@ -63,6 +63,26 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.array([((b - point) ** 2).sum(axis=1) for point in a])
 
 
+def _many_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    left = np.column_stack([-2 * a, (a * a).sum(axis=1), np.ones(len(a))])
+    return left.astype("f4") @ np.column_stack([b, np.ones(len(b)), (b * b).sum(axis=1)]).astype("f4").T
+
+
+def largest_distance(a: np.ndarray, b: np.ndarray) -> float:
+    return max(float(_many_distances(some, b).max()) for some in np.array_split(a, 30))
+
+
+def scaled_cost(a: np.ndarray, b: np.ndarray) -> float:
+    """The relative cost of the plan that plain Sinkhorn scaling finds on the whole matrix, about 0.003 too high."""
+    cost = _many_distances(a, b)
+    cost /= cost.max()
+    plan, columns = np.exp((cost.min(axis=1, keepdims=True) - cost) / 0.004, dtype=float), np.ones(len(b))
+    for _ in range(200):
+        rows = 1 / len(a) / (plan @ columns)
+        columns = 1 / len(b) / (rows @ plan)
+    return rows @ (plan * cost) @ columns
+
+
 def bin_shares(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
     edges = np.histogram_bin_edges(np.concatenate([a, b]), 49)
     width = (edges[-1] - edges[0]) / 49

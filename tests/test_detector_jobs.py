@@ -1,9 +1,11 @@
 """The kernel detectors against the exact kernel."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from driftscope.plans import detectors, drift
+from driftscope.operators.windows import WindowRule
+from driftscope.plans import common, detectors, drift
 from tests import brute_force
 from tests.support import assert_same, to_pandas
 
@@ -22,7 +24,8 @@ def test_permutation_test(run, tables):
     bandwidth = np.median(brute_force.distances(first.vectors, first.vectors)[np.triu_indices(len(first.members), 1)])
     for row, window in zip(run(detectors.mmd_permutation_test).itertuples(), later, strict=True):
         statistic, p_value = brute_force.permutation_test(first.vectors, window.vectors, bandwidth)
-        assert (row.bandwidth, row.mmd) == pytest.approx((bandwidth, statistic))
+        assert row.bandwidth == pytest.approx(bandwidth)
+        assert row.mmd == pytest.approx(statistic, rel=0.04, abs=0.001)
         assert row.p_value == pytest.approx(p_value, abs=0.2)
         assert row.is_drift == (row.p_value < 0.05)
 
@@ -44,3 +47,26 @@ def test_comparison_rates_both_detectors_against_all_known_pairs(spark, results,
         assert (rating["alert_precision"], rating["alert_recall"]) == (
             round(hits / alerts.sum(), 3), round(hits / 3, 3)
         )
+
+
+def test_examples_are_the_unshared_articles_with_the_highest_contrast(run, tables):
+    examples = run(detectors.drift_examples)
+    for pair, (a, b) in enumerate(brute_force.window_pairs(tables), 1):
+        for side, own, other in (("a", a, b), ("b", b, a)):
+            near, far = (brute_force.kernel(own.vectors, window.vectors).mean(axis=1) for window in (own, other))
+            exact = pd.Series(near - far, own.members.index).drop(other.members.index, errors="ignore")
+            found, slack = examples[(examples["pair"] == pair) & (examples["side"] == side)], 0.05 * exact.abs().max()
+            assert found["example_rank"].tolist() == list(range(1, min(10, len(exact)) + 1))
+            expected = own.members.assign(contrast=exact).loc[found["article_id"], ["contrast", "text"]]
+            assert_same(found, expected, contrast=0.004 + slack)
+            assert found["contrast"].is_monotonic_decreasing
+            assert not (exact.drop(found["article_id"]) > expected["contrast"].min() + 0.004 + slack).any()
+
+
+def test_saved_scores_are_reused_if_they_fit_the_windows(spark, results, awkward, tmp_path, monkeypatch):
+    expected, saved = results(detectors.detector_comparison, awkward), f"{tmp_path}/drift_scores.csv"
+    drift.drift_scores(spark, awkward, output=str(tmp_path))
+    monkeypatch.delattr(common, "score")
+    assert_same(to_pandas(detectors.detector_comparison(spark, awkward, scores=saved)), expected)
+    with pytest.raises(ValueError, match="was not made from these vectors"):
+        detectors.detector_comparison(spark, awkward, scores=saved, window=WindowRule(size_days=45))

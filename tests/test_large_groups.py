@@ -187,7 +187,7 @@ def test_permutation_test_on_features_follows_the_exact_kernel(spark, tmp_path,
 
     bandwidth = discrepancy.median_bandwidth(stored.first_members, stored.first_size)
     assert bandwidth == pytest.approx(np.median(brute_force.distances(first.vectors, first.vectors)), rel=0.02)
-    tested = to_pandas(discrepancy.permutation_test(against_first(stored), bandwidth, exact_rows=50))
+    tested = to_pandas(discrepancy.permutation_test(against_first(stored), bandwidth))
     exact = [brute_force.permutation_test(first.vectors, window.vectors, bandwidth) for window in later]
     assert_same(tested, pd.DataFrame(exact, columns=["mmd", "p_value"]), mmd=0.002, p_value=0.15)
     assert tested["is_drift"].tolist()[-2:] == [True, True]
