@@ -13,7 +13,19 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftscope.plans import alerts, corpus, detectors, drift, impact, messages, storage, streams, topics, windows
+from driftscope.plans import (
+    alerts,
+    briefings,
+    corpus,
+    detectors,
+    drift,
+    impact,
+    messages,
+    storage,
+    streams,
+    topics,
+    windows,
+)
 from driftscope.plans.common import WIDTH_SETTING
 from driftscope.reporting import logger
 from driftscope.session import build_session
@@ -21,7 +33,7 @@ from driftscope.sources.tables import SCHEMAS, table_path
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (corpus, windows, drift, detectors, alerts, topics, impact, messages, storage, streams)
+    for module in (corpus, windows, drift, detectors, alerts, topics, impact, messages, storage, streams, briefings)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -69,11 +81,11 @@ def _flag(name: str) -> str:
 
 
 def _options(target: Callable[..., Any]) -> dict[str, tuple[Any, Any]]:
-    """The type, without None, and the default of each optional parameter of a job or a dataclass."""
+    """The type, without None, and the default of each option of a job or a dataclass."""
     hints = typing.get_type_hints(target).items()
     kinds = {name: typing.get_args(hint)[0] if isinstance(hint, types.UnionType) else hint for name, hint in hints}
     parameters = inspect.signature(target).parameters.items()
-    return {name: (kinds[name], option.default) for name, option in parameters if option.default is not option.empty}
+    return {name: (kinds[name], option.default) for name, option in parameters if name not in ("spark", "inputs")}
 
 
 def _add_flags(command: argparse.ArgumentParser, target: Callable[..., Any], title: str = "job options") -> None:
@@ -81,7 +93,9 @@ def _add_flags(command: argparse.ArgumentParser, target: Callable[..., Any], tit
     group = command.add_argument_group(title, _plain(target) if dataclasses.is_dataclass(target) else None)
     for name, (kind, default) in _options(target).items():
         shown = None if default is None else "default: %(default)s"
-        if dataclasses.is_dataclass(kind):
+        if default is inspect.Parameter.empty:
+            group.add_argument(_flag(name), type=kind, required=True)
+        elif dataclasses.is_dataclass(kind):
             _add_flags(command, kind, name)
         elif typing.get_origin(kind) is Sequence:
             group.add_argument(_flag(name), type=typing.get_args(kind)[0], nargs="*", default=default, help=shown)

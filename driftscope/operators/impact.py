@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ from driftscope.operators.classifiers import (
 from driftscope.operators.clustering import Groups, KMeans, cluster
 from driftscope.operators.reports import metric_correlations
 from driftscope.operators.windows import Windows
-from driftscope.runtime import materialize, store
+from driftscope.runtime import materialize, side_by_side, store
 
 MIN_EXAMPLES = 5
 ENTROPY_FLOOR = 1e-10
@@ -32,6 +33,10 @@ ACCURACY_SCHEMA = "window_id long, window_start date, n_samples long, accuracy d
 CONFIDENCE_SCHEMA = (
     "window_id long, window_start date, n_docs long, avg_confidence double, avg_entropy double, centroid_dist double"
 )
+RETRAINING_SCHEMA = (
+    "window_id long, window_start date, n_samples long, model_window long, "
+    "frozen_accuracy double, retrained_accuracy double"
+)
 CENTROID_FIT_SCHEMA = "window_id long, n_docs long, n_classed long, centroid_dist double, accuracy double"
 
 
@@ -71,6 +76,40 @@ def accuracy_by_window(examples: DataFrame, training_windows: int, c: float) ->
     return Study(rated.where(F.col("n_samples") >= MIN_EXAMPLES), size, right / size)
 
 
+def retrained_accuracy(
+    windows: Windows, examples: DataFrame, last_windows: Sequence[int], span: int, c: float = 1.0
+) -> tuple[DataFrame, int]:
+    """Per window, the accuracy of the first model and of the newest that saw none of it; and the number of models.
+
+    A model is trained on the ``span`` windows up to each of ``last_windows``, if they have examples of both classes.
+    Without the first there are no rows.
+    """
+    spark, number = examples.sparkSession, F.col("window_id")
+    named = windows.catalog.frame.where(number.isin(*last_windows))
+    ends = dict(sorted(named.select(number, F.unix_micros("window_end")).collect()))
+    fits = (partial(fit_classifier, examples.where(number.between(last - span + 1, last)), c) for last in ends)
+    models = {last: model for last, model in zip(ends, side_by_side(spark, *fits)) if model}
+    if last_windows[0] not in models:
+        return spark.createDataFrame([], RETRAINING_SCHEMA), 0
+    numbers, ready = np.array(list(models)), np.array([ends[last] for last in models])
+
+    def predict(vectors: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+        newest = numbers[np.searchsorted(ready, starts, side="right") - 1]
+        frozen = models[numbers[0]].probabilities(vectors).argmax(axis=1)
+        retrained = frozen.copy()
+        for last in np.unique(newest):
+            retrained[newest == last] = models[last].probabilities(vectors[newest == last]).argmax(axis=1)
+        return newest, frozen, retrained
+
+    later = examples.withColumn("start", F.unix_micros("window_start")).where(F.col("start") >= int(ready[0]))
+    returns, kept = "model_window long, frozen long, retrained long", ["window_id", "window_start", "label", "weight"]
+    predicted = map_columns(later, predict, ["embedding", "start"], returns, kept)
+    shares = (f"sum(if({kind} = label, weight, 0)) / sum(weight) {kind}_accuracy" for kind in ("frozen", "retrained"))
+    figures = map(F.expr, ["sum(weight) n_samples", "max(model_window) model_window", *shares])
+    rated = predicted.groupBy(number, utc_date("window_start").alias("window_start")).agg(*figures)
+    return materialize(rated.where(F.col("n_samples") >= MIN_EXAMPLES)), len(models)
+
+
 def confidence_by_window(windows: Windows, clusters: DataFrame) -> Study:
     """Learn the clusters of window 1, and measure how surely and how closely they still fit each window."""
     examples = clusters.selectExpr("article_id", "embedding", "cluster_id AS label", "1 AS weight")

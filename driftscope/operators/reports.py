@@ -43,6 +43,15 @@ def labelled_alerts(alerts: DataFrame) -> DataFrame:
     )
 
 
+def alert_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The pairs that only one of two alert tables has, or whose ``wkcs`` or ``alert`` differs, with both values."""
+    keys, values = [*FEED, "pair"], F.struct("wkcs", "alert")
+    both = old.select(*keys, values.alias("old")).join(new.select(*keys, values.alias("new")), keys, "full")
+    change = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'revised' END AS change_type"
+    listed = (f"{version}.{name} AS {version}_{name}" for name in ("wkcs", "alert") for version in ("old", "new"))
+    return both.where("old IS DISTINCT FROM new").selectExpr(*keys, change, *listed)
+
+
 def metric_series(scores: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """One dated row per score and listed measure with a finite value."""
     dated = scores.withColumn("series_date", utc_date("window_start"))

@@ -8,15 +8,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftscope.functions.vectors import WIDTH
+from driftscope.operators import attribution, corpus, keywords
 from driftscope.operators.comparisons import Comparisons, consecutive
+from driftscope.operators.drift import Scoring, score
 from driftscope.operators.encoding import WordEncoder
 from driftscope.operators.neural import Encode, OnnxEncoder, embed_with_model
 from driftscope.operators.windows import WindowRule, Windows, usable_vectors
 from driftscope.reporting import report
-from driftscope.runtime import materialize, store
-from driftscope.sources.tables import Inputs, read_table
+from driftscope.runtime import materialize, side_by_side, spread, store
+from driftscope.sources.tables import Inputs, read_csv, read_table
 
 WIDTH_SETTING = "spark.driftscope.vectorWidth"
+# What identifies a pair in a saved table of scores or alerts.
+SERIES_SCHEMA = "pair long, window_start timestamp, window_end timestamp, next_window_start timestamp"
 
 
 @dataclass(frozen=True)
@@ -60,6 +64,41 @@ def vector_pairs(spark: SparkSession, inputs: Inputs, rule: WindowRule = WindowR
     return consecutive(vector_windows(spark, inputs, rule))
 
 
+def embedded_windows(spark: SparkSession, inputs: Inputs, neural: NeuralModel, rule: WindowRule) -> Windows:
+    """Windows of the clean corpus. An article is embedded once, before it is copied to its windows."""
+    articles = corpus.clean(read_table(spark, inputs, "articles")).drop("outlet")
+    return Windows.of(articles, rule).with_docs(text_encoder(spark, inputs, neural)(spread(articles, "article_id")))
+
+
+def saved_series(windows: Windows, path: str, column: str, kind: str) -> DataFrame:
+    """A ``column`` of a CSV table that a drift job saved, by ``pair``. Its pairs must be those of these windows."""
+    saved = materialize(read_csv(windows.docs.sparkSession, path, f"{SERIES_SCHEMA}, {column} {kind}"))
+    strangers = saved.join(consecutive(windows).index.frame, saved.columns[:-1], "left_anti")
+    if not strangers.union(saved.where(F.isnull(column))).isEmpty():
+        raise ValueError(f"the table at {path} lacks {column}, or was not made from these vectors with {windows.rule}")
+    return saved.select("pair", column)
+
+
+def pair_scores(windows: Windows, saved: str | None) -> DataFrame:
+    """The ``wkcs`` of every pair: from a ``saved`` table if there is one, and otherwise scored now."""
+    return saved_series(windows, saved, "wkcs", "double") if saved else materialize(score(consecutive(windows)))
+
+
+def topic_words(members: DataFrame, n_rows: int, topic: str, inputs: Inputs) -> DataFrame:
+    articles, stop_words = (read_table(members.sparkSession, inputs, name) for name in ("articles", "stop_words"))
+    return keywords.topic_keywords(members, topic, articles, stop_words, n_rows)
+
+
+def described_scores(pairs: Comparisons, topic: str, inputs: Inputs, scoring: Scoring = Scoring()) -> DataFrame:
+    """The drift within each topic of each pair, with the topic's keywords."""
+    scores, words = side_by_side(
+        pairs.articles.sparkSession,
+        lambda: materialize(attribution.topic_scores(pairs, topic, scoring)),
+        lambda: topic_words(pairs.rows, pairs.sizes.total, topic, inputs),
+    )
+    return scores.join(words, ["pair", topic])
+
+
 def with_sections(windows: Windows, inputs: Inputs, reused: bool = False) -> Windows:
     """Give each vector its article's ``section``, or null. If ``reused``, the join is materialized."""
     sections = read_table(windows.docs.sparkSession, inputs, "articles").select("article_id", "section")

@@ -10,7 +10,7 @@ from driftscope.operators.encoding import WordEncoder, label_sentiment
 from driftscope.operators.keywords import vocabulary
 from driftscope.operators.neural import embed_with_model
 from driftscope.operators.windows import WINDOW_COLUMNS, WindowRule, Windows
-from driftscope.plans.common import NeuralModel, reported, series_figures, text_encoder, vector_width
+from driftscope.plans.common import NeuralModel, embedded_windows, reported, series_figures, text_encoder, vector_width
 from driftscope.reporting import report
 from driftscope.runtime import materialize, output_path, spread
 from driftscope.sources.tables import Inputs, read_table, write_parquet
@@ -83,13 +83,18 @@ def embed_articles(
 
 
 def embed_windows(
-    spark: SparkSession, inputs: Inputs, *, output: str | None = None, neural: NeuralModel = NeuralModel()
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    output: str | None = None,
+    neural: NeuralModel = NeuralModel(),
+    window: WindowRule = WindowRule(),
 ) -> DataFrame:
     """Embed the corpus and store the vectors by time window. A rerun replaces the store.
 
     Returns the store: one row per window and article, with the window's bounds.
     """
-    windows = _embedded_windows(spark, inputs, neural)
+    windows = embedded_windows(spark, inputs, neural, window)
     path = output_path(spark, output, "window_embeddings")
     n_vectors = write_windows(windows.members, path)
     report("embed_windows", n_windows=windows.catalog.n_rows, n_vectors=n_vectors, path=path)
@@ -105,13 +110,18 @@ def stored_window_drift(
 
 
 def corpus_drift_run(
-    spark: SparkSession, inputs: Inputs, *, axes: int = 50, neural: NeuralModel = NeuralModel()
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    axes: int = 50,
+    neural: NeuralModel = NeuralModel(),
+    window: WindowRule = WindowRule(),
 ) -> DataFrame:
     """Go from raw text to drift scores in one run: clean, window, embed and score.
 
     One row per pair of consecutive windows, scores at 4 decimals. Reports the clean articles and the peak pair.
     """
-    windows = _embedded_windows(spark, inputs, neural)
+    windows = embedded_windows(spark, inputs, neural, window)
     pairs = consecutive(windows.with_docs(materialize(windows.docs)))
     scores = dated(rounded(score(pairs, Scoring(axes))))
     return reported("corpus_drift_run", scores, series_figures(), n_articles=windows.span.n_rows)
@@ -145,9 +155,3 @@ def ngram_vocabulary(spark: SparkSession, inputs: Inputs, *, min_docs: int = 2)
 
 def _texts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return spread(read_table(spark, inputs, "articles").select("article_id", "text").dropna(), "article_id")
-
-
-def _embedded_windows(spark: SparkSession, inputs: Inputs, neural: NeuralModel) -> Windows:
-    """Windows of the clean corpus. An article is embedded once, before it is copied to its windows."""
-    articles = corpus.clean(read_table(spark, inputs, "articles")).drop("outlet")
-    return Windows.of(articles).with_docs(text_encoder(spark, inputs, neural)(spread(articles, "article_id")))

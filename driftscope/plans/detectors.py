@@ -1,69 +1,85 @@
-"""Jobs that test later windows against the first with a kernel two-sample detector."""
+"""Jobs that compare windows with a kernel two-sample detector."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftscope.operators.alerts import MMD_THRESHOLD, AdaptiveRule, exceeds, series_alerts
-from driftscope.operators.comparisons import against_first, consecutive
+from driftscope.operators.comparisons import against_first, numbered_pairs
 from driftscope.operators.discrepancy import (
     RESPLITS,
     discrepancies,
     exact_discrepancies,
     median_bandwidth,
     permutation_test,
+    typical_members,
 )
-from driftscope.operators.drift import score
 from driftscope.operators.evaluation import rate_detectors
 from driftscope.operators.sampling import SEED, earliest_members, narrowed
-from driftscope.operators.windows import Windows
-from driftscope.plans.common import vector_windows
+from driftscope.operators.windows import WindowRule, Windows
+from driftscope.plans.common import pair_scores, vector_windows
 from driftscope.reporting import report
-from driftscope.runtime import materialize, output_path, spread
-from driftscope.sources.tables import Inputs, write_csv
+from driftscope.runtime import materialize, output_path, spread, store
+from driftscope.sources.tables import Inputs, read_table, write_csv
 
 
-def mmd_scores(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def mmd_scores(spark: SparkSession, inputs: Inputs, *, window: WindowRule = WindowRule()) -> DataFrame:
     """Detect drift away from the first window by the maximum mean discrepancy over all vectors.
 
     Pair p sets window p + 1 against window 1, with the kernel exp(-squared distance / 2). Above 0.05 it alerts.
     """
-    return _from_first(vector_windows(spark, inputs)).withColumn("alert", exceeds("mmd", MMD_THRESHOLD))
+    return _from_first(vector_windows(spark, inputs, window)).withColumn("alert", exceeds("mmd", MMD_THRESHOLD))
 
 
-def mmd_head_scores(spark: SparkSession, inputs: Inputs, *, size: int = 50) -> DataFrame:
+def mmd_head_scores(
+    spark: SparkSession, inputs: Inputs, *, size: int = 50, window: WindowRule = WindowRule()
+) -> DataFrame:
     """Warn early, by comparing the opening articles of each window with those of the first.
 
     The discrepancy is exact and shown at 4 decimals. It alerts if it is above 0.05 before rounding.
     """
-    windows = vector_windows(spark, inputs)
+    windows = vector_windows(spark, inputs, window)
     measured = exact_discrepancies(narrowed(against_first(windows), earliest_members(windows, size), size))
     return measured.withColumns({"mmd_score": F.bround("mmd", 4), "alert": exceeds("mmd", MMD_THRESHOLD)}).drop("mmd")
 
 
 def mmd_permutation_test(
-    spark: SparkSession, inputs: Inputs, *, resplits: int = RESPLITS, seed: int = SEED
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    resplits: int = RESPLITS,
+    seed: int = SEED,
+    window: WindowRule = WindowRule(),
 ) -> DataFrame:
     """Test whether each later window could come from the same distribution as the first.
 
     The kernel's bandwidth is the median squared distance within window 1. ``p_value`` is the share of random
     resplits of both windows that differ at least as much, and below 0.05 it means drift.
     """
-    windows = vector_windows(spark, inputs)
+    windows = vector_windows(spark, inputs, window)
     bandwidth = median_bandwidth(windows.first_members, windows.first_size)
     return permutation_test(against_first(windows), bandwidth, resplits, seed)
 
 
 def detector_comparison(
-    spark: SparkSession, inputs: Inputs, *, output: str | None = None, known_pairs: Sequence[int] = (6, 9, 14, 15)
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    output: str | None = None,
+    known_pairs: Sequence[int] = (6, 9, 14, 15),
+    scores: str | None = None,
+    window: WindowRule = WindowRule(),
+    alert: AdaptiveRule = AdaptiveRule(),
 ) -> DataFrame:
     """Compare the composite alert with the kernel detector, and rate both against the pairs of known events.
 
     Saves one row per pair with flags of 0 or 1, and reports each detector's alerts, precision and recall.
+    ``scores`` is the CSV table of an earlier drift job, which spares scoring the pairs again.
     """
-    windows = vector_windows(spark, inputs)
-    alerts = series_alerts(score(consecutive(windows)), AdaptiveRule())
+    windows = vector_windows(spark, inputs, window)
+    alerts = series_alerts(pair_scores(windows, scores), alert)
     comparison = materialize(
         alerts.join(_from_first(windows).select("pair", "mmd"), "pair").select(
             "pair",
@@ -82,5 +98,25 @@ def detector_comparison(
     return comparison
 
 
+def drift_examples(
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    count: int = 10,
+    pairs: Sequence[int] | None = None,
+    window: WindowRule = WindowRule(),
+) -> DataFrame:
+    """Find the articles to read behind the drift of the given pairs, or all: what faded, and what arrived.
+
+    Side a lists the ``count`` articles that are most like the earlier window and least like the later, and side b
+    the reverse. An article that is in both windows is no example. The text is null if the article is missing.
+    """
+    chosen = numbered_pairs(vector_windows(spark, inputs, window), pairs)
+    examples = store(typical_members(replace(chosen, articles=spread(chosen.articles, "article_id")), count))
+    articles = read_table(spark, inputs, "articles").select("article_id", "text")
+    worded = examples.frame.join(examples.attach(articles, ["article_id"], "left_semi"), "article_id", "left")
+    return worded.select("pair", "side", "example_rank", "article_id", "contrast", "text")
+
+
 def _from_first(windows: Windows) -> DataFrame:
     return discrepancies(against_first(windows.with_docs(spread(windows.docs, "article_id"))))

@@ -48,16 +48,23 @@ def drift_scores(
     return scores
 
 
-def drift_alert_run(spark: SparkSession, inputs: Inputs, *, output: str | None = None) -> DataFrame:
+def drift_alert_run(
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    output: str | None = None,
+    window: WindowRule = WindowRule(),
+    alert: AdaptiveRule = AdaptiveRule(),
+) -> DataFrame:
     """Run the whole monitor: stored vectors to drift scores and adaptive alerts, both saved, and a summary.
 
-    Scores are rounded to 4 decimals, and each is judged against the five before it.
+    Scores are rounded to 4 decimals, and each is judged against those before it, five by default.
     """
-    windows = vector_windows(spark, inputs)
+    windows = vector_windows(spark, inputs, window)
     scores = rounded(score(consecutive(windows)))
     alerts = reported(
         "drift_alert_run",
-        series_alerts(scores, AdaptiveRule()),
+        series_alerts(scores, alert),
         series_figures() | {"n_alerts": F.count_if("alert")},
         n_articles=read_table(spark, inputs, "articles").count(),
         n_windows=windows.catalog.n_rows,
@@ -67,21 +74,25 @@ def drift_alert_run(spark: SparkSession, inputs: Inputs, *, output: str | None =
     return alerts
 
 
-def reduced_drift_scores(spark: SparkSession, inputs: Inputs, *, axes: int = REDUCED_AXES) -> DataFrame:
+def reduced_drift_scores(
+    spark: SparkSession, inputs: Inputs, *, axes: int = REDUCED_AXES, window: WindowRule = WindowRule()
+) -> DataFrame:
     """Score all consecutive windows on fewer axes, and mark the peak.
 
     Scores have 4 decimals. ``is_peak`` is true for exactly one pair, the earliest of those that score highest.
     """
-    return mark_peak(dated(rounded(score(vector_pairs(spark, inputs), Scoring(axes)))))
+    return mark_peak(dated(rounded(score(vector_pairs(spark, inputs, window), Scoring(axes)))))
 
 
-def sampled_drift_scores(spark: SparkSession, inputs: Inputs, *, size: int = 200, seed: int = SEED) -> DataFrame:
+def sampled_drift_scores(
+    spark: SparkSession, inputs: Inputs, *, size: int = 200, seed: int = SEED, window: WindowRule = WindowRule()
+) -> DataFrame:
     """Estimate drift quickly from a seeded sample of each window, and list the articles drawn.
 
     Axes are fitted to the drawn vectors alone, whereas ``n_a`` and ``n_b`` are the sizes of the whole windows. The
     scores are comparable with one another, but not with those over all vectors.
     """
-    windows = vector_windows(spark, inputs)
+    windows = vector_windows(spark, inputs, window)
     pairs = consecutive(windows)
     drawn = narrowed(pairs, materialize(sample_members(windows, size, seed)), size)
     scores = rounded(score(drawn, Scoring(REDUCED_AXES))).join(listed_ids(drawn), "pair")
@@ -89,13 +100,19 @@ def sampled_drift_scores(spark: SparkSession, inputs: Inputs, *, size: int = 200
 
 
 def jitter_stability(
-    spark: SparkSession, inputs: Inputs, *, rounds: int = 3, noise: float = 0.001, seed: int = SEED
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    rounds: int = 3,
+    noise: float = 0.001,
+    seed: int = SEED,
+    window: WindowRule = WindowRule(),
 ) -> DataFrame:
     """Show how much each score moves when a little noise is added to the earlier window.
 
     Every round refits the axes. One row per pair lists its rounds' scores, their mean and their deviation.
     """
-    windows = vector_windows(spark, inputs)
+    windows = vector_windows(spark, inputs, window)
     pairs = consecutive(windows.with_docs(spread(windows.docs, "article_id")))
     scores = dated(rounded(score(jittered(pairs, rounds, noise, seed), Scoring(REDUCED_AXES))))
     figures = series_figures("wkcs_mean") | {"peak_std": F.expr("min(struct(-wkcs_mean, pair, wkcs_std)).wkcs_std")}
@@ -103,12 +120,14 @@ def jitter_stability(
     return reported("jitter_stability", by_pair, figures)
 
 
-def baseline_comparison(spark: SparkSession, inputs: Inputs, *, output: str | None = None) -> DataFrame:
+def baseline_comparison(
+    spark: SparkSession, inputs: Inputs, *, output: str | None = None, window: WindowRule = WindowRule()
+) -> DataFrame:
     """Set centroid cosine, transport alone and divergence alone beside the composite score.
 
     Saves the table and reports how each of them correlates with the composite, which shows what the composite adds.
     """
-    windows = vector_windows(spark, inputs)
+    windows = vector_windows(spark, inputs, window)
     cosines = consecutive_distances(_centroids(windows)).select("pair", "cosine")
     labelled = score(consecutive(windows)).withColumn("window_label", pair_label("window_start", "next_window_start"))
     measures = ["cosine", "wasserstein AS wasserstein_only", "kl_divergence AS kl_only", "wkcs"]
@@ -144,64 +163,68 @@ def window_size_sweep(
     return consecutive_distances(window_centroids(vectors, TimeSpan.of(vectors), rules))
 
 
-def pair_histogram(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def pair_histogram(spark: SparkSession, inputs: Inputs, *, window: WindowRule = WindowRule()) -> DataFrame:
     """Show how both windows of each pair are distributed along their first principal axis.
 
     49 equal bins cover both sides' values, with their counts and smoothed shares. A pair without spread has none.
     """
-    return histogram_bins(first_axis_histograms(vector_pairs(spark, inputs)), ["pair"])
+    return histogram_bins(first_axis_histograms(vector_pairs(spark, inputs, window)), ["pair"])
 
 
-def pair_divergence(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def pair_divergence(spark: SparkSession, inputs: Inputs, *, window: WindowRule = WindowRule()) -> DataFrame:
     """Measure drift as the Kullback-Leibler divergence along the first principal axis.
 
     It runs from the earlier window's histogram to the later one's, and is large if the later leaves bins empty.
     """
-    counted = first_axis_histograms(vector_pairs(spark, inputs))
+    counted = first_axis_histograms(vector_pairs(spark, inputs, window))
     return counted.select("pair", "n_a", "n_b", kl_divergence().alias("kl_divergence"))
 
 
-def transport_costs(spark: SparkSession, inputs: Inputs, *, axes: int = 50) -> DataFrame:
+def transport_costs(
+    spark: SparkSession, inputs: Inputs, *, axes: int = 50, window: WindowRule = WindowRule()
+) -> DataFrame:
     """Give the scale of each pair's transport problem, against which its optimal cost can be read.
 
     Costs are divided by ``max_sq_dist``, the largest squared distance between the sides. ``mean_cost`` is what
     matching the sides at random would cost.
     """
-    return cost_scale(vector_pairs(spark, inputs), axes)
+    return cost_scale(vector_pairs(spark, inputs, window), axes)
 
 
-def first_axis_drift(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def first_axis_drift(spark: SparkSession, inputs: Inputs, *, window: WindowRule = WindowRule()) -> DataFrame:
     """Score drift on the first principal axis alone, which is exact for windows of any size."""
-    return score(vector_pairs(spark, inputs), FIRST_AXIS).drop("window_end")
+    return score(vector_pairs(spark, inputs, window), FIRST_AXIS).drop("window_end")
 
 
-def shared_axis_drift(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def shared_axis_drift(spark: SparkSession, inputs: Inputs, *, window: WindowRule = WindowRule()) -> DataFrame:
     """Score each pair on one axis common to both windows, so that a mere turning of axes is not taken for drift.
 
     The axis is the first principal axis of both windows' vectors together.
     """
-    scores = score(vector_pairs(spark, inputs), replace(FIRST_AXIS, shared_axes=True))
+    scores = score(vector_pairs(spark, inputs, window), replace(FIRST_AXIS, shared_axes=True))
     return scores.select("pair", "n_a", "n_b", *MEASURES)
 
 
-def reference_drift(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def reference_drift(spark: SparkSession, inputs: Inputs, *, window: WindowRule = WindowRule()) -> DataFrame:
     """Measure each later window against the first, to catch slow drift that neighbouring windows hide.
 
     One row per later window, with the first-axis score and the cosine distance of the centroids.
     """
-    windows = vector_windows(spark, inputs)
+    windows = vector_windows(spark, inputs, window)
     scores = score(against_first(windows), FIRST_AXIS).selectExpr("pair + 1 AS window_id", "n_a", "n_b", *MEASURES)
     joined = distances_from_first(_centroids(windows)).join(scores, "window_id")
     return joined.select("window_id", "window_start", "n_a", "n_b", "cosine", *MEASURES)
 
 
-def outlet_drift_alerts(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def outlet_drift_alerts(
+    spark: SparkSession, inputs: Inputs, *, window: WindowRule = WindowRule(), alert: AdaptiveRule = AdaptiveRule()
+) -> DataFrame:
     """Monitor every outlet as a series of its own, with first-axis scores and adaptive alerts.
 
     Outlets share the windows of the whole corpus. Each pairs up those in which it has at least 10 articles.
     """
-    scores = score(consecutive(vector_windows(spark, inputs), by=["outlet"]), FIRST_AXIS).drop("window_end")
-    return series_alerts(scores, AdaptiveRule(), ["outlet"]).select(*scores.columns, "alert")
+    scores = score(consecutive(vector_windows(spark, inputs, window), by=["outlet"]), FIRST_AXIS).drop("window_end")
+    return series_alerts(scores, alert, ["outlet"]).select(*scores.columns, "alert")
 
 
 def _centroids(windows: Windows) -> DataFrame:

@@ -1,6 +1,9 @@
-"""Jobs that ask whether drift harms a model that was trained on early data and then frozen."""
+"""Jobs that ask whether drift harms a model that was trained on early data and then frozen.
 
-from collections.abc import Sequence
+The studies take ``scores``, the CSV table that a drift job saved, and score the pairs themselves only without it.
+"""
+
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 from typing import Any
@@ -11,12 +14,10 @@ from pyspark.sql import functions as F
 from driftscope.operators import impact, labels
 from driftscope.operators.classifiers import classified, fit_classifier, standardized
 from driftscope.operators.clustering import KMeans
-from driftscope.operators.comparisons import consecutive
-from driftscope.operators.drift import score
 from driftscope.operators.impact import CONFIDENCE_MEASURES, Study
 from driftscope.operators.sampling import SEED
-from driftscope.operators.windows import Windows
-from driftscope.plans.common import vector_windows, with_sections
+from driftscope.operators.windows import WindowRule, Windows
+from driftscope.plans.common import pair_scores, saved_series, vector_windows, with_sections
 from driftscope.reporting import report
 from driftscope.runtime import materialize, output_path, side_by_side, store
 from driftscope.sources.tables import Inputs, read_table, write_csv
@@ -31,44 +32,57 @@ def label_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return labels.class_balance(read_table(spark, inputs, "labeled_articles"))
 
 
-def label_join(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def label_join(spark: SparkSession, inputs: Inputs, *, window: WindowRule = WindowRule()) -> DataFrame:
     """Attach the sentiment labels, which have no id, to the stored vectors of each window by their text.
 
     In each window that holds its time, a label goes to the earliest member with exactly its text. Repeated and
     conflicting labels each keep their row.
     """
-    return labels.matched_labels(vector_windows(spark, inputs), *_label_tables(spark, inputs))
+    return labels.matched_labels(vector_windows(spark, inputs, window), *_label_tables(spark, inputs))
 
 
-def standardize_vectors(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def standardize_vectors(spark: SparkSession, inputs: Inputs, *, window: WindowRule = WindowRule()) -> DataFrame:
     """Scale all embeddings by the first window's means and deviations, as a frozen model would see them.
 
     A dimension that is constant in the first window is only centred. Without windows there are no rows.
     """
-    windows = vector_windows(spark, inputs)
+    windows = vector_windows(spark, inputs, window)
     scaler = impact.first_window_scaler(windows)
     if scaler is None:
         return spark.createDataFrame([], "article_id long, scaled array<double>")
     return standardized(windows.docs.select("article_id", "embedding"), scaler).withColumnRenamed("embedding", "scaled")
 
 
-def cluster_labels(spark: SparkSession, inputs: Inputs, *, clusters: int = CLUSTERS, seed: int = SEED) -> DataFrame:
+def cluster_labels(
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    clusters: int = CLUSTERS,
+    seed: int = SEED,
+    window: WindowRule = WindowRule(),
+) -> DataFrame:
     """Cluster the first window into topics that can serve as labels where there are none.
 
     One row per member, with its k-means cluster and squared distance to that cluster's mean. Reports the sizes.
     """
-    return _clusters(vector_windows(spark, inputs), clusters, seed).select("article_id", "cluster_id", "sq_dist")
+    windows = vector_windows(spark, inputs, window)
+    return _clusters(windows, clusters, seed).select("article_id", "cluster_id", "sq_dist")
 
 
 def frozen_classifier(
-    spark: SparkSession, inputs: Inputs, *, training_windows: int = TRAINING_WINDOWS, c: float = 1.0
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    training_windows: int = TRAINING_WINDOWS,
+    c: float = 1.0,
+    window: WindowRule = WindowRule(),
 ) -> DataFrame:
     """Train a sentiment classifier on the earliest windows, and score every usable vector with it.
 
     The model is a logistic regression, the more regularized the smaller ``c``. It needs labels of both classes;
     otherwise there are no rows.
     """
-    windows = vector_windows(spark, inputs)
+    windows = vector_windows(spark, inputs, window)
     classifier = fit_classifier(_examples(windows, inputs, training_windows), c)
     if classifier is None:
         return spark.createDataFrame([], "article_id long, p_positive double, prediction int")
@@ -76,39 +90,59 @@ def frozen_classifier(
     return scored.selectExpr("article_id", "probability[1] AS p_positive", "int(probability[1] > 0.5) AS prediction")
 
 
-def class_centroid_distance(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def class_centroid_distance(spark: SparkSession, inputs: Inputs, *, window: WindowRule = WindowRule()) -> DataFrame:
     """Track how far each window lies from the first window's section centroids, and how often the nearest is right.
 
     Distances are measured after scaling by the first window. Accuracy is over the members that have a section.
     """
-    return impact.centroid_fit_by_window(with_sections(vector_windows(spark, inputs), inputs), "section")
+    return impact.centroid_fit_by_window(with_sections(vector_windows(spark, inputs, window), inputs), "section")
 
 
 def accuracy_study(
-    spark: SparkSession, inputs: Inputs, *, output: str | None = None, from_date: str = "2023-10-01"
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    output: str | None = None,
+    from_date: str = "2023-10-01",
+    scores: str | None = None,
+    window: WindowRule = WindowRule(),
 ) -> DataFrame:
     """Track in every window the accuracy of a sentiment classifier trained on the first three.
 
     Saves one row per window with at least five labels, the three worst ranked. Reports the training, the
     correlation with drift, and the first window from ``from_date`` on.
     """
-    windows = vector_windows(spark, inputs)
-    study, scores = side_by_side(spark, lambda: _accuracy(_examples(windows, inputs)), lambda: _scores(windows))
-    return _conclude("accuracy_study", study, ["accuracy"], scores, output, first_window=_first_from(study, from_date))
-
-
-def accuracy_drop_study(spark: SparkSession, inputs: Inputs, *, output: str | None = None) -> DataFrame:
+    windows = vector_windows(spark, inputs, window)
+    study, drift = _beside_scores(lambda: _accuracy(_examples(windows, inputs)), windows, scores)
+    return _conclude("accuracy_study", study, ["accuracy"], drift, output, first_window=_first_from(study, from_date))
+
+
+def accuracy_drop_study(
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    output: str | None = None,
+    scores: str | None = None,
+    window: WindowRule = WindowRule(),
+) -> DataFrame:
     """Measure how much accuracy each window loses with a strongly regularized classifier from the first.
 
     Saves one row per window with at least five labels. Reports the training and the correlation with drift.
     """
-    windows = vector_windows(spark, inputs)
-    study, scores = side_by_side(spark, lambda: _accuracy_drop(_examples(windows, inputs)), lambda: _scores(windows))
-    return _conclude("accuracy_drop_study", study, ["acc_drop"], scores, output)
+    windows = vector_windows(spark, inputs, window)
+    study, drift = _beside_scores(lambda: _accuracy_drop(_examples(windows, inputs)), windows, scores)
+    return _conclude("accuracy_drop_study", study, ["acc_drop"], drift, output)
 
 
 def topic_confidence_study(
-    spark: SparkSession, inputs: Inputs, *, output: str | None = None, seed: int = SEED, from_date: str = "2023-10-01"
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    output: str | None = None,
+    seed: int = SEED,
+    from_date: str = "2023-10-01",
+    scores: str | None = None,
+    window: WindowRule = WindowRule(),
 ) -> DataFrame:
     """Without labels, track how well the first window's topics still fit each window.
 
@@ -116,25 +150,51 @@ def topic_confidence_study(
     predicted cluster's centre all mean that the topics have aged. Saves the table and reports how it goes with
     drift.
     """
-    windows = vector_windows(spark, inputs)
-    study, scores = side_by_side(spark, lambda: _confidence(windows, seed), lambda: _scores(windows))
+    windows = vector_windows(spark, inputs, window)
+    study, drift = _beside_scores(lambda: _confidence(windows, seed), windows, scores)
     first_window = _first_from(study, from_date)
-    return _conclude("topic_confidence_study", study, CONFIDENCE_MEASURES, scores, output, first_window=first_window)
+    return _conclude("topic_confidence_study", study, CONFIDENCE_MEASURES, drift, output, first_window=first_window)
 
 
-def impact_correlation(spark: SparkSession, inputs: Inputs, *, seed: int = SEED) -> DataFrame:
+def impact_correlation(
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    seed: int = SEED,
+    scores: str | None = None,
+    window: WindowRule = WindowRule(),
+) -> DataFrame:
     """Tell whether drift predicts model decay, by correlating the scores with the measures of all three studies.
 
     ``confirmed`` is true if accuracy correlates below -0.2, or its drop above 0.3. The other measures get no
     verdict.
     """
-    windows = vector_windows(spark, inputs)
-    examples, scores = side_by_side(spark, lambda: _examples(windows, inputs), lambda: _scores(windows))
+    windows = vector_windows(spark, inputs, window)
+    examples, drift = _beside_scores(lambda: _examples(windows, inputs), windows, scores)
     accuracy, drop, confidence = side_by_side(
         spark, lambda: _accuracy(examples), lambda: _accuracy_drop(examples), lambda: _confidence(windows, seed)
     )
     measures = {"accuracy": accuracy.windows, "acc_drop": drop.windows}
-    return impact.drift_correlations(scores, measures | dict.fromkeys(CONFIDENCE_MEASURES, confidence.windows))
+    return impact.drift_correlations(drift, measures | dict.fromkeys(CONFIDENCE_MEASURES, confidence.windows))
+
+
+def alert_retraining_study(
+    spark: SparkSession, inputs: Inputs, *, alerts: str, output: str | None = None, window: WindowRule = WindowRule()
+) -> DataFrame:
+    """Tell whether acting on alerts pays, by retraining the sentiment classifier after each of them.
+
+    ``alerts`` is the CSV table that ``drift_alert_run`` saved with the same window setting. An alert retrains on the
+    three windows that end with its later one. Each window is then predicted by the newest model that was complete
+    before it began, and by the frozen one. Saves both accuracies, and reports the retrainings and the mean gain.
+    """
+    windows = vector_windows(spark, inputs, window)
+    alerting = saved_series(windows, alerts, "alert", "boolean").where(f"alert AND pair >= {TRAINING_WINDOWS}")
+    last_windows = sorted({TRAINING_WINDOWS, *(row.pair + 1 for row in alerting.collect())})
+    study, n_models = impact.retrained_accuracy(windows, _examples(windows, inputs), last_windows, TRAINING_WINDOWS)
+    path = output_path(spark, output, "alert_retraining_study.csv")
+    written = write_csv(study.orderBy("window_id"), path, gain=F.expr("avg(retrained_accuracy - frozen_accuracy)"))
+    report("alert_retraining_study", n_retrainings=max(n_models - 1, 0), mean_gain=written["gain"], path=path)
+    return study
 
 
 def _label_tables(spark: SparkSession, inputs: Inputs) -> tuple[DataFrame, DataFrame]:
@@ -142,12 +202,12 @@ def _label_tables(spark: SparkSession, inputs: Inputs) -> tuple[DataFrame, DataF
 
 
 def _examples(windows: Windows, inputs: Inputs, last_window: int | None = None) -> DataFrame:
-    examples = labels.weighted_examples(windows, *_label_tables(windows.docs.sparkSession, inputs))
-    return materialize(examples if last_window is None else examples.where(F.col("window_id") <= last_window))
+    tables = _label_tables(windows.docs.sparkSession, inputs)
+    return materialize(labels.weighted_examples(windows, *tables, last_window))
 
 
-def _scores(windows: Windows) -> DataFrame:
-    return materialize(score(consecutive(windows)))
+def _beside_scores(step: Callable[[], Any], windows: Windows, saved: str | None) -> list[Any]:
+    return side_by_side(windows.docs.sparkSession, step, lambda: pair_scores(windows, saved))
 
 
 def _clusters(windows: Windows, clusters: int, seed: int) -> DataFrame:

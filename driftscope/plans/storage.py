@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from driftscope.functions.times import instant
 from driftscope.operators.alerts import FEED, AdaptiveRule, current_scores, feed_alerts, series_alerts
 from driftscope.operators.drift import FIRST_AXIS, Scoring
+from driftscope.operators.reports import alert_changes
 from driftscope.operators.windows import WindowRule, usable_vectors
-from driftscope.plans.common import vector_windows
+from driftscope.plans.common import vector_width, vector_windows
 from driftscope.reporting import report
 from driftscope.runtime import output_path
 from driftscope.sources.feed import LiveFeed
@@ -47,11 +48,38 @@ def alert_table_history(
     output: str | None = None,
     earlier_runs: Sequence[str] = EARLIER_RUNS,
     table_format: str = "parquet",
+    table: str | None = None,
 ) -> DataFrame:
-    """Publish the alert table as of each earlier run and as of now, and list its versions for audit."""
+    """List the versions of the alert table for audit.
+
+    An existing ``table`` is only read. Without one, the table is first published as of each earlier run and as of now.
+    """
+    if table is not None:
+        return TABLE_FORMATS[table_format](spark, table).history()
     return _publish_alerts(spark, inputs, output, earlier_runs, table_format).history()
 
 
+def alert_version_diff(
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    table: str,
+    old: int = 0,
+    new: int | None = None,
+    table_format: str = "parquet",
+) -> DataFrame:
+    """Show which scores and alerts were added, removed or revised between two versions of a published ``table``.
+
+    ``new`` is the latest by default. An alert that flips under an unchanged score is a revision. The table is only
+    read, and a missing table or version is an error. Reports the history and the size of both versions.
+    """
+    stored = TABLE_FORMATS[table_format](spark, table)
+    before, after = stored.read(old), stored.read(new)
+    history = [version.asDict() for version in stored.history().orderBy("version").collect()]
+    report("alert_version_diff", history=history, n_old=before.count(), n_new=after.count())
+    return alert_changes(before, after)
+
+
 def score_upsert(
     spark: SparkSession, inputs: Inputs, *, output: str | None = None, cuts: Sequence[str] = DELIVERY_CUTS
 ) -> DataFrame:
@@ -67,7 +95,13 @@ def score_upsert(
 
 
 def incremental_drift_refresh(
-    spark: SparkSession, inputs: Inputs, *, output: str | None = None, cuts: Sequence[str] = DELIVERY_CUTS
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    output: str | None = None,
+    cuts: Sequence[str] = DELIVERY_CUTS,
+    window: WindowRule = WindowRule(),
+    alert: AdaptiveRule = AdaptiveRule(),
 ) -> DataFrame:
     """Load the vectors as they were embedded, rescoring only touched pairs; returns the table after each load.
 
@@ -76,12 +110,13 @@ def incremental_drift_refresh(
     """
 
     def with_alerts(series: DataFrame) -> DataFrame:
-        return series_alerts(series, AdaptiveRule())
+        return series_alerts(series, alert)
 
-    ledger = DriftLedger(spark, output_path(spark, output, "drift_ledger"), WindowRule(), FIRST_AXIS, with_alerts)
+    width = vector_width(spark)
+    ledger = DriftLedger(spark, output_path(spark, output, "drift_ledger"), window, FIRST_AXIS, with_alerts, width)
     versions = []
     for load, vectors in enumerate(_deliveries(read_table(spark, inputs, "article_vectors"), "embedded_at", cuts)):
-        ledger.add(usable_vectors(vectors), load)
+        ledger.add(usable_vectors(vectors, width), load)
         versions.append(ledger.scores.read(load).withColumn("load_no", F.lit(load + 1)))
     return reduce(DataFrame.union, versions).select(
         "load_no", "pair", "window_start", "next_window_start", "n_a", "n_b", "wkcs", "alert"
@@ -89,16 +124,22 @@ def incremental_drift_refresh(
 
 
 def live_drift_feed(
-    spark: SparkSession, inputs: Inputs, *, output: str | None = None, axes: int = 30, pairs_per_step: int = 16
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    output: str | None = None,
+    axes: int = 30,
+    pairs_per_step: int = 16,
+    window: WindowRule = WindowRule(),
 ) -> DataFrame:
     """Score the pairs in order and publish them, with live alerts, to a feed that monitors can read meanwhile.
 
     The feed holds JSON records, the alerts on their own, and the run's status. A restart goes on with the first
-    pair that is missing.
+    pair that is missing, and is refused if the input or the settings no longer give the pairs already published.
     """
     path = output_path(spark, output, "live_feed")
     feed = LiveFeed(spark, path)
-    fill_feed(feed, vector_windows(spark, inputs), Scoring(axes), pairs_per_step)
+    fill_feed(feed, vector_windows(spark, inputs, window), Scoring(axes), pairs_per_step)
     report("live_drift_feed", **feed.status(), path=path)
     return feed.read()
 

@@ -91,7 +91,7 @@ def stream_drift(
 
     job = StreamJob(spark, inputs, "stream_drift", stream)
     encoder = text_encoder(spark, inputs, neural)
-    ledger = DriftLedger(spark, job.output, STREAM_WINDOWS, STREAM_SCORING, with_alerts)
+    ledger = DriftLedger(spark, job.output, STREAM_WINDOWS, STREAM_SCORING, with_alerts, vector_width(spark))
     articles = job.messages(topic).selectExpr(
         "xxhash64(partition_id, msg_offset) AS article_id",
         f"timestamp_micros(unix_date(msg_date) * {MICROS_PER_DAY}) AS published_at",

@@ -35,9 +35,13 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The given version, or the latest."""
-        commit = self.commits.last() if version is None else self.commits.get(version)
+        commit = self.commits.last()
         if commit is None:
             raise FileNotFoundError(f"the table at {self.path} has no version yet")
+        if version is not None:
+            if not 0 <= version <= commit["number"]:
+                raise FileNotFoundError(f"the table at {self.path} has versions 0 to {commit['number']}, not {version}")
+            commit = self.commits.get(version)
         return self.spark.read.schema(StructType.fromJson(commit["schema"])).parquet(f"{self.path}/{commit['folder']}")
 
     def read_or_empty(self, schema: str) -> DataFrame:

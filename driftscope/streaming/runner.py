@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+import time
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,7 @@ from driftscope.sources.tables import SCHEMAS, Inputs, read_table
 from driftscope.streaming.replay import stage_replay
 
 _STORED_ROW_BYTES = 50
+_POLL_SECONDS = 0.25
 
 
 @dataclass(frozen=True)
@@ -69,7 +72,8 @@ class StreamJob:
             limit = {"maxFilesPerTrigger": files or FILES_PER_BATCH}
         return self.spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(source)
 
-    def run(self, writer: DataStreamWriter) -> None:
+    def run(self, writer: DataStreamWriter, until: Callable[[], bool] = lambda: False) -> None:
+        """Run the query as the options say, and end it early once ``until`` holds."""
         if self.options.trigger_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:
@@ -81,8 +85,12 @@ class StreamJob:
             settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         with session_settings(self.spark, settings):
             query = writer.option("checkpointLocation", f"{self.checkpoint}/query").start()
+        deadline = time.monotonic() + (self.options.run_seconds or math.inf)
         try:
-            query.awaitTermination(self.options.run_seconds)
+            while not query.awaitTermination(_POLL_SECONDS) and time.monotonic() < deadline:
+                if until():
+                    query.processAllAvailable()
+                    break
         finally:
             query.stop()
 

@@ -11,11 +11,10 @@ import duckdb
 import pandas as pd
 import pytest
 
-from driftscope.cli import JOBS
 from driftscope.session import build_session
 from driftscope.sources.tables import SCHEMAS
 from tests.made_up import awkward_tables, write_tables
-from tests.support import to_pandas
+from tests.support import STANDALONE_JOBS, to_pandas
 
 
 def pytest_addoption(parser):
@@ -60,7 +59,7 @@ def results(spark):
 
     @cache
     def of_module(module: str, folder: str) -> dict:
-        jobs = [job for job in JOBS.values() if job.__module__ == module]
+        jobs = [job for job in STANDALONE_JOBS.values() if job.__module__ == module]
         with ThreadPoolExecutor(4) as pool:
             return {job: pool.submit(lambda job=job: to_pandas(job(spark, folder))) for job in jobs}
 

@@ -1,10 +1,21 @@
-"""Comparing results."""
+"""Choosing jobs and comparing results."""
+
+from inspect import signature
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from driftscope.cli import JOBS
+
+# The jobs that need nothing but the input tables.
+STANDALONE_JOBS = {
+    name: job
+    for name, job in JOBS.items()
+    if sum(option.default is option.empty for option in signature(job).parameters.values()) == 2
+}
+
 
 def to_pandas(result: DataFrame | pa.Table) -> pd.DataFrame:
     """A result with UTC times, sorted by its exact columns, integers kept as such."""

@@ -8,7 +8,9 @@ from driftscope.cli import JOBS, build_parser, main
 
 def test_every_job_has_a_command():
     parser = build_parser()
-    assert [parser.parse_args([name]).job for name in JOBS] == list(JOBS)
+    paths = {"alert_retraining_study": "--alerts=a", "alert_version_diff": "--table=t", "live_feed_monitor": "--feed=f"}
+    assert [parser.parse_args([name, *paths.get(name, "").split()]).job for name in JOBS] == list(JOBS)
+    assert parser.parse_args(["drift_attribution", "--size-days", "14"]).size_days == 14
 
 
 def test_flags_reach_the_job_and_the_result_is_saved(spark, awkward, tmp_path):

@@ -9,7 +9,8 @@ from pyspark.ml.linalg import Vectors
 
 from driftscope.operators.classifiers import fit_classifier
 from driftscope.plans import drift, impact, impact_sql
-from driftscope.sources.tables import read_csv
+from driftscope.plans.common import vector_pairs
+from driftscope.sources.tables import read_csv, write_csv
 from tests import brute_force
 from tests.made_up import awkward_tables, vector_rows, write_tables
 from tests.support import assert_same, to_pandas
@@ -145,3 +146,24 @@ def test_few_distinct_vectors_give_as_many_clusters(spark, tmp_path, n_distinct)
     clusters = to_pandas(impact.cluster_labels(spark, tables))
     assert set(clusters["cluster_id"]) == set(range(n_distinct)) and not clusters["sq_dist"].any()
     assert impact.topic_confidence_study(spark, tables).count() == (3 if n_distinct > 1 else 0)
+
+
+def test_each_window_is_predicted_by_the_newest_model_that_never_saw_it(spark, tables, examples, tmp_path, reports):
+    pairs = vector_pairs(spark, tables).index.frame
+    write_csv(pairs.withColumn("alert", pairs["pair"].isin(2, 4, 9)), f"{tmp_path}/alerts.csv")
+    study = to_pandas(impact.alert_retraining_study(spark, tables, alerts=f"{tmp_path}/alerts.csv"))
+
+    starts = dict(enumerate((w.start for w in brute_force.windows_of(brute_force.usable_vectors(tables))), 1))
+    training = {last: examples[examples["window_id"].between(last - 2, last)] for last in (3, 5, 10)}
+    models = {last: sentiment_model(rows, c=1) for last, rows in training.items() if rows["sentiment"].nunique() == 2}
+    rated = []
+    for number, rows in examples.groupby("window_id"):
+        ready = [last for last in models if starts[last] + pd.Timedelta(days=30) <= starts[number]]
+        if ready and len(rows) >= 5:
+            chances = np.array([models[last](rows) for last in (3, ready[-1])])
+            shares = ((chances > 0.5) == rows["sentiment"].to_numpy()).mean(axis=1)
+            rated.append((number, len(rows), ready[-1], *shares, (abs(chances - 0.5) < 0.002).mean(axis=1).max()))
+    expected = pd.DataFrame(rated, columns=[*study.columns.drop("window_start"), "close"])
+    slack = 1e-9 + expected.pop("close").to_numpy()
+    assert_same(study, expected, frozen_accuracy=slack, retrained_accuracy=slack)
+    assert reports("alert_retraining_study")[0]["n_retrainings"] == len(models) - 1 > 0

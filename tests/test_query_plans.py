@@ -2,8 +2,11 @@
 
 import re
 
+from driftscope.operators.encoding import label_sentiment
+from driftscope.operators.labels import weighted_examples
 from driftscope.operators.messages import decode
 from driftscope.plans import alerts, corpus, drift, windows
+from driftscope.plans.common import vector_windows
 from driftscope.sources.tables import read_table
 from tests.support import physical_plan
 
@@ -40,3 +43,19 @@ def test_filters_do_not_parse_or_tokenize_a_second_time(spark, awkward):
     dated = decode(read_table(spark, awkward, "news_messages")).dropna(subset=["text", "msg_date"])
     assert physical_plan(dated).count("from_json(") == 1
     assert physical_plan(corpus.ngram_vocabulary(spark, awkward)).count("regexp_extract_all(") == 1
+
+
+def test_training_reads_only_the_vectors_and_labels_of_its_own_period(spark, awkward):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    tables = (read_table(session, awkward, name) for name in ("articles", "labeled_articles"))
+    plan = physical_plan(weighted_examples(vector_windows(session, awkward), *tables, last_window=3))
+    dated_scans = [scan for scan in re.findall(r"FileScan parquet .*", plan) if "published_at" in scan]
+    assert len(dated_scans) == 3
+    assert all(re.search(r"PushedFilters: .*LessThan\(published_at", scan) for scan in dated_scans)
+
+
+def test_sentiment_sends_only_tokens_to_python_and_only_once(spark, awkward):
+    articles, lexicon = (read_table(spark, awkward, name) for name in ("articles", "polarity_lexicon"))
+    plan = physical_plan(label_sentiment(articles, lexicon))
+    assert plan.count("Arrow") == plan.count("ArrowEvalPython [sums(") == 1

@@ -1,6 +1,7 @@
 """Every job that plain SQL can state returns what that SQL returns."""
 
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
@@ -10,7 +11,8 @@ from tests.support import assert_same
 
 def stated_jobs():
     for name, job in JOBS.items():
-        if statement := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None):
+        module = f"{job.__module__}_sql"
+        if statement := find_spec(module) and getattr(import_module(module), name.upper(), None):
             yield pytest.param(job, statement, id=name)
 
 

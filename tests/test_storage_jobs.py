@@ -2,6 +2,7 @@
 
 import json
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from driftscope.sources.tables import read_table
 from driftscope.sources.versioned import VersionedTable
 from driftscope.streaming.incremental import DriftLedger, merge_scores
 from tests import brute_force
-from tests.made_up import day
+from tests.made_up import day, vector_rows, write_tables
 from tests.support import assert_same, to_pandas
 
 
@@ -125,3 +126,57 @@ def test_a_feed_stopped_within_a_step_resumes_with_each_pair_once(spark, results
     assert_same(to_pandas(feed.alerts()), expected[expected["alert"]])
     lines = [line for file in tmp_path.glob("live_feed/pairs/**/*.json") for line in file.read_text().splitlines()]
     assert sorted(json.loads(line)["pair"] for line in lines) == expected["pair"].tolist()
+
+
+def test_a_feed_grows_with_its_input_but_never_changes_a_published_pair(spark, tmp_path):
+    def publish(first_day: int, last_day: int, **options: int) -> list[int]:
+        days = range(first_day, last_day + 1)
+        tables = write_tables(tmp_path / str(len(days)), article_vectors=vector_rows(days, np.ones((len(days), 64))))
+        return to_pandas(storage.live_drift_feed(spark, tables, output=str(tmp_path), **options))["pair"].tolist()
+
+    assert publish(0, 45) == [1]
+    with pytest.raises(ValueError, match="other windows or settings"):
+        publish(-20, 45)
+    with pytest.raises(ValueError, match="other windows or settings"):
+        publish(0, 50, axes=5)
+    assert publish(0, 60) == [1, 2]
+
+
+def test_a_late_and_a_new_vector_open_none_of_the_history_between_them(spark, tmp_path):
+    days = [*range(300), 1, 284]
+    tables = write_tables(tmp_path, article_vectors=vector_rows(days, np.random.default_rng(0).random((302, 64))))
+    vectors = stored_vectors(spark, tables)
+    ledger = DriftLedger(spark, f"{tmp_path}/ledger", WindowRule(), FIRST_AXIS, lambda series: series)
+    ledger.add(vectors.where("article_id < 300"), 0)
+    # The files are damaged on purpose, so that opening any of them would fail the load.
+    for step in sorted(tmp_path.glob("ledger/vectors/step=*"))[4:15]:
+        for file in step.rglob("*.parquet"):
+            file.write_bytes(b"damaged")
+    ledger.add(vectors.where("article_id >= 300"), 1)
+    assert ledger.scores.commits.last()["n_rescored"] == 2
+    assert_same(to_pandas(ledger.scores.read()), brute_force.stored_drift(tables, 1))
+
+
+def test_an_audit_lists_the_changes_and_leaves_the_table_alone(spark, tmp_path):
+    def changes(**versions: int) -> list[tuple]:
+        return sorted(map(tuple, storage.alert_version_diff(spark, {}, table=str(tmp_path), **versions).collect()))
+
+    old = [(1, 1, 0.5, False), (1, 2, 0.5, False), (1, 3, 0.5, False), (1, 4, 0.5, True)]
+    new = [(1, 1, 0.5, False), (1, 2, 0.6, False), (1, 3, 0.5, True), (2, 4, 0.5, True)]
+    with pytest.raises(FileNotFoundError, match="no version"):
+        changes()
+    table = VersionedTable(spark, str(tmp_path))
+    for rows in (old, new):
+        table.overwrite(spark.createDataFrame(rows, ["feed_id", "pair", "wkcs", "alert"]))
+    files = sorted(tmp_path.rglob("*"))
+    assert changes() == [
+        (1, 2, "revised", 0.5, 0.6, False, False),
+        (1, 3, "revised", 0.5, 0.5, False, True),
+        (1, 4, "removed", 0.5, None, True, None),
+        (2, 4, "added", None, 0.5, None, True),
+    ]
+    assert changes(old=1) == []
+    with pytest.raises(FileNotFoundError, match="not 2"):
+        changes(new=2)
+    assert storage.alert_table_history(spark, {}, table=str(tmp_path)).count() == 2
+    assert sorted(tmp_path.rglob("*")) == files
