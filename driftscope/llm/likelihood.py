@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftscope.llm.batches import BATCH_BYTES, by_bytes, map_texts, or_empty, per_worker, to_lists, to_structs
-from driftscope.llm.rows import join_hot
 from driftscope.llm.window_network import Shape, initial_weights, log_probabilities
 from driftscope.llm.words import Words, mix, split_words
 from driftscope.operators.chunks import added, merge_parts
@@ -145,7 +144,7 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     rows = docs.select("doc_id", scores.alias("scores"))
     scored = materialize(rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "scores.*"))
     # Tasks took each rare word to have been counted once. Its true count multiplies that share.
-    rare = join_hot(scored.select("row", F.explode("rare").alias("word")), model.counts, ["word"])
+    rare = model.counts.attach_skewed(scored.select("row", F.explode("rare").alias("word")), ["word"], F.col("count"))
     corrections = store(rare.groupBy("row").agg(F.sum(F.log("count")).alias("correction")))
     whole = corrections.attach(scored.drop("rare"), ["row"], "left")
     totals = whole.selectExpr("doc_id", "n_words", "partial + nvl(correction, 0) AS log_likelihood")
