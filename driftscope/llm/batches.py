@@ -49,11 +49,19 @@ def map_texts(text: Column, function: Callable[[pa.Array], pa.Array], returns: s
     """
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in by_bytes(limit, texts)])
+        results = pa.concat_arrays([function(texts[rows]) for rows in by_bytes(limit, texts)])
+        release_memory()
+        return results
 
     return F.arrow_udf(apply, returns)(or_empty(text))
 
 
+def release_memory() -> None:
+    """Hand freed pages back to the system. Spark keeps idle workers, and each would hold on to its own peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def or_empty(text: Column) -> Column:
     return F.coalesce(text.cast("string"), F.lit(""))
 
@@ -68,7 +76,7 @@ def per_worker[Value](spark: SparkSession, build: Callable[[], Value]) -> Callab
     def get():
         slot = shipped.value
         if "built" not in slot:
-            slot["built"] = cloudpickle.loads(slot["recipe"])()
+            slot.update(built=cloudpickle.loads(slot["recipe"])(), recipe=None)
         return slot["built"]
 
     return get

@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftscope.llm.batches import bounds_of, by_bytes, or_empty, to_lists, to_structs
+from driftscope.llm.batches import bounds_of, by_bytes, or_empty, release_memory, to_lists, to_structs
 from driftscope.llm.tokenizing import TEXT_BYTES, ship_encoder
 
 # Token ids are stored as trainers map them into memory: unsigned, 32 bits, little-endian.
@@ -67,6 +67,7 @@ def pack_examples(
                 packed = _sequences(pool["doc_id"], examples, np.array([len(ids) for ids in prompts]), limits, pad_id)
                 yield packed.add_column(0, "sequence_id", pa.array(next_id + np.arange(len(packed))))
                 next_id += len(packed)
+                release_memory()
 
     texts = {"prompt": or_empty(docs[prompt]) if prompt else F.lit(""), "text": or_empty(docs["text"])}
     rows = docs.select("doc_id", *(text.alias(name) for name, text in texts.items()))

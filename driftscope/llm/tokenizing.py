@@ -9,6 +9,7 @@ import json
 import os
 import string
 from collections.abc import Callable
+from functools import lru_cache
 from pathlib import Path
 from typing import Any
 
@@ -22,7 +23,7 @@ from tokenizers import Tokenizer
 
 from driftscope.llm.batches import bounds_of, by_bytes, map_texts, or_empty, per_worker
 
-TEXT_BYTES = 8 * 2**20
+TEXT_BYTES = 4 * 2**20
 _ENCODE_BYTES = 2**15
 _MEMO_BYTES = 64 * 2**20
 _IDS = pa.list_(pa.uint32())
@@ -109,7 +110,12 @@ class Encoder:
 
 def ship_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
     """One encoder per worker. The file is read where the job is started, so executors need no copy of it."""
-    content, is_sentencepiece = Path(path).read_bytes(), Path(path).suffix == ".model"
+    return _shipped_encoder(spark, Path(path).read_bytes(), Path(path).suffix == ".model")
+
+
+@lru_cache(maxsize=2)
+def _shipped_encoder(spark: SparkSession, content: bytes, is_sentencepiece: bool) -> Callable[[], Encoder]:
+    """Jobs of one session share it, or every worker would hold another tokenizer and memo for each of them."""
     return per_worker(spark, lambda: Encoder(content, is_sentencepiece))
 
 
