@@ -7,11 +7,12 @@ by bytes, and looks it up from then on. A tokenizer without such a proof gets it
 
 import json
 import os
+import re
 import string
 from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,16 @@ _WORD_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
+# How SentencePiece writes a space.
+_SPACE_MARK = "\u2581"
+
+
+class _Scheme(NamedTuple):
+    """How to ``encode`` pieces, and the ``cuts`` that make them, if any are safe, of a text with ``lead`` before it."""
+
+    encode: Callable[[list[str]], list[list[int]]]
+    cuts: Callable[[bytes], np.ndarray] | None
+    lead: bytes = b""
 
 
 def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -63,8 +74,8 @@ class Encoder:
     """Encodes batches of non-null texts, and remembers a bounded number of their pieces."""
 
     def __init__(self, content: bytes, is_sentencepiece: bool = False, memo_bytes: int = _MEMO_BYTES) -> None:
-        self._encode = _sentencepiece(content) if is_sentencepiece else _tokenizers(content)
-        self.splits = not is_sentencepiece and _respects_cuts(json.loads(content))
+        self._encode, self._cuts, self._lead = _sentencepiece(content) if is_sentencepiece else _tokenizers(content)
+        self.splits = self._cuts is not None
         self._memo_bytes = memo_bytes
         self._pieces, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
 
@@ -99,9 +110,9 @@ class Encoder:
 
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The non-empty pieces of the texts, and the texts' bounds counted in pieces."""
-        data = b"".join(texts.cast(pa.large_binary()).to_pylist())
-        edges = bounds_of(pc.binary_length(texts).to_numpy())
-        is_cut = safe_cuts(data) if self.splits else np.zeros(len(data) + 1, bool)
+        data = self._lead.join([b"", *texts.cast(pa.large_binary()).to_pylist()])
+        edges = bounds_of(pc.binary_length(texts).to_numpy() + len(self._lead))
+        is_cut = self._cuts(data) if self.splits else np.zeros(len(data) + 1, bool)
         is_cut[edges] = True
         cuts = np.flatnonzero(is_cut)
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -154,15 +165,45 @@ def _respects_cuts(config: dict[str, Any]) -> bool:
     )
 
 
-def _tokenizers(content: bytes) -> Callable[[list[str]], list[list[int]]]:
+def _tokenizers(content: bytes) -> _Scheme:
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda texts: [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def encode(pieces: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+    return _Scheme(encode, safe_cuts if _respects_cuts(json.loads(content)) else None)
 
-def _sentencepiece(content: bytes) -> Callable[[list[str]], list[list[int]]]:
+
+def _sentencepiece(content: bytes) -> _Scheme:
+    """Every piece begins with a space and is encoded without it, since the model puts one before any text."""
     processor = SentencePieceProcessor(model_proto=content)
-    return lambda texts: processor.encode(texts, num_threads=1)
+
+    def encode(pieces: list[str]) -> list[list[int]]:
+        return processor.encode([piece[1:] for piece in pieces], num_threads=1)
+
+    return _Scheme(encode, _lone_spaces if _merges_within_words(processor) else None, lead=b" ")
+
+
+def _lone_spaces(data: bytes) -> np.ndarray:
+    """For each offset, the end included: whether a space is there, after visible ASCII and before anything visible."""
+    values, is_cut = np.frombuffer(data, np.uint8), np.zeros(len(data) + 1, bool)
+    is_cut[1:-2] = (values[:-2] > 32) & (values[:-2] < 127) & (values[1:-1] == 32) & (values[2:] > 32)
+    return is_cut
+
+
+def _merges_within_words(processor: SentencePieceProcessor) -> bool:
+    """Whether this is a BPE model that marks the start of every word, and has no token that reaches into the next.
+
+    Its scores are ranks. A unigram model sums fractions along the whole text, whose rounding a cut could change.
+    """
+    ids = list(range(len(processor)))
+    return (
+        processor.normalize("a b") == f"{_SPACE_MARK}a{_SPACE_MARK}b"
+        and processor.piece_to_id(_SPACE_MARK) != processor.unk_id()
+        and all(score.is_integer() for score in processor.get_score(ids))
+        and not any(re.search(f"[^{_SPACE_MARK}][ {_SPACE_MARK}]", token) for token in processor.id_to_piece(ids))
+    )

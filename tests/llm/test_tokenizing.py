@@ -12,35 +12,46 @@ from driftscope.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, token_
 from driftscope.llm.tokenizing import Encoder, count_tokens
 from tests.llm.made_up import plan_of, read_rows, rows_of, tally
 
+SENTENCEPIECE_MODEL = "piece_bpe_32k.model"
 # Whatever could make a cut unsafe: kinds of white space, contractions, combining marks and special tokens.
 FRAGMENTS = [
     *" \n\t\r\0\x1f\x7f\x85\xa0\u1680\u180e\u2000\u200b\u2028\u202f\u3000\ufeff\u0301\u0338",
     *"aZ7.,!='éΣİ。🙂",
-    *("  ", " \n", "'s", "'re", "the", "<|endoftext|>", "<|startoftext|>", "<|"),
+    *("  ", " \n", "'s", "'re", "the", "<|endoftext|>", "<|startoftext|>", "<|", "</s>", "\u2581"),
 ]
 
 
-@pytest.fixture(scope="module", params=[COUNTING_TOKENIZER, PACKING_TOKENIZER])
+@pytest.fixture(scope="module", params=[COUNTING_TOKENIZER, PACKING_TOKENIZER, SENTENCEPIECE_MODEL])
 def encoders(request):
-    path = tokenizer_file(request.param)
-    return Encoder(Path(path).read_bytes(), memo_bytes=2000), Tokenizer.from_file(path)
+    """An encoder with a tiny memo, and the ids that its library gives for whole texts."""
+    path, is_sentencepiece = tokenizer_file(request.param), request.param == SENTENCEPIECE_MODEL
+    encoder = Encoder(Path(path).read_bytes(), is_sentencepiece, memo_bytes=2000)
+    if is_sentencepiece:
+        return encoder, SentencePieceProcessor(path).encode
+    library = Tokenizer.from_file(path)
+    return encoder, lambda texts: [whole.ids for whole in library.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join), min_size=1, max_size=8))
 def test_split_texts_get_the_ids_of_whole_ones(encoders, texts):
-    encoder, library = encoders
-    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    encoder, encode_whole = encoders
+    expected = encode_whole(texts)
     assert encoder.splits
     assert [ids.tolist() for ids in encoder.ids(pa.array(texts))] == expected
     assert encoder.lengths(pa.array(texts)).tolist() == list(map(len, expected))
 
 
 def test_every_three_fragments_in_a_row(encoders):
-    encoder, library = encoders
+    encoder, encode_whole = encoders
     texts = [f"x{first}{second}{third}" for first in FRAGMENTS for second in FRAGMENTS for third in FRAGMENTS]
-    expected = [encoding.ids for encoding in library.encode_batch_fast(texts, add_special_tokens=False)]
-    assert [ids.tolist() for ids in encoder.ids(pa.array(texts))] == expected
+    assert [ids.tolist() for ids in encoder.ids(pa.array(texts))] == encode_whole(texts)
+
+
+def test_documents_get_the_ids_of_the_library(encoders, corpus):
+    encoder, encode_whole = encoders
+    texts = [row["text"] or "" for row in read_rows(corpus, "documents")]
+    assert [ids.tolist() for ids in encoder.ids(pa.array(texts))] == encode_whole(texts)
 
 
 def test_a_tokenizer_that_looks_across_cuts_gets_whole_texts():
@@ -63,7 +74,7 @@ def test_counts_are_those_of_the_library(spark, corpus):
 
 
 def test_sentencepiece_models_are_counted_too(spark):
-    path, texts = tokenizer_file("piece_bpe_32k.model"), ["two  spaces </s>\n🙂", "", None]
+    path, texts = tokenizer_file(SENTENCEPIECE_MODEL), ["two  spaces </s>\n🙂", "", None]
     counted = count_tokens(spark.createDataFrame([(text,) for text in texts], "text string"), path)
     assert [row.n_tokens for row in counted.collect()] == [len(SentencePieceProcessor(path).encode(texts[0])), 0, 0]
     assert "Exchange" not in plan_of(counted)
