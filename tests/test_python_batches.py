@@ -1,5 +1,7 @@
 """Python workers get a few megabytes at a time, however large the rows. All rows here are made up for the tests."""
 
+from threading import Event
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,3 +33,23 @@ def test_the_callers_own_bound_is_kept(spark):
     session.conf.set(SETTING, "12m")
     assert 8 * MEGABYTE < largest_batch(matrices(session)) < 16 * MEGABYTE
     assert session.conf.get(SETTING) == "12m"
+
+
+def test_batches_stay_small_until_the_last_of_simultaneous_steps_ends(spark):
+    first_began, second_began, first_ended = Event(), Event(), Event()
+
+    def first() -> None:
+        with runtime._small_batches(spark):
+            first_began.set()
+            assert second_began.wait(10)
+        first_ended.set()
+
+    def second() -> str | None:
+        assert first_began.wait(10)
+        with runtime._small_batches(spark):
+            second_began.set()
+            assert first_ended.wait(10)
+            return spark.conf.get(SETTING, None)
+
+    assert runtime.side_by_side(spark, first, second)[1] == str(runtime.PYTHON_BATCH_BYTES)
+    assert spark.conf.get(SETTING, None) is None
