@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftscope import runtime
+from driftscope.operators.chunks import ARTICLE_FIELDS
+from driftscope.operators.clustering import Groups
 
 SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 MEGABYTE = 2**20
@@ -53,3 +55,9 @@ def test_batches_stay_small_until_the_last_of_simultaneous_steps_ends(spark):
 
     assert runtime.side_by_side(spark, first, second)[1] == str(runtime.PYTHON_BATCH_BYTES)
     assert spark.conf.get(SETTING, None) is None
+
+
+def test_the_chunks_of_a_clustered_group_reach_python_a_few_at_a_time(spark):
+    size = 80_000
+    rows = spark.range(size).selectExpr("1 AS pair", "id AS article_id", "array_repeat(float(id), 64) AS embedding")
+    assert largest_batch(Groups(rows, ["pair"], ARTICLE_FIELDS, F.lit(size), size, size).chunks(8192)) < 8 * MEGABYTE
